@@ -1,0 +1,22 @@
+"""Statistics of samples that are held in array columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_sum(values: Column | str) -> Column:
+    """Add up an array of doubles from left to right, so that equal arrays give equal sums."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_mean(values: Column | str) -> Column:
+    """Average an array of doubles; null if it is empty."""
+    return F.try_divide(array_sum(values), F.size(values))
+
+
+def sample_covariance(deviations_a: Column, deviations_b: Column) -> Column:
+    """Return the covariance, with divisor n - 1, of two aligned and centred samples."""
+    products = F.zip_with(deviations_a, deviations_b, lambda a, b: a * b)
+    return F.try_divide(array_sum(products), F.size(deviations_a) - 1)
