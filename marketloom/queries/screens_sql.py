@@ -55,7 +55,7 @@ QUALIFY sharpe_rank <= 10
 
 def _shortlist_correlations_sql(universe: str) -> str:
     return f"""
-WITH listed AS MATERIALIZED ({_shortlist_sql(universe)}), rets AS MATERIALIZED (
+WITH listed AS ({_shortlist_sql(universe)}), rets AS (
     SELECT * FROM ({stock_returns_sql("2014-09-01", universe)})
     SEMI JOIN listed USING (market_id, asset_id)
     WHERE ret IS NOT NULL
@@ -75,13 +75,14 @@ FROM entries LEFT JOIN shared USING (market_id, asset_a, asset_b)
 
 def _scores_sql(universe: str) -> str:
     return f"""
-SELECT market_id, asset_id, sharpe, corr_sum, corr_sum / nullif(sharpe, 0) AS score
-FROM ({_shortlist_sql(universe)})
-JOIN (
-    SELECT market_id, asset_a AS asset_id, coalesce(sum(abs(correlation)), 0) - 1 AS corr_sum
+WITH sums AS (
+    SELECT market_id, asset_a, coalesce(sum(abs(correlation)), 0) - 1 AS corr_sum
     FROM ({_shortlist_correlations_sql(universe)})
-    GROUP BY 1, 2
-) USING (market_id, asset_id)
+    GROUP BY market_id, asset_a
+)
+SELECT sums.market_id, asset_id, sharpe, corr_sum, corr_sum / nullif(sharpe, 0) AS score
+FROM ({_shortlist_sql(universe)}) AS stocks
+JOIN sums ON stocks.market_id = sums.market_id AND asset_id = asset_a
 """
 
 

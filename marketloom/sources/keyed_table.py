@@ -21,13 +21,15 @@ class KeyedTable:
     An upsert writes only its own rows, as ``changes-<n>``. The folder counts once Spark has
     marked it complete, so a stop part-way leaves the table as it was. `resolve` reduces the
     rows of all revisions, tagged with their number in the column ``revision``, to the current
-    ones. Every `compact_every` upserts these are written as ``snapshot-<n>``, after which older
-    folders are no longer read; nothing is ever deleted. A table has one writer at a time.
+    ones; a null in the column `deleted_if_null` withdraws a key. Every `compact_every` upserts the
+    current rows are written as ``snapshot-<n>``, after which older folders are no longer read. No
+    folder is ever removed. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     resolve: Callable[[DataFrame], DataFrame]
+    deleted_if_null: str | None = None
     compact_every: int = 16
 
     def exists(self) -> bool:
@@ -37,7 +39,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """Return the current rows."""
         rows = self.versions()
-        return (self.resolve(rows) if len(self._live_folders()) > 1 else rows).drop(REVISION)
+        if len(self._live_folders()) > 1:
+            rows = self.resolve(rows)
+        return (rows.dropna(subset=self.deleted_if_null) if self.deleted_if_null else rows).drop(REVISION)
 
     def versions(self) -> DataFrame:
         """Return the rows of the last snapshot and of all later changes, unresolved."""
