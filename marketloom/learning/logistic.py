@@ -20,8 +20,6 @@ from marketloom.learning.training_set import TrainingSet
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.runtime import task_count
 
-_TOLERANCE = 1e-8
-
 
 @dataclass(eq=False)
 class LogisticModel(Model):
@@ -63,14 +61,10 @@ class LogisticRegression(Learner):
 
     def _as_mllib(self, rows: int) -> MllibLearner:
         """MLlib averages the losses, so its penalty is 1 / (c * rows)."""
-        return MllibLearner(
-            classification.LogisticRegression(
-                regParam=1 / (self.c * rows),
-                standardization=False,
-                maxIter=self.max_iter,
-                tol=_TOLERANCE,
-            )
+        estimator = classification.LogisticRegression(
+            regParam=1 / (self.c * rows), standardization=False, maxIter=self.max_iter
         )
+        return MllibLearner(estimator)
 
     def fit_per_asset(self, train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
         """Fit every asset that has both labels on its own, and return the coefficients.
