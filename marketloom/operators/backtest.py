@@ -34,8 +34,12 @@ def valid_calls(calls: DataFrame) -> DataFrame:
 
 
 def scored_calls(calls: DataFrame, features: DataFrame) -> DataFrame:
-    """Match valid calls with the feature row of their asset and date."""
-    return valid_calls(calls).join(features, list(BAR_KEY))
+    """Match valid calls with the feature row of their asset and date.
+
+    Both sides grow with the data. Calls compress so well that Spark would judge them small and
+    broadcast them, which the hint rules out.
+    """
+    return valid_calls(calls).join(features.hint("shuffle_hash"), list(BAR_KEY))
 
 
 def benchmark_calls(features: DataFrame) -> DataFrame:
@@ -175,7 +179,7 @@ def prediction_report(
     ]
     wide = valid.groupBy(*BAR_KEY).agg(F.struct(*columns).alias("calls"))
     dates = every_nth(features.select(*BAR_KEY), ["asset_id"], "bar_date", interval)
-    return dates.join(wide, list(BAR_KEY), "left").select(
+    return dates.join(wide.hint("shuffle_hash"), list(BAR_KEY), "left").select(
         "asset_id", F.col("bar_date").cast("string").alias("report_date"), "calls.*"
     )
 

@@ -1,130 +1,137 @@
 """Baskets of stocks: their common dates, and the sample and moments behind each rebalance date.
 
 `by` names the columns that identify a basket, such as ``["basket_id"]`` or ``["market_id"]``.
+Samples overlap, so histories are always shuffled whole and cut into samples afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.arrays import array_mean, sample_covariance
 from marketloom.functions.cleaning import finite
-from marketloom.operators.correlations import packed_series
-from marketloom.operators.skew import matrix_tiles, salted_join, with_group_totals
-from marketloom.periods import HALF_YEARLY, Schedule, sample_start
+from marketloom.functions.finance import annual_return
+from marketloom.operators.skew import salted_join, with_group_totals
+from marketloom.operators.tiles import (
+    TILE_SIDE,
+    expand_rows,
+    matrix_tiles,
+    nested_lists,
+    on_one_calendar,
+    packed_series,
+)
+from marketloom.periods import HALF_YEARLY, Schedule
 from marketloom.runtime import task_count
 
 BY_BASKET = ("basket_id",)
-TILE_SIDE = 64
 
 
 def complete_returns(
-    members: DataFrame, returns: DataFrame, by: Sequence[str] = BY_BASKET
+    members: DataFrame, returns: DataFrame, by: Sequence[str] = BY_BASKET, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Return the members' returns on the dates when every member of the basket has one.
+    """Return the members' returns on the dates when all `n_members` of the basket have one.
 
     A stock that is in very many baskets is salted. If `returns` itself has the `by` columns, each
-    basket draws on its own rows alone.
+    basket draws on its own rows alone. `keep` names columns of `members` to carry along.
     """
-    distinct = members.select(*by, "asset_id").distinct()
+    distinct = members.select(*by, "asset_id", *keep).distinct()
     sized = with_group_totals(distinct, by, [F.count("*").alias("n_members")], ["asset_id"])
-    present = returns.where(F.col("ret").isNotNull())
+    present = returns.where("ret IS NOT NULL")
     if set(by) <= set(returns.columns):
         held = sized.join(present, [*by, "asset_id"])
     else:
         held = salted_join(sized, present, ["asset_id"], by)
-    quoted = held.withColumn("_quoted", F.count("*").over(Window.partitionBy(*by, "price_date")))
-    complete = quoted.where(F.col("_quoted") == F.col("n_members"))
-    return complete.select(*by, "price_date", "asset_id", "ret", "n_members")
+    quoted = held.withColumn("n_quoted", F.count("*").over(Window.partitionBy(*by, "price_date")))
+    complete = quoted.where("n_quoted = n_members")
+    return complete.select(*by, "price_date", "asset_id", "ret", "n_members", *keep)
 
 
-def member_samples(
+def mean_returns(
     complete: DataFrame, by: Sequence[str] = BY_BASKET, schedule: Schedule = HALF_YEARLY
 ) -> DataFrame:
-    """Give each member and rebalance date its `n_dates`, `mean_ret` and centred `deviations`.
-
-    Samples overlap, so each history is packed once and cut into samples after the shuffle. The
-    arrays of one basket and date are aligned. Empty samples give no row.
-    """
-    histories = complete.groupBy(*by, "asset_id", "n_members").agg(packed_series())
-    sample = F.filter("series", lambda point: _in_sample(point["price_date"]))["ret"]
+    """Average each member's `complete_returns` over every sample that has any."""
+    histories = complete.repartition(task_count(complete.sparkSession), *by, "asset_id")
     return (
         _per_rebalance_date(histories, schedule)
-        .where(F.exists("series", lambda point: _in_sample(point["price_date"])))
-        .select(*by, "rebalance_date", "asset_id", "n_members", sample.alias("rets"))
-        .withColumns({"n_dates": F.size("rets").cast("bigint"), "mean_ret": array_mean("rets")})
-        .withColumn("deviations", F.transform("rets", lambda ret: ret - F.col("mean_ret")))
-        .drop("rets")
+        .where(_in_sample(F.col("price_date")))
+        .groupBy(*by, "rebalance_date", "asset_id")
+        .agg(F.count("*").alias("n_dates"), F.avg("ret").alias("mean_ret"))
+        .withColumn("annual_ret", annual_return(F.col("mean_ret")))
     )
 
 
 def covariances(
-    samples: DataFrame, by: Sequence[str] = BY_BASKET, side: int = TILE_SIDE
+    complete: DataFrame,
+    by: Sequence[str] = BY_BASKET,
+    schedule: Schedule = HALF_YEARLY,
+    side: int = TILE_SIDE,
 ) -> DataFrame:
-    """Return the monthly covariance matrix of `member_samples`, one row per entry.
-
-    The matrix of a large basket is computed in tiles of about `side` by `side` members.
-    """
-    keys = [*by, "rebalance_date", "n_dates"]
-    fields = ["asset_id", "mean_ret", "deviations"]
-    tiles = matrix_tiles(samples, keys, fields, F.col("n_members"), side)
-    sides = F.struct("left", "right")
-    mirrored = F.struct(F.col("right").alias("left"), F.col("left").alias("right"))
-    both = F.when(F.col("on_diagonal"), F.array(sides)).otherwise(F.array(sides, mirrored))
-    return (
-        tiles.select(*keys, F.inline(both))
-        .withColumn("a", F.explode("left"))
-        .withColumn("b", F.explode("right"))
-        .select(
-            *by,
-            "rebalance_date",
-            F.col("a.asset_id").alias("asset_a"),
-            F.col("b.asset_id").alias("asset_b"),
-            "n_dates",
-            sample_covariance(F.col("a.deviations"), F.col("b.deviations")).alias("covariance"),
-        )
-    )
+    """Return the monthly covariance matrix of every sample of two or more dates, entry by entry."""
+    windows = schedule.windows()
+
+    def tile_entries(left: pa.StructArray, right: pa.StructArray) -> Iterator[dict]:
+        stocks = pa.concat_arrays([left, right])
+        ids, is_left = np.asarray(stocks.field("asset_id")), np.arange(len(stocks)) < len(left)
+        a, b = np.nonzero((is_left[:, None] != is_left) | (len(right) == 0))
+        if samples := list(_sample_moments(stocks, windows, min_dates=2)):
+            rebalance_dates, n_dates, _, matrices = zip(*samples)
+            yield {
+                "rebalance_date": np.array(rebalance_dates, "datetime64[D]").repeat(len(a)),
+                "asset_a": np.tile(ids[a], len(samples)),
+                "asset_b": np.tile(ids[b], len(samples)),
+                "n_dates": np.repeat(n_dates, len(a)),
+                "covariance": np.array(matrices)[:, a, b].ravel(),
+            }
+
+    tiles = matrix_tiles(_histories(complete), by, F.col("n_members"), side)
+    schema = "rebalance_date date, asset_a bigint, asset_b bigint, n_dates bigint, covariance double"
+    return expand_rows(tiles, by, tile_entries, schema)
 
 
 def moments(
-    samples: DataFrame, by: Sequence[str] = BY_BASKET, order: str = "asset_id"
+    complete: DataFrame,
+    by: Sequence[str] = BY_BASKET,
+    schedule: Schedule = HALF_YEARLY,
+    order: str = "asset_id",
+    min_dates: int | None = None,
 ) -> DataFrame:
-    """Pack `member_samples` into one row per basket and date, members sorted by `order`.
+    """Give each basket and date its `asset_ids` by `order`, `mean_rets` and `covariances`, monthly.
 
-    The row has `asset_ids`, their monthly `mean_rets` and the matrix `covariances`. Baskets must
-    be of bounded size: either a screen's picks, or those left by `well_determined`.
+    A sample needs more dates than members, or its covariance matrix would be singular whatever
+    the prices. Baskets too large for that are left out before they are packed into one row, which
+    bounds that row. For baskets known to be small, `min_dates` replaces the rule.
     """
-    keys = [*by, "rebalance_date"]
-    member = F.struct(F.col(order).alias("place"), "asset_id", "mean_ret", "deviations")
-    packed = (
-        samples.repartition(task_count(samples.sparkSession), *keys)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-    )
-    matrix = F.transform(
-        "members",
-        lambda a: F.transform(
-            "members", lambda b: sample_covariance(a["deviations"], b["deviations"])
-        ),
+    windows = schedule.windows()
+
+    def basket_moments(members: pa.StructArray) -> Iterator[dict]:
+        members = members.take(np.argsort(members.field("place")))
+        if samples := list(_sample_moments(members, windows, min_dates or len(members) + 1)):
+            rebalance_dates, _, means, matrices = zip(*samples)
+            yield {
+                "rebalance_date": np.array(rebalance_dates, "datetime64[D]"),
+                "asset_ids": nested_lists(np.tile(members.field("asset_id"), (len(samples), 1))),
+                "mean_rets": nested_lists(np.array(means)),
+                "covariances": nested_lists(np.array(matrices)),
+            }
+
+    histories = _histories(complete)
+    if min_dates is None:
+        histories = histories.where("size(series) > n_members")
+    if by:
+        histories = histories.repartition(task_count(complete.sparkSession), *by)
+    member = F.struct(F.col(order).alias("place"), "asset_id", "series")
+    packed = histories.groupBy(*by).agg(F.collect_list(member).alias("members"))
+    schema = (
+        "rebalance_date date, asset_ids array<bigint>, mean_rets array<double>, "
+        "covariances array<array<double>>"
     )
-    return packed.select(
-        *keys,
-        F.col("members.asset_id").alias("asset_ids"),
-        F.col("members.mean_ret").alias("mean_rets"),
-        matrix.alias("covariances"),
-    )
-
-
-def well_determined(samples: DataFrame) -> DataFrame:
-    """Keep the samples with more dates than members.
-
-    With fewer, the covariance matrix is singular whatever the prices. It follows that a basket
-    which is kept has fewer members than its sample has days.
-    """
-    return samples.where(F.col("n_dates") > F.col("n_members"))
+    return expand_rows(packed, by, basket_moments, schema)
 
 
 def with_sample_yield(rows: DataFrame, yields: DataFrame, schedule: Schedule) -> DataFrame:
@@ -156,23 +163,47 @@ def sample_windows(
     schedule: Schedule = HALF_YEARLY,
 ) -> DataFrame:
     """Lay out every basket's schedule with the complete dates in each sample, even if none."""
-    dates = complete.groupBy(*by).agg(F.collect_set("price_date").alias("dates"))
-    baskets = members.select(*by).distinct().join(dates, list(by), "left")
-    windows = _per_rebalance_date(baskets, schedule).withColumn("dates", F.filter("dates", _in_sample))
-    return windows.select(
-        *by,
-        "rebalance_date",
-        "sample_start",
-        F.coalesce(F.array_size("dates"), F.lit(0)).cast("bigint").alias("n_dates"),
-        F.array_min("dates").alias("first_date"),
-        F.array_max("dates").alias("last_date"),
+    listed = members.select(*by).unionByName(
+        complete.select(*by, "price_date"), allowMissingColumns=True
+    )
+    dates = listed.distinct().repartition(task_count(members.sparkSession), *by)
+    sampled = F.when(_in_sample(F.col("price_date")), F.col("price_date"))
+    return (
+        _per_rebalance_date(dates, schedule)
+        .groupBy(*by, "rebalance_date", "sample_start")
+        .agg(
+            F.count(sampled).alias("n_dates"),
+            F.min(sampled).alias("first_date"),
+            F.max(sampled).alias("last_date"),
+        )
     )
 
 
 def _per_rebalance_date(rows: DataFrame, schedule: Schedule) -> DataFrame:
-    dated = rows.withColumn("rebalance_date", F.explode(schedule.as_array()))
-    return dated.withColumn("sample_start", sample_start("rebalance_date", schedule.lookback_years))
+    windows = ", ".join(
+        f"struct(DATE '{start}' AS sample_start, DATE '{end}' AS rebalance_date)"
+        for start, end in schedule.windows()
+    )
+    return rows.selectExpr("*", f"inline(array({windows}))")
 
 
 def _in_sample(day: Column) -> Column:
-    return (day >= F.col("sample_start")) & (day <= F.col("rebalance_date"))
+    return day.between(F.col("sample_start"), F.col("rebalance_date"))
+
+
+def _histories(complete: DataFrame) -> DataFrame:
+    return complete.groupBy(*complete.drop("price_date", "ret").columns).agg(packed_series())
+
+
+def _sample_moments(
+    stocks: pa.StructArray, windows: Sequence[tuple[date, date]], min_dates: int
+) -> Iterator[tuple[date, int, np.ndarray, np.ndarray]]:
+    """Yield the end, size, means and covariances of each sample; all stocks have the same dates."""
+    calendar, returns = on_one_calendar(stocks)
+    days = calendar.tolist()
+    for start, end in windows:
+        sample = returns[:, bisect_left(days, start) : bisect_right(days, end)]
+        if (n_dates := sample.shape[1]) >= max(min_dates, 2):
+            means = sample.sum(axis=1) / n_dates
+            deviations = sample - means[:, None]
+            yield end, n_dates, means, deviations @ deviations.T / (n_dates - 1)

@@ -45,12 +45,14 @@ def scored_candidates(
     members = F.size("asset_ids")
     too_large = F.raise_error(f"a basket has more than {max_members} members")
     last_point = draws.count - 1 + F.when(members <= max_members, members).otherwise(too_large)
-    chunks = moments.withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last_point, F.lit(CANDIDATES_PER_CHUNK)))
-    ).repartition(task_count(moments.sparkSession))
-    chunk_end = F.least(F.col("_first") + CANDIDATES_PER_CHUNK - 1, last_point)
-    points = chunks.withColumn("point_id", F.explode(F.sequence("_first", chunk_end)))
-    return _with_scores(points.drop("_first"), max_members, draws)
+    chunks = (
+        _with_scalar_moments(moments, max_members)
+        .withColumn("_last", last_point)
+        .selectExpr("*", f"explode(sequence(0, _last, {CANDIDATES_PER_CHUNK})) AS _first")
+        .repartition(task_count(moments.sparkSession))
+    )
+    chunk = f"sequence(_first, least(_first + {CANDIDATES_PER_CHUNK - 1}, _last))"
+    return _scored(chunks.selectExpr("*", f"explode({chunk}) AS point_id"), max_members, draws)
 
 
 def least_risky_candidates(
@@ -65,35 +67,47 @@ def least_risky_candidates(
         .groupBy(*keys)
         .agg(F.min_by("point_id", "risk").alias("point_id"))
     )
-    return _with_scores(moments.join(winners, keys), max_members, draws)
+    return _scored(_with_scalar_moments(moments, max_members).join(winners, keys), max_members, draws)
 
 
-def _with_scores(points: DataFrame, max_members: int, draws: Draws) -> DataFrame:
+def _with_scalar_moments(moments: DataFrame, max_members: int) -> DataFrame:
+    """Unpack the arrays once per basket, so that scoring a candidate is plain arithmetic."""
     slots = range(max_members)
-    stakes = [F.col(f"_stake_{slot}") for slot in slots]
-    staked = points.withColumns({f"_stake_{slot}": _stake(slot, draws) for slot in slots})
-    staked = staked.withColumn("_total", sum(stakes))
-    total = F.col("_total")
+    return moments.selectExpr(
+        "*",
+        *[f"if(size(asset_ids) > {a}, 1D, 0D) AS _held_{a}" for a in slots],
+        *[f"coalesce(get(mean_rets, {a}), 0D) AS _mean_{a}" for a in slots],
+        *[
+            f"coalesce(get(get(covariances, {a}), {b}), 0D) * {1 if a == b else 2} AS _term_{a}_{b}"
+            for a in slots
+            for b in slots[a:]
+        ],
+    )
 
-    def weighted(values: Column) -> Column:
-        return sum(stakes[slot] * F.coalesce(F.get(values, slot), F.lit(0.0)) for slot in slots)
 
-    variance = sum(stakes[slot] * weighted(F.get("covariances", slot)) for slot in slots)
-    weights = F.slice(F.array(*[stake / total for stake in stakes]), 1, F.size("asset_ids"))
+def _scored(points: DataFrame, max_members: int, draws: Draws) -> DataFrame:
+    slots = range(max_members)
+    stakes = [f"_stake_{slot}" for slot in slots]
+    staked = points.withColumns({stakes[slot]: _stake(slot, draws) for slot in slots})
+    staked = staked.selectExpr("*", f"1 / ({' + '.join(stakes)}) AS _scale")
+
+    def weighted(prefix: str, first: int = 0) -> str:
+        return f"({' + '.join(f'{stakes[slot]} * {prefix}_{slot}' for slot in slots[first:])})"
+
+    variance = " + ".join(f"{stakes[a]} * {weighted(f'_term_{a}', first=a)}" for a in slots)
+    weights = ", ".join(f"{stake} * _scale" for stake in stakes)
+    carried = [name for name in points.columns if not name.startswith("_")]
     scored = staked.select(
-        *points.drop("mean_rets", "covariances").columns,
-        weights.alias("weights"),
-        annual_return(weighted(F.col("mean_rets")) / total).alias("annual_ret"),
-        annual_risk(F.sqrt(F.greatest(variance, F.lit(0.0))) / total).alias("risk"),
-    )
+        *carried,
+        F.expr(f"slice(array({weights}), 1, size(asset_ids)) AS weights"),
+        annual_return(F.expr(f"{weighted('_mean')} * _scale")).alias("annual_ret"),
+        annual_risk(F.expr(f"sqrt(greatest({variance}, 0D)) * _scale")).alias("risk"),
+    ).drop("mean_rets", "covariances")
     return scored.withColumn("ratio", per_unit_of_risk("annual_ret", "risk"))
 
 
 def _stake(slot: int, draws: Draws) -> Column:
     """Return one member's weight before the weights are scaled to sum to 1."""
-    point = F.col("point_id")
-    return (
-        F.when(F.size("asset_ids") <= slot, 0.0)
-        .when(point < draws.count, uniform(draws.seed, point, F.lit(slot)))
-        .otherwise((point == draws.count + slot).cast("double"))
-    )
+    drawn = uniform(draws.seed, F.lit(slot), "point_id") * F.col(f"_held_{slot}")
+    alone = F.expr(f"double(point_id = {draws.count + slot})")
+    return F.when(F.expr(f"point_id < {draws.count}"), drawn).otherwise(alone)

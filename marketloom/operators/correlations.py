@@ -1,4 +1,4 @@
-"""Correlation matrices of return series, computed tile by tile."""
+"""Correlation matrices of stocks' return series."""
 
 from __future__ import annotations
 
@@ -6,80 +6,51 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketloom.kernels.correlation import correlate
-from marketloom.operators.skew import matrix_tiles, with_group_totals
-
-TILE_SIDE = 128
-
-_PAIR = "asset_a bigint, asset_b bigint, n_dates bigint, correlation double"
-
-
-def packed_series() -> Column:
-    """Aggregate a stock's returns into `series`: one ``(price_date, ret)`` per date, in order."""
-    point = F.when(F.col("ret").isNotNull(), F.struct("price_date", "ret"))
-    return F.sort_array(F.collect_list(point)).alias("series")
+from marketloom.operators.skew import with_group_totals
+from marketloom.operators.tiles import TILE_SIDE, expand_rows, matrix_tiles, on_one_calendar
 
 
 def upper_triangle(
     stocks: DataFrame, by: Sequence[str], max_stocks: int | None = None, side: int = TILE_SIDE
 ) -> DataFrame:
-    """Correlate the `series` within each group, for ``asset_a <= asset_b``.
+    """Correlate the packed `series` within each group, for ``asset_a <= asset_b``.
 
-    A pair uses the `n_dates` dates that both have. Its `correlation` is null with fewer than two,
-    or if either side is constant on them. Series are shuffled once per tile and not once per
-    pair, and no row is made per pair and date. Groups are counted unless `max_stocks` says how
+    An entry uses the `n_dates` dates that both stocks have. Its `correlation` is null with fewer
+    than two, or if either is constant on them. Groups are counted unless `max_stocks` says how
     large they can be.
     """
     if max_stocks is None:
-        stocks = with_group_totals(stocks, by, [F.count("*").alias("_stocks")], ["asset_id"])
-    group_size = F.col("_stocks") if max_stocks is None else F.lit(max_stocks)
-    tiles = matrix_tiles(stocks, by, ["asset_id", "series"], group_size, side)
-
-    def correlate_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, (*_, left, right, on_diagonal) in enumerate(zip(*batch.columns)):
-                pairs = _tile_pairs(left.values, right.values, on_diagonal.as_py())
-                repeated = np.full(len(pairs["asset_a"]), at)
-                yield pa.record_batch({key: batch[key].take(repeated) for key in by} | pairs)
-
-    schema = StructType([*(tiles.schema[key] for key in by), *StructType.fromDDL(_PAIR)])
-    return tiles.mapInArrow(correlate_tiles, schema)
+        stocks = with_group_totals(stocks, by, [F.count("*").alias("n_stocks")], ["asset_id"])
+    group_size = F.col("n_stocks") if max_stocks is None else F.lit(max_stocks)
+    schema = "asset_a bigint, asset_b bigint, n_dates bigint, correlation double"
+    return expand_rows(matrix_tiles(stocks, by, group_size, side), by, _tile_entries, schema)
 
 
 def full_matrix(stocks: DataFrame, by: Sequence[str], max_stocks: int | None = None) -> DataFrame:
-    """Return `upper_triangle` with both orders of every pair."""
-    pair = F.struct("asset_a", "asset_b")
-    mirrored = F.struct(F.col("asset_b").alias("asset_a"), F.col("asset_a").alias("asset_b"))
-    return upper_triangle(stocks, by, max_stocks).select(
-        *by, F.inline(F.array_distinct(F.array(pair, mirrored))), "n_dates", "correlation"
+    """Return `upper_triangle` together with its mirror image."""
+    entry = "struct(asset_a, asset_b)"
+    mirrored = "struct(asset_b AS asset_a, asset_a AS asset_b)"
+    return upper_triangle(stocks, by, max_stocks).selectExpr(
+        *by, f"inline(array_distinct(array({entry}, {mirrored})))", "n_dates", "correlation"
     )
 
 
-def _tile_pairs(left: pa.StructArray, right: pa.StructArray, on_diagonal: bool) -> dict:
-    stocks = left if on_diagonal else pa.concat_arrays([left, right])
-    ids, returns = stocks.field("asset_id").to_numpy(), _on_one_calendar(stocks.field("series"))
+def _tile_entries(left: pa.StructArray, right: pa.StructArray) -> Iterator[dict]:
+    stocks = pa.concat_arrays([left, right])
+    ids, (_, returns) = np.asarray(stocks.field("asset_id")), on_one_calendar(stocks)
     rows = []
     for at in range(len(left)):
-        partners = slice(at if on_diagonal else len(left), None)
+        partners = slice(len(left) if len(right) else at, None)
         low, high = np.minimum(ids[at], ids[partners]), np.maximum(ids[at], ids[partners])
         rows.append((low, high, *correlate(returns[at], returns[partners])))
     asset_a, asset_b, n_dates, correlation = map(np.concatenate, zip(*rows))
-    return {
+    yield {
         "asset_a": asset_a,
         "asset_b": asset_b,
         "n_dates": n_dates,
         "correlation": pa.array(correlation, mask=np.isnan(correlation)),
     }
-
-
-def _on_one_calendar(series: pa.ListArray) -> np.ndarray:
-    points = series.flatten()
-    days, column = np.unique(points.field("price_date").view(pa.int32()), return_inverse=True)
-    row = np.repeat(np.arange(len(series)), series.value_lengths())
-    returns = np.full((len(series), max(len(days), 1)), np.nan)
-    returns[row, column] = points.field("ret")
-    return returns

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from marketloom.functions.finance import per_unit_of_risk
 from marketloom.kernels.least_risk import frontier_weights
+from marketloom.operators.tiles import nested_lists
 from marketloom.periods import MONTHS_PER_YEAR
 
 POINTS = 100
@@ -158,12 +159,5 @@ def _solve_alike(batch: pa.RecordBatch, members: int, points: int) -> pa.RecordB
 
     solved = batch.drop_columns(list(_MOMENTS)).filter(solvable)
     for name, values in zip(_CURVE, (targets, risks, weights)):
-        solved = solved.append_column(name, _nested_lists(values))
+        solved = solved.append_column(name, nested_lists(values))
     return solved
-
-
-def _nested_lists(values: np.ndarray) -> pa.Array:
-    nested = pa.array(values.ravel())
-    for length in reversed(values.shape[1:]):
-        nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, length), nested)
-    return nested

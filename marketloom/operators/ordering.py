@@ -7,32 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.runtime import is_tiny
+
 
 def position(keys: Sequence[str], *order: Column | str) -> Column:
     """Number the rows of each group from 0. Groups must be bounded, as one asset's dates are."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
 
 
-def with_table_position(
-    rows: DataFrame, order: Sequence[str], block: Column, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Add `pos`, which numbers a whole table, or groups of any size, from 0.
+def with_table_position(rows: DataFrame, order: Sequence[str], block: Column) -> DataFrame:
+    """Add `pos`, which numbers a whole table from 0.
 
     `block` must cut the order into consecutive runs of bounded length. Rows are numbered within
     their block and shifted by the sizes of the blocks before it, so only the list of block sizes
-    passes through one task.
+    passes through one task. A tiny table skips those shuffles.
     """
+    if is_tiny(rows):
+        return rows.coalesce(1).withColumn("pos", position([], *order).cast("bigint"))
     blocked = rows.withColumn("_block", block)
-    block_key = [*keys, "_block"]
-    so_far = Window.partitionBy(*keys).orderBy("_block")
-    starts = (
-        blocked.groupBy(*block_key)
-        .count()
-        .select(*block_key, (F.sum("count").over(so_far) - F.col("count")).alias("_start"))
-    )
+    sizes = blocked.groupBy("_block").count()
+    starts = sizes.selectExpr("_block", "sum(count) OVER (ORDER BY _block) - count AS _start")
     return (
-        blocked.withColumn("pos", position(block_key, *order))
-        .join(starts, block_key)
+        blocked.withColumn("pos", position(["_block"], *order))
+        .join(starts, "_block")
         .select(*rows.columns, (F.col("_start") + F.col("pos")).alias("pos"))
     )
 

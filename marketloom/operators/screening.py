@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import array_sum
 from marketloom.functions.cleaning import finite, valid_price
 from marketloom.functions.finance import annual_return, annual_risk
-from marketloom.operators.correlations import full_matrix, packed_series
+from marketloom.operators.correlations import full_matrix
 from marketloom.operators.ordering import top_k
 from marketloom.operators.returns import history, period_return
+from marketloom.operators.tiles import packed_series
 from marketloom.periods import MONTHS_PER_YEAR, SCREEN_SPAN, Span
 from marketloom.runtime import checkpointed
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.draws import bucket
-from marketloom.runtime import task_count
 
 MAX_LANES = 1024
 ROWS_PER_LANE = 4096
+MAX_SALTED_KEYS = 100_000
 
 
 def with_group_totals(
@@ -30,55 +30,37 @@ def with_group_totals(
     return laned.join(per_lane, [*keys, "_lane"]).drop("_lane")
 
 
-def salted_join(
+def salted(
     skewed: DataFrame,
     bounded: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     rows_per_lane: int = ROWS_PER_LANE,
-) -> DataFrame:
-    """Inner-join a table with hot keys to one that has a bounded number of rows per key.
+) -> tuple[DataFrame, DataFrame]:
+    """Add `_salt` to a table with hot keys, and to one with a bounded number of rows per key.
 
-    A key gets one lane per `rows_per_lane` rows of `skewed`, and its rows of `bounded` are
-    copied to each lane. Ordinary keys have a single lane, so nothing of theirs is copied.
+    A hot key gets one salt per `rows_per_lane` rows of `skewed`, dealt by `spread_by`, and its
+    rows of `bounded` are copied to each. Nothing of an ordinary key is copied. The broadcast lists
+    the `MAX_SALTED_KEYS` hottest keys; any other holds too small a share of the rows to need salt.
     """
-    lanes = F.ceil(F.count("*") / rows_per_lane).cast("int").alias("_lanes")
-    left = with_group_totals(skewed, keys, [lanes], spread_by)
-    left = left.withColumn("_salt", bucket(F.col("_lanes"), *spread_by)).drop("_lanes")
-    right = bounded.join(skewed.groupBy(*keys).agg(lanes), list(keys))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    return left.join(right.drop("_lanes"), [*keys, "_salt"]).drop("_salt")
+    hottest = skewed.groupBy(*keys).count().where(f"count > {rows_per_lane}").orderBy(F.desc("count"), *keys)
+    lanes = F.expr(f"int(ceil(count / {rows_per_lane})) AS _lanes")
+    hot = F.broadcast(hottest.limit(MAX_SALTED_KEYS).select(*keys, lanes))
+    own_salt = bucket(F.expr("coalesce(_lanes, 1)"), *spread_by)
+    every_salt = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    return (
+        skewed.join(hot, list(keys), "left").withColumn("_salt", own_salt).drop("_lanes"),
+        bounded.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_lanes"),
+    )
 
 
-def matrix_tiles(
-    items: DataFrame, keys: Sequence[str], fields: Sequence[str], group_size: Column, side: int
+def salted_join(
+    skewed: DataFrame,
+    bounded: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """Cut the upper triangle of each group's item-by-item matrix into tiles.
-
-    A group of `group_size` items is dealt, by the first of `fields`, into blocks of about `side`.
-    Each result row is one tile: the arrays `left` and `right` of item structs, and whether it
-    lies `on_diagonal`, where the two are the same block. A task therefore holds two blocks at a
-    time, and the matrix of a large group is spread over the cluster.
-    """
-    blocks = (
-        items.withColumn("_blocks", F.ceil(group_size / side).cast("int"))
-        .groupBy(*keys, "_blocks", bucket(F.col("_blocks"), fields[0]).alias("_block"))
-        .agg(F.collect_list(F.struct(*fields)).alias("_items"))
-        .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumns(
-            {"_row": F.least("_block", "_partner"), "_column": F.greatest("_block", "_partner")}
-        )
-    )
-    tile = [*keys, "_row", "_column"]
-    on_diagonal = F.col("_row") == F.col("_column")
-    return (
-        blocks.repartition(task_count(items.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.min_by("_items", "_block").alias("left"),
-            F.max_by("_items", "_block").alias("right"),
-            F.count("*").alias("_sides"),
-        )
-        .where(on_diagonal | (F.col("_sides") == 2))
-        .select(*keys, "left", "right", on_diagonal.alias("on_diagonal"))
-    )
+    """Inner-join the two sides of `salted`."""
+    left, right = salted(skewed, bounded, keys, spread_by, rows_per_lane)
+    return left.hint("shuffle_hash").join(right, [*keys, "_salt"]).drop("_salt")

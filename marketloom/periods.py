@@ -36,7 +36,7 @@ class Span:
 
     def covers(self, column: str) -> Column:
         """Tell whether a date column lies in the span; a missing date does not."""
-        return F.col(column).between(date_literal(self.start), date_literal(self.end))
+        return F.expr(f"`{column}` >= DATE '{self.start}' AND `{column}` <= DATE '{self.end}'")
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,9 @@ class Schedule:
         stepped = (self._months_on(months) for months in itertools.count(0, self.step_months))
         return list(itertools.takewhile(lambda day: day <= self.end, stepped))
 
-    def as_array(self) -> Column:
-        """Return the rebalance dates as a constant array column."""
-        return F.array(*map(date_literal, self.dates()))
+    def windows(self) -> list[tuple[date, date]]:
+        """List each sample's first day and its rebalance date."""
+        return [(date(day.year - self.lookback_years, day.month, 1), day) for day in self.dates()]
 
     def _months_on(self, months: int) -> date:
         years, month = divmod(self.start.month - 1 + months, MONTHS_PER_YEAR)

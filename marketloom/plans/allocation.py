@@ -21,6 +21,7 @@ from marketloom.sources.sinks import write_tables
 from marketloom.sources.workbooks import PanelLayout, read_workbook_folder
 
 BY_WORKBOOK = ("workbook_id",)
+MAX_BROADCAST_MEMBERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,22 +45,31 @@ def weights_table(
     return KeyedTable(spark, path, lambda versions: latest_sets(versions, keys, REVISION, member))
 
 
-def basket_samples(
-    members: DataFrame, prices: DataFrame, by: Sequence[str], allocation: Allocation = ROLLING
+def member_returns(
+    members: DataFrame,
+    prices: DataFrame,
+    by: Sequence[str] = BY_BASKET,
+    span: Span = ALLOCATION_SPAN,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Go from members and prices to `baskets.member_samples`."""
+    """Go from members and prices to `baskets.complete_returns`.
+
+    A list of members that is short enough to broadcast weeds out other stocks before any shuffle.
+    """
     universe = [key for key in by if key in prices.columns]
-    returns = screening.stock_returns(prices, allocation.span, universe)
-    complete = baskets.complete_returns(members, returns, by)
-    return baskets.member_samples(complete, by, allocation.schedule)
+    if members.count() <= MAX_BROADCAST_MEMBERS:
+        stock = [*universe, "asset_id"]
+        prices = prices.join(F.broadcast(members.select(*stock)), stock, "left_semi")
+    returns = screening.stock_returns(prices, span, universe)
+    return baskets.complete_returns(members, returns, by, keep)
 
 
-def sample_frontiers(
-    samples: DataFrame, by: Sequence[str], allocation: Allocation = ROLLING
+def basket_moments(
+    members: DataFrame, prices: DataFrame, by: Sequence[str], allocation: Allocation = ROLLING
 ) -> DataFrame:
-    """Trace the frontier of every sample that has more dates than members."""
-    moments = baskets.moments(baskets.well_determined(samples), by)
-    return frontier.trace_frontiers(moments, allocation.points)
+    """Go from members and prices to `baskets.moments`."""
+    complete = member_returns(members, prices, by, allocation.span)
+    return baskets.moments(complete, by, allocation.schedule)
 
 
 def allocate_baskets(
@@ -75,10 +85,10 @@ def allocate_baskets(
     Sets already held are replaced or, with `only_missing`, their dates are not solved again.
     """
     table = weights_table(members.sparkSession, path)
-    samples = basket_samples(members, prices, BY_BASKET, allocation)
+    moments = basket_moments(members, prices, BY_BASKET, allocation)
     if only_missing and table.exists():
-        samples = samples.join(table.versions(), [*BY_BASKET, "rebalance_date"], "left_anti")
-    frontiers = sample_frontiers(samples, BY_BASKET, allocation)
+        moments = moments.join(table.versions(), [*BY_BASKET, "rebalance_date"], "left_anti")
+    frontiers = frontier.trace_frontiers(moments, allocation.points)
     chosen = frontier.chosen_weights(baskets.with_sample_yield(frontiers, yields, allocation.schedule))
     table.upsert(chosen.select(*BY_BASKET, "rebalance_date", "kind", "asset_id", "weight"))
     return table.read()
@@ -163,7 +173,7 @@ def _pick_outputs(picks: DataFrame, by: Sequence[str], screen: Screen) -> dict[s
 def _allocation_outputs(
     picks: DataFrame, prices: DataFrame, yields: DataFrame, by: Sequence[str], allocation: Allocation
 ) -> dict[str, DataFrame]:
-    traced = sample_frontiers(basket_samples(picks, prices, by, allocation), by, allocation)
+    traced = frontier.trace_frontiers(basket_moments(picks, prices, by, allocation), allocation.points)
     frontiers = checkpointed(baskets.with_sample_yield(traced, yields, allocation.schedule))
     chosen = frontier.chosen_weights(frontiers)
     weights = chosen.select(*by, "rebalance_date", "kind", "asset_id", "weight")

@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketloom.functions.finance import annual_return
 from marketloom.operators import baskets, candidates, frontier, screening, weights
 from marketloom.operators.baskets import BY_BASKET
 from marketloom.operators.candidates import STANDARD_DRAWS, Draws
 from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN
-from marketloom.periods import ALLOCATION_SPAN, HALF_YEARLY, Schedule
+from marketloom.periods import ALLOCATION_SPAN, HALF_YEARLY, LATEST_REBALANCE, Schedule
 from marketloom.plans import allocation
 from marketloom.queries.screens import screening_returns, stock_inputs
 from marketloom.runtime import checkpointed, new_folder
@@ -24,9 +22,7 @@ _POINT = (*_BASKET_DATE, "point_id", "target_ret", "risk")
 
 def basket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each basket's monthly log returns on the dates when every member has one."""
-    return baskets.complete_returns(_members(spark, data_dir), _returns(spark, data_dir)).drop(
-        "n_members"
-    )
+    return _complete(spark, data_dir).drop("n_members")
 
 
 def rebalance_windows(
@@ -40,27 +36,25 @@ def rebalance_windows(
 
 def basket_mean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each member's expected return at every rebalance date from the last five years."""
-    annual = annual_return(F.col("mean_ret")).alias("annual_ret")
-    return _samples(spark, data_dir).select(*_BASKET_DATE, "asset_id", "n_dates", "mean_ret", annual)
+    return baskets.mean_returns(_complete(spark, data_dir))
 
 
 def basket_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each basket's covariance matrix at every rebalance date."""
-    return baskets.covariances(_samples(spark, data_dir))
+    return baskets.covariances(_complete(spark, data_dir))
 
 
 def score_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored weight set its annual return, risk and their ratio."""
-    history = read_table(spark, data_dir, "weight_history")
-    return weights.score_weight_sets(history, _returns(spark, data_dir))
+    returns = screening.stock_returns(_prices(spark, data_dir), ALLOCATION_SPAN)
+    return weights.score_weight_sets(read_table(spark, data_dir, "weight_history"), returns)
 
 
 def candidate_portfolios(
     spark: SparkSession, data_dir: str, draws: Draws = STANDARD_DRAWS
 ) -> DataFrame:
     """Draw and score random long-only portfolios of the screened stocks."""
-    samples = _pick_samples(spark, data_dir, ()).where(F.col("n_dates") >= 2)
-    moments = baskets.moments(samples, (), order="pick_rank")
+    moments = _pick_moments(spark, data_dir, (), min_dates=2)
     return candidates.scored_candidates(moments, STANDARD_SCREEN.picks, draws).select(
         "point_id", "asset_ids", "weights", "annual_ret", "risk", "ratio"
     )
@@ -70,8 +64,7 @@ def sampled_min_variance(
     spark: SparkSession, data_dir: str, draws: Draws = STANDARD_DRAWS
 ) -> DataFrame:
     """Find each market's least risky random portfolio, as a cross-check on its frontier."""
-    samples = baskets.well_determined(_pick_samples(spark, data_dir, BY_MARKET))
-    moments = baskets.moments(samples, BY_MARKET, order="pick_rank")
+    moments = _pick_moments(spark, data_dir, BY_MARKET)
     safest = candidates.least_risky_candidates(moments, BY_MARKET, STANDARD_SCREEN.picks, draws)
     return safest.select(*BY_MARKET, "asset_ids", "weights", "annual_ret", "risk")
 
@@ -129,25 +122,25 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "basket_members")
 
 
-def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.stock_returns(read_table(spark, data_dir, "stock_prices"), ALLOCATION_SPAN)
+def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stock_prices")
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices = read_table(spark, data_dir, "stock_prices")
-    return allocation.basket_samples(_members(spark, data_dir), prices, BY_BASKET)
+def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return allocation.member_returns(_members(spark, data_dir), _prices(spark, data_dir))
 
 
-def _pick_samples(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
+def _pick_moments(
+    spark: SparkSession, data_dir: str, by: Sequence[str], min_dates: int | None = None
+) -> DataFrame:
     screened = screening.screen_stocks(screening_returns(spark, data_dir, by), by)
     picks = checkpointed(screened.select(*by, "asset_id", "pick_rank"))
-    prices = read_table(spark, data_dir, "stock_prices")
-    samples = allocation.basket_samples(picks, prices, by, allocation.LATEST)
-    return samples.join(picks, [*by, "asset_id"])
+    complete = allocation.member_returns(picks, _prices(spark, data_dir), by, keep=["pick_rank"])
+    return baskets.moments(complete, by, LATEST_REBALANCE, "pick_rank", min_dates)
 
 
 def _frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return allocation.sample_frontiers(_samples(spark, data_dir), BY_BASKET)
+    return frontier.trace_frontiers(baskets.moments(_complete(spark, data_dir)))
 
 
 def _frontiers_with_cash(spark: SparkSession, data_dir: str) -> DataFrame:

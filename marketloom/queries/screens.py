@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators import correlations, screening
 from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN, Screen
+from marketloom.operators.tiles import packed_series
 from marketloom.periods import SCREEN_SPAN
 from marketloom.plans.allocation import screen_universes
 from marketloom.runtime import new_folder
@@ -41,7 +42,7 @@ def market_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the correlation matrix of each whole market, above the diagonal."""
     prices = read_table(spark, data_dir, "stock_prices")
     returns = screening.stock_returns(prices, SCREEN_SPAN, BY_MARKET)
-    stocks = returns.groupBy(*BY_MARKET, "asset_id").agg(correlations.packed_series())
+    stocks = returns.groupBy(*BY_MARKET, "asset_id").agg(packed_series())
     matrix = correlations.upper_triangle(stocks, BY_MARKET)
     return matrix.where((F.col("asset_a") < F.col("asset_b")) & (F.col("n_dates") >= 2))
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+MAX_TASKS_PER_CORE = 4
+TINY_BYTES = 256 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,9 +53,18 @@ def cores(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """Return the partition count for a stage whose rows are few but costly.
 
-    Adaptive execution sizes stages by bytes, and would give such a stage a single task.
+    Adaptive execution sizes stages by bytes, and would give such a stage a single task. This is
+    the session's shuffle partition count, held to a few tasks per core unless the cluster can grow.
     """
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        partitions = min(partitions, MAX_TASKS_PER_CORE * cores(spark))
+    return max(partitions, cores(spark))
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Tell, from file sizes and without running a job, whether one task is plenty for `rows`."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= TINY_BYTES
 
 
 def on_every_core(scan: DataFrame) -> DataFrame:
