@@ -48,3 +48,14 @@ def assert_same_rows(
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """Return one column's values, with the rows sorted by `order`."""
     return [row[name] for row in rows.orderBy(*order or [name]).collect()]
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """Return all rows as tuples, sorted by every column."""
+    return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
+
+
+def by_bar(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
+    """Return the rows as a pandas frame in order of asset and date."""
+    frame = rows.toPandas() if isinstance(rows, DataFrame) else rows
+    return frame.sort_values(["asset_id", "bar_date"], ignore_index=True)

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from marketloom.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +26,13 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
