@@ -1,45 +1,42 @@
-"""Expressions that turn bad cells into nulls, so that one bad cell never stops a job."""
+"""Expressions that turn bad cells into nulls, so that one bad cell never stops a job.
 
-from __future__ import annotations
+Each takes a column name or any other SQL expression.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
-ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
+PLAIN_DECIMAL = "-?[0-9]+(?:[.][0-9]+)?"
+ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
 
-
-def finite(value: Column | str) -> Column:
+def finite(number: str) -> Column:
     """Keep a number unless it is NaN or infinite. Spark orders NaN above infinity."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"if(abs({number}) < double('infinity'), {number}, NULL)")
 
 
-def valid_price(value: Column | str) -> Column:
+def valid_price(number: str) -> Column:
     """Keep a price if it is finite and positive."""
-    value = as_column(value)
-    return F.when((value > 0) & (value < math.inf), value)
+    return F.expr(f"if({is_price(number)}, {number}, NULL)")
+
+
+def is_price(number: str) -> str:
+    """Return the condition behind `valid_price`."""
+    return f"({number} > 0 AND {number} < double('infinity'))"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Tell whether the whole text matches; unlike ``$``, this rejects a final line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def matches(text: str, pattern: str) -> str:
+    """Return the condition that a whole text matches; unlike ``$``, it rejects a final newline."""
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def plain_decimal(text: Column | str) -> Column:
-    """Read space-padded text such as ``-4.25``. ``NaN``, ``4,25`` and ``1e3`` give null."""
-    trimmed = F.trim(text)
-    return F.when(matches(trimmed, PLAIN_DECIMAL), finite(trimmed.try_cast("double")))
+def plain_decimal(text: str) -> Column:
+    """Read text such as ``-4.25``. Padding, ``NaN``, ``4,25`` and ``1e3`` give null."""
+    return F.when(F.expr(matches(text, PLAIN_DECIMAL)), finite(f"try_cast({text} AS double)"))
 
 
-def iso_date(text: Column | str) -> Column:
-    """Read space-padded text that is a real calendar date written ``yyyy-MM-dd``."""
-    trimmed = F.trim(text)
-    return F.when(matches(trimmed, ISO_DATE), trimmed.try_cast("date"))
+def iso_date(text: str) -> Column:
+    """Read text that is a real calendar date written ``yyyy-MM-dd``."""
+    return F.expr(f"if({matches(text, ISO_DATE)}, try_cast({text} AS date), NULL)")

@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketloom.functions.cleaning import as_column
 from marketloom.periods import MONTHS_PER_YEAR
 
 # A portfolio with less annual risk than this counts as riskless and has no return-to-risk ratio.
@@ -27,15 +26,14 @@ def annual_risk(monthly_deviation: Column) -> Column:
     return monthly_deviation * math.sqrt(MONTHS_PER_YEAR)
 
 
-def per_unit_of_risk(reward: Column | str, risk: Column | str) -> Column:
+def per_unit_of_risk(reward: Column, risk: Column) -> Column:
     """Divide a portfolio's reward by its risk; null if it is riskless."""
-    risk = as_column(risk)
     return F.when(risk >= MIN_RISK, F.try_divide(reward, risk))
 
 
-def strategy_return(market: Column | str = "ret_6m", cash: Column | str = "rf_6m") -> Column:
+def strategy_return(market: str = "ret_6m", cash: str = "rf_6m") -> Column:
     """Return what a call earns: the market's return if `prediction` is 1, else that of cash."""
-    return F.when(F.col("prediction") == 1, as_column(market)).otherwise(as_column(cash))
+    return F.expr(f"if(prediction = 1, {market}, {cash})")
 
 
 def decision() -> Column:

@@ -1,35 +1,45 @@
-"""Penalised logistic regression on the rows of one asset."""
+"""Newton's method for penalised logistic regression, from sums over rows."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from marketloom.kernels.samples import sigmoid
-
-_CONVERGED = 1e-18
-_SAFE_DECREMENT = 1e-6
-
-
-def fit_logistic(
-    x: np.ndarray, label: np.ndarray, c: float, max_iter: int = 1000
-) -> tuple[np.ndarray, float]:
-    """Return the w and b that minimise 0.5 * |w|^2 + c * the sum of log losses, by Newton steps."""
-    design = np.column_stack([x, np.ones(len(x))])
-    penalty = np.append(np.full(x.shape[1], 1 / c), 0)
-
-    def objective(coefficients: np.ndarray) -> float:
-        log_odds = design @ coefficients
-        return 0.5 * penalty @ coefficients**2 + (np.logaddexp(0, log_odds) - label * log_odds).sum()
-
-    coefficients = np.zeros(design.shape[1])
-    for _ in range(max_iter):
-        probability = sigmoid(design @ coefficients)
-        gradient = penalty * coefficients + (probability - label) @ design
-        curvature = np.diag(penalty) + (design.T * probability * (1 - probability)) @ design
+# A step that promises less than this share of the objective is the last one. Convergence is
+# quadratic, so what then remains is at the level of floating-point error.
+_LAST_STEP = 1e-11
+
+
+def log_loss_sums(x: np.ndarray, label: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """Sum the log loss, its gradient and its curvature over rows; the intercept comes last."""
+    signed = np.column_stack([x, np.ones(len(x))]) * (2.0 * label[:, None] - 1)
+    losses = np.logaddexp(0, -signed @ coefficients)
+    doubt = -np.expm1(-losses)
+    curvature = (signed.T * (doubt * (1 - doubt))) @ signed
+    return np.concatenate([[losses.sum()], -doubt @ signed, curvature.ravel()])
+
+
+class LogisticSolver:
+    """Minimises 0.5 * |w|^2 + c * the sum of log losses; the intercept is not penalised."""
+
+    def __init__(self, inputs: int, c: float, max_passes: int) -> None:
+        self.coefficients = np.zeros(inputs + 1)
+        self.converged = False
+        self._penalty = np.append(np.full(inputs, 1 / c), 0)
+        self._passes_left = max_passes
+        self._accepted, self._objective = self.coefficients, np.inf
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take in the `log_loss_sums` at `coefficients`, and move them; halve a step that overshot."""
+        point = self.coefficients
+        (loss,), gradient, curvature = np.split(sums, [1, 1 + len(point)])
+        objective = loss + 0.5 * self._penalty @ point**2
+        self._passes_left -= 1
+        self.converged = self._passes_left <= 0
+        if objective > self._objective * (1 + _LAST_STEP):
+            self.coefficients = (point + self._accepted) / 2
+            return
+        gradient = gradient + self._penalty * point
+        curvature = curvature.reshape(len(point), -1) + np.diag(self._penalty)
         step = np.linalg.lstsq(curvature, gradient)[0]
-        while step @ gradient > _SAFE_DECREMENT and objective(coefficients - step) > objective(coefficients):
-            step /= 2
-        coefficients = coefficients - step
-        if step @ gradient < _CONVERGED:
-            break
-    return coefficients[:-1], float(coefficients[-1])
+        self._accepted, self._objective, self.coefficients = point, objective, point - step
+        self.converged |= step @ gradient <= _LAST_STEP * objective

@@ -80,7 +80,7 @@ class Sample:
 
     def outside(self, held_out: Collection[int]) -> np.ndarray:
         """Mark the rows that are in none of the given folds."""
-        return ~np.isin(self.fold, list(held_out))
+        return (np.array(list(held_out))[:, None] != self.fold).all(axis=0)
 
     @cached_property
     def totals(self) -> Totals:

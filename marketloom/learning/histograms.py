@@ -1,0 +1,197 @@
+"""Tree ensembles from a single aggregate of the training rows.
+
+Like MLlib's, these trees cut at quantile bins. Rows that share all their bins are then alike to
+every tree, so a count of rows per label and cell loses nothing. Spark computes those counts in one
+pass, however many trees, levels, settings and folds follow, where MLlib takes a pass for each
+level of each boosted tree. The counts are bounded by `MAX_CELLS`, and a fitted ensemble is a table
+of one probability per cell, so scoring is a broadcast join.
+
+The cells multiply with the inputs. Use `MllibLearner` for more than `MAX_INPUTS` of them.
+"""
+
+from __future__ import annotations
+
+import math
+from abc import abstractmethod
+from collections.abc import Callable, Collection, Hashable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketloom.kernels.samples import Sample, Totals
+from marketloom.learning.base import Fit, Learner, Model, grouped, with_prediction
+from marketloom.learning.training_set import TrainingSet
+from marketloom.runtime import MAX_TASKS_PER_CORE, checkpointed, cores
+
+MAX_BINS = 32
+MAX_CELLS = 32_768
+MAX_INPUTS = 7
+
+_QUANTILE_ERROR = 1e-3
+
+
+class Histogram(NamedTuple):
+    """Cells by their `bins` [input, cell], and the `counts` of rows [label, fold, cell]."""
+
+    bins: np.ndarray
+    counts: np.ndarray
+
+    def outside(self, held_out: Collection[int]) -> np.ndarray:
+        """Return the counts [label, cell] of the rows in none of the given folds."""
+        return np.delete(self.counts, list(held_out), axis=1).sum(axis=1)
+
+
+@dataclass(frozen=True, eq=False)
+class Binning:
+    """The bin `edges` of each of the `inputs`; a value on an edge belongs to the bin above."""
+
+    inputs: tuple[str, ...]
+    edges: tuple[np.ndarray, ...]
+
+    @classmethod
+    def of(cls, data: TrainingSet) -> Binning:
+        """Place the edges at quantiles of the training rows. No label is looked at."""
+        shares = _quantile_shares(len(data.inputs))
+        quantiles = data.rows.approxQuantile(list(data.inputs), shares, _QUANTILE_ERROR)
+        return cls(data.inputs, tuple(map(np.unique, quantiles)))
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        """The number of bins of each input."""
+        return tuple(len(edges) + 1 for edges in self.edges)
+
+    def with_cell(self, rows: DataFrame) -> DataFrame:
+        """Add `_cell`, the number of each row's combination of bins."""
+        bins = [f"_bin_{axis}" for axis in range(len(self.inputs))]
+        splits = [[-math.inf, *edges.tolist(), math.inf] for edges in self.edges]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(self.inputs), outputCols=bins)
+        terms = [f"{name} * {math.prod(self.shape[at + 1 :])}" for at, name in enumerate(bins)]
+        cell = F.expr(f"int({' + '.join(terms)})")
+        return bucketizer.transform(rows).withColumn("_cell", cell).drop(*bins)
+
+
+@dataclass(eq=False)
+class HistogramModel(Model):
+    """A tree ensemble as its probability for each cell: a table of at most `MAX_CELLS` rows."""
+
+    binning: Binning
+    estimates: DataFrame
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        binned = self.binning.with_cell(dataset)
+        looked_up = binned.join(F.broadcast(self.estimates), "_cell", "left")
+        return with_prediction(looked_up, F.col("_estimate")).drop("_cell", "_estimate")
+
+
+@dataclass(frozen=True)
+class HistogramLearner(Learner):
+    """What forests and boosting share: count once, then spread the growing over tasks."""
+
+    def can_learn(self, totals: Totals) -> bool:
+        return totals.count > 0
+
+    @abstractmethod
+    def lineage(self) -> Hashable:
+        """Return a key that is equal for settings whose trees can be read off one ensemble."""
+
+    @classmethod
+    @abstractmethod
+    def estimate_cells(cls, cells: Histogram, fits: Sequence[Fit]) -> dict[Fit, np.ndarray]:
+        """Grow the ensembles, and return each fit's probability for every cell."""
+
+    def parts(self) -> list[tuple[float, HistogramLearner]]:
+        """Return ensembles that can be grown apart, with their weights in this one."""
+        return [(1.0, self)]
+
+    @classmethod
+    def _fit_many(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
+        def grow_part(fit_no: int, weight: float, part: Fit, cells: Histogram) -> dict:
+            estimates = weight * cls.estimate_cells(cells, [part])[part]
+            return {"fit_no": [fit_no], "estimates": [estimates]}
+
+        binning = Binning.of(data)
+        jobs = [
+            partial(grow_part, fit_no, weight, Fit(part, fit.held_out))
+            for fit_no, fit in enumerate(fits)
+            for weight, part in fit.learner.parts()
+        ]
+        grown = _run_on_counts(data, binning, jobs, "fit_no bigint, estimates array<double>")
+        # Rounding keeps the order in which the parts arrive out of the result.
+        estimates = checkpointed(
+            grown.select("fit_no", F.posexplode("estimates").alias("_cell", "_estimate"))
+            .groupBy("fit_no", "_cell")
+            .agg(F.expr("round(sum(_estimate), 12) AS _estimate"))
+        )
+        return [
+            HistogramModel(binning, estimates.where(f"fit_no = {fit_no}").drop("fit_no"))
+            for fit_no in range(len(fits))
+        ]
+
+    @classmethod
+    def count_hits(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[int]:
+        def judge(fit_numbers: list[int], cells: Histogram) -> dict:
+            occupied = cells.counts.any(axis=(0, 1))
+            cells = Histogram(*(values.compress(occupied, axis=-1) for values in cells))
+            related = [fits[fit_no] for fit_no in fit_numbers]
+            estimates = cls.estimate_cells(cells, related)
+            negatives, positives = cells.outside([]) - cells.outside(related[0].held_out)
+            hits = [np.where(estimates[fit] > 0.5, positives, negatives).sum() for fit in related]
+            return {"fit_no": fit_numbers, "hits": hits}
+
+        lineages = grouped(range(len(fits)), lambda fit_no: growth_of(fits[fit_no]))
+        jobs = [partial(judge, fit_numbers) for fit_numbers in lineages.values()]
+        judged = _run_on_counts(data, Binning.of(data), jobs, "fit_no bigint, hits bigint")
+        return [hits for _, hits in sorted(judged.collect())]
+
+    @classmethod
+    def estimate_in_task(cls, sample: Sample, fits: Sequence[Fit], x: np.ndarray) -> np.ndarray:
+        edges = np.quantile(sample.x, _quantile_shares(x.shape[1]), axis=0).T
+        binned = np.array(list(map(np.digitize, np.vstack([sample.x, x]).T, edges)))
+        bins, cell = np.unique(binned, axis=1, return_inverse=True)
+        counts = np.zeros((2, len(sample.totals.rows), bins.shape[1]), int)
+        np.add.at(counts, (sample.label, sample.fold, cell[: len(sample)]), 1)
+        estimates = cls.estimate_cells(Histogram(bins, counts), fits)
+        return np.array([estimates[fit][cell[len(sample) :]] for fit in fits])
+
+
+def growth_of(fit: Fit) -> Hashable:
+    """Return a key that is equal for fits which need only one ensemble between them."""
+    return fit.learner.lineage(), fit.held_out
+
+
+def _quantile_shares(inputs: int) -> list[float]:
+    if inputs > MAX_INPUTS:
+        raise ValueError(f"these trees take up to {MAX_INPUTS} inputs; use MllibLearner for more")
+    bins = max(bins for bins in range(2, MAX_BINS + 1) if bins**inputs <= MAX_CELLS)
+    return [edge / bins for edge in range(1, bins)]
+
+
+def _run_on_counts(
+    data: TrainingSet, binning: Binning, jobs: Sequence[Callable[[Histogram], dict]], schema: str
+) -> DataFrame:
+    """Count the rows by label, fold and cell, and run each job on a copy of that histogram."""
+    shape, folds = binning.shape, data.folds
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins = np.indices(shape).reshape(len(shape), -1)
+        for batch in batches:
+            for occupied, job in zip(batch["occupied"], batch["job"].to_pylist()):
+                *place, rows = map(np.asarray, occupied.values.flatten())
+                counts = np.zeros((2, folds, bins.shape[1]), int)
+                counts[tuple(place)] = rows
+                yield pa.record_batch(jobs[job](Histogram(bins, counts)))
+
+    counted = binning.with_cell(data.rows).groupBy("label", "fold", "_cell").count()
+    tasks = min(len(jobs), MAX_TASKS_PER_CORE * cores(data.rows.sparkSession))
+    return (
+        counted.agg(F.collect_list(F.struct(*counted.columns)).alias("occupied"))
+        .selectExpr("occupied", f"explode(sequence(0, {len(jobs) - 1})) AS job")
+        .repartitionById(tasks, "job")
+        .mapInArrow(run, schema)
+    )

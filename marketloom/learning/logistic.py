@@ -1,21 +1,24 @@
-"""L2-penalised logistic regression: pooled with MLlib, or one model per asset."""
+"""L2-penalised logistic regression, pooled or per asset, by Newton passes that all fits share.
+
+MLlib's optimiser rescales the inputs. With the penalty on unscaled weights, one nearly constant
+input then stops it at its starting point, and the members of a stack can be just that.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import classification
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketloom.kernels.logistic import fit_logistic
-from marketloom.kernels.samples import Sample, input_matrix, sigmoid
+from marketloom.kernels.logistic import LogisticSolver, log_loss_sums
+from marketloom.kernels.samples import Sample, in_chunks, sigmoid
 from marketloom.learning.base import Fit, Learner, Model, require_positive, with_prediction
-from marketloom.learning.mllib import MllibLearner
 from marketloom.learning.training_set import TrainingSet
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.runtime import task_count
@@ -49,22 +52,8 @@ class LogisticRegression(Learner):
 
     @classmethod
     def _fit_many(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
-        delegated = [
-            Fit(learner._as_mllib(data.totals.without(held_out).count), held_out)
-            for learner, held_out in fits
-        ]
-        fitted = [model.pipeline.stages[-1] for model in MllibLearner.fit_many(data, delegated)]
-        return [
-            LogisticModel(data.inputs, tuple(model.coefficients.toArray().tolist()), model.intercept)
-            for model in fitted
-        ]
-
-    def _as_mllib(self, rows: int) -> MllibLearner:
-        """MLlib averages the losses, so its penalty is 1 / (c * rows)."""
-        estimator = classification.LogisticRegression(
-            regParam=1 / (self.c * rows), standardization=False, maxIter=self.max_iter
-        )
-        return MllibLearner(estimator)
+        solved = [coefficients.tolist() for coefficients in _solve(data, fits)]
+        return [LogisticModel(data.inputs, tuple(weights), b) for *weights, b in solved]
 
     def fit_per_asset(self, train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
         """Fit every asset that has both labels on its own, and return the coefficients.
@@ -73,29 +62,24 @@ class LogisticRegression(Learner):
         """
         counts = dict.fromkeys(["asset_id", "n_train", "n_positive"], pa.int64())
         coefficients = dict.fromkeys([*(f"w_{name}" for name in inputs), "intercept"], pa.float64())
-        schema, c, max_iter = pa.schema(counts | coefficients), self.c, self.max_iter
+        schema = pa.schema(counts | coefficients)
 
         def fit_asset(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("bar_date")
-            label = np.asarray(rows["label"])
-            if label.min() == label.max():
+            sample = Sample.of(rows.sort_by("bar_date"), inputs)
+            if not sample.totals.has_both_labels:
                 return schema.empty_table()
-            weights, intercept = fit_logistic(input_matrix(rows, inputs), label, c, max_iter)
-            values = [rows["asset_id"][0].as_py(), len(label), label.sum(), *weights, intercept]
+            (solved,) = _solve(sample, [Fit(self)])
+            values = [rows["asset_id"][0].as_py(), len(sample), sample.label.sum(), *solved]
             return pa.table([[value] for value in values], schema=schema)
 
-        rows = train.select("asset_id", "bar_date", *inputs, "label")
+        rows = train.select("asset_id", "bar_date", *inputs, "label", F.lit(0).alias("fold"))
         assets = rows.repartition(task_count(train.sparkSession), "asset_id").groupBy("asset_id")
         return assets.applyInArrow(fit_asset, from_arrow_schema(schema))
 
     @classmethod
     def estimate_in_task(cls, sample: Sample, fits: Sequence[Fit], x: np.ndarray) -> np.ndarray:
-        estimates = []
-        for learner, held_out in fits:
-            seen = sample[sample.outside(held_out)]
-            weights, intercept = fit_logistic(seen.x, seen.label, learner.c, learner.max_iter)
-            estimates.append(sigmoid(x @ weights + intercept))
-        return np.array(estimates)
+        coefficients = np.array(_solve(sample, fits))
+        return sigmoid(coefficients[:, :-1] @ x.T + coefficients[:, -1:])
 
 
 def logistic_probability(
@@ -104,3 +88,21 @@ def logistic_probability(
     """Apply coefficients, which may be constants or columns, to the input columns."""
     log_odds = sum((F.col(name) * weight for name, weight in zip(inputs, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))
+
+
+def _solve(data: TrainingSet | Sample, fits: Sequence[Fit]) -> list[np.ndarray]:
+    inputs = len(data.totals.mean)
+    solvers = {fit: LogisticSolver(inputs, fit.learner.c, fit.learner.max_iter) for fit in fits}
+    while running := [fit for fit, solver in solvers.items() if not solver.converged]:
+        trials = [(fit.held_out, solvers[fit].coefficients) for fit in running]
+        sums = data.add_up(in_chunks(partial(_sum_trials, trials)))
+        for fit, own in zip(running, sums.reshape(len(running), -1)):
+            solvers[fit].advance(own)
+    return [solvers[fit].coefficients for fit in fits]
+
+
+def _sum_trials(trials: Sequence[tuple[frozenset[int], np.ndarray]], sample: Sample) -> np.ndarray:
+    seen = {held_out: sample[sample.outside(held_out)] for held_out in dict(trials)}
+    return np.concatenate(
+        [log_loss_sums(seen[held_out].x, seen[held_out].label, point) for held_out, point in trials]
+    )

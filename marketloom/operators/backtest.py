@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.finance import decision, strategy_return
@@ -18,7 +18,8 @@ from marketloom.operators.returns import history, running_sum
 
 CALL_KEY = ("model_name", *BAR_KEY)
 MODEL_ASSET = ("model_name", "asset_id")
-CONFUSION = ("tp", "fp", "fn", "tn")
+# The prediction and label that each confusion count stands for.
+CONFUSION = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
 SCORES = ("accuracy", "precision_score", "recall_score", "f1_score")
 SUMMARY = ("n_calls", *CONFUSION, *SCORES, "sharpe")
 
@@ -27,10 +28,18 @@ BENCHMARKS = {"Market": 1, "Risk-Free": 0}
 REPORT_INTERVAL = 6
 SHARPE_TIE_DECIMALS = 9
 
+_RATIOS = {
+    "accuracy": ("tp + tn", "n_calls"),
+    "precision_score": ("tp", "tp + fp"),
+    "recall_score": ("tp", "tp + fn"),
+    "f1_score": ("2 * tp", "2 * tp + fp + fn"),
+    "sharpe": ("mean_excess", "sd_excess"),
+}
+
 
 def valid_calls(calls: DataFrame) -> DataFrame:
     """Keep each call once, if it predicts 0 or 1. `calls` may be a stream."""
-    return calls.where(F.col("prediction").isin(0, 1)).select(*CALL_KEY, "prediction").distinct()
+    return calls.where("prediction IN (0, 1)").select(*CALL_KEY, "prediction").distinct()
 
 
 def scored_calls(calls: DataFrame, features: DataFrame) -> DataFrame:
@@ -61,41 +70,29 @@ def performance(
     scored: DataFrame,
     keys: Sequence[str] = ("model_name",),
     market: str = "ret_6m",
-    classified: Column | None = None,
+    classified: str = "true",
 ) -> DataFrame:
     """Give each group of scored calls its confusion counts, scores for class 1 and Sharpe ratio.
 
     A score with a zero denominator is 0. `sharpe` is the mean excess return over its sample
-    deviation, not annualised: null for one call, and 0 if the excess never varies. `classified`
-    narrows the counts and scores, but not the ratio, to some of the calls.
+    deviation, not annualised: null for one call, and 0 if the excess never varies. The condition
+    `classified` narrows the counts and scores, but not the ratio, to some of the calls.
 
     It is a single aggregate that combines before the shuffle, and `scored` may be a stream.
     """
-    counted = F.lit(True) if classified is None else classified
-    invested, beat_cash = F.col("prediction") == 1, F.col("label") == 1
-    totals = (
-        with_strategy_returns(scored, market)
-        .groupBy(*keys)
-        .agg(
-            F.count_if(counted).alias("n_calls"),
-            F.count_if(counted & invested & beat_cash).alias("tp"),
-            F.count_if(counted & invested & ~beat_cash).alias("fp"),
-            F.count_if(counted & ~invested & beat_cash).alias("fn"),
-            F.count_if(counted & ~invested & ~beat_cash).alias("tn"),
-            F.avg("excess_ret").alias("mean_excess"),
-            F.stddev_samp("excess_ret").alias("sd_excess"),
-        )
-    )
-    tp, fp, fn, tn = map(F.col, CONFUSION)
-    return totals.withColumns(
-        {
-            "accuracy": _ratio(tp + tn, F.col("n_calls")),
-            "precision_score": _ratio(tp, tp + fp),
-            "recall_score": _ratio(tp, tp + fn),
-            "f1_score": _ratio(2 * tp, 2 * tp + fp + fn),
-            "sharpe": _ratio(F.col("mean_excess"), F.col("sd_excess")),
-        }
-    )
+    outcomes = [
+        f"count_if({classified} AND prediction = {prediction} AND label = {label}) AS {name}"
+        for name, (prediction, label) in CONFUSION.items()
+    ]
+    totals = [
+        f"count_if({classified}) AS n_calls",
+        *outcomes,
+        "avg(excess_ret) AS mean_excess",
+        "stddev_samp(excess_ret) AS sd_excess",
+    ]
+    ratios = [f"if({of} = 0, 0, ({part}) / ({of})) AS {name}" for name, (part, of) in _RATIOS.items()]
+    groups = with_strategy_returns(scored, market).groupBy(*keys)
+    return groups.agg(*map(F.expr, totals)).selectExpr("*", *ratios)
 
 
 def best_models(
@@ -182,7 +179,3 @@ def prediction_report(
     return dates.join(wide.hint("shuffle_hash"), list(BAR_KEY), "left").select(
         "asset_id", F.col("bar_date").cast("string").alias("report_date"), "calls.*"
     )
-
-
-def _ratio(numerator: Column, denominator: Column) -> Column:
-    return F.when(denominator == 0, 0.0).otherwise(F.try_divide(numerator, denominator))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.cleaning import valid_price
+from marketloom.functions.cleaning import is_price, valid_price
 from marketloom.operators.ordering import position
 from marketloom.operators.versions import latest_rows
 from marketloom.periods import BAR_SPAN, Span
@@ -35,14 +35,12 @@ def current_closes(
     wanted = stored.where(span.covers("bar_date"))
     if assets is not None:
         wanted = wanted.where(F.col("asset_id").isin(list(assets)))
-    is_complete = F.col("volume").isNotNull()
-    for name in PRICES:
-        is_complete &= valid_price(name).isNotNull()
+    is_complete = " AND ".join(["volume IS NOT NULL", *map(is_price, PRICES)])
     versions = wanted.select(
         *BAR_KEY,
         "bar_id",
         valid_price("adj_close").alias("adj_close"),
-        is_complete.alias("is_complete"),
+        F.expr(f"({is_complete}) IS TRUE AS is_complete"),
     )
     return latest_rows(versions, BAR_KEY, "bar_id").drop("bar_id")
 
@@ -60,7 +58,7 @@ def period_bars(ticks: DataFrame, interval: str = "month") -> DataFrame:
     gathered in one task. `ticks` may be a stream.
     """
     trades = (
-        ticks.where(valid_price("price").isNotNull())
+        ticks.where(is_price("price"))
         .select("tick_id", "asset_id", "tick_ts", "price", "quantity")
         .distinct()
     )

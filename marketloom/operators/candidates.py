@@ -103,7 +103,7 @@ def _scored(points: DataFrame, max_members: int, draws: Draws) -> DataFrame:
         annual_return(F.expr(f"{weighted('_mean')} * _scale")).alias("annual_ret"),
         annual_risk(F.expr(f"sqrt(greatest({variance}, 0D)) * _scale")).alias("risk"),
     ).drop("mean_rets", "covariances")
-    return scored.withColumn("ratio", per_unit_of_risk("annual_ret", "risk"))
+    return scored.withColumn("ratio", per_unit_of_risk(F.col("annual_ret"), F.col("risk")))
 
 
 def _stake(slot: int, draws: Draws) -> Column:

@@ -29,3 +29,16 @@ def long_series(
     amount = F.when(kind == "stock", valid_price("amount")).otherwise(finite("amount"))
     cells = wide.distinct().unpivot(list(keys), None, "series", "amount")
     return cells.select(*keys, "series", kind.alias("series_kind"), amount.alias("amount"))
+
+
+def stock_quotes(wide: DataFrame, stocks: Sequence[str]) -> DataFrame:
+    """Return one row per sheet, date and stock, beside that date's `bond_yield`.
+
+    `column_no` is the stock's place in a sheet whose first column holds the dates.
+    """
+    cells = [
+        F.struct(F.lit(at).alias("column_no"), F.lit(name).alias("stock_name"), wide[name].alias("price"))
+        for at, name in enumerate(stocks, 2)
+    ]
+    price_date = F.col("row_date").alias("price_date")
+    return wide.distinct().select("sheet_id", price_date, F.inline(F.array(*cells)), "bond_yield")

@@ -11,11 +11,17 @@ from marketloom.functions.cleaning import iso_date, plain_decimal
 from marketloom.operators.bars import with_bar_position
 from marketloom.operators.ordering import with_table_position
 from marketloom.operators.versions import latest_rows
-from marketloom.periods import BAR_SPAN, MONTHS_PER_YEAR, RATE_SPAN, Span, date_literal
+from marketloom.periods import BAR_SPAN, RATE_SPAN, Span, date_literal
 
-CONVENTIONS = ("monthly", "half_year", "log_six", "rolling_log")
+_FORMULAS = {
+    "monthly": "rate_pct / 100 / 12",
+    "half_year": "rate_pct / 200",
+    "log_six": "log1p(6 * rate_pct / 100)",
+}
+
+CONVENTIONS = (*_FORMULAS, "rolling_log")
 RATE_FIELDS = ("row_no", "rate_date", "rate_pct")
-HALF_YEAR_MONTHS = 6
+ROLLING_RATE_ROWS = 6
 SHEET_ROWS_PER_BLOCK = 65_536
 
 
@@ -26,10 +32,10 @@ def clean_rates(sheet: DataFrame, span: Span = RATE_SPAN) -> DataFrame:
     """
     typed = sheet.select(
         "row_no",
-        iso_date("date_text").alias("rate_date"),
-        plain_decimal("rate_text").alias("rate_pct"),
+        iso_date("trim(date_text)").alias("rate_date"),
+        plain_decimal("trim(rate_text)").alias("rate_pct"),
     ).where(span.covers("rate_date"))
-    return with_table_position(typed, ["row_no"], F.floor(F.col("row_no") / SHEET_ROWS_PER_BLOCK))
+    return with_table_position(typed, ["row_no"], F.expr(f"row_no div {SHEET_ROWS_PER_BLOCK}"))
 
 
 def with_cash_return(rates: DataFrame, convention: str, name: str = "rf_6m") -> DataFrame:
@@ -41,15 +47,9 @@ def with_cash_return(rates: DataFrame, convention: str, name: str = "rf_6m") ->
     """
     if convention not in CONVENTIONS:
         raise ValueError(f"convention must be one of {CONVENTIONS}, not {convention!r}")
-    rate = F.col("rate_pct") / 100
     if convention == "rolling_log":
-        return _with_trailing_sum(rates, F.log1p(rate), HALF_YEAR_MONTHS, name)
-    formulas = {
-        "monthly": rate / MONTHS_PER_YEAR,
-        "half_year": F.col("rate_pct") / 200,
-        "log_six": F.log1p(HALF_YEAR_MONTHS * rate),
-    }
-    return rates.withColumn(name, formulas[convention])
+        return _with_trailing_sum(rates, F.expr("log1p(rate_pct / 100)"), ROLLING_RATE_ROWS, name)
+    return rates.withColumn(name, F.expr(_FORMULAS[convention]))
 
 
 def rate_by_position(
@@ -60,7 +60,7 @@ def rate_by_position(
     The bars lie in `span`, so no asset has more of them than it has days. That bounds the
     broadcast.
     """
-    reachable = rates.where(F.col("pos") < span.days).select("pos", _rate_row(fields))
+    reachable = rates.where(f"pos < {span.days}").select("pos", _rate_row(fields))
     return with_bar_position(bars).join(F.broadcast(reachable), "pos", "left").drop("pos")
 
 
@@ -122,8 +122,8 @@ def _last_row_per_date(rates: DataFrame, span: Span) -> DataFrame:
 
 def _with_trailing_sum(rates: DataFrame, term: Column, rows: int, name: str) -> DataFrame:
     """Sum `term` over the last `rows` rows, block by block; a block's tail is lent to the next."""
-    own_block = F.floor(F.col("pos") / SHEET_ROWS_PER_BLOCK)
-    last_block_reached = F.floor((F.col("pos") + rows - 1) / SHEET_ROWS_PER_BLOCK)
+    own_block = F.expr(f"pos div {SHEET_ROWS_PER_BLOCK}")
+    last_block_reached = F.expr(f"(pos + {rows - 1}) div {SHEET_ROWS_PER_BLOCK}")
     frame = Window.partitionBy("_block").orderBy("pos").rowsBetween(1 - rows, 0)
     return (
         rates.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.arrays import array_sum
 from marketloom.functions.cleaning import finite, valid_price
 from marketloom.functions.finance import annual_return, annual_risk
 from marketloom.operators.correlations import full_matrix
@@ -85,7 +84,7 @@ def sharpe_ratios(excess: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         annual_risk(F.stddev_samp("excess_ret")).alias("annual_risk"),
         packed_series(),
     )
-    return stocks.withColumn("sharpe", finite(F.try_divide("annual_excess", "annual_risk")))
+    return stocks.withColumn("sharpe", finite("try_divide(annual_excess, annual_risk)"))
 
 
 def shortlist(excess: DataFrame, by: Sequence[str] = (), size: int = Screen.shortlist) -> DataFrame:
@@ -105,11 +104,11 @@ def diversification(
     """
     listed = checkpointed(shortlist(excess, by, size))
     # Adding in sorted order makes equal stocks tie exactly, whatever order their rows come in.
-    strengths = F.sort_array(F.collect_list(F.abs("correlation")))
+    total = "aggregate(sort_array(collect_list(abs(correlation))), 0D, (sum, next) -> sum + next)"
     sums = (
         full_matrix(listed, by, size)
         .groupBy(*by, F.col("asset_a").alias("asset_id"))
-        .agg((array_sum(strengths) - 1).alias("corr_sum"))
+        .agg(F.expr(f"{total} - 1 AS corr_sum"))
     )
     scored = listed.join(sums, [*by, "asset_id"])
     return scored.withColumn("score", F.try_divide("corr_sum", "sharpe"))

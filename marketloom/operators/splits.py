@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from marketloom.functions.draws import SEED, shuffle_key
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.ordering import position
-from marketloom.periods import date_literal
+from marketloom.periods import Span
 from marketloom.runtime import checkpointed
 
 TRAIN = "train"
 TEST = "test"
+IS_TRAIN = f"split = '{TRAIN}'"
+IS_TEST = f"split = '{TEST}'"
 
 # The order of pooled rows, which fixes folds and breaks ties between neighbours.
 ROW_ORDER = ("bar_date", "asset_id")
@@ -39,9 +41,8 @@ class DateSplit:
 
         A row trains only if its label is known by `train_end`; `known_on` names that date.
         """
-        split = F.when(F.col("bar_date") >= date_literal(self.test_start), TEST).when(
-            F.col(known_on) <= date_literal(self.train_end), TRAIN
-        )
+        tests, trains = Span(start=self.test_start), Span(end=self.train_end)
+        split = F.when(tests.covers("bar_date"), TEST).when(trains.covers(known_on), TRAIN)
         return rows.withColumn("split", split).dropna(subset="split")
 
 
@@ -69,11 +70,6 @@ STANDARD_SPLIT = DateSplit()
 LOG_FULL_SPLIT = DateSplit(date(2014, 11, 30), date(2014, 12, 1))
 
 
-def is_test() -> Column:
-    """Tell the test rows of a split table from its training rows."""
-    return F.col("split") == TEST
-
-
 def with_folds(rows: DataFrame, folds: int = 3) -> DataFrame:
     """Add `fold`: unshuffled folds over the pooled rows that keep the class balance.
 
@@ -97,7 +93,7 @@ def with_folds(rows: DataFrame, folds: int = 3) -> DataFrame:
     )
     numbered = parts.withColumn("_pos", position(["label", "_part"], *ROW_ORDER))
     placed = numbered.join(F.broadcast(starts), ["label", "_part"])
-    return placed.select(*rows.columns, _fold(F.col("_start") + F.col("_pos"), folds))
+    return placed.select(*rows.columns, _fold("_start + _pos", folds).alias("fold"))
 
 
 def with_folds_per_asset(rows: DataFrame, folds: int = 3, name: str = "fold") -> DataFrame:
@@ -107,7 +103,7 @@ def with_folds_per_asset(rows: DataFrame, folds: int = 3, name: str = "fold") ->
         position(["asset_id", "label"], "bar_date").alias("_pos"),
         *_label_layout(["asset_id"], ["bar_date"], F.lit(1)),
     )
-    return placed.select(*rows.columns, _fold(F.col("_pos"), folds).alias(name))
+    return placed.select(*rows.columns, _fold("_pos", folds).alias(name))
 
 
 def _label_layout(keys: Sequence[str], order: Sequence[str], rows: Column) -> list[Column]:
@@ -119,7 +115,7 @@ def _label_layout(keys: Sequence[str], order: Sequence[str], rows: Column) -> li
     return [size.alias("_size"), offset.alias("_offset")]
 
 
-def _fold(pos: Column, folds: int) -> Column:
+def _fold(pos: str, folds: int) -> Column:
     """Count the fold boundaries that lie at or before a row's position within its label.
 
     A label gives fold i as many rows as there are integers p in [offset, offset + size) with
@@ -128,9 +124,11 @@ def _fold(pos: Column, folds: int) -> Column:
     if folds < 2:
         raise ValueError("there must be at least two folds")
 
-    def dealt_before(fold: int, limit: Column) -> Column:
-        return F.floor(limit / folds) * fold + F.least(limit % folds, F.lit(fold))
+    def dealt_before(fold: int, limit: str) -> str:
+        return f"(({limit}) div {folds} * {fold} + least(({limit}) % {folds}, {fold}))"
 
-    first, last = F.col("_offset"), F.col("_offset") + F.col("_size")
-    boundaries = [dealt_before(fold, last) - dealt_before(fold, first) for fold in range(1, folds)]
-    return sum((pos >= boundary).cast("int") for boundary in boundaries).alias("fold")
+    passed = [
+        f"int({pos} >= {dealt_before(fold, '_offset + _size')} - {dealt_before(fold, '_offset')})"
+        for fold in range(1, folds)
+    ]
+    return F.expr(" + ".join(passed))

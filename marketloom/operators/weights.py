@@ -48,20 +48,20 @@ def score_weight_sets(
     totals = [F.count("*").alias("n_members"), F.count(finite("weight")).alias("n_weights")]
     holdings = (
         with_group_totals(weights, WEIGHT_SET, totals, ["asset_id"])
-        .where(F.col("n_weights") == F.col("n_members"))
+        .where("n_weights = n_members")
         .withColumn("sample_start", sample_start("rebalance_date", lookback_years))
     )
     monthly = (
-        salted_join(holdings, returns.where(F.col("ret").isNotNull()), ["asset_id"], WEIGHT_SET)
-        .where(F.col("price_date").between(F.col("sample_start"), F.col("rebalance_date")))
+        salted_join(holdings, returns.where("ret IS NOT NULL"), ["asset_id"], WEIGHT_SET)
+        .where("price_date BETWEEN sample_start AND rebalance_date")
         .groupBy(*WEIGHT_SET, "n_members", "price_date")
-        .agg(F.count("*").alias("n_quoted"), F.sum(F.col("weight") * F.col("ret")).alias("ret"))
-        .where(F.col("n_quoted") == F.col("n_members"))
+        .agg(F.count("*").alias("n_quoted"), F.expr("sum(weight * ret) AS ret"))
+        .where("n_quoted = n_members")
     )
     scored = monthly.groupBy(*WEIGHT_SET).agg(
         F.count("*").alias("n_dates"),
         annual_return(F.avg("ret")).alias("annual_ret"),
         annual_risk(F.stddev_samp("ret")).alias("risk"),
     )
-    scored = scored.where(F.col("n_dates") >= 2)
-    return scored.withColumn("ratio", per_unit_of_risk("annual_ret", "risk"))
+    scored = scored.where("n_dates >= 2")
+    return scored.withColumn("ratio", per_unit_of_risk(F.col("annual_ret"), F.col("risk")))

@@ -37,12 +37,10 @@ ROLLING = Allocation()
 LATEST = Allocation(LATEST_REBALANCE)
 
 
-def weights_table(
-    spark: SparkSession, path: str, by: Sequence[str] = BY_BASKET, member: str = "asset_id"
-) -> KeyedTable:
+def weights_table(spark: SparkSession, path: str, by: Sequence[str] = BY_BASKET) -> KeyedTable:
     """Open a store of weights in which a later set replaces that of its basket, date and kind."""
     keys = [*by, "rebalance_date", "kind"]
-    return KeyedTable(spark, path, lambda versions: latest_sets(versions, keys, REVISION, member))
+    return KeyedTable(spark, path, lambda rows: latest_sets(rows, keys, REVISION, "asset_id"))
 
 
 def member_returns(
@@ -123,7 +121,32 @@ def allocate_markets(
     picks = checkpointed(screening.screen_stocks(excess, BY_MARKET, screen))
     outputs = _pick_outputs(picks, BY_MARKET, screen)
     outputs |= _allocation_outputs(picks, prices, yields, BY_MARKET, allocation)
-    return _store(outputs, out_dir, BY_MARKET, "asset_id")
+    return _store(outputs, out_dir, BY_MARKET)
+
+
+def allocate_sheets(
+    quotes: DataFrame,
+    out_dir: str,
+    by: Sequence[str],
+    screen: Screen = STANDARD_SCREEN,
+    allocation: Allocation = LATEST,
+) -> dict[str, DataFrame]:
+    """Do as `allocate_markets` does for price sheets, each with its own stocks and bond yields.
+
+    `quotes` has one row per sheet, `column_no` and `price_date`, with the `stock_name`, its
+    `price` and that date's `bond_yield`.
+    """
+    stock = [*by, "asset_id"]
+    quotes = checkpointed(quotes.selectExpr("*", "bigint(column_no) AS asset_id"))
+    yields = quotes.selectExpr(*by, "price_date AS yield_date", "bond_yield").distinct()
+    names = quotes.select(*stock, "column_no", "stock_name").distinct()
+
+    returns = screening.stock_returns(quotes, screen.span, by, keep=["bond_yield"])
+    picks = screening.screen_stocks(screening.with_excess_returns(returns), by, screen)
+    picks = checkpointed(picks.join(names, stock))
+    outputs = _pick_outputs(picks, by, screen)
+    outputs |= _allocation_outputs(picks, quotes, yields, by, allocation)
+    return _store(outputs, out_dir, by)
 
 
 def allocate_workbooks(
@@ -132,26 +155,14 @@ def allocate_workbooks(
     screen: Screen = STANDARD_SCREEN,
     allocation: Allocation = LATEST,
 ) -> dict[str, DataFrame]:
-    """Screen and allocate each price workbook as a universe with its own bond yields.
+    """Run `allocate_sheets` on price workbooks; of rows that share a date the last counts.
 
-    A stock is known by its column, and of rows that share a date the last counts. Writes the
-    outputs of `allocate_markets`, the long ``panel``, and unreadable files to ``quarantine``.
+    Also writes the long ``panel``, and unreadable files to ``quarantine``.
     """
     ingested = ingest_workbooks(workbooks, PanelLayout(), out_dir)
-    cells = ingested["panel"].withColumn("asset_id", F.col("column_no").cast("bigint"))
-    stock = [*BY_WORKBOOK, "asset_id"]
-    quotes = latest_rows(cells, [*stock, "price_date"], "row_no")
-    dated = cells.select(*BY_WORKBOOK, F.col("price_date").alias("yield_date"), "row_no", "bond_yield")
-    yields = latest_rows(dated, [*BY_WORKBOOK, "yield_date"], "row_no")
-    names = cells.select(*stock, "column_no", "stock_name").distinct()
-
-    returns = screening.stock_returns(quotes, screen.span, BY_WORKBOOK, keep=["bond_yield"])
-    picks = screening.screen_stocks(screening.with_excess_returns(returns), BY_WORKBOOK, screen)
-    picks = checkpointed(picks.join(names, stock))
-    outputs = _pick_outputs(picks, BY_WORKBOOK, screen)
-    outputs |= _allocation_outputs(picks, quotes, yields, BY_WORKBOOK, allocation)
-    outputs["weights"] = outputs["weights"].drop("asset_id")
-    return ingested | _store(outputs, out_dir, BY_WORKBOOK, "column_no")
+    cell = [*BY_WORKBOOK, "column_no", "stock_name", "price_date"]
+    quotes = latest_rows(ingested["panel"].drop("index_level"), cell, "row_no").drop("row_no")
+    return ingested | allocate_sheets(quotes, out_dir, BY_WORKBOOK, screen, allocation)
 
 
 def allocate_workbook_folder(
@@ -184,12 +195,10 @@ def _allocation_outputs(
     }
 
 
-def _store(
-    outputs: dict[str, DataFrame], out_dir: str, by: Sequence[str], member: str
-) -> dict[str, DataFrame]:
+def _store(outputs: dict[str, DataFrame], out_dir: str, by: Sequence[str]) -> dict[str, DataFrame]:
     weights = outputs["weights"]
     replaced = {name: rows for name, rows in outputs.items() if name != "weights"}
-    table = weights_table(weights.sparkSession, f"{out_dir}/weights", by, member)
+    table = weights_table(weights.sparkSession, f"{out_dir}/weights", by)
     written, _ = concurrently(
         table.spark, [lambda: write_tables(replaced, out_dir), lambda: table.upsert(weights)]
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketloom.operators.bars import BAR_KEY, merge_bars
 from marketloom.operators.versions import latest_rows
@@ -33,8 +32,7 @@ def ingest_workbooks(
     workbooks: DataFrame, layout: RateLayout | PanelLayout, out_dir: str
 ) -> dict[str, DataFrame]:
     """Write the workbooks of `layout` as a table of its name, and bad files to ``quarantine``."""
-    uploads = workbooks.where(F.col("layout") == layout.name)
-    rows = checkpointed(sheet_rows(uploads, layout.sheet, layout.skip_rows))
+    rows = checkpointed(sheet_rows(workbooks, layout))
     outputs = {layout.name: layout.typed(rows), "quarantine": rejected_workbooks(rows, layout)}
     return write_tables(outputs, out_dir)
 

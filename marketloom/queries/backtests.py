@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.operators import backtest
 from marketloom.operators.backtest import CALL_KEY, CONFUSION, MODEL_ASSET, SCORES, SUMMARY
 from marketloom.operators.bars import BAR_KEY
-from marketloom.operators.splits import LOG_FULL_SPLIT, STANDARD_SPLIT, is_test
+from marketloom.operators.splits import IS_TEST, LOG_FULL_SPLIT, STANDARD_SPLIT
 from marketloom.queries.features import forward_labels, market_features, market_features_log_full
 from marketloom.runtime import new_folder
 from marketloom.sources.sinks import write_report
@@ -68,7 +68,7 @@ def benchmark_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_strategy_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the calls on log returns, beside the unaccumulated market and cash returns."""
-    features = LOG_FULL_SPLIT.assign(market_features_log_full(spark, data_dir)).where(is_test())
+    features = LOG_FULL_SPLIT.assign(market_features_log_full(spark, data_dir)).where(IS_TEST)
     curves = backtest.with_summed_curves(backtest.scored_calls(_calls(spark, data_dir), features))
     return curves.select(
         *CALL_KEY,
@@ -92,7 +92,7 @@ def non_overlapping_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the calls as true forecasts, scored and paid by the six months that follow."""
-    ahead = forward_labels(spark, data_dir).where(is_test())
+    ahead = forward_labels(spark, data_dir).where(IS_TEST)
     scored = backtest.scored_calls(_calls(spark, data_dir), ahead)
     return backtest.performance(scored, market="fwd_ret_6m").select("model_name", *SUMMARY)
 
@@ -112,7 +112,7 @@ def write_prediction_report(
 
 def held_out_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the labelled features of the test period."""
-    return STANDARD_SPLIT.assign(market_features(spark, data_dir)).where(is_test())
+    return STANDARD_SPLIT.assign(market_features(spark, data_dir)).where(IS_TEST)
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.operators import features, rates, returns, splits
 from marketloom.operators.bars import BAR_KEY, current_closes, period_bars
 from marketloom.operators.features import MODEL_INPUTS, ROLLING_FEATURES, FeatureSpec
-from marketloom.operators.splits import STANDARD_SPLIT, DateSplit
+from marketloom.operators.splits import IS_TEST, STANDARD_SPLIT, DateSplit
 from marketloom.periods import RATE_SPAN
 from marketloom.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Assign the training rows to unshuffled folds that keep the class balance."""
-    train = split_by_date(spark, data_dir).where(~splits.is_test())
+    train = split_by_date(spark, data_dir).where(~splits.F.expr(IS_TEST))
     return splits.with_folds(train.select(*BAR_KEY, "label"), folds)
 
 

@@ -11,8 +11,9 @@ from marketloom.operators import bars, panels, rates
 from marketloom.periods import BAR_SPAN, RATE_SPAN, Span
 from marketloom.plans import ingest
 from marketloom.runtime import new_folder
+from marketloom.sources.bar_files import parse_lines, rejected_lines
 from marketloom.sources.tables import read_table
-from marketloom.sources.workbooks import PanelLayout, RateLayout
+from marketloom.sources.workbooks import PanelLayout, RateLayout, rejected_workbooks, sheet_rows
 
 
 def load_market_bars(
@@ -29,6 +30,11 @@ def ingest_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_bars(files, new_folder(spark, "bar-files"))["bars"]
 
 
+def bar_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the invalid lines of the downloaded files, each with its file, number and reason."""
+    return rejected_lines(parse_lines(read_table(spark, data_dir, "bar_files")))
+
+
 def merge_bar_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored bars with the downloaded ones."""
     stored = bars.current_bars(read_table(spark, data_dir, "market_bars"))
@@ -56,6 +62,16 @@ def ingest_panel_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_workbooks(workbooks, PanelLayout(), new_folder(spark, "panel"))["panel"]
 
 
+def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the uploaded workbooks that are unreadable or do not fit their layout, with a reason."""
+    workbooks = read_table(spark, data_dir, "workbooks")
+    of_rates, of_panels = (
+        rejected_workbooks(sheet_rows(workbooks, layout), layout)
+        for layout in (RateLayout(), PanelLayout())
+    )
+    return of_rates.unionByName(of_panels)
+
+
 def unpivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn wide price sheets into long series of stocks, index and yield."""
     return panels.long_series(read_table(spark, data_dir, "wide_panel"))

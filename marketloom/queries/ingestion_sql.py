@@ -31,17 +31,30 @@ FROM ({CURRENT_BARS_SQL})
 WHERE bar_date >= DATE '1995-12-31' AND bar_date < DATE '2024-11-30'
 """
 
-INGEST_BAR_FILES_SQL = rf"""
-WITH files AS (
-    SELECT file_id, asset_id,
-           regexp_split_to_array(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+_BAR_FILE_LINES = r"""
+SELECT file_id, asset_id, generate_subscripts(lines, 1)::INTEGER AS line_no, unnest(lines) AS line
+FROM (
+    SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS lines
     FROM bar_files
-), lines AS (
-    SELECT file_id, asset_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM files
-), valid AS (
+)
+"""
+
+BAR_FILE_QUARANTINE_SQL = rf"""
+SELECT *,
+       CASE WHEN len(string_split(line, ',')) <> 7 THEN 'wrong number of fields'
+            WHEN TRY_CAST(regexp_extract(line, '^(\d{{4}}-\d\d-\d\d),', 1) AS DATE) IS NULL
+                THEN 'invalid date'
+            WHEN NOT regexp_matches(line, '(,(-?\d+(\.\d+)?|null|)){{5}},') THEN 'invalid price'
+            WHEN NOT regexp_matches(line, ',(\d{{1,18}}|null|)$') THEN 'invalid volume'
+       END AS reason
+FROM ({_BAR_FILE_LINES})
+WHERE line NOT IN ('', 'Date,Open,High,Low,Close,Adj Close,Volume') AND reason IS NOT NULL
+"""
+
+INGEST_BAR_FILES_SQL = rf"""
+WITH valid AS (
     SELECT file_id, asset_id, line_no, string_split(line, ',') AS f
-    FROM lines
+    FROM ({_BAR_FILE_LINES})
     WHERE regexp_full_match(
         line, '\d{{4}}-\d\d-\d\d(,(-?\d+(\.\d+)?|null|)){{5}},(\d{{1,18}}|null|)')
 )

@@ -8,14 +8,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.draws import SEED
 from marketloom.functions.finance import strategy_return
 from marketloom.learning import catalogue
 from marketloom.learning.base import Learner
 from marketloom.learning.knn import NearestNeighbours
 from marketloom.learning.logistic import LogisticRegression
+from marketloom.learning.mllib import MllibLearner
 from marketloom.learning.network import NeuralNetwork
 from marketloom.learning.stacking import STACKING_FOLDS, stack
 from marketloom.learning.svm import SupportVectorMachine
@@ -23,7 +27,7 @@ from marketloom.learning.trees import GradientBoosting, RandomForest
 from marketloom.learning.tuning import Search
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.features import MODEL_INPUTS
-from marketloom.operators.splits import is_test
+from marketloom.operators.splits import IS_TEST, IS_TRAIN
 from marketloom.plans import scoring
 from marketloom.queries.features import forward_labels, split_by_date
 from marketloom.runtime import checkpointed, new_folder
@@ -45,6 +49,7 @@ SAVED_MODELS = {
     "Gradient Boosting": BOOSTING,
     "Logistic Regression": LOGISTIC,
 }
+TREE_GRID = {"maxDepth": (1, 3, 5)}
 APPROXIMATE_REACH = 0.6
 
 
@@ -71,7 +76,7 @@ def logistic_regression_per_asset(
     spark: SparkSession, data_dir: str, learner: LogisticRegression = LOGISTIC
 ) -> DataFrame:
     """Fit a separate logistic model for every index or fund and report its coefficients."""
-    return learner.fit_per_asset(split_by_date(spark, data_dir).where(~is_test()))
+    return learner.fit_per_asset(split_by_date(spark, data_dir).where(IS_TRAIN))
 
 
 def linear_svm_timing(spark: SparkSession, data_dir: str, learner: Learner = LINEAR_SVM) -> DataFrame:
@@ -181,6 +186,14 @@ def tune_neural_network(
     return _tuned(spark, data_dir, Search(NETWORK, grid))
 
 
+def tune_mllib_classifier(
+    spark: SparkSession, data_dir: str, estimator: Estimator | None = None, grid: Grid = TREE_GRID
+) -> DataFrame:
+    """Search the grid of any MLlib classifier, by default a single decision tree, on equal terms."""
+    learner = MllibLearner(estimator or DecisionTreeClassifier(seed=SEED))
+    return _tuned(spark, data_dir, Search(learner, grid))
+
+
 def stacking_ensemble(
     spark: SparkSession,
     data_dir: str,
@@ -196,8 +209,8 @@ def stacking_ensemble(
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save trained models, load them again, and score the whole history with each."""
     rows, out_dir = checkpointed(split_by_date(spark, data_dir)), new_folder(spark, "saved-models")
-    scoring.train_and_save(rows.where(~is_test()), SAVED_MODELS, f"{out_dir}/models")
-    history = rows.select(*BAR_KEY, is_test().alias("is_test"), "label", *MODEL_INPUTS)
+    scoring.train_and_save(rows.where(IS_TRAIN), SAVED_MODELS, f"{out_dir}/models")
+    history = rows.select(*BAR_KEY, F.expr(IS_TEST).alias("is_test"), "label", *MODEL_INPUTS)
     scored = scoring.score_saved(
         history, f"{out_dir}/models", list(SAVED_MODELS), f"{out_dir}/predictions"
     )
@@ -206,7 +219,7 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = checkpointed(split)
-    return rows.where(~is_test()), rows.where(is_test())
+    return rows.where(IS_TRAIN), rows.where(IS_TEST)
 
 
 def _tested(split: DataFrame, learner: Learner, *outputs: Column | str) -> DataFrame:
@@ -215,5 +228,5 @@ def _tested(split: DataFrame, learner: Learner, *outputs: Column | str) -> DataF
 
 
 def _tuned(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    train = checkpointed(split_by_date(spark, data_dir).where(~is_test()))
+    train = checkpointed(split_by_date(spark, data_dir).where(IS_TRAIN))
     return scoring.tune_and_save(train, search, new_folder(spark, "tuning"))

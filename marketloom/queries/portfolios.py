@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import baskets, candidates, frontier, screening, weights
+from marketloom.operators import baskets, candidates, frontier, panels, screening, weights
 from marketloom.operators.baskets import BY_BASKET
 from marketloom.operators.candidates import STANDARD_DRAWS, Draws
 from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN
@@ -14,10 +14,10 @@ from marketloom.periods import ALLOCATION_SPAN, HALF_YEARLY, LATEST_REBALANCE, S
 from marketloom.plans import allocation
 from marketloom.queries.screens import screening_returns, stock_inputs
 from marketloom.runtime import checkpointed, new_folder
-from marketloom.sources.tables import read_table
+from marketloom.sources.tables import PANEL_STOCKS, read_table
 
-_BASKET_DATE = (*BY_BASKET, "rebalance_date")
-_POINT = (*_BASKET_DATE, "point_id", "target_ret", "risk")
+_POINT = (*BY_BASKET, "rebalance_date", "point_id", "target_ret", "risk")
+_SHEET_WEIGHT = ("kind", "column_no", "stock_name", "pick_rank", "weight")
 
 
 def basket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +113,14 @@ def workbook_screen_and_allocate(spark: SparkSession, data_dir: str) -> DataFram
     """From each uploaded price workbook, screen five stocks and store their weights."""
     workbooks = read_table(spark, data_dir, "workbooks")
     stored = allocation.allocate_workbooks(workbooks, new_folder(spark, "workbook-allocation"))
-    return stored["weights"].select(
-        "workbook_id", "kind", "column_no", "stock_name", "pick_rank", "weight"
-    )
+    return stored["weights"].select("workbook_id", *_SHEET_WEIGHT)
+
+
+def panel_screen_and_allocate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From each stored wide price sheet, screen five stocks and store their weights."""
+    quotes = panels.stock_quotes(read_table(spark, data_dir, "wide_panel"), PANEL_STOCKS)
+    stored = allocation.allocate_sheets(quotes, new_folder(spark, "sheet-allocation"), ["sheet_id"])
+    return stored["weights"].select("sheet_id", *_SHEET_WEIGHT)
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,14 @@ def screen_assets_by_market(
     return screen_universes(*stock_inputs(spark, data_dir), out_dir, BY_MARKET, screen)["picks"]
 
 
+def pick_correlations(
+    spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN
+) -> DataFrame:
+    """Compute the correlation matrix of each market's final picks, to show how little they share."""
+    picks = screening.screen_stocks(screening_returns(spark, data_dir, BY_MARKET), BY_MARKET, screen)
+    return correlations.full_matrix(picks, BY_MARKET, screen.picks)
+
+
 def stock_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read the stock prices and the bond yields."""
     return read_table(spark, data_dir, "stock_prices"), read_table(spark, data_dir, "bond_yields")

@@ -121,3 +121,11 @@ DIVERSIFICATION_SCORES_SQL = _scores_sql("market_id")
 SCREEN_ASSETS_SQL = f"SELECT * EXCLUDE (market_id) FROM ({_picks_sql('0')})"
 
 SCREEN_ASSETS_BY_MARKET_SQL = _picks_sql("market_id")
+
+PICK_CORRELATIONS_SQL = f"""
+WITH picks AS ({SCREEN_ASSETS_BY_MARKET_SQL}), matrix AS ({SHORTLIST_CORRELATIONS_SQL})
+SELECT matrix.*
+FROM matrix
+JOIN picks AS one ON (one.market_id, one.asset_id) = (matrix.market_id, asset_a)
+JOIN picks AS other ON (other.market_id, other.asset_id) = (matrix.market_id, asset_b)
+"""

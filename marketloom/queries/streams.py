@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.learning.base import Model
-from marketloom.operators.splits import is_test
+from marketloom.operators.splits import IS_TRAIN
 from marketloom.queries.backtests import held_out_features
 from marketloom.queries.features import split_by_date
 from marketloom.queries.models import LOGISTIC
@@ -37,7 +37,7 @@ def stream_timing_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue a logistic model's decisions as bars arrive, and revise them when bars change."""
 
     def train() -> Model:
-        return LOGISTIC.fit(checkpointed(split_by_date(spark, data_dir).where(~is_test())))
+        return LOGISTIC.fit(checkpointed(split_by_date(spark, data_dir).where(IS_TRAIN)))
 
     bars = _replay(spark, data_dir, "market_bars")
     rate_sheet, out_dir = read_table(spark, data_dir, "rate_sheet"), new_folder(spark, "live-calls")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.cleaning import ISO_DATE, PLAIN_DECIMAL, matches, valid_price
+from marketloom.functions.cleaning import PLAIN_DECIMAL, iso_date, matches, valid_price
 from marketloom.operators.bars import BAR_KEY, BAR_VALUES, PRICES
 from marketloom.operators.versions import latest_rows
 from marketloom.periods import BAR_SPAN, Span
@@ -13,8 +13,8 @@ from marketloom.runtime import on_every_core
 
 # The header line of a download, which fixes the order of its fields.
 HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
+BYTE_ORDER_MARK = "\ufeff"
 
-_FIELDS = ("bar_date", *BAR_VALUES)
 _VALID_PRICES = rf"[^,]*(?:,(?:{PLAIN_DECIMAL}|null)?){{{len(PRICES)}}},[^,]*"
 _VALID_VOLUME = "(?:[0-9]{1,18}|null)?"
 
@@ -24,29 +24,29 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
     `files` has ``file_id``, ``asset_id`` and ``file_text``. Lines are numbered from 1.
     """
-    text = F.regexp_replace("file_text", "\\A\ufeff", "")
-    lines = (
+    text = F.regexp_replace("file_text", rf"\A{BYTE_ORDER_MARK}", "")
+    field = {name: f"get(fields, {at})" for at, name in enumerate(("bar_date", *BAR_VALUES))}
+    reason = f"""
+        CASE WHEN size(fields) != {len(field)} THEN 'wrong number of fields'
+             WHEN bar_date IS NULL THEN 'invalid date'
+             WHEN NOT {matches("line", _VALID_PRICES)} THEN 'invalid price'
+             WHEN NOT {matches(field["volume"], _VALID_VOLUME)} THEN 'invalid volume' END
+    """
+    return (
         on_every_core(files.select("file_id", "asset_id", "file_text"))
         .select("file_id", "asset_id", F.posexplode(F.split(text, "\r?\n")).alias("at", "line"))
         .where(~F.col("line").isin("", HEADER))
         .withColumn("fields", F.split("line", ","))
-    )
-    field = {name: F.get("fields", at) for at, name in enumerate(_FIELDS)}
-    bar_date = F.when(matches(field["bar_date"], ISO_DATE), field["bar_date"].try_cast("date"))
-    reason = (
-        F.when(F.size("fields") != len(_FIELDS), "wrong number of fields")
-        .when(F.col("bar_date").isNull(), "invalid date")
-        .when(~matches(F.col("line"), _VALID_PRICES), "invalid price")
-        .when(~matches(field["volume"], _VALID_VOLUME), "invalid volume")
-    )
-    return lines.withColumn("bar_date", bar_date).select(
-        "file_id",
-        (F.col("at") + 1).alias("line_no"),
-        "line",
-        *BAR_KEY,
-        *[valid_price(field[name].try_cast("double")).alias(name) for name in PRICES],
-        field["volume"].try_cast("bigint").alias("volume"),
-        reason.alias("reason"),
+        .withColumn("bar_date", iso_date(field["bar_date"]))
+        .select(
+            "file_id",
+            F.expr("at + 1 AS line_no"),
+            "line",
+            *BAR_KEY,
+            *[valid_price(f"try_cast({field[name]} AS double)").alias(name) for name in PRICES],
+            F.expr(f"try_cast({field['volume']} AS bigint) AS volume"),
+            F.expr(reason).alias("reason"),
+        )
     )
 
 

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloom.functions.cleaning import finite, iso_date, plain_decimal, valid_price
 from marketloom.kernels.xlsx import UnreadableWorkbook, read_cells
-from marketloom.periods import date_literal
 from marketloom.runtime import on_every_core
 
 # Spreadsheets store a date as the number of days since this one.
@@ -49,27 +48,32 @@ def read_workbook_folder(spark: SparkSession, folder: str, layout: str) -> DataF
     )
 
 
-def sheet_rows(workbooks: DataFrame, sheet: str | None = None, skip_rows: int = 0) -> DataFrame:
-    """Unpack a named or the first sheet of every workbook; the header follows the skipped rows.
+def sheet_rows(workbooks: DataFrame, layout: RateLayout | PanelLayout) -> DataFrame:
+    """Unpack the layout's sheet of every workbook of that layout.
 
     Each row under the header comes with the `header` and its cells, as `numbers` and `texts` by
     column. Each workbook also gives one row without a `row_no`, which has its `file_name` and
     either its `header` or the `problem` that made it unreadable.
     """
+    sheet, header_row = layout.sheet, layout.skip_rows + 1
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for workbook in zip(*batch.columns):
-                rows = _unpack(*(value.as_py() for value in workbook), sheet, skip_rows + 1)
+                rows = _unpack(*(value.as_py() for value in workbook), sheet, header_row)
                 yield pa.RecordBatch.from_pylist(list(rows), _SHEET_ROW)
 
-    files = on_every_core(workbooks.select("workbook_id", "file_name", "file_bytes"))
+    uploads = workbooks.where(F.col("layout") == layout.name)
+    files = on_every_core(uploads.select("workbook_id", "file_name", "file_bytes"))
     return files.mapInArrow(unpack, from_arrow_schema(_SHEET_ROW))
 
 
 @dataclass(frozen=True)
 class RateLayout:
-    """A cash-rate sheet: dates in column A and annual percentages under `rate_header`."""
+    """A cash-rate sheet: dates in column A and annual percentages under `rate_header`.
+
+    The header follows `skip_rows` rows. A `sheet` of None is the first in tab order.
+    """
 
     sheet: str | None = "Sheet1"
     skip_rows: int = 3
@@ -83,11 +87,9 @@ class RateLayout:
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Return one row per dated row of `sheet_rows`: its `rate_date` and `rate_pct`."""
-        return _dated_rows(rows, self.header_problem()).select(
-            "workbook_id",
-            "row_no",
-            F.col("row_date").alias("rate_date"),
-            _value(self._rate_column()).alias("rate_pct"),
+        dated = _dated_rows(rows, self.header_problem(), "rate_date")
+        return dated.withColumn("rate_column", self._rate_column()).select(
+            "workbook_id", "row_no", "rate_date", _value("rate_column").alias("rate_pct")
         )
 
     def _rate_column(self) -> Column:
@@ -109,30 +111,28 @@ class PanelLayout:
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Return one row per dated row of `sheet_rows` and stock column, blank cells included."""
-        dated = _dated_rows(rows, self.header_problem()).withColumns(
-            {"index_column": self._headed_column(-2), "yield_column": self._headed_column(-1)}
-        )
-        cells = dated.withColumns(
-            {
-                "index_level": _value(F.col("index_column")),
-                "bond_yield": _value(F.col("yield_column")),
-            }
-        ).withColumn("column_no", F.explode(F.sequence(F.lit(2), F.col("index_column") - 1)))
-        return cells.select(
-            "workbook_id",
-            "row_no",
-            "column_no",
-            F.get("header", F.col("column_no") - 1).alias("stock_name"),
-            F.col("row_date").alias("price_date"),
-            valid_price(_value(F.col("column_no"))).alias("price"),
-            "index_level",
-            "bond_yield",
+        return (
+            _dated_rows(rows, self.header_problem(), "price_date")
+            .withColumns({"index_at": self._headed_column(-2), "yield_at": self._headed_column(-1)})
+            .withColumns({"index_level": _value("index_at"), "bond_yield": _value("yield_at")})
+            .selectExpr("*", "explode(sequence(2, index_at - 1)) AS column_no")
+            .withColumn("cell", _value("column_no"))
+            .select(
+                "workbook_id",
+                "row_no",
+                "column_no",
+                F.expr("header[column_no - 1] AS stock_name"),
+                "price_date",
+                valid_price("cell").alias("price"),
+                "index_level",
+                "bond_yield",
+            )
         )
 
     @staticmethod
     def _headed_column(from_end: int) -> Column:
-        headed = F.transform("header", lambda text, at: F.when(text.isNotNull(), at + 1))
-        return F.try_element_at(F.array_compact(headed), F.lit(from_end))
+        headed = "filter(sequence(1, size(header)), at -> header[at - 1] IS NOT NULL)"
+        return F.expr(f"try_element_at({headed}, {from_end})")
 
 
 def rejected_workbooks(rows: DataFrame, layout: RateLayout | PanelLayout) -> DataFrame:
@@ -166,18 +166,13 @@ def _unpack(
             }
 
 
-def _dated_rows(rows: DataFrame, header_problem: Column) -> DataFrame:
-    serial = F.get("numbers", 0)
-    on_calendar = serial.between((date.min - SERIAL_DAY_ZERO).days, (date.max - SERIAL_DAY_ZERO).days)
-    days = F.floor(F.when(on_calendar, serial)).cast("int")
-    row_date = F.coalesce(
-        F.date_add(date_literal(SERIAL_DAY_ZERO), days), iso_date(F.get("texts", 0))
-    )
-    return rows.where(header_problem.isNull()).withColumn("row_date", row_date).dropna(
-        subset="row_date"
-    )
+def _dated_rows(rows: DataFrame, header_problem: Column, name: str) -> DataFrame:
+    first, last = ((day - SERIAL_DAY_ZERO).days for day in (date.min, date.max))
+    days = f"int(floor(if(numbers[0] >= {first} AND numbers[0] <= {last}, numbers[0], NULL)))"
+    day = F.coalesce(F.expr(f"DATE '{SERIAL_DAY_ZERO}' + {days}"), iso_date("trim(texts[0])"))
+    return rows.where(header_problem.isNull()).withColumn(name, day).dropna(subset=name)
 
 
-def _value(column_no: Column) -> Column:
-    number, text = F.get("numbers", column_no - 1), F.get("texts", column_no - 1)
+def _value(column_no: str) -> Column:
+    number, text = f"numbers[{column_no} - 1]", f"trim(texts[{column_no} - 1])"
     return F.coalesce(finite(number), plain_decimal(text))

@@ -24,6 +24,7 @@ from tests.compare import assert_same_rows, run_sql
 STATED_IN_SQL = {
     ingestion.load_market_bars: ingestion_sql.LOAD_MARKET_BARS_SQL,
     ingestion.ingest_bar_files: ingestion_sql.INGEST_BAR_FILES_SQL,
+    ingestion.bar_file_quarantine: ingestion_sql.BAR_FILE_QUARANTINE_SQL,
     ingestion.merge_bar_downloads: ingestion_sql.MERGE_BAR_DOWNLOADS_SQL,
     ingestion.load_risk_free_rates: ingestion_sql.LOAD_RISK_FREE_RATES_SQL,
     ingestion.unpivot_panel: ingestion_sql.UNPIVOT_PANEL_SQL,
@@ -61,6 +62,7 @@ STATED_IN_SQL = {
     screens.diversification_scores: screens_sql.DIVERSIFICATION_SCORES_SQL,
     screens.screen_assets: screens_sql.SCREEN_ASSETS_SQL,
     screens.screen_assets_by_market: screens_sql.SCREEN_ASSETS_BY_MARKET_SQL,
+    screens.pick_correlations: screens_sql.PICK_CORRELATIONS_SQL,
     portfolios.basket_returns: portfolios_sql.BASKET_RETURNS_SQL,
     portfolios.rebalance_windows: portfolios_sql.REBALANCE_WINDOWS_SQL,
     portfolios.basket_mean_returns: portfolios_sql.BASKET_MEAN_RETURNS_SQL,
