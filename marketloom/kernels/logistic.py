@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from marketloom.kernels.numeric import newton_step
+
 # A step that promises less than this share of the objective is the last one. Convergence is
 # quadratic, so what then remains is at the level of floating-point error.
 _LAST_STEP = 1e-11
@@ -29,7 +31,7 @@ class LogisticSolver:
         self._accepted, self._objective = self.coefficients, np.inf
 
     def advance(self, sums: np.ndarray) -> None:
-        """Take in the `log_loss_sums` at `coefficients`, and move them; halve a step that overshot."""
+        """Take in the `log_loss_sums` at `coefficients` and move on, or halve the last step."""
         point = self.coefficients
         (loss,), gradient, curvature = np.split(sums, [1, 1 + len(point)])
         objective = loss + 0.5 * self._penalty @ point**2
@@ -40,6 +42,6 @@ class LogisticSolver:
             return
         gradient = gradient + self._penalty * point
         curvature = curvature.reshape(len(point), -1) + np.diag(self._penalty)
-        step = np.linalg.lstsq(curvature, gradient)[0]
+        step = newton_step(curvature, gradient)
         self._accepted, self._objective, self.coefficients = point, objective, point - step
         self.converged |= step @ gradient <= _LAST_STEP * objective

@@ -17,11 +17,6 @@ def input_matrix(rows: pa.Table | pa.RecordBatch, inputs: Sequence[str]) -> np.n
     return np.column_stack([np.asarray(rows[name], dtype=float) for name in inputs])
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """Turn log-odds into probabilities without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
-
-
 @dataclass(frozen=True, eq=False)
 class Totals:
     """Per fold: rows, rows labelled 1, and the sum and sum of squares of each input."""
@@ -86,7 +81,8 @@ class Sample:
     def totals(self) -> Totals:
         """The totals of these rows."""
         in_fold = (np.arange(self.fold.max() + 1)[:, None] == self.fold).astype(int)
-        return Totals(in_fold.sum(axis=1), in_fold @ self.label, in_fold @ self.x, in_fold @ self.x**2)
+        sums = (in_fold @ values for values in (self.label, self.x, self.x**2))
+        return Totals(in_fold.sum(axis=1), *sums)
 
     def add_up(self, statistic: Callable[[Sample], np.ndarray]) -> np.ndarray:
         """Evaluate a statistic as `TrainingSet.add_up` does, on this single partition."""

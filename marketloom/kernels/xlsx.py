@@ -43,8 +43,8 @@ def read_cells(content: bytes | None, sheet: str | None) -> Cells:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _find_parts(archive, sheet)
-            strings = [_text(item) for item in _parse(archive, strings_part)] if strings_part else []
-            return _sheet_cells(_parse(archive, sheet_part), strings)
+            shared = _parse(archive, strings_part) if strings_part else []
+            return _sheet_cells(_parse(archive, sheet_part), [_text(item) for item in shared])
     except _DAMAGE as error:
         raise UnreadableWorkbook(f"not a readable workbook: {error}") from error
 

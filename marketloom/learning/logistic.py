@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloom.kernels.logistic import LogisticSolver, log_loss_sums
-from marketloom.kernels.samples import Sample, in_chunks, sigmoid
+from marketloom.kernels.numeric import sigmoid
+from marketloom.kernels.samples import Sample, in_chunks
 from marketloom.learning.base import Fit, Learner, Model, require_positive, with_prediction
 from marketloom.learning.training_set import TrainingSet
 from marketloom.operators.features import MODEL_INPUTS
@@ -86,7 +87,7 @@ def logistic_probability(
     inputs: Sequence[str], weights: Sequence[Column | float], intercept: Column | float
 ) -> Column:
     """Apply coefficients, which may be constants or columns, to the input columns."""
-    log_odds = sum((F.col(name) * weight for name, weight in zip(inputs, weights)), F.lit(intercept))
+    log_odds = sum(F.col(name) * weight for name, weight in zip(inputs, weights)) + intercept
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.draws import SEED, shuffle_key
-from marketloom.kernels.samples import Sample, Totals
+from marketloom.kernels.samples import Sample, Totals, input_matrix
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.operators.splits import with_folds
-from marketloom.runtime import checkpointed, cores
+from marketloom.runtime import checkpointed, computed_once, cores
 
 ROWS_PER_PARTITION = 1_000_000
 # Partial sums are added up in tasks until no more than this many are left to fetch.
@@ -35,7 +34,9 @@ class TrainingSet:
     folds: int
 
     @classmethod
-    def of(cls, train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, folds: int = 1) -> TrainingSet:
+    def of(
+        cls, train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, folds: int = 1
+    ) -> TrainingSet:
         """Deal `train` into stratified folds. It is read several times, so checkpoint it first."""
         rows = train.select(*BAR_KEY, *inputs, "label")
         if folds == 1:
@@ -46,7 +47,7 @@ class TrainingSet:
         """Return the rows that are in none of the given folds."""
         return self.rows.where(~F.col("fold").isin(list(held_out)))
 
-    @cached_property
+    @computed_once
     def totals(self) -> Totals:
         """The totals of each fold, from one aggregate."""
         sums = [f"sum(`{name}`)" for name in self.inputs]
@@ -59,38 +60,50 @@ class TrainingSet:
             table[fold] = values
         return Totals(*table[:, :2].T.astype(int), *np.hsplit(table[:, 2:], 2))
 
-    @cached_property
+    @computed_once
     def partitions(self) -> int:
         """The number of tasks in a pass of `add_up`, which bounds the rows of each."""
         return max(cores(self.rows.sparkSession), math.ceil(self.totals.count / ROWS_PER_PARTITION))
 
     def add_up(self, statistic: Callable[[Sample], np.ndarray]) -> np.ndarray:
         """Evaluate a vector of fixed length on every partition, and return the sum."""
-        inputs = self.inputs
+        width = len(self.inputs) + 2
 
-        def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if rows := list(batches):
-                yield _packed(statistic(Sample.of(pa.Table.from_batches(rows), inputs)))
+        def evaluate(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if vectors := _unpacked(blocks):
+                rows = np.concatenate(vectors).reshape(-1, width)
+                yield _packed(statistic(Sample(rows[:, :-2], *rows[:, -2:].T.astype(int))))
 
-        sums, remaining = self._shuffled.mapInArrow(evaluate, _PACKED), self.partitions
+        sums, remaining = self._blocks.mapInArrow(evaluate, _PACKED), self.partitions
         while remaining > MAX_PARTIAL_SUMS:
             remaining = math.ceil(remaining / MAX_PARTIAL_SUMS)
             sums = sums.repartition(remaining).mapInArrow(_add_packed, _PACKED)
         return sum(np.frombuffer(row.vector) for row in sums.collect())
 
-    @cached_property
-    def _shuffled(self) -> DataFrame:
-        """The rows in a random order, so that each partition is a fair sample of equal size."""
+    @computed_once
+    def _blocks(self) -> DataFrame:
+        """The rows in a random order, so that each partition is a fair sample of equal size.
+
+        They are packed into one vector per Arrow batch, and a pass has no work per row in the JVM.
+        """
         order = shuffle_key(SEED, *BAR_KEY)
         dealt = self.rows.repartition(self.partitions, order).sortWithinPartitions(order)
-        return checkpointed(dealt.select(*self.inputs, "label", "fold"))
+        return checkpointed(dealt.select(*self.inputs, "label", "fold").mapInArrow(_pack, _PACKED))
+
+
+def _packed(values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"vector": [values.astype(float).tobytes()]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    return [np.frombuffer(vector.as_py()) for batch in batches for vector in batch["vector"]]
 
 
-def _packed(vector: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"vector": [vector.astype(float).tobytes()]})
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _packed(input_matrix(batch, batch.column_names))
 
 
 def _add_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vectors = [np.frombuffer(vector.as_py()) for batch in batches for vector in batch["vector"]]
-    if vectors:
+    if vectors := _unpacked(batches):
         yield _packed(sum(vectors))

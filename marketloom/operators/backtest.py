@@ -90,7 +90,10 @@ def performance(
         "avg(excess_ret) AS mean_excess",
         "stddev_samp(excess_ret) AS sd_excess",
     ]
-    ratios = [f"if({of} = 0, 0, ({part}) / ({of})) AS {name}" for name, (part, of) in _RATIOS.items()]
+    ratios = [
+        f"if({divisor} = 0, 0, ({dividend}) / ({divisor})) AS {name}"
+        for name, (dividend, divisor) in _RATIOS.items()
+    ]
     groups = with_strategy_returns(scored, market).groupBy(*keys)
     return groups.agg(*map(F.expr, totals)).selectExpr("*", *ratios)
 
@@ -168,11 +171,11 @@ def decisions(calls: DataFrame) -> DataFrame:
 def prediction_report(
     calls: DataFrame, features: DataFrame, models: Sequence[str], interval: int = REPORT_INTERVAL
 ) -> DataFrame:
-    """List every `interval`-th feature row per asset, with a ``<model>_predictions`` column each."""
+    """List every `interval`-th feature row per asset, with ``<model>_predictions`` columns."""
     valid = calls.where(F.col("prediction").isin(0, 1) & F.col("model_name").isin(list(models)))
+    name, prediction = F.col("model_name"), F.col("prediction")
     columns = [
-        F.max(F.when(F.col("model_name") == model, F.col("prediction"))).alias(f"{model}_predictions")
-        for model in models
+        F.max(F.when(name == model, prediction)).alias(f"{model}_predictions") for model in models
     ]
     wide = valid.groupBy(*BAR_KEY).agg(F.struct(*columns).alias("calls"))
     dates = every_nth(features.select(*BAR_KEY), ["asset_id"], "bar_date", interval)

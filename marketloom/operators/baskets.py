@@ -90,7 +90,9 @@ def covariances(
             }
 
     tiles = matrix_tiles(_histories(complete), by, F.col("n_members"), side)
-    schema = "rebalance_date date, asset_a bigint, asset_b bigint, n_dates bigint, covariance double"
+    schema = (
+        "rebalance_date date, asset_a bigint, asset_b bigint, n_dates bigint, covariance double"
+    )
     return expand_rows(tiles, by, tile_entries, schema)
 
 

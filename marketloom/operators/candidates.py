@@ -67,7 +67,8 @@ def least_risky_candidates(
         .groupBy(*keys)
         .agg(F.min_by("point_id", "risk").alias("point_id"))
     )
-    return _scored(_with_scalar_moments(moments, max_members).join(winners, keys), max_members, draws)
+    chosen = _with_scalar_moments(moments, max_members).join(winners, keys)
+    return _scored(chosen, max_members, draws)
 
 
 def _with_scalar_moments(moments: DataFrame, max_members: int) -> DataFrame:

@@ -36,9 +36,10 @@ def stock_quotes(wide: DataFrame, stocks: Sequence[str]) -> DataFrame:
 
     `column_no` is the stock's place in a sheet whose first column holds the dates.
     """
-    cells = [
-        F.struct(F.lit(at).alias("column_no"), F.lit(name).alias("stock_name"), wide[name].alias("price"))
+    cells = ", ".join(
+        f"struct({at} AS column_no, '{name}' AS stock_name, `{name}` AS price)"
         for at, name in enumerate(stocks, 2)
-    ]
-    price_date = F.col("row_date").alias("price_date")
-    return wide.distinct().select("sheet_id", price_date, F.inline(F.array(*cells)), "bond_yield")
+    )
+    return wide.distinct().selectExpr(
+        "sheet_id", "row_date AS price_date", f"inline(array({cells}))", "bond_yield"
+    )

@@ -41,9 +41,10 @@ def with_rolling_features(
     frame = history().rowsBetween(1 - window_rows, 0)
     is_full = F.count("ret").over(frame) == window_rows
     statistics = {"ret_6m": F.sum, "volatility": F.stddev_samp, "moving_avg": F.avg}
+    trailing = {name: F.when(is_full, of("ret").over(frame)) for name, of in statistics.items()}
     return (
         bars.withColumn("ret", period_return(price, kind, history()))
-        .withColumns({name: F.when(is_full, of("ret").over(frame)) for name, of in statistics.items()})
+        .withColumns(trailing)
         .withColumn("momentum", F.col("ret") - F.col("moving_avg"))
     )
 

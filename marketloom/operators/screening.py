@@ -119,5 +119,6 @@ def screen_stocks(
 ) -> DataFrame:
     """Rank each universe's lowest `diversification` scores as `pick_rank`, nulls last."""
     order = [F.asc_nulls_last("score"), "asset_id"]
-    picks = top_k(diversification(excess, by, screen.shortlist), by, order, screen.picks, "pick_rank")
+    scored = diversification(excess, by, screen.shortlist)
+    picks = top_k(scored, by, order, screen.picks, "pick_rank")
     return picks.select(*by, "asset_id", "pick_rank", "sharpe", "score", "series")

@@ -43,9 +43,13 @@ def salted(
     rows of `bounded` are copied to each. Nothing of an ordinary key is copied. The broadcast lists
     the `MAX_SALTED_KEYS` hottest keys; any other holds too small a share of the rows to need salt.
     """
-    hottest = skewed.groupBy(*keys).count().where(f"count > {rows_per_lane}").orderBy(F.desc("count"), *keys)
-    lanes = F.expr(f"int(ceil(count / {rows_per_lane})) AS _lanes")
-    hot = F.broadcast(hottest.limit(MAX_SALTED_KEYS).select(*keys, lanes))
+    hot = F.broadcast(
+        skewed.groupBy(*keys)
+        .agg(F.expr(f"int(ceil(count(*) / {rows_per_lane})) AS _lanes"))
+        .where("_lanes > 1")
+        .orderBy(F.desc("_lanes"), *keys)
+        .limit(MAX_SALTED_KEYS)
+    )
     own_salt = bucket(F.expr("coalesce(_lanes, 1)"), *spread_by)
     every_salt = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
     return (

@@ -7,7 +7,6 @@ of stocks and date.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +23,12 @@ _ROWS_PER_BATCH = 4096
 
 
 def packed_series() -> Column:
-    """Aggregate a stock's returns into `series`: one ``(price_date, ret)`` per date that has one."""
+    """Aggregate a stock's returns into `series`: the ``(price_date, ret)`` that are present."""
     return F.expr("collect_list(if(ret IS NULL, NULL, struct(price_date, ret))) AS series")
 
 
 def on_one_calendar(stocks: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """Lay the `series` of some stocks out as sorted dates and returns [stock, date], NaN if none."""
+    """Lay the `series` of some stocks out as sorted dates, and returns [stock, date] or NaN."""
     series = stocks.field("series")
     dates, values = series.flatten().flatten()
     calendar, column = np.unique(np.asarray(dates), return_inverse=True)
@@ -63,7 +62,7 @@ def matrix_tiles(stocks: DataFrame, by: Sequence[str], group_size: Column, side:
 
 
 def expand_rows(
-    packed: DataFrame, by: Sequence[str], expand: Callable[..., Iterator[dict[str, Any]]], schema: str
+    packed: DataFrame, by: Sequence[str], expand: Callable[..., Iterator[dict]], schema: str
 ) -> DataFrame:
     """Replace each row by the columns that `expand` yields from its arrays, keeping `by`."""
 

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.cleaning import finite
+from marketloom.functions.draws import bucket
 from marketloom.functions.finance import annual_return, annual_risk, per_unit_of_risk
 from marketloom.operators.skew import salted_join, with_group_totals
+from marketloom.operators.tiles import packed_series
 from marketloom.operators.versions import latest_sets
 from marketloom.periods import Schedule, sample_start
+from marketloom.runtime import task_count
 
 WEIGHT_SET = ("basket_id", "rebalance_date", "kind")
 WEIGHT_ROW = (*WEIGHT_SET, "asset_id", "weight", "run_id")
+MEMBERS_PER_TASK = 256
 
 
 def as_submissions(history: DataFrame) -> DataFrame:
@@ -42,18 +46,31 @@ def score_weight_sets(
     """Give each weight set its annual return, risk and their ratio over the years before its date.
 
     Weights are used as stored, on the dates when all members have a return. Sets with fewer than
-    two such dates, or with a missing weight, give no row. Each date's portfolio return is summed
-    directly, so no covariance matrix is built, and much-held stocks are salted.
+    two such dates, or with a missing weight, give no row.
+
+    The join is between packed histories, of a member's weights and of its returns, and salts
+    much-held stocks. They are unpacked only once a basket's members are together, up to
+    `MEMBERS_PER_TASK` of them, so each date's weighted returns are summed before any shuffle.
     """
     totals = [F.count("*").alias("n_members"), F.count(finite("weight")).alias("n_weights")]
+    start = sample_start("rebalance_date", lookback_years).alias("sample_start")
     holdings = (
         with_group_totals(weights, WEIGHT_SET, totals, ["asset_id"])
         .where("n_weights = n_members")
-        .withColumn("sample_start", sample_start("rebalance_date", lookback_years))
+        .groupBy("basket_id", "kind", "asset_id")
+        .agg(
+            F.collect_list(F.struct("rebalance_date", start, "n_members", "weight")).alias("held"),
+            F.expr(f"ceil(max(n_members) / {MEMBERS_PER_TASK}) AS tasks"),
+        )
     )
+    stocks = returns.groupBy("asset_id").agg(packed_series())
+    task = ["basket_id", "kind", bucket(F.col("tasks"), "asset_id")]
     monthly = (
-        salted_join(holdings, returns.where("ret IS NOT NULL"), ["asset_id"], WEIGHT_SET)
-        .where("price_date BETWEEN sample_start AND rebalance_date")
+        salted_join(holdings, stocks, ["asset_id"], ["basket_id", "kind"])
+        .repartition(task_count(weights.sparkSession), *task)
+        .selectExpr("basket_id", "kind", "series", "inline(held)")
+        .selectExpr("*", "inline(series)")
+        .where("price_date >= sample_start AND price_date <= rebalance_date")
         .groupBy(*WEIGHT_SET, "n_members", "price_date")
         .agg(F.count("*").alias("n_quoted"), F.expr("sum(weight * ret) AS ret"))
         .where("n_quoted = n_members")

@@ -87,7 +87,8 @@ def allocate_baskets(
     if only_missing and table.exists():
         moments = moments.join(table.versions(), [*BY_BASKET, "rebalance_date"], "left_anti")
     frontiers = frontier.trace_frontiers(moments, allocation.points)
-    chosen = frontier.chosen_weights(baskets.with_sample_yield(frontiers, yields, allocation.schedule))
+    frontiers = baskets.with_sample_yield(frontiers, yields, allocation.schedule)
+    chosen = frontier.chosen_weights(frontiers)
     table.upsert(chosen.select(*BY_BASKET, "rebalance_date", "kind", "asset_id", "weight"))
     return table.read()
 
@@ -182,9 +183,14 @@ def _pick_outputs(picks: DataFrame, by: Sequence[str], screen: Screen) -> dict[s
 
 
 def _allocation_outputs(
-    picks: DataFrame, prices: DataFrame, yields: DataFrame, by: Sequence[str], allocation: Allocation
+    picks: DataFrame,
+    prices: DataFrame,
+    yields: DataFrame,
+    by: Sequence[str],
+    allocation: Allocation,
 ) -> dict[str, DataFrame]:
-    traced = frontier.trace_frontiers(basket_moments(picks, prices, by, allocation), allocation.points)
+    moments = basket_moments(picks, prices, by, allocation)
+    traced = frontier.trace_frontiers(moments, allocation.points)
     frontiers = checkpointed(baskets.with_sample_yield(traced, yields, allocation.schedule))
     chosen = frontier.chosen_weights(frontiers)
     weights = chosen.select(*by, "rebalance_date", "kind", "asset_id", "weight")

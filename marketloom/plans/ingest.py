@@ -66,7 +66,7 @@ def weight_history_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def update_weight_history(history: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Apply submitted weights to `history`, store the result as `refresh_bars` does, and read it."""
+    """Apply submitted weights to `history`, and store the result as `refresh_bars` does."""
     table = weight_history_table(history.sparkSession, path)
     table.replace(apply_updates(history, updates))
     return table.read()

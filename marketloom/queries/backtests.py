@@ -85,7 +85,7 @@ def monthly_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def non_overlapping_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each model with market and cash when trading half-yearly, so no month counts twice."""
+    """Compare each model with market and cash on half-yearly trades, counting each month once."""
     features = held_out_features(spark, data_dir)
     return backtest.non_overlapping_totals(_calls(spark, data_dir), features)
 
@@ -102,12 +102,13 @@ def write_prediction_report(
     data_dir: str,
     models: Sequence[str] = CALLING_MODELS,
     interval: int = backtest.REPORT_INTERVAL,
-    path: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Write every sixth test month per asset, one column per model, and read the report back."""
     features = held_out_features(spark, data_dir)
     report = backtest.prediction_report(_calls(spark, data_dir), features, models, interval)
-    return write_report(report, path or new_folder(spark, "prediction-report"))
+    out_dir = out_dir or new_folder(spark, "predictions")
+    return write_report(report, f"{out_dir}/report")
 
 
 def held_out_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ TREE_GRID = {"maxDepth": (1, 3, 5)}
 APPROXIMATE_REACH = 0.6
 
 
-def random_forest_timing(spark: SparkSession, data_dir: str, learner: Learner = FOREST) -> DataFrame:
+def random_forest_timing(
+    spark: SparkSession, data_dir: str, learner: Learner = FOREST
+) -> DataFrame:
     """Predict with a random forest in which test months each asset beats cash."""
     return _tested(split_by_date(spark, data_dir), learner, "probability", "prediction")
 
@@ -79,7 +81,9 @@ def logistic_regression_per_asset(
     return learner.fit_per_asset(split_by_date(spark, data_dir).where(IS_TRAIN))
 
 
-def linear_svm_timing(spark: SparkSession, data_dir: str, learner: Learner = LINEAR_SVM) -> DataFrame:
+def linear_svm_timing(
+    spark: SparkSession, data_dir: str, learner: Learner = LINEAR_SVM
+) -> DataFrame:
     """Classify the test months with a linear support vector machine."""
     return _tested(split_by_date(spark, data_dir), learner, "margin", "prediction")
 
@@ -189,7 +193,7 @@ def tune_neural_network(
 def tune_mllib_classifier(
     spark: SparkSession, data_dir: str, estimator: Estimator | None = None, grid: Grid = TREE_GRID
 ) -> DataFrame:
-    """Search the grid of any MLlib classifier, by default a single decision tree, on equal terms."""
+    """Search the grid of any MLlib classifier, by default a single decision tree."""
     learner = MllibLearner(estimator or DecisionTreeClassifier(seed=SEED))
     return _tuned(spark, data_dir, Search(learner, grid))
 
@@ -211,9 +215,7 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, out_dir = checkpointed(split_by_date(spark, data_dir)), new_folder(spark, "saved-models")
     scoring.train_and_save(rows.where(IS_TRAIN), SAVED_MODELS, f"{out_dir}/models")
     history = rows.select(*BAR_KEY, F.expr(IS_TEST).alias("is_test"), "label", *MODEL_INPUTS)
-    scored = scoring.score_saved(
-        history, f"{out_dir}/models", list(SAVED_MODELS), f"{out_dir}/predictions"
-    )
+    scored = scoring.score_saved(history, f"{out_dir}/models", list(SAVED_MODELS), out_dir)
     return scored.drop(*MODEL_INPUTS)
 
 

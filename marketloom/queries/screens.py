@@ -72,8 +72,9 @@ def screen_assets_by_market(
 def pick_correlations(
     spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN
 ) -> DataFrame:
-    """Compute the correlation matrix of each market's final picks, to show how little they share."""
-    picks = screening.screen_stocks(screening_returns(spark, data_dir, BY_MARKET), BY_MARKET, screen)
+    """Compute the correlation matrix of each market's final picks."""
+    excess = screening_returns(spark, data_dir, BY_MARKET)
+    picks = screening.screen_stocks(excess, BY_MARKET, screen)
     return correlations.full_matrix(picks, BY_MARKET, screen.picks)
 
 

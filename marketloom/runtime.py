@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +80,17 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]
+
+
+def computed_once(compute: Callable[[Any], T]) -> property:
+    """Cache a property, making `concurrently` running users wait for one job, not each run it."""
+    name = compute.__name__
+
+    @functools.wraps(compute)
+    def get(owner: Any) -> T:
+        with vars(owner).setdefault(f"{name}_lock", threading.Lock()):
+            if name not in vars(owner):
+                vars(owner)[name] = compute(owner)
+        return vars(owner)[name]
+
+    return property(get)

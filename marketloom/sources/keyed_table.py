@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.sources.folders import complete_outputs
+
 REVISION = "revision"
 
 _FOLDER = re.compile(r"(changes|snapshot)-([0-9]+)")
@@ -41,7 +43,9 @@ class KeyedTable:
         rows = self.versions()
         if len(self._live_folders()) > 1:
             rows = self.resolve(rows)
-        return (rows.dropna(subset=self.deleted_if_null) if self.deleted_if_null else rows).drop(REVISION)
+        if self.deleted_if_null:
+            rows = rows.dropna(subset=self.deleted_if_null)
+        return rows.drop(REVISION)
 
     def versions(self) -> DataFrame:
         """Return the rows of the last snapshot and of all later changes, unresolved."""
@@ -89,11 +93,3 @@ class KeyedTable:
         folders = self._complete_folders()
         snapshots = [at for at, (_, name) in enumerate(folders) if name.startswith("snapshot")]
         return folders[snapshots[-1] :] if snapshots else folders
-
-
-def complete_outputs(spark: SparkSession, parent: str) -> list[str]:
-    """Name the folders directly under `parent` that a Spark job has finished writing."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
-    file_system = markers.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = file_system.globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]

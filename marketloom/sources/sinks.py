@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from marketloom.runtime import concurrently
+from marketloom.sources.folders import holds_only_output
 
 _CSV_OPTIONS = {
     "header": True,
@@ -19,7 +20,7 @@ _CSV_OPTIONS = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -32,5 +33,12 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV report at `path`, for people and spreadsheets, and return it as read back."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    _replacing(rows, path).options(**_CSV_OPTIONS).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS).csv(path)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """Older output may be replaced, but a mistyped path must not cost anyone their files."""
+    if not holds_only_output(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
+    return rows.write.mode("overwrite")

@@ -65,7 +65,8 @@ def maintain_decisions(
         decided = scored.select(*BAR_KEY, "probability", decision().alias("decision"))
         return revised.select(*BAR_KEY).join(decided, list(BAR_KEY), "left")
 
-    table = dataclasses.replace(bar_table(spark, f"{out_dir}/decisions"), deleted_if_null="decision")
+    table = bar_table(spark, f"{out_dir}/decisions")
+    table = dataclasses.replace(table, deleted_if_null="decision")
     return _follow_bars(bars, table, derive, out_dir, spec, every)
 
 

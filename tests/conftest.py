@@ -31,8 +31,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
-
-
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})

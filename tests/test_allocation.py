@@ -13,7 +13,7 @@ from marketloom.operators.screening import Screen
 from marketloom.periods import Schedule
 from marketloom.plans import allocation
 from marketloom.queries import portfolios, portfolios_sql, screens, screens_sql
-from marketloom.sources.tables import SCHEMAS, read_table
+from marketloom.sources.tables import PANEL_STOCKS, SCHEMAS, read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, column, sql_frame, tuples
 from tests.odd_tables import MONTH_ENDS, walk
@@ -138,6 +138,22 @@ def test_a_workbook_is_allocated_like_a_market_of_the_same_prices(spark, tmp_pat
     assert stored["frontiers"].agg(*flags).first() == (1, 1)
 
 
+def test_a_wide_sheet_is_allocated_like_a_market_of_the_same_prices(spark, small_dir, tmp_path):
+    wide = read_table(spark, small_dir, "wide_panel")
+    prices = wide.unpivot(["sheet_id", "row_date"], PANEL_STOCKS, "stock", "price").selectExpr(
+        "bigint(right(stock, 2)) + 1 asset_id", "sheet_id market_id", "row_date price_date", "price"
+    )
+    yields = wide.selectExpr("row_date AS yield_date", "bond_yield").distinct()
+    market = allocation.allocate_markets(prices, yields, str(tmp_path), allocation=allocation.LATEST)
+
+    weights = portfolios.panel_screen_and_allocate(spark, small_dir)
+    assert weights.count() == 10
+    assert_same_rows(
+        weights.selectExpr("kind", "bigint(column_no) asset_id", "pick_rank", "weight"),
+        market["weights"].select("kind", "asset_id", "pick_rank", "weight"),
+    )
+
+
 def test_stored_weights_are_replaced_or_only_completed(spark, odd_dir, tmp_path):
     members = read_table(spark, odd_dir, "basket_members").where("basket_id = 0")
     alone = members.where("asset_id = 100")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from marketloom.kernels.feature_maps import FeatureMap
 from marketloom.kernels.hinge import HingeSolver, hinge_sums
 from marketloom.kernels.network import Architecture
-from marketloom.kernels.samples import Sample, sigmoid
+from marketloom.kernels.numeric import sigmoid
+from marketloom.kernels.samples import Sample
 from marketloom.kernels.trees import Limits, grow
 from marketloom.learning import training_set
 from marketloom.learning.base import Fit, fold_fits, score_held_out
