@@ -77,6 +77,14 @@ class Sample:
         """Mark the rows that are in none of the given folds."""
         return (np.array(list(held_out))[:, None] != self.fold).all(axis=0)
 
+    def without(self, held_out: Collection[int]) -> Sample:
+        """Return the rows that a fit sees."""
+        return self[self.outside(held_out)]
+
+    def within(self, held_out: Collection[int]) -> Sample:
+        """Return the rows that a fit does not see."""
+        return self[~self.outside(held_out)]
+
     @cached_property
     def totals(self) -> Totals:
         """The totals of these rows."""
@@ -84,16 +92,19 @@ class Sample:
         sums = (in_fold @ values for values in (self.label, self.x, self.x**2))
         return Totals(in_fold.sum(axis=1), *sums)
 
-    def add_up(self, statistic: Callable[[Sample], np.ndarray]) -> np.ndarray:
-        """Evaluate a statistic as `TrainingSet.add_up` does, on this single partition."""
-        return statistic(self)
+    def add_up(self, statistics: Sequence[Statistic], costly: bool = False) -> list[np.ndarray]:
+        """Evaluate statistics as `TrainingSet.add_up` does, on this single partition."""
+        return [statistic(self) for statistic in statistics]
+
+
+Statistic = Callable[[Sample], np.ndarray]
 
 
-def in_chunks(statistic: Callable[[Sample], np.ndarray]) -> Callable[[Sample], np.ndarray]:
-    """Evaluate a sum over rows a few thousand at a time, to keep its working arrays small."""
+def in_chunks(statistic: Callable[..., np.ndarray], *arguments: object) -> Statistic:
+    """Sum ``statistic(sample, *arguments)`` a few thousand rows at a time, to save memory."""
 
     def chunked(sample: Sample) -> np.ndarray:
         starts = range(0, len(sample), ROWS_PER_CHUNK)
-        return sum(statistic(sample[start : start + ROWS_PER_CHUNK]) for start in starts)
+        return sum(statistic(sample[at : at + ROWS_PER_CHUNK], *arguments) for at in starts)
 
     return chunked

@@ -6,7 +6,7 @@ input then stops it at its starting point, and the members of a stack can be jus
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,8 @@ from marketloom.learning.training_set import TrainingSet
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.runtime import task_count
 
+View = Callable[[Sample], Sample]
+
 
 @dataclass(eq=False)
 class LogisticModel(Model):
@@ -33,12 +35,9 @@ class LogisticModel(Model):
     weights: tuple[float, ...]
     intercept: float
 
-    def probability(self) -> Column:
-        """Return the model as a column expression."""
-        return logistic_probability(self.inputs, self.weights, self.intercept)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_prediction(dataset, self.probability())
+        probability = logistic_probability(self.inputs, self.weights, self.intercept)
+        return with_prediction(dataset, probability)
 
 
 @dataclass(frozen=True)
@@ -91,19 +90,22 @@ def logistic_probability(
     return 1 / (1 + F.exp(-log_odds))
 
 
+def run_solvers(data: TrainingSet | Sample, problems: Mapping[LogisticSolver, View]) -> None:
+    """Advance solvers together until all converge, each on its own view of the training rows."""
+    while running := [solver for solver in problems if not solver.converged]:
+        statistics = [in_chunks(_loss_sums, problems[each], each.coefficients) for each in running]
+        for solver, sums in zip(running, data.add_up(statistics)):
+            solver.advance(sums)
+
+
+def _loss_sums(sample: Sample, view: View, coefficients: np.ndarray) -> np.ndarray:
+    seen = view(sample)
+    return log_loss_sums(seen.x, seen.label, coefficients)
+
+
 def _solve(data: TrainingSet | Sample, fits: Sequence[Fit]) -> list[np.ndarray]:
     inputs = len(data.totals.mean)
-    solvers = {fit: LogisticSolver(inputs, fit.learner.c, fit.learner.max_iter) for fit in fits}
-    while running := [fit for fit, solver in solvers.items() if not solver.converged]:
-        trials = [(fit.held_out, solvers[fit].coefficients) for fit in running]
-        sums = data.add_up(in_chunks(partial(_sum_trials, trials)))
-        for fit, own in zip(running, sums.reshape(len(running), -1)):
-            solvers[fit].advance(own)
-    return [solvers[fit].coefficients for fit in fits]
-
-
-def _sum_trials(trials: Sequence[tuple[frozenset[int], np.ndarray]], sample: Sample) -> np.ndarray:
-    seen = {held_out: sample[sample.outside(held_out)] for held_out in dict(trials)}
-    return np.concatenate(
-        [log_loss_sums(seen[held_out].x, seen[held_out].label, point) for held_out, point in trials]
-    )
+    solvers = [LogisticSolver(inputs, fit.learner.c, fit.learner.max_iter) for fit in fits]
+    views = [partial(Sample.without, held_out=fit.held_out) for fit in fits]
+    run_solvers(data, dict(zip(solvers, views)))
+    return [solver.coefficients for solver in solvers]

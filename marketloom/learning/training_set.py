@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import ChainMap
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.draws import SEED, shuffle_key
-from marketloom.kernels.samples import Sample, Totals, input_matrix
+from marketloom.kernels.samples import Sample, Statistic, Totals, input_matrix
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.operators.splits import with_folds
-from marketloom.runtime import checkpointed, computed_once, cores
+from marketloom.runtime import checkpointed, computed_once, concurrently, cores
 
-ROWS_PER_PARTITION = 1_000_000
+MIN_PARTITION_ROWS = 4096
+MAX_PARTITION_ROWS = 1_000_000
 # Partial sums are added up in tasks until no more than this many are left to fetch.
 MAX_PARTIAL_SUMS = 64
 
-_PACKED = "vector binary"
+_SUMS = "number bigint, vector binary"
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,48 +65,67 @@ class TrainingSet:
 
     @computed_once
     def partitions(self) -> int:
-        """The number of tasks in a pass of `add_up`, which bounds the rows of each."""
-        return max(cores(self.rows.sparkSession), math.ceil(self.totals.count / ROWS_PER_PARTITION))
+        """The number of partitions that `add_up` works on, which bounds the rows of each."""
+        worthwhile = math.ceil(self.totals.count / MIN_PARTITION_ROWS)
+        needed = math.ceil(self.totals.count / MAX_PARTITION_ROWS)
+        return max(1, needed, min(worthwhile, cores(self.rows.sparkSession)))
 
-    def add_up(self, statistic: Callable[[Sample], np.ndarray]) -> np.ndarray:
-        """Evaluate a vector of fixed length on every partition, and return the sum."""
+    def add_up(self, statistics: Sequence[Statistic], costly: bool = False) -> list[np.ndarray]:
+        """Evaluate each vector-valued statistic on every partition, and return their sums.
+
+        This is one pass over the rows. `costly` statistics are shared among several passes at once
+        if there are fewer partitions than cores.
+        """
+        spark = self.rows.sparkSession
+        jobs = min(len(statistics), max(1, cores(spark) // self.partitions)) if costly else 1
+        shares = [dict(list(enumerate(statistics))[job::jobs]) for job in range(jobs)]
+        sums = ChainMap(*concurrently(spark, [partial(self._pass, share) for share in shares]))
+        return [sums[number] for number in range(len(statistics))]
+
+    def _pass(self, statistics: Mapping[int, Statistic]) -> dict[int, np.ndarray]:
         width = len(self.inputs) + 2
 
-        def evaluate(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if vectors := _unpacked(blocks):
-                rows = np.concatenate(vectors).reshape(-1, width)
-                yield _packed(statistic(Sample(rows[:, :-2], *rows[:, -2:].T.astype(int))))
+        def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if blocks := [block.as_py() for batch in batches for block in batch["block"]]:
+                rows = np.frombuffer(b"".join(blocks)).reshape(-1, width)
+                sample = Sample(rows[:, :-2], *rows[:, -2:].T.astype(int))
+                yield _as_batch({number: of(sample) for number, of in statistics.items()})
 
-        sums, remaining = self._blocks.mapInArrow(evaluate, _PACKED), self.partitions
+        sums, remaining = self._blocks.mapInArrow(evaluate, _SUMS), self.partitions
         while remaining > MAX_PARTIAL_SUMS:
             remaining = math.ceil(remaining / MAX_PARTIAL_SUMS)
-            sums = sums.repartition(remaining).mapInArrow(_add_packed, _PACKED)
-        return sum(np.frombuffer(row.vector) for row in sums.collect())
+            sums = sums.repartition(remaining).mapInArrow(_combine, _SUMS)
+        return _by_number(sums.collect())
 
     @computed_once
     def _blocks(self) -> DataFrame:
         """The rows in a random order, so that each partition is a fair sample of equal size.
 
-        They are packed into one vector per Arrow batch, and a pass has no work per row in the JVM.
+        They are packed into one block per Arrow batch, and a pass has no work per row in the JVM.
         """
         order = shuffle_key(SEED, *BAR_KEY)
         dealt = self.rows.repartition(self.partitions, order).sortWithinPartitions(order)
-        return checkpointed(dealt.select(*self.inputs, "label", "fold").mapInArrow(_pack, _PACKED))
+        numbers = dealt.select(*self.inputs, "label", "fold")
+        return checkpointed(numbers.mapInArrow(_pack, "block binary"))
 
 
-def _packed(values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"vector": [values.astype(float).tobytes()]})
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"block": [input_matrix(batch, batch.column_names).tobytes()]})
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    return [np.frombuffer(vector.as_py()) for batch in batches for vector in batch["vector"]]
+def _as_batch(sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    vectors = [vector.astype(float).tobytes() for vector in sums.values()]
+    return pa.record_batch({"number": list(sums), "vector": vectors})
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _packed(input_matrix(batch, batch.column_names))
+def _by_number(partial_sums: Iterable[tuple[int, bytes]]) -> dict[int, np.ndarray]:
+    sums = {}
+    for number, vector in partial_sums:
+        sums[number] = sums.get(number, 0) + np.frombuffer(vector)
+    return sums
 
 
-def _add_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if vectors := _unpacked(batches):
-        yield _packed(sum(vectors))
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if sums := _by_number(row.values() for batch in batches for row in batch.to_pylist()):
+        yield _as_batch(sums)

@@ -21,7 +21,8 @@ def least_risk(means: np.ndarray, covariance: np.ndarray, points: int = 100):
             wanted = np.vstack([np.zeros((size, points)), np.ones(points), targets])
             found = np.linalg.lstsq(system, wanted)[0][:size]
             variance = (found * (block @ found)).sum(axis=0)
-            feasible = (found.min(axis=0) > -1e-11) & (abs(sides @ found - wanted[size:]) < 1e-11).all(0)
+            missed_by = abs(sides @ found - wanted[size:]).max(axis=0)
+            feasible = (found.min(axis=0) > -1e-11) & (missed_by < 1e-11)
             better = np.flatnonzero(feasible & (variance < variances))
             variances[better], weights[better] = variance[better], 0
             weights[np.ix_(better, held)] = found.T[better]
@@ -44,7 +45,7 @@ def wide_returns(returns: pd.DataFrame) -> pd.DataFrame:
 
 
 def logistic_coefficients(x: np.ndarray, label: np.ndarray, c: float) -> np.ndarray:
-    """Return the weights and intercept of a penalised logistic model, by reweighted least squares."""
+    """Return a penalised logistic model's weights and intercept, by reweighted least squares."""
     design = np.column_stack([x, np.ones(len(x))])
     ridge, coefficients = np.diag([1 / c] * x.shape[1] + [0]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
@@ -92,7 +93,9 @@ def vote(distances: np.ndarray, labels: np.ndarray, kind: str) -> float:
     """Return the share of label 1 among one row's neighbours."""
     if kind == "uniform":
         return labels.mean()
-    return labels[distances == 0].mean() if distances[0] == 0 else np.average(labels, weights=1 / distances)
+    if distances[0] == 0:
+        return labels[distances == 0].mean()
+    return np.average(labels, weights=1 / distances)
 
 
 def tree_values(x: np.ndarray, target: np.ndarray, depth: int, leaf_value) -> np.ndarray:

@@ -68,10 +68,14 @@ def _price_ticks(random: np.random.Generator) -> list[tuple]:
 def _market_bars(random: np.random.Generator) -> list[tuple]:
     bars = []
 
-    def add(asset_id: int, day: date, price: float | None, low: float | None = 1.0, volume=5) -> None:
+    def add(
+        asset_id: int, day: date, price: float | None, low: float | None = 1.0, volume=5
+    ) -> None:
         bars.append((len(bars), asset_id, day, 1.0, 1.0, low, 1.0, price, volume))
 
-    histories = {1: MONTH_STARTS, 2: MONTH_STARTS[::2], -3: MONTH_STARTS[180:], 4: MONTH_STARTS[240:]}
+    histories = {
+        1: MONTH_STARTS, 2: MONTH_STARTS[::2], -3: MONTH_STARTS[180:], 4: MONTH_STARTS[240:]
+    }
     for asset_id, days in (histories | {5: MONTH_STARTS[:5], 6: MONTH_STARTS[215:240]}).items():
         for day, price in zip(days, walk(random, len(days))):
             add(asset_id, day, price)
@@ -119,7 +123,9 @@ def _bar_files() -> list[tuple]:
 def _rate_sheet(random: np.random.Generator) -> list[tuple]:
     days = pd.date_range("1995-11-30", "2024-12-31", freq="ME").strftime("%Y-%m-%d")
     rows = [[3 * at, day, f"{random.uniform(-0.5, 4):.3f}"] for at, day in enumerate(days)]
-    for row, rate in zip(rows[20::31], [None, "NaN", "4,25", "1e1", "4.5\n", "\t2", " 3 ", "-250", "+1"]):
+    for row, rate in zip(
+        rows[20::31], [None, "NaN", "4,25", "1e1", "4.5\n", "\t2", " 3 ", "-250", "+1"]
+    ):
         row[2] = rate
     for row, day in zip(rows[25::40], [None, "2001-02-30", "2001-2-28", "2003-01-31 00:00"]):
         row[1] = day

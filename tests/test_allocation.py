@@ -60,7 +60,9 @@ def test_candidates_are_fair_draws_scored_by_their_own_weights(spark, data_dir,
 
 
 def test_hardly_any_fresh_draw_beats_the_sampled_minimum(spark, data_dir, returns, market_picks):
-    found = {row.market_id: row for row in portfolios.sampled_min_variance(spark, data_dir).collect()}
+    found = {
+        row.market_id: row for row in portfolios.sampled_min_variance(spark, data_dir).collect()
+    }
     for market_id, picks in market_picks.items():
         n_dates, means, covariance = brute_force.annual_moments(returns[picks], LAST_DATE)
         assert (market_id in found) == (n_dates > len(picks))
@@ -85,7 +87,8 @@ def test_a_basket_larger_than_declared_is_refused(spark):
 def test_each_markets_picks_get_their_optimal_weights(spark, data_dir, returns, market_picks):
     stored = portfolios.screen_and_allocate(spark, data_dir).toPandas().sort_values("pick_rank")
     sets = stored.groupby(["market_id", "rebalance_date", "kind"])
-    cash = sql_frame(portfolios_sql.REBALANCE_WINDOWS_SQL, data_dir).groupby("rebalance_date").rf.first()
+    windows = sql_frame(portfolios_sql.REBALANCE_WINDOWS_SQL, data_dir)
+    cash = windows.groupby("rebalance_date").rf.first()
 
     expected = {}
     for market_id, picks in market_picks.items():
@@ -110,7 +113,9 @@ def test_a_workbook_is_allocated_like_a_market_of_the_same_prices(spark, tmp_pat
     stocks[2][150] = None
     yields = [(day, 100.0, float(random.uniform(0, 0.05))) for day in MONTH_ENDS]
     sheet = [["Date", *"ABCDEFG", "Index", "Yield"], [LAST_DATE.isoformat(), *[1.0] * 9]]
-    sheet += [[day.isoformat(), *row, index, rate] for (day, index, rate), *row in zip(yields, *stocks)]
+    sheet += [
+        [day.isoformat(), *row, index, rate] for (day, index, rate), *row in zip(yields, *stocks)
+    ]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "prices.xlsx").write_bytes(xlsx({"Prices": sheet}))
     # A deliberately cut copy.
@@ -118,7 +123,9 @@ def test_a_workbook_is_allocated_like_a_market_of_the_same_prices(spark, tmp_pat
     long = [(at, 1, *quote) for at, row in enumerate(stocks, 2) for quote in zip(MONTH_ENDS, row)]
     screen = Screen(shortlist=5, picks=3)
 
-    stored = allocation.allocate_workbook_folder(spark, f"{tmp_path}/in", f"{tmp_path}/books", screen)
+    stored = allocation.allocate_workbook_folder(
+        spark, f"{tmp_path}/in", f"{tmp_path}/books", screen
+    )
     market = allocation.allocate_markets(
         spark.createDataFrame(long, SCHEMAS["stock_prices"]),
         spark.createDataFrame(yields, SCHEMAS["bond_yields"]),
@@ -131,8 +138,12 @@ def test_a_workbook_is_allocated_like_a_market_of_the_same_prices(spark, tmp_pat
         stored["weights"].selectExpr("kind", "bigint(column_no) asset_id", "pick_rank", "weight"),
         market["weights"].select("kind", "asset_id", "pick_rank", "weight"),
     )
-    assert all(row.stock_name == "ABCDEFG"[row.column_no - 2] for row in stored["weights"].collect())
-    sizes = {"quarantine": 1, "picks": 3, "correlations": 9, "frontiers": 100, "allocation_lines": 2}
+    assert all(
+        row.stock_name == "ABCDEFG"[row.column_no - 2] for row in stored["weights"].collect()
+    )
+    sizes = {
+        "quarantine": 1, "picks": 3, "correlations": 9, "frontiers": 100, "allocation_lines": 2
+    }
     assert {name: stored[name].count() for name in sizes} == sizes
     flags = [F.count_if("is_min_variance"), F.count_if("is_max_sharpe")]
     assert stored["frontiers"].agg(*flags).first() == (1, 1)
@@ -144,7 +155,9 @@ def test_a_wide_sheet_is_allocated_like_a_market_of_the_same_prices(spark, small
         "bigint(right(stock, 2)) + 1 asset_id", "sheet_id market_id", "row_date price_date", "price"
     )
     yields = wide.selectExpr("row_date AS yield_date", "bond_yield").distinct()
-    market = allocation.allocate_markets(prices, yields, str(tmp_path), allocation=allocation.LATEST)
+    market = allocation.allocate_markets(
+        prices, yields, str(tmp_path), allocation=allocation.LATEST
+    )
 
     weights = portfolios.panel_screen_and_allocate(spark, small_dir)
     assert weights.count() == 10

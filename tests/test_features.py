@@ -27,7 +27,8 @@ def one_asset(spark, name, values):
 
 def test_rolling_features_need_six_returns(spark):
     prices = [100.0, 110.0, 99.0, 108.9, 98.01, 107.811, 118.5921, 106.73289]
-    rolling = with_rolling_features(one_asset(spark, "adj_close double", prices)).orderBy("bar_date")
+    rolling = with_rolling_features(one_asset(spark, "adj_close double", prices))
+    rolling = rolling.orderBy("bar_date")
     rows = rolling.select("ret_6m", "moving_avg", "volatility", "momentum").collect()
     assert rows[:6] == [(None,) * 4] * 6
     assert tuple(rows[6]) == pytest.approx((0.2, 0.033333, 0.103280, 0.066667), abs=1e-6)
@@ -86,7 +87,8 @@ def test_alignments_differ_across_a_gap_in_the_rates(spark, pair, expected):
     ],
 )
 def test_folds_keep_the_class_balance(spark, assign, labels, folds, expected):
-    assert column(assign(one_asset(spark, "label int", labels), folds), "fold", "bar_date") == expected
+    folded = assign(one_asset(spark, "label int", labels), folds)
+    assert column(folded, "fold", "bar_date") == expected
 
 
 def test_a_random_split_has_exact_sizes_and_no_bias(spark, data_dir):

@@ -17,12 +17,17 @@ from tests import brute_force
 from tests.compare import sql_frame
 
 BASKET_DATE = ["basket_id", "rebalance_date"]
-MOMENTS = "id int, rf double, asset_ids array<bigint>, mean_rets array<double>, covariances array<array<double>>"
+MOMENTS = (
+    "id int, rf double, asset_ids array<bigint>, mean_rets array<double>, "
+    "covariances array<array<double>>"
+)
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
-    kinds=st.lists(st.sampled_from(["plain", "plain", "flat", "copy", "mirror", "same mean"]), max_size=6),
+    kinds=st.lists(
+        st.sampled_from(["plain", "plain", "flat", "copy", "mirror", "same mean"]), max_size=6
+    ),
     seed=st.integers(0, 10**6),
 )
 def test_weights_have_the_least_risk_even_with_degenerate_members(kinds, seed):
@@ -46,7 +51,9 @@ def test_weights_have_the_least_risk_even_with_degenerate_members(kinds, seed):
 
 def test_two_uncorrelated_stocks_and_one_unsolvable_basket(spark):
     covariances = [[0.04 / 12, 0.0], [0.0, 0.08 / 12]]
-    rows = [(1, 0.05, [7, 8], [0.1 / 12, 0.2 / 12], covariances), (2, 0.05, [7], [math.nan], [[1.0]])]
+    rows = [
+        (1, 0.05, [7, 8], [0.1 / 12, 0.2 / 12], covariances), (2, 0.05, [7], [math.nan], [[1.0]])
+    ]
     frontiers = frontier.trace_frontiers(spark.createDataFrame(rows, MOMENTS))
 
     (safest,) = frontier.min_variance_points(frontiers).collect()
@@ -65,20 +72,28 @@ def folder(request):
 @pytest.fixture(scope="module")
 def points(folder):
     """Every point of every frontier, by brute force."""
-    cash = sql_frame(portfolios_sql.REBALANCE_WINDOWS_SQL, folder).groupby("rebalance_date").rf.first()
+    complete = sql_frame(portfolios_sql.BASKET_RETURNS_SQL, folder)
+    windows = sql_frame(portfolios_sql.REBALANCE_WINDOWS_SQL, folder)
+    cash = windows.groupby("rebalance_date").rf.first()
     frames = []
-    for basket_id, returns in sql_frame(portfolios_sql.BASKET_RETURNS_SQL, folder).groupby("basket_id"):
+    for basket_id, returns in complete.groupby("basket_id"):
         wide = brute_force.wide_returns(returns)
         for day, rf in cash.items():
             n_dates, means, covariance = brute_force.annual_moments(wide, day)
             if n_dates > wide.shape[1]:
                 targets, risks, weights = brute_force.least_risk(means, covariance)
-                frame = pd.DataFrame({"target_ret": targets, "risk": risks, "weights": list(weights)})
+                frame = pd.DataFrame(
+                    {"target_ret": targets, "risk": risks, "weights": list(weights)}
+                )
                 is_unique = np.linalg.matrix_rank(covariance) == len(means)
-                frame = frame.assign(basket_id=basket_id, rebalance_date=day, rf=rf, is_unique=is_unique)
+                frame = frame.assign(
+                    basket_id=basket_id, rebalance_date=day, rf=rf, is_unique=is_unique
+                )
                 frames.append(frame.reset_index(names="point_id"))
     points = pd.concat(frames, ignore_index=True)
-    return points.assign(sharpe=(points.target_ret - points.rf) / points.risk.where(points.risk >= 1e-6))
+    return points.assign(
+        sharpe=(points.target_ret - points.rf) / points.risk.where(points.risk >= 1e-6)
+    )
 
 
 def assert_same_points(actual, expected, *figures):
@@ -121,13 +136,17 @@ def test_min_variance_portfolio(spark, folder, points):
 
 
 def test_max_sharpe_portfolio(spark, folder, points):
-    assert_same_points(portfolios.max_sharpe_portfolio(spark, folder), best_of(points), "rf", "sharpe")
+    assert_same_points(
+        portfolios.max_sharpe_portfolio(spark, folder), best_of(points), "rf", "sharpe"
+    )
 
 
 def test_capital_allocation_line(spark, folder, points):
     lines = portfolios.capital_allocation_line(spark, folder).toPandas().sort_values(BASKET_DATE)
     ends, best = lines.groupby("line_end")[["risk", "annual_ret", "slope"]], best_of(points)
-    np.testing.assert_allclose(ends.get_group("cash"), best.assign(risk=0)[["risk", "rf", "sharpe"]])
+    np.testing.assert_allclose(
+        ends.get_group("cash"), best.assign(risk=0)[["risk", "rf", "sharpe"]]
+    )
     np.testing.assert_allclose(ends.get_group("portfolio"), best[["risk", "target_ret", "sharpe"]])
 
 

@@ -129,21 +129,27 @@ def test_logistic_regression_copes_with_constant_and_tiny_inputs(spark):
     rows = by_bar(rows.assign(label=(rows.moving_avg > 0.01).astype("int32")))
     train = spark.createDataFrame(rows)
     scored = by_bar(LogisticRegression().fit(train).transform(train))
-    np.testing.assert_allclose(scored.probability, brute_force.logistic_probabilities(rows, rows), 1e-4)
+    np.testing.assert_allclose(
+        scored.probability, brute_force.logistic_probabilities(rows, rows), 1e-4
+    )
 
 
 def test_sums_over_many_partitions_are_added_up_in_stages(train, monkeypatch):
-    monkeypatch.setattr(training_set, "ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 100)
     monkeypatch.setattr(training_set, "MAX_PARTIAL_SUMS", 3)
     data = TrainingSet.of(train)
-    total = data.add_up(lambda sample: np.array([1, len(sample), sample.label.sum()]))
-    assert total.tolist() == [data.partitions, 1500, data.totals.positives.sum()]
+    sizes, labels = data.add_up(
+        [lambda sample: np.array([1, len(sample)]), lambda sample: sample.label.sum(keepdims=True)]
+    )
+    assert sizes.tolist() == [15, 1500]
+    assert labels == data.totals.positives
 
 
 def test_boosting_on_counts_equals_boosting_row_by_row():
     random = np.random.default_rng(5)
     x = random.integers(0, 5, (900, 3)).astype(float)
-    label = (random.random(900) < sigmoid(0.6 * x[:, 0] - 0.15 * x[:, 1] * x[:, 2] - 0.5)).astype(int)
+    chance = sigmoid(0.6 * x[:, 0] - 0.15 * x[:, 1] * x[:, 2] - 0.5)
+    label = (random.random(900) < chance).astype(int)
     log_odds = np.full(900, np.log(label.mean() / (1 - label.mean())))
     for _ in range(4):
         p = sigmoid(log_odds)
@@ -152,7 +158,9 @@ def test_boosting_on_counts_equals_boosting_row_by_row():
         )
 
     learner = GradientBoosting(trees=4, learning_rate=0.3, max_depth=3)
-    others = [learner.with_settings(trees=9), learner.with_settings(learning_rate=0.1, subsample=0.5)]
+    others = [
+        learner.with_settings(trees=9), learner.with_settings(learning_rate=0.1, subsample=0.5)
+    ]
     fits = list(map(Fit, [learner, *others]))
     estimates = learner.estimate_in_task(Sample(x, label, np.zeros(900, int)), fits, x)
     np.testing.assert_allclose(estimates[0], sigmoid(log_odds))
@@ -176,7 +184,10 @@ def test_trees_respect_their_limits():
     "search",
     [
         Search(RandomForest(), {"trees": (3, 40), "max_depth": (2, None), "min_split": (2, 30)}),
-        Search(GradientBoosting(), {"trees": (3, 9), "learning_rate": (0.1, 0.5), "subsample": (0.5, 1)}),
+        Search(
+            GradientBoosting(),
+            {"trees": (3, 9), "learning_rate": (0.1, 0.5), "subsample": (0.5, 1)},
+        ),
     ],
     ids=["forest", "boosting"],
 )
@@ -203,7 +214,8 @@ def test_feature_maps_reproduce_their_kernels():
     cubic = FeatureMap("poly", gamma).design(x)[:, :-1]
     radial = FeatureMap.radial(gamma, x.mean(axis=0), x.var(axis=0), 64, 42).design(x)[:, :-1]
     np.testing.assert_allclose(cubic @ cubic.T, (gamma * x @ x.T) ** 3, atol=1e-12)
-    assert abs(radial @ radial.T - np.exp(-gamma * ((x[:, None] - x) ** 2).sum(axis=2))).mean() < 0.02
+    squared_distances = ((x[:, None] - x) ** 2).sum(axis=2)
+    assert abs(radial @ radial.T - np.exp(-gamma * squared_distances)).mean() < 0.02
 
 
 @pytest.mark.parametrize("c", [0.01, 1, 100])
@@ -224,7 +236,9 @@ def test_an_iteration_limit_stops_only_its_own_fit():
     sample, patient = sample_of(ring(300, seed=1), folds=2), SupportVectorMachine(kernel="rbf")
     fits = fold_fits([patient, patient.with_settings(max_iter=2)], folds=2)
     together = patient.estimate_in_task(sample, fits, sample.x)
-    np.testing.assert_array_equal(together[:2], patient.estimate_in_task(sample, fits[:2], sample.x))
+    np.testing.assert_array_equal(
+        together[:2], patient.estimate_in_task(sample, fits[:2], sample.x)
+    )
     assert not np.allclose(together[:2], together[2:])
 
 

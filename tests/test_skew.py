@@ -48,7 +48,9 @@ def test_small_tiles_give_the_same_correlations(spark, odd_dir, side):
 
 @pytest.mark.parametrize("side", [1, 2])
 def test_small_tiles_give_the_same_covariances(spark, odd_dir, side):
-    members, prices = (read_table(spark, odd_dir, name) for name in ("basket_members", "stock_prices"))
+    members, prices = (
+        read_table(spark, odd_dir, name) for name in ("basket_members", "stock_prices")
+    )
     assert_same_rows(
         baskets.covariances(member_returns(members, prices), side=side),
         run_sql(portfolios_sql.BASKET_COVARIANCES_SQL, odd_dir),

@@ -25,7 +25,8 @@ def fed_in_pieces(spark, folder, name, landing, start):
     """Deliver a table as overlapping pieces in no order, starting the job anew for each piece."""
     table = read_table(spark, folder, name)
     for absent in (1, 2):
-        table.where(f"pmod(hash(*), 3) != {absent}").coalesce(1).write.mode("append").parquet(landing)
+        piece = table.where(f"pmod(hash(*), 3) != {absent}")
+        piece.coalesce(1).write.mode("append").parquet(landing)
         rows = start(read_feed(spark, landing, name)).drained()
     return rows
 
@@ -71,9 +72,10 @@ def test_a_job_that_dies_after_each_write_loses_and_repeats_nothing(
             raise RuntimeError("stopped")
 
     def start_twice(feed):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(KeyedTable, "upsert", upsert_and_die)
-            job(spark, odd_dir, feed, f"{tmp_path}/out").drained()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job(spark, odd_dir, feed, f"{tmp_path}/out").drained()
         return job(spark, odd_dir, feed, f"{tmp_path}/out")
 
     rows = fed_in_pieces(spark, odd_dir, name, f"{tmp_path}/in", start_twice)
@@ -86,7 +88,9 @@ def test_each_bad_line_is_set_aside_once(spark, odd_dir, tmp_path):
         files.write.mode("append").parquet(f"{tmp_path}/in")
     feed = read_feed(spark, f"{tmp_path}/in", "bar_files", files_per_batch=1)
     ingest.maintain_downloaded_bars(feed, out_dir).drained()
-    assert_same_rows(ingest.quarantine_table(spark, out_dir).read(), rejected_lines(parse_lines(files)))
+    assert_same_rows(
+        ingest.quarantine_table(spark, out_dir).read(), rejected_lines(parse_lines(files))
+    )
 
 
 def test_restated_bars_withdraw_and_revise_decisions_of_the_same_model(spark, tmp_path):
@@ -114,5 +118,7 @@ def test_streamed_decisions_are_those_of_the_batch_model(spark, odd_dir):
     rows = by_bar(rows[rows.bar_date >= date(2014, 11, 1)])
 
     assert decided[["asset_id", "bar_date"]].equals(rows[["asset_id", "bar_date"]])
-    np.testing.assert_allclose(decided.probability, brute_force.logistic_probabilities(train, rows), 1e-4)
+    np.testing.assert_allclose(
+        decided.probability, brute_force.logistic_probabilities(train, rows), 1e-4
+    )
     assert ((decided.decision == "Invest") == (decided.probability > 0.5)).all()

@@ -25,7 +25,9 @@ def xlsx(sheets: dict[str, list[list]], inline: bool = False) -> bytes:
             return f'<c r="{address}" t="e"><v>{value}</v></c>'
         if inline:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+        strings.append(
+            f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>"
+        )
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     parts, tabs, links = {}, "", ""
