@@ -22,7 +22,7 @@ from marketloom.kernels.samples import Sample, in_chunks
 from marketloom.learning.base import Fit, Learner, Model, require_positive, with_prediction
 from marketloom.learning.training_set import TrainingSet
 from marketloom.operators.features import MODEL_INPUTS
-from marketloom.runtime import task_count
+from marketloom.runtime import partitioned_by
 
 View = Callable[[Sample], Sample]
 
@@ -73,7 +73,7 @@ class LogisticRegression(Learner):
             return pa.table([[value] for value in values], schema=schema)
 
         rows = train.select("asset_id", "bar_date", *inputs, "label", F.lit(0).alias("fold"))
-        assets = rows.repartition(task_count(train.sparkSession), "asset_id").groupBy("asset_id")
+        assets = partitioned_by(rows, "asset_id").groupBy("asset_id")
         return assets.applyInArrow(fit_asset, from_arrow_schema(schema))
 
     @classmethod

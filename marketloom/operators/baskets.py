@@ -27,7 +27,7 @@ from marketloom.operators.tiles import (
     packed_series,
 )
 from marketloom.periods import HALF_YEARLY, Schedule
-from marketloom.runtime import task_count
+from marketloom.runtime import partitioned_by
 
 BY_BASKET = ("basket_id",)
 
@@ -56,7 +56,7 @@ def mean_returns(
     complete: DataFrame, by: Sequence[str] = BY_BASKET, schedule: Schedule = HALF_YEARLY
 ) -> DataFrame:
     """Average each member's `complete_returns` over every sample that has any."""
-    histories = complete.repartition(task_count(complete.sparkSession), *by, "asset_id")
+    histories = partitioned_by(complete, *by, "asset_id")
     return (
         _per_rebalance_date(histories, schedule)
         .where(_in_sample(F.col("price_date")))
@@ -126,7 +126,7 @@ def moments(
     if min_dates is None:
         histories = histories.where("size(series) > n_members")
     if by:
-        histories = histories.repartition(task_count(complete.sparkSession), *by)
+        histories = partitioned_by(histories, *by)
     member = F.struct(F.col(order).alias("place"), "asset_id", "series")
     packed = histories.groupBy(*by).agg(F.collect_list(member).alias("members"))
     schema = (
@@ -168,7 +168,7 @@ def sample_windows(
     listed = members.select(*by).unionByName(
         complete.select(*by, "price_date"), allowMissingColumns=True
     )
-    dates = listed.distinct().repartition(task_count(members.sparkSession), *by)
+    dates = partitioned_by(listed.distinct(), *by)
     sampled = F.when(_in_sample(F.col("price_date")), F.col("price_date"))
     return (
         _per_rebalance_date(dates, schedule)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.draws import SEED, uniform
 from marketloom.functions.finance import annual_return, annual_risk, per_unit_of_risk
-from marketloom.runtime import checkpointed, task_count
+from marketloom.runtime import checkpointed, partitioned_by
 
 CANDIDATES_PER_CHUNK = 10_000
+# The scoring expression grows with the square of a basket's size.
+MAX_MEMBERS = 32
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,8 @@ def scored_candidates(
     The random points come first, then one point per member that holds this member alone.
     Baskets may have up to `max_members` members; a larger one raises an error.
     """
+    if max_members > MAX_MEMBERS:
+        raise ValueError(f"candidates can be drawn for up to {MAX_MEMBERS} members")
     members = F.size("asset_ids")
     too_large = F.raise_error(f"a basket has more than {max_members} members")
     last_point = draws.count - 1 + F.when(members <= max_members, members).otherwise(too_large)
@@ -49,10 +53,10 @@ def scored_candidates(
         _with_scalar_moments(moments, max_members)
         .withColumn("_last", last_point)
         .selectExpr("*", f"explode(sequence(0, _last, {CANDIDATES_PER_CHUNK})) AS _first")
-        .repartition(task_count(moments.sparkSession))
     )
     chunk = f"sequence(_first, least(_first + {CANDIDATES_PER_CHUNK - 1}, _last))"
-    return _scored(chunks.selectExpr("*", f"explode({chunk}) AS point_id"), max_members, draws)
+    points = partitioned_by(chunks).selectExpr("*", f"explode({chunk}) AS point_id")
+    return _scored(points, max_members, draws)
 
 
 def least_risky_candidates(

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketloom.runtime import partitioned_by
+
 RETURN_KINDS = ("simple", "log")
 WINDOW_ROWS = 6
 
@@ -38,14 +40,20 @@ def with_rolling_features(
     """
     if window_rows < 2:
         raise ValueError("window_rows must be at least 2")
-    frame = history().rowsBetween(1 - window_rows, 0)
-    is_full = F.count("ret").over(frame) == window_rows
-    statistics = {"ret_6m": F.sum, "volatility": F.stddev_samp, "moving_avg": F.avg}
-    trailing = {name: F.when(is_full, of("ret").over(frame)) for name, of in statistics.items()}
+    series = history()
+    # Lags and generated arithmetic are quicker than a sliding frame, and carry nulls along.
+    lags = {f"_ret_{back}": F.lag("ret", back).over(series) for back in range(1, window_rows)}
+    terms = [*reversed(lags), "ret"]
+    squares = " + ".join(f"power({term} - moving_avg, 2)" for term in terms)
     return (
-        bars.withColumn("ret", period_return(price, kind, history()))
-        .withColumns(trailing)
-        .withColumn("momentum", F.col("ret") - F.col("moving_avg"))
+        partitioned_by(bars, "asset_id")
+        .withColumn("ret", period_return(price, kind, series))
+        .withColumns(lags)
+        .selectExpr("*", f"{' + '.join(terms)} AS ret_6m")
+        .selectExpr("*", f"ret_6m / {window_rows} AS moving_avg")
+        .selectExpr("*", f"sqrt(({squares}) / {window_rows - 1}) AS volatility")
+        .selectExpr("*", "ret - moving_avg AS momentum")
+        .drop(*lags)
     )
 
 

@@ -19,7 +19,7 @@ from marketloom.operators.ordering import top_k
 from marketloom.operators.returns import history, period_return
 from marketloom.operators.tiles import packed_series
 from marketloom.periods import MONTHS_PER_YEAR, SCREEN_SPAN, Span
-from marketloom.runtime import checkpointed
+from marketloom.runtime import checkpointed, partitioned_by
 
 BY_MARKET = ("market_id",)
 
@@ -47,7 +47,7 @@ def stock_returns(
     quotes = prices.where(span.covers("price_date"))
     quotes = quotes.select(*by, "asset_id", "price_date", price, *keep).distinct()
     ret = period_return("price", "log", history([*by, "asset_id"], "price_date"))
-    return quotes.withColumn("ret", ret).drop("price")
+    return partitioned_by(quotes, *by, "asset_id").withColumn("ret", ret).drop("price")
 
 
 def with_bond_yield(returns: DataFrame, yields: DataFrame, span: Span) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.functions.draws import bucket
-from marketloom.runtime import task_count
+from marketloom.runtime import partitioned_by
 
 TILE_SIDE = 128
 
@@ -53,7 +53,7 @@ def matrix_tiles(stocks: DataFrame, by: Sequence[str], group_size: Column, side:
     )
     tile = [*by, "_row", "_column"]
     return (
-        blocks.repartition(task_count(stocks.sparkSession), *tile)
+        partitioned_by(blocks, *tile)
         .groupBy(*tile)
         .agg(F.collect_list("_stocks").alias("_sides"))
         .where("_row = _column OR size(_sides) = 2")

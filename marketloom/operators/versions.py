@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from marketloom.operators.skew import with_group_totals
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
+def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep one row per key: that of the highest `version`, even if its values are null.
 
     This is an aggregate and not a window, so the versions of a much-restated key are reduced
     before the shuffle.
     """
-    order = F.col(version[0]) if len(version) == 1 else F.struct(*version)
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*values)
 
 

@@ -15,7 +15,7 @@ from marketloom.operators.skew import salted_join, with_group_totals
 from marketloom.operators.tiles import packed_series
 from marketloom.operators.versions import latest_sets
 from marketloom.periods import Schedule, sample_start
-from marketloom.runtime import task_count
+from marketloom.runtime import partitioned_by
 
 WEIGHT_SET = ("basket_id", "rebalance_date", "kind")
 WEIGHT_ROW = (*WEIGHT_SET, "asset_id", "weight", "run_id")
@@ -64,10 +64,9 @@ def score_weight_sets(
         )
     )
     stocks = returns.groupBy("asset_id").agg(packed_series())
-    task = ["basket_id", "kind", bucket(F.col("tasks"), "asset_id")]
+    members = salted_join(holdings, stocks, ["asset_id"], ["basket_id", "kind"])
     monthly = (
-        salted_join(holdings, stocks, ["asset_id"], ["basket_id", "kind"])
-        .repartition(task_count(weights.sparkSession), *task)
+        partitioned_by(members, "basket_id", "kind", bucket(F.col("tasks"), "asset_id"))
         .selectExpr("basket_id", "kind", "series", "inline(held)")
         .selectExpr("*", "inline(series)")
         .where("price_date >= sample_start AND price_date <= rebalance_date")

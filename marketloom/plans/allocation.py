@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators import baskets, frontier, screening
 from marketloom.operators.baskets import BY_BASKET
+from marketloom.operators.candidates import STANDARD_DRAWS, Draws, scored_candidates
 from marketloom.operators.correlations import full_matrix
 from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN, Screen
 from marketloom.operators.versions import latest_rows, latest_sets
@@ -63,11 +64,32 @@ def member_returns(
 
 
 def basket_moments(
-    members: DataFrame, prices: DataFrame, by: Sequence[str], allocation: Allocation = ROLLING
+    members: DataFrame,
+    prices: DataFrame,
+    by: Sequence[str] = BY_BASKET,
+    allocation: Allocation = ROLLING,
+    min_dates: int | None = None,
+    order: str = "asset_id",
+) -> DataFrame:
+    """Go from members and prices to `baskets.moments`; `order` is a column of `members`."""
+    keep = [] if order == "asset_id" else [order]
+    complete = member_returns(members, prices, by, allocation.span, keep)
+    return baskets.moments(complete, by, allocation.schedule, order, min_dates)
+
+
+def draw_candidates(
+    members: DataFrame,
+    prices: DataFrame,
+    by: Sequence[str] = BY_BASKET,
+    allocation: Allocation = LATEST,
+    draws: Draws = STANDARD_DRAWS,
+    order: str = "asset_id",
 ) -> DataFrame:
-    """Go from members and prices to `baskets.moments`."""
-    complete = member_returns(members, prices, by, allocation.span)
-    return baskets.moments(complete, by, allocation.schedule)
+    """Score random portfolios of every basket, at each rebalance date with two sample dates."""
+    sizes = members.groupBy(*by).agg(F.count_distinct("asset_id").alias("size"))
+    largest = sizes.agg(F.max("size")).first()[0] or 1
+    moments = basket_moments(members, prices, by, allocation, min_dates=2, order=order)
+    return scored_candidates(moments, largest, draws)
 
 
 def allocate_baskets(

@@ -10,8 +10,9 @@ from marketloom.operators import baskets, candidates, frontier, panels, screenin
 from marketloom.operators.baskets import BY_BASKET
 from marketloom.operators.candidates import STANDARD_DRAWS, Draws
 from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN
-from marketloom.periods import ALLOCATION_SPAN, HALF_YEARLY, LATEST_REBALANCE, Schedule
+from marketloom.periods import ALLOCATION_SPAN, HALF_YEARLY, Schedule
 from marketloom.plans import allocation
+from marketloom.plans.allocation import LATEST
 from marketloom.queries.screens import screening_returns, stock_inputs
 from marketloom.runtime import checkpointed, new_folder
 from marketloom.sources.tables import PANEL_STOCKS, read_table
@@ -54,17 +55,17 @@ def candidate_portfolios(
     spark: SparkSession, data_dir: str, draws: Draws = STANDARD_DRAWS
 ) -> DataFrame:
     """Draw and score random long-only portfolios of the screened stocks."""
-    moments = _pick_moments(spark, data_dir, (), min_dates=2)
-    return candidates.scored_candidates(moments, STANDARD_SCREEN.picks, draws).select(
-        "point_id", "asset_ids", "weights", "annual_ret", "risk", "ratio"
-    )
+    picks, prices = _picks(spark, data_dir, ()), _prices(spark, data_dir)
+    cloud = allocation.draw_candidates(picks, prices, (), draws=draws, order="pick_rank")
+    return cloud.select("point_id", "asset_ids", "weights", "annual_ret", "risk", "ratio")
 
 
 def sampled_min_variance(
     spark: SparkSession, data_dir: str, draws: Draws = STANDARD_DRAWS
 ) -> DataFrame:
     """Find each market's least risky random portfolio, as a cross-check on its frontier."""
-    moments = _pick_moments(spark, data_dir, BY_MARKET)
+    picks, prices = _picks(spark, data_dir, BY_MARKET), _prices(spark, data_dir)
+    moments = allocation.basket_moments(picks, prices, BY_MARKET, LATEST, order="pick_rank")
     safest = candidates.least_risky_candidates(moments, BY_MARKET, STANDARD_SCREEN.picks, draws)
     return safest.select(*BY_MARKET, "asset_ids", "weights", "annual_ret", "risk")
 
@@ -135,13 +136,9 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.member_returns(_members(spark, data_dir), _prices(spark, data_dir))
 
 
-def _pick_moments(
-    spark: SparkSession, data_dir: str, by: Sequence[str], min_dates: int | None = None
-) -> DataFrame:
+def _picks(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
     screened = screening.screen_stocks(screening_returns(spark, data_dir, by), by)
-    picks = checkpointed(screened.select(*by, "asset_id", "pick_rank"))
-    complete = allocation.member_returns(picks, _prices(spark, data_dir), by, keep=["pick_rank"])
-    return baskets.moments(complete, by, LATEST_REBALANCE, "pick_rank", min_dates)
+    return checkpointed(screened.select(*by, "asset_id", "pick_rank"))
 
 
 def _frontiers(spark: SparkSession, data_dir: str) -> DataFrame:

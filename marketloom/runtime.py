@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -53,17 +53,26 @@ def cores(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Return the partition count for a stage whose rows are few but costly.
+    """Return the session's shuffle partition count, and at least one task per core.
 
-    Adaptive execution sizes stages by bytes, and would give such a stage a single task. This is
-    the session's shuffle partition count, held to a few tasks per core unless the cluster can grow.
+    A count left at Spark's default is held to a few tasks per core, unless the cluster can grow.
     """
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return max(int(configured), cores(spark))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
         partitions = min(partitions, MAX_TASKS_PER_CORE * cores(spark))
     return max(partitions, cores(spark))
 
 
+def partitioned_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by `keys`, or evenly without any, for a stage with much work per byte.
+
+    Adaptive execution sizes stages by bytes, and would give such a stage too few tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Tell, from file sizes and without running a job, whether one task is plenty for `rows`."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= TINY_BYTES

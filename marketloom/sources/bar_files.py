@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.cleaning import PLAIN_DECIMAL, iso_date, matches, valid_price
 from marketloom.operators.bars import BAR_KEY, BAR_VALUES, PRICES
-from marketloom.operators.versions import latest_rows
+from marketloom.operators.ordering import top_k
 from marketloom.periods import BAR_SPAN, Span
 from marketloom.runtime import on_every_core
 
@@ -60,4 +60,5 @@ def downloaded_bars(lines: DataFrame, span: Span = BAR_SPAN) -> DataFrame:
     """Keep, per asset and date in `span`, the last valid line of the latest download."""
     valid = lines.where(F.col("reason").isNull() & span.covers("bar_date"))
     versions = valid.select(*BAR_KEY, *BAR_VALUES, "file_id", "line_no")
-    return latest_rows(versions, BAR_KEY, "file_id", "line_no").drop("line_no")
+    latest = top_k(versions, BAR_KEY, [F.desc("file_id"), F.desc("line_no")], 1, "_rank")
+    return latest.drop("line_no", "_rank")

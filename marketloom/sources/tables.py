@@ -37,14 +37,19 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    """Return where a table lies, as a single file or as a folder of files."""
+    return f"{data_dir}/{name}.{file_format}"
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.<file_format>``, a file or a folder, with its declared schema.
+    """Read a table with its declared schema.
 
     A CSV table has a header line, and its unreadable cells become null.
     """
     reader = spark.read.schema(SCHEMAS[name]).format(file_format)
     if file_format == "csv":
         reader = reader.option("header", True)
-    return reader.load(f"{data_dir}/{name}.{file_format}")
+    return reader.load(table_path(data_dir, name, file_format))

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.sources.tables import SCHEMAS, read_table
+from marketloom.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 
@@ -35,9 +35,12 @@ def replay_table(
 ) -> DataFrame:
     """Stream a stored table in about `batches` batches, to backfill a live table from history.
 
-    The rows are copied unchanged into the new folder `landing`, cut by their order of arrival.
+    A table of enough files is streamed where it lies. Otherwise its rows are copied unchanged into
+    the new folder `landing`, cut by their order of arrival.
     """
     table = read_table(spark, data_dir, name)
+    if (files := len(table.inputFiles())) >= batches:
+        return read_feed(spark, table_path(data_dir, name), name, files // batches)
     files_per_batch = max(1, math.ceil(table.rdd.getNumPartitions() / batches))
     table.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER[name]).write.parquet(landing)
     return read_feed(spark, landing, name, files_per_batch)

@@ -75,6 +75,19 @@ def test_hardly_any_fresh_draw_beats_the_sampled_minimum(spark, data_dir, return
             assert (risks_of(fresh_draws(len(picks)), covariance) < row.risk - 1e-12).mean() < 2e-4
 
 
+def test_candidates_can_be_drawn_for_any_baskets_and_dates(spark, data_dir, returns):
+    members = read_table(spark, data_dir, "basket_members")
+    prices = read_table(spark, data_dir, "stock_prices")
+    plan = allocation.Allocation(Schedule(date(2020, 1, 31), date(2020, 7, 31)))
+    cloud = allocation.draw_candidates(members, prices, ["basket_id"], plan, candidates.Draws(3))
+
+    for (_, day), points in cloud.toPandas().groupby(["basket_id", "rebalance_date"]):
+        stocks = points.asset_ids.iloc[0]
+        _, _, covariance = brute_force.annual_moments(returns[stocks], day)
+        assert sorted(points.point_id) == list(range(3 + len(stocks)))
+        np.testing.assert_allclose(points.risk, risks_of(np.stack(points.weights), covariance))
+
+
 def test_a_basket_larger_than_declared_is_refused(spark):
     moments = spark.sql(
         "SELECT array(1L, 2L) asset_ids, array(0D, 0D) mean_rets,"

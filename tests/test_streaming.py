@@ -16,7 +16,7 @@ from marketloom.sources.bar_files import parse_lines, rejected_lines
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.tables import SCHEMAS, read_table
 from marketloom.streaming import ingest, timing
-from marketloom.streaming.feeds import read_feed
+from marketloom.streaming.feeds import read_feed, replay_table
 from tests import brute_force
 from tests.compare import assert_same_rows, by_bar, column, run_sql, sql_frame
 
@@ -82,6 +82,17 @@ def test_a_job_that_dies_after_each_write_loses_and_repeats_nothing(
     assert_same_rows(rows, run_sql(sql, odd_dir))
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+    ticks = read_table(spark, odd_dir, "price_ticks")
+    ticks.repartition(4).write.parquet(f"{tmp_path}/price_ticks.parquet")
+    feed = replay_table(spark, str(tmp_path), "price_ticks", f"{tmp_path}/landing", batches=2)
+    live = ingest.maintain_bars(feed, f"{tmp_path}/out")
+
+    assert_same_rows(live.drained(), run_sql(ingestion_sql.MONTHLY_BARS_SQL, odd_dir))
+    assert len(live.query.recentProgress) == 2
+    assert not (tmp_path / "landing").exists()
+
+
 def test_each_bad_line_is_set_aside_once(spark, odd_dir, tmp_path):
     files, out_dir = read_table(spark, odd_dir, "bar_files"), f"{tmp_path}/out"
     for _ in range(2):
