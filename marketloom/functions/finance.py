@@ -16,6 +16,14 @@ INVEST = "Invest"
 DONT_INVEST = "Don't Invest"
 
 
+def sample_deviation(values: str) -> Column:
+    """Aggregate the sample standard deviation, exactly 0 if all values are equal.
+
+    Merging partial aggregates can leave a residue there, which a ratio would blow up.
+    """
+    return F.expr(f"stddev_samp({values}) * int(min({values}) < max({values}))")
+
+
 def annual_return(monthly_mean: Column) -> Column:
     """Scale a mean monthly return to a year."""
     return monthly_mean * MONTHS_PER_YEAR

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.finance import decision, strategy_return
+from marketloom.functions.finance import decision, sample_deviation, strategy_return
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.ordering import every_nth, top_k
 from marketloom.operators.returns import history, running_sum
@@ -88,14 +88,14 @@ def performance(
         f"count_if({classified}) AS n_calls",
         *outcomes,
         "avg(excess_ret) AS mean_excess",
-        "stddev_samp(excess_ret) AS sd_excess",
     ]
     ratios = [
         f"if({divisor} = 0, 0, ({dividend}) / ({divisor})) AS {name}"
         for name, (dividend, divisor) in _RATIOS.items()
     ]
     groups = with_strategy_returns(scored, market).groupBy(*keys)
-    return groups.agg(*map(F.expr, totals)).selectExpr("*", *ratios)
+    deviation = sample_deviation("excess_ret").alias("sd_excess")
+    return groups.agg(*map(F.expr, totals), deviation).selectExpr("*", *ratios)
 
 
 def best_models(
@@ -171,7 +171,10 @@ def decisions(calls: DataFrame) -> DataFrame:
 def prediction_report(
     calls: DataFrame, features: DataFrame, models: Sequence[str], interval: int = REPORT_INTERVAL
 ) -> DataFrame:
-    """List every `interval`-th feature row per asset, with ``<model>_predictions`` columns."""
+    """List every `interval`-th feature row per asset, with ``<model>_predictions`` columns.
+
+    Each asset's rows come together and in date order, as a reader of the files expects.
+    """
     valid = calls.where(F.col("prediction").isin(0, 1) & F.col("model_name").isin(list(models)))
     name, prediction = F.col("model_name"), F.col("prediction")
     columns = [
@@ -179,6 +182,7 @@ def prediction_report(
     ]
     wide = valid.groupBy(*BAR_KEY).agg(F.struct(*columns).alias("calls"))
     dates = every_nth(features.select(*BAR_KEY), ["asset_id"], "bar_date", interval)
-    return dates.join(wide.hint("shuffle_hash"), list(BAR_KEY), "left").select(
+    report = dates.join(wide.hint("shuffle_hash"), list(BAR_KEY), "left").select(
         "asset_id", F.col("bar_date").cast("string").alias("report_date"), "calls.*"
     )
+    return report.repartition("asset_id").sortWithinPartitions("asset_id", "report_date")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.cleaning import finite, valid_price
-from marketloom.functions.finance import annual_return, annual_risk
+from marketloom.functions.finance import annual_return, annual_risk, sample_deviation
 from marketloom.operators.correlations import full_matrix
 from marketloom.operators.ordering import top_k
 from marketloom.operators.returns import history, period_return
@@ -81,7 +81,7 @@ def sharpe_ratios(excess: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     stocks = excess.groupBy(*by, "asset_id").agg(
         F.count("excess_ret").alias("n_returns"),
         annual_return(F.avg("excess_ret")).alias("annual_excess"),
-        annual_risk(F.stddev_samp("excess_ret")).alias("annual_risk"),
+        annual_risk(sample_deviation("excess_ret")).alias("annual_risk"),
         packed_series(),
     )
     return stocks.withColumn("sharpe", finite("try_divide(annual_excess, annual_risk)"))

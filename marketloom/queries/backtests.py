@@ -21,53 +21,53 @@ CALLING_MODELS = ("trend", "reversal", "calm", "blend", "bull", "bear")
 
 
 def strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each call into the return that following it earns."""
+    """What each test-period call earns, outright and over cash."""
     earned = backtest.with_strategy_returns(_scored(spark, data_dir))
     return earned.select(*CALL_KEY, "prediction", "strategy_ret", "excess_ret")
 
 
 def strategy_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each model's risk-adjusted return over cash on each asset."""
+    """Per model and asset, the mean and deviation of the excess return, and their ratio."""
     judged = backtest.performance(_scored(spark, data_dir), MODEL_ASSET)
     return judged.select(*MODEL_ASSET, "n_calls", "mean_excess", "sd_excess", "sharpe")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each model's calls on each asset against the beat-cash label."""
+    """Per model and asset, how often the calls matched the label, and in which way they erred."""
     judged = backtest.performance(_scored(spark, data_dir), MODEL_ASSET)
     return judged.select(*MODEL_ASSET, "n_calls", *CONFUSION, *SCORES)
 
 
 def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the models over all assets: classification scores and Sharpe ratio."""
+    """One row per model for choosing between them, every call weighing the same."""
     return backtest.performance(_scored(spark, data_dir)).select("model_name", *SUMMARY)
 
 
 def top_models(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Choose each asset's models of highest Sharpe ratio, as members for an ensemble."""
+    """Each asset's `k` models of highest Sharpe ratio, the natural members of its ensemble."""
     best = backtest.best_models(strategy_sharpe(spark, data_dir), CALLING_MODELS, k, ["asset_id"])
     return best.select("asset_id", "model_rank", "model_name", "sharpe")
 
 
 def sharpe_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by approximate quantiles how each model's Sharpe ratio is spread over the assets."""
+    """Quantiles of each model's per-asset Sharpe ratios, to tell broad skill from a few hits."""
     return backtest.sharpe_quantiles(strategy_sharpe(spark, data_dir))
 
 
 def cumulative_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each model's cumulative log return curve on each asset."""
+    """The running log return of following each model on each asset, call by call."""
     curves = backtest.with_log_curves(_scored(spark, data_dir))
     return curves.select(*CALL_KEY, "log_ret", "cum_log_ret")
 
 
 def benchmark_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the always-invested and always-cash curves that strategies are compared with."""
+    """The running log returns of never leaving the market and of never leaving cash."""
     curves = backtest.with_log_curves(backtest.benchmark_calls(held_out_features(spark, data_dir)))
     return curves.select(F.col("model_name").alias("series"), *BAR_KEY, "log_ret", "cum_log_ret")
 
 
 def log_strategy_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest the calls on log returns, beside the unaccumulated market and cash returns."""
+    """The running sum of what each call earns on log returns, with both alternatives beside it."""
     features = LOG_FULL_SPLIT.assign(market_features_log_full(spark, data_dir)).where(IS_TEST)
     curves = backtest.with_summed_curves(backtest.scored_calls(_calls(spark, data_dir), features))
     return curves.select(
@@ -80,18 +80,18 @@ def log_strategy_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each model's monthly Invest or Don't Invest decision for every asset."""
+    """Every valid call in words, with its month, for readers who act on it."""
     return backtest.decisions(backtest.valid_calls(_calls(spark, data_dir)))
 
 
 def non_overlapping_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each model with market and cash on half-yearly trades, counting each month once."""
+    """Total returns of strategy, market and cash on every sixth month, so none counts twice."""
     features = held_out_features(spark, data_dir)
     return backtest.non_overlapping_totals(_calls(spark, data_dir), features)
 
 
 def forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the calls as true forecasts, scored and paid by the six months that follow."""
+    """`performance_summary` by what happened after each call, which is what a trader would get."""
     ahead = forward_labels(spark, data_dir).where(IS_TEST)
     scored = backtest.scored_calls(_calls(spark, data_dir), ahead)
     return backtest.performance(scored, market="fwd_ret_6m").select("model_name", *SUMMARY)
@@ -104,7 +104,7 @@ def write_prediction_report(
     interval: int = backtest.REPORT_INTERVAL,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Write every sixth test month per asset, one column per model, and read the report back."""
+    """Write the CSV of every `interval`-th test month, a column per model, and read it back."""
     features = held_out_features(spark, data_dir)
     report = backtest.prediction_report(_calls(spark, data_dir), features, models, interval)
     out_dir = out_dir or new_folder(spark, "predictions")

@@ -16,7 +16,7 @@ from marketloom.sources.tables import read_table
 
 
 def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the simple and logarithmic period returns of every index and fund."""
+    """Each bar's return since the asset's previous bar, both simple and logarithmic."""
     return _closes(spark, data_dir).select(
         *BAR_KEY,
         returns.period_return("adj_close", "simple", returns.history()).alias("simple_ret"),
@@ -25,13 +25,13 @@ def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute trailing six-period return, volatility, moving average and momentum."""
+    """Each bar's statistics of its last six returns; null until there are six."""
     rolling = returns.with_rolling_features(_closes(spark, data_dir))
     return rolling.select(*BAR_KEY, *ROLLING_FEATURES)
 
 
 def cash_rate_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the annual cash rate into period returns under each convention."""
+    """Each rate row's cash return under all four conventions, side by side for comparison."""
     converted = _rates(spark, data_dir)
     for convention in rates.CONVENTIONS:
         converted = rates.with_cash_return(converted, convention, name=convention)
@@ -39,34 +39,34 @@ def cash_rate_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_alignment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit how far pairing rates by position strays from the rate in force on each bar."""
+    """Per asset, how often and by how much pairing by position picks the wrong rate."""
     return rates.alignment_drift(_closes(spark, data_dir), _rates(spark, data_dir))
 
 
 def market_features(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = features.STANDARD
 ) -> DataFrame:
-    """Build the labelled feature table; by default on simple returns, with rates by position."""
+    """What the timing models learn from: each complete bar's features, cash return and label."""
     return features.labelled_features(*timing_inputs(spark, data_dir), spec).drop("rate_date")
 
 
 def market_features_log_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the labelled feature table on log returns over the full history."""
+    """`market_features` on log returns, with ln(1 + 6r) as the return of cash."""
     return market_features(spark, data_dir, features.LOG_FULL)
 
 
 def market_features_log_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the labelled feature table on log returns from late 2014, with rolling cash returns."""
+    """`market_features` on log returns since December 2014, with cash summed over six rows."""
     return market_features(spark, data_dir, features.LOG_RECENT)
 
 
 def market_features_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the labelled feature table with the cash rate in force on each bar's date."""
+    """`market_features` with rates matched by date, which gaps in a history cannot shift."""
     return features.labelled_features(*timing_inputs(spark, data_dir), features.AS_OF)
 
 
 def weekly_features_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from raw trades to weekly timing features, with the cash rate in force each week."""
+    """The trailing features of weekly closes built from trades, with each week's cash rate."""
     weekly = period_bars(read_table(spark, data_dir, "price_ticks"), "week")
     rolling = returns.with_rolling_features(weekly, price="close_px")
     return rates.rate_in_force(rolling, _rates(spark, data_dir), RATE_SPAN, ["rate_pct"]).select(
@@ -85,7 +85,7 @@ def weekly_features_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_labels(
     spark: SparkSession, data_dir: str, split: DateSplit = STANDARD_SPLIT
 ) -> DataFrame:
-    """Label each month by the next six, with no training label reaching into the test period."""
+    """Inputs labelled by the six months ahead; rows whose label straddles the cut-off drop out."""
     ahead = features.forward_features(*timing_inputs(spark, data_dir))
     return split.assign(ahead, known_on="end_date").select(
         *BAR_KEY, "end_date", "split", *MODEL_INPUTS, "rf_6m", "fwd_ret_6m", "label"
@@ -98,19 +98,19 @@ def split_by_date(
     split: DateSplit = STANDARD_SPLIT,
     inputs: Sequence[str] = MODEL_INPUTS,
 ) -> DataFrame:
-    """Split model inputs and labels into training and test sets at a cut-off date."""
+    """Inputs and labels marked ``train`` up to the cut-off and ``test`` after it."""
     rows = split.assign(market_features(spark, data_dir))
     return rows.select(*BAR_KEY, "split", *inputs, "label")
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the recent features at random, with exact sizes and repeatable membership."""
+    """Recent inputs and labels, a seeded fifth of each asset's rows marked ``test``."""
     rows = splits.RandomSplit().assign(market_features_log_recent(spark, data_dir))
     return rows.select(*BAR_KEY, "split", *MODEL_INPUTS, "label")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Assign the training rows to unshuffled folds that keep the class balance."""
+    """The cross-validation fold of every training row, as all grid searches use it."""
     train = split_by_date(spark, data_dir).where(~splits.F.expr(IS_TEST))
     return splits.with_folds(train.select(*BAR_KEY, "label"), folds)
 

@@ -19,31 +19,31 @@ from marketloom.sources.workbooks import PanelLayout, RateLayout, rejected_workb
 def load_market_bars(
     spark: SparkSession, data_dir: str, span: Span = BAR_SPAN, assets: Sequence[int] | None = None
 ) -> DataFrame:
-    """Load the current adjusted closes of a period, numbered by date within each asset."""
+    """One `adj_close` per asset and date, from its latest version, with its position `pos`."""
     closes = bars.current_closes(read_table(spark, data_dir, "market_bars"), span, assets)
     return bars.with_bar_position(closes).select(*bars.BAR_KEY, "pos", "adj_close")
 
 
 def ingest_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn downloaded CSV files into typed bars, setting bad lines aside."""
+    """The bars in the downloaded CSV files; where downloads overlap, the latest one wins."""
     files = read_table(spark, data_dir, "bar_files")
     return ingest.ingest_bars(files, new_folder(spark, "bar-files"))["bars"]
 
 
 def bar_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the invalid lines of the downloaded files, each with its file, number and reason."""
+    """The lines that `ingest_bar_files` refuses and why, for whoever maintains the downloads."""
     return rejected_lines(parse_lines(read_table(spark, data_dir, "bar_files")))
 
 
 def merge_bar_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored bars with the downloaded ones."""
+    """The stored bars overlaid with the downloaded ones; `origin` tells where each came from."""
     stored = bars.current_bars(read_table(spark, data_dir, "market_bars"))
     files = read_table(spark, data_dir, "bar_files")
     return ingest.refresh_bars(stored, files, new_folder(spark, "merged-bars"))
 
 
 def load_risk_free_rates(spark: SparkSession, data_dir: str, span: Span = RATE_SPAN) -> DataFrame:
-    """Clean the cash-rate sheet and give each row its six-month return."""
+    """The rate sheet's dated rows, typed and numbered, with half a year's interest as `rf_6m`."""
     cleaned = rates.clean_rates(read_table(spark, data_dir, "rate_sheet"), span)
     return rates.with_cash_return(cleaned, "half_year").select(
         "row_no", F.col("pos").cast("int"), "rate_date", "rate_pct", "rf_6m"
@@ -51,19 +51,19 @@ def load_risk_free_rates(spark: SparkSession, data_dir: str, span: Span = RATE_S
 
 
 def ingest_rate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the cash-rate sheet of every uploaded workbook into one table."""
+    """One dated rate per row of each uploaded cash-rate workbook."""
     workbooks = read_table(spark, data_dir, "workbooks")
     return ingest.ingest_workbooks(workbooks, RateLayout(), new_folder(spark, "rates"))["rates"]
 
 
 def ingest_panel_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every wide price workbook into one long table of stock prices."""
+    """One price per cell of each uploaded price workbook, beside its row's index and yield."""
     workbooks = read_table(spark, data_dir, "workbooks")
     return ingest.ingest_workbooks(workbooks, PanelLayout(), new_folder(spark, "panel"))["panel"]
 
 
 def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the uploaded workbooks that are unreadable or do not fit their layout, with a reason."""
+    """The uploads that give no rows and why, so that their senders can be told."""
     workbooks = read_table(spark, data_dir, "workbooks")
     of_rates, of_panels = (
         rejected_workbooks(sheet_rows(workbooks, layout), layout)
@@ -73,17 +73,17 @@ def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn wide price sheets into long series of stocks, index and yield."""
+    """The stored wide sheets with one row per cell, so that stocks are values and not columns."""
     return panels.long_series(read_table(spark, data_dir, "wide_panel"))
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build monthly open, high, low, close and volume bars from raw trades."""
+    """One bar per asset and month in which it traded."""
     return bars.period_bars(read_table(spark, data_dir, "price_ticks"), "month")
 
 
 def upsert_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store newly submitted weights, replacing those held for the same basket, date and kind."""
+    """The weight history once each set has given way to its latest submitted run, if any."""
     history = read_table(spark, data_dir, "weight_history")
     updates = read_table(spark, data_dir, "weight_updates")
     return ingest.update_weight_history(history, updates, new_folder(spark, "weight-history"))

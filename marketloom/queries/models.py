@@ -56,52 +56,52 @@ APPROXIMATE_REACH = 0.6
 def random_forest_timing(
     spark: SparkSession, data_dir: str, learner: Learner = FOREST
 ) -> DataFrame:
-    """Predict with a random forest in which test months each asset beats cash."""
+    """Each test row's probability of beating cash, and the call, by a random forest."""
     return _tested(split_by_date(spark, data_dir), learner, "probability", "prediction")
 
 
 def gradient_boosting_timing(
     spark: SparkSession, data_dir: str, learner: Learner = BOOSTING
 ) -> DataFrame:
-    """Predict with gradient-boosted trees in which test months each asset beats cash."""
+    """Each test row's probability of beating cash, and the call, by boosted trees."""
     return _tested(split_by_date(spark, data_dir), learner, "probability", "prediction")
 
 
 def logistic_regression_timing(
     spark: SparkSession, data_dir: str, learner: Learner = LOGISTIC
 ) -> DataFrame:
-    """Give each test month its probability of beating cash, by penalised logistic regression."""
+    """Each test row's probability of beating cash, and the call, by logistic regression."""
     return _tested(split_by_date(spark, data_dir), learner, "probability", "prediction")
 
 
 def logistic_regression_per_asset(
     spark: SparkSession, data_dir: str, learner: LogisticRegression = LOGISTIC
 ) -> DataFrame:
-    """Fit a separate logistic model for every index or fund and report its coefficients."""
+    """Every asset's own logistic coefficients, to see where assets respond differently."""
     return learner.fit_per_asset(split_by_date(spark, data_dir).where(IS_TRAIN))
 
 
 def linear_svm_timing(
     spark: SparkSession, data_dir: str, learner: Learner = LINEAR_SVM
 ) -> DataFrame:
-    """Classify the test months with a linear support vector machine."""
+    """Each test row's margin from the best separating plane, and the call."""
     return _tested(split_by_date(spark, data_dir), learner, "margin", "prediction")
 
 
 def poly_svm_timing(spark: SparkSession, data_dir: str, learner: Learner = POLY_SVM) -> DataFrame:
-    """Classify the test months with a cubic-kernel support vector machine."""
+    """Each test row's margin under the cubic kernel, and the call."""
     return _tested(split_by_date(spark, data_dir), learner, "margin", "prediction")
 
 
 def rbf_svm_timing(spark: SparkSession, data_dir: str, learner: Learner = RBF_SVM) -> DataFrame:
-    """Classify the test months with a radial-kernel support vector machine."""
+    """Each test row's margin under the radial kernel, and the call."""
     return _tested(split_by_date(spark, data_dir), learner, "margin", "prediction")
 
 
 def svm_calibrated_probabilities(
     spark: SparkSession, data_dir: str, learner: Learner = LINEAR_SVM
 ) -> DataFrame:
-    """Turn support vector margins into probabilities, calibrated on out-of-fold margins."""
+    """Each test row's margin with the probability it stands for, which lets an SVM be stacked."""
     calibrated = learner.with_probabilities()
     return _tested(split_by_date(spark, data_dir), calibrated, "margin", "probability")
 
@@ -109,14 +109,14 @@ def svm_calibrated_probabilities(
 def neural_network_timing(
     spark: SparkSession, data_dir: str, learner: Learner = NETWORK
 ) -> DataFrame:
-    """Predict with a small neural network in which test months each asset beats cash."""
+    """Each test row's probability of beating cash, and the call, by a small network."""
     return _tested(split_by_date(spark, data_dir), learner, "probability", "prediction")
 
 
 def knn_pooled(
     spark: SparkSession, data_dir: str, learner: NearestNeighbours = POOLED_KNN
 ) -> DataFrame:
-    """Classify each test month by a vote of the most similar training months of any asset."""
+    """Each test row's vote by its nearest training rows of any asset, and how far they reach."""
     found = learner.search(*_train_and_test(split_by_date(spark, data_dir)))
     kth_distance = F.element_at("neighbours.distance", -1).alias("kth_distance")
     return found.select(*BAR_KEY, "label", "probability", "prediction", kth_distance)
@@ -125,7 +125,7 @@ def knn_pooled(
 def nearest_neighbours_approx(
     spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """List nearly the five most similar training months per test month, searching fewer tiles."""
+    """Five close training rows per test row; on a large pool it skips the less likely tiles."""
     found = POOLED_KNN.search(*_train_and_test(split_by_date(spark, data_dir)), reach=reach)
     return found.select(*BAR_KEY, F.posexplode("neighbours").alias("at", "neighbour")).select(
         *BAR_KEY,
@@ -140,14 +140,14 @@ def nearest_neighbours_approx(
 def knn_per_asset(
     spark: SparkSession, data_dir: str, learner: NearestNeighbours = PER_ASSET_KNN
 ) -> DataFrame:
-    """Classify each test month by a weighted vote of its own asset's most similar months."""
+    """Each test row's vote by the nearest training rows of its own asset, weighted by distance."""
     return learner.classify_per_asset(split_by_date(spark, data_dir))
 
 
 def forward_logistic_forecast(
     spark: SparkSession, data_dir: str, learner: Learner = LOGISTIC
 ) -> DataFrame:
-    """Forecast whether each asset beats cash over the next six months, and what that earns."""
+    """A logistic model of `forward_labels`: its test calls and what they go on to earn."""
     earned = strategy_return("fwd_ret_6m").alias("strategy_ret")
     return _tested(forward_labels(spark, data_dir), learner, "probability", "prediction", earned)
 
@@ -155,45 +155,45 @@ def forward_logistic_forecast(
 def tune_random_forest(
     spark: SparkSession, data_dir: str, grid: Grid = catalogue.FOREST_GRID
 ) -> DataFrame:
-    """Search the random forest grid by cross-validated accuracy, and refit the best cell."""
+    """The fold accuracies of each forest in the grid; the best is refitted and saved."""
     return _tuned(spark, data_dir, Search(FOREST, grid))
 
 
 def tune_gradient_boosting(
     spark: SparkSession, data_dir: str, grid: Grid = catalogue.BOOSTING_GRID
 ) -> DataFrame:
-    """Search the gradient boosting grid by cross-validated accuracy, and refit the best cell."""
+    """The fold accuracies of each boosting setting in the grid; the best is refitted and saved."""
     return _tuned(spark, data_dir, Search(BOOSTING, grid))
 
 
 def tune_logistic_regression(
     spark: SparkSession, data_dir: str, grid: Grid = catalogue.LOGISTIC_GRID
 ) -> DataFrame:
-    """Search the logistic regression grid by cross-validated accuracy, and refit the best cell."""
+    """The fold accuracies of each penalty in the grid; the best is refitted and saved."""
     return _tuned(spark, data_dir, Search(LOGISTIC, grid))
 
 
 def tune_svm(spark: SparkSession, data_dir: str, grid: Grid = catalogue.SVM_GRID) -> DataFrame:
-    """Search the support vector grid by cross-validated accuracy, and refit the best cell."""
+    """The fold accuracies of each SVM in the grid; the best is refitted and saved."""
     return _tuned(spark, data_dir, Search(LINEAR_SVM, grid))
 
 
 def tune_knn(spark: SparkSession, data_dir: str, grid: Grid = catalogue.KNN_GRID) -> DataFrame:
-    """Search the nearest-neighbour grid by cross-validated accuracy, and refit the best cell."""
+    """The fold accuracies of each metric, k and vote; the best is refitted and saved."""
     return _tuned(spark, data_dir, Search(POOLED_KNN, grid))
 
 
 def tune_neural_network(
     spark: SparkSession, data_dir: str, grid: Grid = catalogue.NETWORK_GRID
 ) -> DataFrame:
-    """Search the neural network grid by cross-validated accuracy, and refit the best cell."""
+    """The fold accuracies of each network in the grid; the best is refitted and saved."""
     return _tuned(spark, data_dir, Search(NETWORK, grid))
 
 
 def tune_mllib_classifier(
     spark: SparkSession, data_dir: str, estimator: Estimator | None = None, grid: Grid = TREE_GRID
 ) -> DataFrame:
-    """Search the grid of any MLlib classifier, by default a single decision tree."""
+    """The same search for any MLlib classifier, by default a single decision tree."""
     learner = MllibLearner(estimator or DecisionTreeClassifier(seed=SEED))
     return _tuned(spark, data_dir, Search(learner, grid))
 
@@ -204,14 +204,14 @@ def stacking_ensemble(
     members: Mapping[str, Learner] = STACK_MEMBERS,
     folds: int = STACKING_FOLDS,
 ) -> DataFrame:
-    """Combine classifiers through a logistic meta-model of their out-of-fold probabilities."""
+    """Each test row's probability by every member, and by the meta-model that weighs them."""
     train, test = _train_and_test(split_by_date(spark, data_dir))
     scored = stack(train, members, folds=folds).transform(test)
     return scored.select(*BAR_KEY, "label", *members, "probability", "prediction")
 
 
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save trained models, load them again, and score the whole history with each."""
+    """Every row scored by three models that went through storage, as a later run would score."""
     rows, out_dir = checkpointed(split_by_date(spark, data_dir)), new_folder(spark, "saved-models")
     scoring.train_and_save(rows.where(IS_TRAIN), SAVED_MODELS, f"{out_dir}/models")
     history = rows.select(*BAR_KEY, F.expr(IS_TEST).alias("is_test"), "label", *MODEL_INPUTS)

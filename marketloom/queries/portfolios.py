@@ -22,31 +22,31 @@ _SHEET_WEIGHT = ("kind", "column_no", "stock_name", "pick_rank", "weight")
 
 
 def basket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each basket's monthly log returns on the dates when every member has one."""
+    """Members' log returns on just those dates when the whole basket has one."""
     return _complete(spark, data_dir).drop("n_members")
 
 
 def rebalance_windows(
     spark: SparkSession, data_dir: str, schedule: Schedule = HALF_YEARLY
 ) -> DataFrame:
-    """Lay out each basket's rebalance dates with their sample, its data and the cash rate."""
+    """Per basket and rebalance date, the data in the sample and the cash rate then in force."""
     complete = basket_returns(spark, data_dir)
     windows = baskets.sample_windows(_members(spark, data_dir), complete, BY_BASKET, schedule)
     return baskets.with_sample_yield(windows, read_table(spark, data_dir, "bond_yields"), schedule)
 
 
 def basket_mean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each member's expected return at every rebalance date from the last five years."""
+    """Each member's average return over the sample behind each rebalance date."""
     return baskets.mean_returns(_complete(spark, data_dir))
 
 
 def basket_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each basket's covariance matrix at every rebalance date."""
+    """The members' monthly covariances over the sample behind each rebalance date."""
     return baskets.covariances(_complete(spark, data_dir))
 
 
 def score_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored weight set its annual return, risk and their ratio."""
+    """How each stored weight set would have done over the five years before it was set."""
     returns = screening.stock_returns(_prices(spark, data_dir), ALLOCATION_SPAN)
     return weights.score_weight_sets(read_table(spark, data_dir, "weight_history"), returns)
 
@@ -54,7 +54,7 @@ def score_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_portfolios(
     spark: SparkSession, data_dir: str, draws: Draws = STANDARD_DRAWS
 ) -> DataFrame:
-    """Draw and score random long-only portfolios of the screened stocks."""
+    """The cloud of random portfolios of the screen's picks, for plotting under their frontier."""
     picks, prices = _picks(spark, data_dir, ()), _prices(spark, data_dir)
     cloud = allocation.draw_candidates(picks, prices, (), draws=draws, order="pick_rank")
     return cloud.select("point_id", "asset_ids", "weights", "annual_ret", "risk", "ratio")
@@ -63,7 +63,7 @@ def candidate_portfolios(
 def sampled_min_variance(
     spark: SparkSession, data_dir: str, draws: Draws = STANDARD_DRAWS
 ) -> DataFrame:
-    """Find each market's least risky random portfolio, as a cross-check on its frontier."""
+    """The safest random portfolio of each market's picks; a sanity check that needs no solver."""
     picks, prices = _picks(spark, data_dir, BY_MARKET), _prices(spark, data_dir)
     moments = allocation.basket_moments(picks, prices, BY_MARKET, LATEST, order="pick_rank")
     safest = candidates.least_risky_candidates(moments, BY_MARKET, STANDARD_SCREEN.picks, draws)
@@ -71,54 +71,54 @@ def sampled_min_variance(
 
 
 def efficient_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each basket's long-only frontier at every rebalance date."""
+    """All 100 points of every basket's frontier at every rebalance date, with their weights."""
     return frontier.frontier_points(_frontiers(spark, data_dir)).select(*_POINT, "weights")
 
 
 def efficient_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the efficient half of each frontier, from its least risky point upwards."""
+    """The frontier points worth holding: the least risky one and all with a higher return."""
     return frontier.efficient_points(_frontiers(spark, data_dir)).select(*_POINT, "is_min_variance")
 
 
 def min_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each frontier's least risky point with its weights."""
+    """The safest point of each frontier, its weights rounded to six decimals."""
     safest = frontier.min_variance_points(_frontiers(spark, data_dir))
     return safest.select(*_POINT, "asset_ids", "weights")
 
 
 def max_sharpe_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each frontier's best risk-adjusted point with its weights."""
+    """The point of each frontier that pays most over cash per unit of risk."""
     best = frontier.max_sharpe_points(_frontiers_with_cash(spark, data_dir))
     return best.select(*_POINT, "rf", "sharpe", "asset_ids", "weights")
 
 
 def capital_allocation_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the line from cash to each frontier's maximum-Sharpe portfolio."""
+    """The ends and slope of the line of mixes between cash and `max_sharpe_portfolio`."""
     return frontier.allocation_lines(_frontiers_with_cash(spark, data_dir))
 
 
 def rolling_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute and store both portfolios of every basket at every half-yearly rebalance date."""
+    """Run `allocation.allocate_baskets` on the users' baskets, and return the stored weights."""
     members, path = _members(spark, data_dir), new_folder(spark, "basket-weights")
     return allocation.allocate_baskets(members, *stock_inputs(spark, data_dir), path)
 
 
 def screen_and_allocate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen each market down to five stocks, then store their half-yearly weights."""
+    """Run `allocation.allocate_markets`, and return the stored weights of each market's picks."""
     out_dir = new_folder(spark, "market-allocation")
     stored = allocation.allocate_markets(*stock_inputs(spark, data_dir), out_dir)["weights"]
     return stored.select(*BY_MARKET, "rebalance_date", "kind", "asset_id", "pick_rank", "weight")
 
 
 def workbook_screen_and_allocate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From each uploaded price workbook, screen five stocks and store their weights."""
+    """Run `allocation.allocate_workbooks` on the uploads, and return the stored weights."""
     workbooks = read_table(spark, data_dir, "workbooks")
     stored = allocation.allocate_workbooks(workbooks, new_folder(spark, "workbook-allocation"))
     return stored["weights"].select("workbook_id", *_SHEET_WEIGHT)
 
 
 def panel_screen_and_allocate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From each stored wide price sheet, screen five stocks and store their weights."""
+    """Run `allocation.allocate_sheets` on the stored wide sheets, and return the weights."""
     quotes = panels.stock_quotes(read_table(spark, data_dir, "wide_panel"), PANEL_STOCKS)
     stored = allocation.allocate_sheets(quotes, new_folder(spark, "sheet-allocation"), ["sheet_id"])
     return stored["weights"].select("sheet_id", *_SHEET_WEIGHT)

@@ -17,29 +17,29 @@ from marketloom.sources.tables import read_table
 
 
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every stock's monthly log return and its excess over the monthly bond yield."""
+    """Each stock's monthly log return in the screening period, and that less a month's yield."""
     excess = screening_returns(spark, data_dir)
     return excess.select("asset_id", "price_date", "ret", "rf_month", "excess_ret")
 
 
 def asset_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every stock's annualised excess return, risk and Sharpe ratio."""
+    """One row per stock: its excess return and risk on an annual scale, and their ratio."""
     return screening.sharpe_ratios(screening_returns(spark, data_dir)).drop("series")
 
 
 def top_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shortlist each market's ten stocks of highest Sharpe ratio."""
+    """The screen's first step: the ten best Sharpe ratios of each market, ranked."""
     return _shortlists(spark, data_dir).select(*BY_MARKET, "asset_id", "sharpe_rank", "sharpe")
 
 
 def shortlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the correlation matrix of each market's shortlist, the data behind a heatmap."""
+    """The full correlation matrix of the stocks in `top_assets`, market by market."""
     listed = _shortlists(spark, data_dir)
     return correlations.full_matrix(listed, BY_MARKET, STANDARD_SCREEN.shortlist)
 
 
 def market_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the correlation matrix of each whole market, above the diagonal."""
+    """The correlations above the diagonal for whole markets; the result grows quadratically."""
     prices = read_table(spark, data_dir, "stock_prices")
     returns = screening.stock_returns(prices, SCREEN_SPAN, BY_MARKET)
     stocks = returns.groupBy(*BY_MARKET, "asset_id").agg(packed_series())
@@ -48,7 +48,7 @@ def market_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diversification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each shortlisted stock by its correlation with the rest per unit of Sharpe ratio."""
+    """The screen's second step: what each shortlisted stock shares with the rest, per Sharpe."""
     scored = screening.diversification(screening_returns(spark, data_dir, BY_MARKET), BY_MARKET)
     return scored.select(*BY_MARKET, "asset_id", "sharpe", "corr_sum", "score")
 
@@ -56,7 +56,7 @@ def diversification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_assets(
     spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN
 ) -> DataFrame:
-    """From all stocks, pick five weakly correlated ones among the ten best Sharpe ratios."""
+    """The screen's picks with all stocks as one universe; their correlations are stored too."""
     out_dir = new_folder(spark, "screen")
     return screen_universes(*stock_inputs(spark, data_dir), out_dir, screen=screen)["picks"]
 
@@ -64,7 +64,7 @@ def screen_assets(
 def screen_assets_by_market(
     spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN
 ) -> DataFrame:
-    """Run the stock screen for every market at once."""
+    """`screen_assets` with each market as a universe of its own."""
     out_dir = new_folder(spark, "market-screens")
     return screen_universes(*stock_inputs(spark, data_dir), out_dir, BY_MARKET, screen)["picks"]
 
@@ -72,7 +72,7 @@ def screen_assets_by_market(
 def pick_correlations(
     spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN
 ) -> DataFrame:
-    """Compute the correlation matrix of each market's final picks."""
+    """The correlation matrix of each market's picks, to see how well they diversify."""
     excess = screening_returns(spark, data_dir, BY_MARKET)
     picks = screening.screen_stocks(excess, BY_MARKET, screen)
     return correlations.full_matrix(picks, BY_MARKET, screen.picks)

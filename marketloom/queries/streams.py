@@ -16,25 +16,25 @@ from marketloom.streaming.feeds import replay_table
 
 
 def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep monthly bars up to date from a trade feed with late and repeated ticks."""
+    """`ingestion.monthly_bars`, reached batch by batch in the order that ticks arrived."""
     ticks = _replay(spark, data_dir, "price_ticks")
     return ingest.maintain_bars(ticks, new_folder(spark, "live-bars")).drained()
 
 
 def stream_bar_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in price files as they land, and keep the typed bar table current."""
+    """`ingestion.ingest_bar_files`, reached a few files at a time."""
     files = _replay(spark, data_dir, "bar_files")
     return ingest.maintain_downloaded_bars(files, new_folder(spark, "live-downloads")).drained()
 
 
 def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each asset's trailing features current as new, late and restated bars arrive."""
+    """`features.rolling_features`, reached by revising rows as bars come in."""
     bars = _replay(spark, data_dir, "market_bars")
     return timing.maintain_features(bars, new_folder(spark, "live-features")).drained()
 
 
 def stream_timing_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Issue a logistic model's decisions as bars arrive, and revise them when bars change."""
+    """The decisions left standing once a fixed logistic model has seen every bar come in."""
 
     def train() -> Model:
         return LOGISTIC.fit(checkpointed(split_by_date(spark, data_dir).where(IS_TRAIN)))
@@ -45,13 +45,13 @@ def stream_timing_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the model comparison table current as calls arrive."""
+    """`backtests.performance_summary`, reached by scoring calls as they come in."""
     calls, held_out = _replay(spark, data_dir, "timing_calls"), held_out_features(spark, data_dir)
     return timing.maintain_performance(calls, held_out, new_folder(spark, "live-summary")).drained()
 
 
 def stream_upsert_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply submitted weights to the weight history as they arrive, out of order and in pieces."""
+    """`ingestion.upsert_allocations`, reached by applying runs piece by piece."""
     history = read_table(spark, data_dir, "weight_history")
     updates, out_dir = _replay(spark, data_dir, "weight_updates"), new_folder(spark, "live-weights")
     return ingest.maintain_weight_history(history, updates, out_dir).drained()

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 MAX_TASKS_PER_CORE = 4
 TINY_BYTES = 256 * 1024
@@ -57,9 +58,9 @@ def task_count(spark: SparkSession) -> int:
 
     A count left at Spark's default is held to a few tasks per core, unless the cluster can grow.
     """
-    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+    if configured := spark.conf.get(SHUFFLE_PARTITIONS, None):
         return max(int(configured), cores(spark))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
         partitions = min(partitions, MAX_TASKS_PER_CORE * cores(spark))
     return max(partitions, cores(spark))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketloom.runtime import SHUFFLE_PARTITIONS, task_count
 from marketloom.sources.keyed_table import KeyedTable
 
 
@@ -40,11 +42,27 @@ def keep_current(
     """
     store = store or table.upsert
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         changes.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
-    return LiveTable(table, query)
+    with _state_partitions_fitted(table.spark):
+        return LiveTable(table, writer.start())
+
+
+@contextmanager
+def _state_partitions_fitted(spark: SparkSession) -> Iterator[None]:
+    """Have a stream start with `task_count` partitions, unless the session sets their number.
+
+    A stream copies the settings as it starts, and adaptive execution never resizes its state.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
