@@ -1,27 +1,46 @@
-"""Pearson correlations of one series with a block of others, over the dates each pair shares."""
+"""Pearson correlations between two blocks of series, over the dates that each pair shares."""
 
 from __future__ import annotations
 
 import numpy as np
 
+_PAIRS_PER_CHUNK = 1024
+# Below this share of the sum of squares, a variance from raw sums has lost too many digits.
+_MIN_VARIANCE_SHARE = 1e-3
 
-def correlate(series: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the number of shared dates and the correlation, per row of `others`.
 
-    NaN marks a missing value, and an undefined correlation. A pair's result does not depend on
-    its place in the block, so copies of a stock tie exactly.
+def correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the shared dates and correlations [left, right] of two blocks [series, date].
+
+    NaN marks a missing value, and an undefined correlation. Matrix products give most results.
+    Pairs that are nearly constant are centred one by one, and so are all those of a small tile,
+    where copies of a stock must tie exactly.
     """
-    shared = ~np.isnan(series) & ~np.isnan(others)
-    dates = shared.sum(axis=1)
+    has_left, has_right = (np.isfinite(block).astype(float) for block in (left, right))
+    a, b = np.where(has_left, left, 0), np.where(has_right, right, 0)
+    dates = has_left @ has_right.T
     with np.errstate(invalid="ignore", divide="ignore"):
-        a = _deviations(np.broadcast_to(series, others.shape), shared, dates)
-        b = _deviations(others, shared, dates)
-        correlation = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
-    return dates, np.clip(correlation, -1, 1)
+        sum_a, sum_b = a @ has_right.T, has_left @ b.T
+        squares_a, squares_b = a**2 @ has_right.T, has_left @ b.T**2
+        spread_a, spread_b = squares_a - sum_a**2 / dates, squares_b - sum_b**2 / dates
+        correlations = (a @ b.T - sum_a * sum_b / dates) / np.sqrt(spread_a * spread_b)
+
+        nearly_constant = np.fmin(spread_a / squares_a, spread_b / squares_b) < _MIN_VARIANCE_SHARE
+        pairs = np.argwhere(nearly_constant | (dates.size <= _PAIRS_PER_CHUNK))
+        for start in range(0, len(pairs), _PAIRS_PER_CHUNK):
+            row, column = pairs[start : start + _PAIRS_PER_CHUNK].T
+            correlations[row, column] = _row_by_row(left[row], right[column])
+    return dates.astype(int), np.clip(correlations, -1, 1)
+
+
+def _row_by_row(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    shared = np.isfinite(left) & np.isfinite(right)
+    a, b = _deviations(left, shared), _deviations(right, shared)
+    return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
 
 
-def _deviations(values: np.ndarray, shared: np.ndarray, dates: np.ndarray) -> np.ndarray:
+def _deviations(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Centre each row on its shared dates. Shifting it first makes a constant row exactly 0."""
     first = np.take_along_axis(values, shared.argmax(axis=1)[:, None], axis=1)
     shifted = np.where(shared, values - first, 0)
-    return (shifted - (shifted.sum(axis=1) / dates)[:, None]) * shared
+    return (shifted - (shifted.sum(axis=1) / shared.sum(axis=1))[:, None]) * shared

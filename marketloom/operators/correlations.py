@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketloom.kernels.correlation import correlate
 from marketloom.operators.skew import with_group_totals
 from marketloom.operators.tiles import TILE_SIDE, expand_rows, matrix_tiles, on_one_calendar
+from marketloom.runtime import checkpointed
 
 
 def upper_triangle(
@@ -24,7 +25,8 @@ def upper_triangle(
     large they can be.
     """
     if max_stocks is None:
-        stocks = with_group_totals(stocks, by, [F.count("*").alias("n_stocks")], ["asset_id"])
+        n_stocks = F.count("*").alias("n_stocks")
+        stocks = with_group_totals(checkpointed(stocks), by, [n_stocks], ["asset_id"])
     group_size = F.col("n_stocks") if max_stocks is None else F.lit(max_stocks)
     schema = "asset_a bigint, asset_b bigint, n_dates bigint, correlation double"
     return expand_rows(matrix_tiles(stocks, by, group_size, side), by, _tile_entries, schema)
@@ -42,15 +44,13 @@ def full_matrix(stocks: DataFrame, by: Sequence[str], max_stocks: int | None = N
 def _tile_entries(left: pa.StructArray, right: pa.StructArray) -> Iterator[dict]:
     stocks = pa.concat_arrays([left, right])
     ids, (_, returns) = np.asarray(stocks.field("asset_id")), on_one_calendar(stocks)
-    rows = []
-    for at in range(len(left)):
-        partners = slice(len(left) if len(right) else at, None)
-        low, high = np.minimum(ids[at], ids[partners]), np.maximum(ids[at], ids[partners])
-        rows.append((low, high, *correlate(returns[at], returns[partners])))
-    asset_a, asset_b, n_dates, correlation = map(np.concatenate, zip(*rows))
+    rows = np.arange(len(left))
+    columns = np.arange(len(left), len(stocks)) if len(right) else rows
+    n_dates, correlations = correlate(returns[rows], returns[columns])
+    upper = rows[:, None] <= columns
     yield {
-        "asset_a": asset_a,
-        "asset_b": asset_b,
-        "n_dates": n_dates,
-        "correlation": pa.array(correlation, mask=np.isnan(correlation)),
+        "asset_a": np.minimum.outer(ids[rows], ids[columns])[upper],
+        "asset_b": np.maximum.outer(ids[rows], ids[columns])[upper],
+        "n_dates": n_dates[upper],
+        "correlation": pa.array(correlations[upper], from_pandas=True),
     }

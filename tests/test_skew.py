@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.kernels.correlation import correlate
 from marketloom.operators import baskets, correlations, screening, skew, tiles
 from marketloom.periods import SCREEN_SPAN
 from marketloom.plans.allocation import member_returns
@@ -46,6 +48,23 @@ def test_small_tiles_give_the_same_correlations(spark, odd_dir, side):
     )
 
 
+def test_a_large_tile_copes_with_gaps_and_constant_stretches():
+    random = np.random.default_rng(1)
+    returns = random.normal(0, 0.05, (60, 40))
+    returns[:10, 15:], returns[10:20, 15:], returns[20:30] = 0, 0.1, 1 + 1e-6 * returns[20:30]
+    returns[np.arange(40) < random.integers(-20, 41, (60, 1))] = np.nan
+
+    n_dates, found = correlate(returns, returns)
+
+    for (a, b), dates in np.ndenumerate(n_dates):
+        pair = returns[[a, b]][:, ~np.isnan(returns[a] + returns[b])]
+        varies = dates > 1 and np.ptp(pair, axis=1).all()
+        assert dates == pair.shape[1]
+        assert found[a, b] == pytest.approx(
+            np.corrcoef(pair)[0, 1] if varies else np.nan, nan_ok=True
+        )
+
+
 @pytest.mark.parametrize("side", [1, 2])
 def test_small_tiles_give_the_same_covariances(spark, odd_dir, side):
     members, prices = (
