@@ -124,6 +124,13 @@ def test_rows_of_one_label_give_no_linear_model_and_constant_trees(train, unseen
     assert GradientBoosting(trees=3).fit(ones).transform(unseen).where("prediction = 0").isEmpty()
 
 
+def test_cells_that_need_more_rows_than_a_fold_leaves_are_passed_over(spark):
+    data = TrainingSet.of(spark.createDataFrame(ring(7, seed=1)), folds=3)
+    tuning = Search(NearestNeighbours(), {"k": (10, 5, 3)}).run(data)
+    assert [folds.count(None) for folds in tuning.accuracies] == [3, 1, 0]
+    assert tuning.best_cell == {"k": 3}
+
+
 def test_logistic_regression_copes_with_constant_and_tiny_inputs(spark):
     rows = ring(500, seed=4).assign(volatility=0.25, momentum=lambda frame: frame.momentum * 1e-9)
     rows = by_bar(rows.assign(label=(rows.moving_avg > 0.01).astype("int32")))
