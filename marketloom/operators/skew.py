@@ -12,6 +12,7 @@ from marketloom.functions.draws import bucket
 MAX_LANES = 1024
 ROWS_PER_LANE = 4096
 MAX_SALTED_KEYS = 100_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def with_group_totals(
@@ -64,7 +65,26 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     rows_per_lane: int = ROWS_PER_LANE,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join the two sides of `salted`."""
+    """Join the two sides of `salted` by sorting, which can spill. `how` is inner or a left join."""
     left, right = salted(skewed, bounded, keys, spread_by, rows_per_lane)
-    return left.hint("shuffle_hash").join(right, [*keys, "_salt"]).drop("_salt")
+    return left.hint("merge").join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    skewed: DataFrame,
+    table: DataFrame,
+    table_rows: int,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join to a `table` of narrow rows that has been counted.
+
+    Up to `MAX_BROADCAST_ROWS` it is broadcast and `skewed` stays in place; beyond, the join is
+    salted. The rows are the same either way.
+    """
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return skewed.join(F.broadcast(table), list(keys), how)
+    return salted_join(skewed, table, keys, spread_by, how=how)
