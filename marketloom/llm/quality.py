@@ -21,6 +21,7 @@ from marketloom.llm.training import averaged_descent, drawn_labels, labelled_tex
 
 _LABELS = 2
 _SPACE = ord(" ")
+_DITTO = 1
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,8 @@ def _layers(weights: np.ndarray, settings: SubwordSettings) -> tuple[np.ndarray,
 def _features(texts: pa.Array, settings: SubwordSettings) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield for each kind of n-gram its buckets, and the offsets that cut them up by text.
 
-    A character n-gram lies within one word and the space on either side of it.
+    A character n-gram lies within one word and the space on either side of it. A word that repeats
+    the one before it is read as a ditto mark, so that stutter is learned for all words at once.
     """
     codes, text_starts = hashing.code_points(hashing.decoded(texts))
     codes = np.maximum(codes, _SPACE)
@@ -119,6 +121,7 @@ def _features(texts: pa.Array, settings: SubwordSettings) -> Iterator[tuple[np.n
     start, end = hashing.runs(in_word)
     text_no = np.searchsorted(text_starts, start, "right")
     words = hashing.SpanHasher(codes)(start, end)
+    words[1:][(words[1:] == words[:-1]) & (text_no[1:] == text_no[:-1])] = _DITTO
     for n, hashes in hashing.rolling_hashes(words, settings.word_ngrams):
         at = np.flatnonzero(text_no[: len(hashes)] == text_no[n - 1 :])
         buckets = hashing.feature_buckets(hashes[at], 2 * n, settings.bucket_bits)
