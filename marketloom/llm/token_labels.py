@@ -34,7 +34,7 @@ class CueMining:
 
     documents_per_label: int = 4500
     min_lift: float = 20.0
-    min_relative_evidence: float = 0.3
+    min_relative_evidence: float = 0.1
     seed: int = SEED
 
 

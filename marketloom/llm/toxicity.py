@@ -26,6 +26,7 @@ TOXIC_SCORE = 0.7
 _BIAS, _COUPLING = -2, -1
 _INITIAL_BIAS = -8.0
 _TOKENS_PER_STEP = 4096
+_STEEPNESS = 6
 
 
 @dataclass(frozen=True)
@@ -81,11 +82,14 @@ class ToxicityTagger:
 def toxic_spans(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     """Return ``doc_id``, a ``score`` from 0 to 1 and the toxic ``spans`` of every row's whole text.
 
-    With p the marginal of each token, the score is ``1 - prod(1 - p ** 2)``: a noisy or, squared so
-    that the faint marginals of a long text do not add up. A span is a run of tokens with p above
-    one half. It has its highest p as ``probability``, and offsets in code points, the end excluded.
-    A null text, or one without tokens, scores 0. Ids are only copied: they may be null, and
-    repeated rows are each returned.
+    The marginals p of a text's n tokens add up to its evidence, ``sum(p ** 2)``; squaring keeps
+    faint ones from piling up. The score is one half where the evidence is ``log10(n + 10) / 2``,
+    which allows for chance uses in a longer text, and rises steeply from there. One sure token thus
+    condemns a short message, two a page, and three a book chapter.
+
+    A span is a run of tokens with p above one half. It has its highest p as ``probability``, and
+    offsets in code points, the end excluded. A null text, or one without tokens, scores 0. Ids are
+    only copied: they may be null, and repeated rows are each returned.
     """
     tagged = docs.select("doc_id", tagger.tag(docs.sparkSession).alias("found"))
     return tagged.select("doc_id", "found.score", "found.spans")
@@ -136,8 +140,8 @@ def _tag(texts: pa.Array, weights: np.ndarray, bits: int) -> pa.StructArray:
     text_no = np.searchsorted(text_starts, start, "right") - 1
     follows = np.diff(text_no, prepend=-1) == 0
     toxic, _ = _marginals(weights, _features(codes, start, end, follows, bits), follows)
-    harmless = np.log1p(-np.minimum(toxic**2, np.nextafter(1.0, 0.0)))
-    score = np.abs(np.expm1(np.bincount(text_no, harmless, len(texts))))
+    allowance = np.log10(np.bincount(text_no, minlength=len(texts)) + 10) / 2
+    odds = (np.bincount(text_no, toxic**2, len(texts)) / allowance) ** _STEEPNESS
 
     tagged = toxic > 0.5
     continues = tagged & np.roll(tagged, 1) & follows
@@ -147,7 +151,7 @@ def _tag(texts: pa.Array, weights: np.ndarray, bits: int) -> pa.StructArray:
     peak = np.maximum.reduceat(toxic, first)
     spans = struct_array(start=start[first] - origin, end=end[last] - origin, probability=peak)
     offsets = np.searchsorted(start[first], text_starts).astype(np.int32)
-    return struct_array(score=score, spans=pa.ListArray.from_arrays(offsets, spans))
+    return struct_array(score=odds / (1 + odds), spans=pa.ListArray.from_arrays(offsets, spans))
 
 
 def _descend(weights: np.ndarray, shard: pa.Table, sweep: int, settings: TaggerSettings) -> None:
