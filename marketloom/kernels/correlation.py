@@ -12,27 +12,31 @@ _MIN_VARIANCE_SHARE = 1e-3
 def correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the shared dates and correlations [left, right] of two blocks [series, date].
 
-    NaN marks a missing value, and an undefined correlation. Matrix products give most results.
-    Pairs that are nearly constant are centred one by one, and so are all those of a small tile,
-    where copies of a stock must tie exactly.
+    NaN marks a missing value, and an undefined correlation. Raw sums give most results, and pairs
+    that are nearly constant are centred one by one. Copies of a stock get exactly equal results.
     """
     has_left, has_right = (np.isfinite(block).astype(float) for block in (left, right))
     a, b = np.where(has_left, left, 0), np.where(has_right, right, 0)
     dates = has_left @ has_right.T
     with np.errstate(invalid="ignore", divide="ignore"):
-        sum_a, sum_b = a @ has_right.T, has_left @ b.T
-        squares_a, squares_b = a**2 @ has_right.T, has_left @ b.T**2
+        sum_a, sum_b = _products(a, has_right), _products(has_left, b)
+        squares_a, squares_b = _products(a**2, has_right), _products(has_left, b**2)
         spread_a, spread_b = squares_a - sum_a**2 / dates, squares_b - sum_b**2 / dates
-        correlations = (a @ b.T - sum_a * sum_b / dates) / np.sqrt(spread_a * spread_b)
+        correlations = (_products(a, b) - sum_a * sum_b / dates) / np.sqrt(spread_a * spread_b)
 
         nearly_constant = np.fmin(spread_a / squares_a, spread_b / squares_b) < _MIN_VARIANCE_SHARE
-        pairs = np.argwhere(nearly_constant | (dates.size <= _PAIRS_PER_CHUNK))
+        pairs = np.argwhere(nearly_constant)
         for start in range(0, len(pairs), _PAIRS_PER_CHUNK):
             row, column = pairs[start : start + _PAIRS_PER_CHUNK].T
             correlations[row, column] = _row_by_row(left[row], right[column])
     return dates.astype(int), np.clip(correlations, -1, 1)
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Unlike a BLAS product, einsum gives equal rows equal bits wherever they stand."""
+    return np.einsum("ld,rd->lr", left, right)
+
+
 def _row_by_row(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     shared = np.isfinite(left) & np.isfinite(right)
     a, b = _deviations(left, shared), _deviations(right, shared)

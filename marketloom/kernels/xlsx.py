@@ -7,14 +7,14 @@ import posixpath
 import string
 import zipfile
 import zlib
+from collections.abc import Iterable, Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 Cells = dict[int, dict[int, float | str]]
 
 # The format's last column is XFD.
 MAX_COLUMNS = 16_384
-# A part that would unpack to more than this is refused before it can exhaust a task's memory.
-MAX_PART_BYTES = 256 * 2**20
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -43,17 +43,28 @@ def read_cells(content: bytes | None, sheet: str | None) -> Cells:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _find_parts(archive, sheet)
-            shared = _parse(archive, strings_part) if strings_part else []
-            return _sheet_cells(_parse(archive, sheet_part), [_text(item) for item in shared])
+            shared = _elements(archive, strings_part, "si") if strings_part else []
+            return _sheet_cells(_elements(archive, sheet_part, "row"), list(map(_text, shared)))
     except _DAMAGE as error:
         raise UnreadableWorkbook(f"not a readable workbook: {error}") from error
 
 
+def _open(archive: zipfile.ZipFile, part: str) -> IO[bytes]:
+    return archive.open(posixpath.normpath(posixpath.join("/xl", part)).lstrip("/"))
+
+
 def _parse(archive: zipfile.ZipFile, part: str) -> ElementTree.Element:
-    name = posixpath.normpath(posixpath.join("/xl", part)).lstrip("/")
-    if archive.getinfo(name).file_size > MAX_PART_BYTES:
-        raise UnreadableWorkbook(f"{name} unpacks to more than {MAX_PART_BYTES} bytes")
-    return ElementTree.fromstring(archive.read(name))
+    with _open(archive, part) as stream:
+        return ElementTree.parse(stream).getroot()
+
+
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """Stream the elements of one name, so that a part's markup is never held whole."""
+    with _open(archive, part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == name:
+                yield element
+                element.clear()
 
 
 def _find_parts(archive: zipfile.ZipFile, sheet: str | None) -> tuple[str, str | None]:
@@ -80,11 +91,11 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _sheet_cells(worksheet: ElementTree.Element, strings: list[str]) -> Cells:
-    namespace = worksheet.tag.removesuffix("worksheet")
+def _sheet_cells(rows: Iterable[ElementTree.Element], strings: list[str]) -> Cells:
     cells: Cells = {}
     row_no = 0
-    for row in worksheet.iter(f"{namespace}row"):
+    for row in rows:
+        namespace = row.tag.removesuffix("row")
         row_no, column_no = int(row.get("r", row_no + 1)), 0
         for cell in row.iter(f"{namespace}c"):
             column_no = _column_number(cell.get("r", "")) or column_no + 1
