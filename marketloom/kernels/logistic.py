@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 
-from marketloom.kernels.numeric import newton_step
+from marketloom.kernels.numeric import ConvergenceWarning, newton_step
 
 # A step that promises less than this share of the objective is the last one. Convergence is
 # quadratic, so what then remains is at the level of floating-point error.
@@ -32,11 +34,20 @@ class LogisticSolver:
 
     def advance(self, sums: np.ndarray) -> None:
         """Take in the `log_loss_sums` at `coefficients` and move on, or halve the last step."""
+        self._step(sums)
+        self._passes_left -= 1
+        if self.finished and not self.converged:
+            warnings.warn("a logistic fit has run out of passes", ConvergenceWarning, stacklevel=2)
+
+    @property
+    def finished(self) -> bool:
+        """Whether the fit has converged or used all of its passes."""
+        return self.converged or self._passes_left <= 0
+
+    def _step(self, sums: np.ndarray) -> None:
         point = self.coefficients
         (loss,), gradient, curvature = np.split(sums, [1, 1 + len(point)])
         objective = loss + 0.5 * self._penalty @ point**2
-        self._passes_left -= 1
-        self.converged = self._passes_left <= 0
         if objective > self._objective * (1 + _LAST_STEP):
             self.coefficients = (point + self._accepted) / 2
             return
@@ -44,4 +55,4 @@ class LogisticSolver:
         curvature = curvature.reshape(len(point), -1) + np.diag(self._penalty)
         step = newton_step(curvature, gradient)
         self._accepted, self._objective, self.coefficients = point, objective, point - step
-        self.converged |= step @ gradient <= _LAST_STEP * objective
+        self.converged = step @ gradient <= _LAST_STEP * objective

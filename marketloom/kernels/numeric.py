@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
+class ConvergenceWarning(UserWarning):
+    """A solver has stopped without showing that it is at the optimum."""
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Turn log-odds into probabilities without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
@@ -14,3 +18,12 @@ def newton_step(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """Solve ``curvature @ step = slope`` on a unit diagonal, so that no input's scale matters."""
     scale = np.sqrt(np.maximum(np.diag(curvature), np.finfo(float).eps))
     return np.linalg.lstsq(curvature / np.outer(scale, scale), slope / scale)[0] / scale
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Map integers one to one onto 64-bit values that look random."""
+    # The constants of SplitMix64 (Steele, Lea and Flood, 2014).
+    bits = values.astype(np.uint64) + 0x9E3779B97F4A7C15
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31

@@ -63,9 +63,9 @@ class Sample:
     partitions = 1
 
     @classmethod
-    def of(cls, rows: pa.Table, inputs: Sequence[str], fold: str = "fold") -> Sample:
+    def of(cls, rows: pa.Table, inputs: Sequence[str]) -> Sample:
         """Take the inputs, label and fold from Arrow rows."""
-        return cls(input_matrix(rows, inputs), np.asarray(rows["label"]), np.asarray(rows[fold]))
+        return cls(input_matrix(rows, inputs), np.asarray(rows["label"]), np.asarray(rows["fold"]))
 
     def __getitem__(self, rows: slice | np.ndarray) -> Sample:
         return Sample(self.x[rows], self.label[rows], self.fold[rows])
@@ -88,7 +88,8 @@ class Sample:
     @cached_property
     def totals(self) -> Totals:
         """The totals of these rows."""
-        in_fold = (np.arange(self.fold.max() + 1)[:, None] == self.fold).astype(int)
+        folds = np.arange(self.fold.max(initial=0) + 1)
+        in_fold = (folds[:, None] == self.fold).astype(int)
         sums = (in_fold @ values for values in (self.label, self.x, self.x**2))
         return Totals(in_fold.sum(axis=1), *sums)
 

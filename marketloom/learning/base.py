@@ -6,7 +6,7 @@ import dataclasses
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
@@ -15,13 +15,16 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.kernels.samples import Sample, Totals
+from marketloom.kernels.samples import Sample, Totals, in_chunks
 from marketloom.learning.training_set import TrainingSet
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.features import MODEL_INPUTS
 
 T = TypeVar("T")
 
+# Maps inputs [row, input] to numbers that are above one half where 1 is predicted.
+Estimator = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(eq=False)
 class Model(Transformer):
@@ -30,6 +33,10 @@ class Model(Transformer):
     def __post_init__(self) -> None:
         super().__init__()
 
+    def estimator(self) -> Estimator | None:
+        """Return the model as a function that tasks can call, unless it needs Spark to score."""
+        return None
+
 
 @dataclass(eq=False)
 class NoModel(Model):
@@ -68,6 +75,10 @@ class Learner(ABC):
         """Return the variant whose models give a `probability`, as stacking needs."""
         return self
 
+    def shared_work(self) -> Hashable:
+        """Return a key that is equal for settings which are cheaper to fit together than apart."""
+        return self
+
     def can_learn(self, totals: Totals) -> bool:
         """Tell whether rows with these totals are enough for a fit."""
         return totals.has_both_labels
@@ -91,7 +102,11 @@ class Learner(ABC):
     @classmethod
     def count_hits(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[int]:
         """Count the held-out rows that each fit's model predicts right; all have enough rows."""
-        scored = score_held_out(data, fits, cls.fit_many(data, fits), "prediction")
+        models = cls.fit_many(data, fits)
+        if all(estimators := [model.estimator() for model in models]):
+            statistics = [in_chunks(_hits, *judged) for judged in zip(estimators, fits)]
+            return [int(hits) for (hits,) in data.add_up(statistics)]
+        scored = score_held_out(data, fits, models, "prediction")
         hits = dict(scored.where("prediction = label").groupBy("fit_no").count().collect())
         return [hits.get(fit_no, 0) for fit_no in range(len(fits))]
 
@@ -99,6 +114,9 @@ class Learner(ABC):
         """Fit on all rows, and give each row a `probability` from a fit without its fold."""
         fits = fold_fits([self], data.folds)
         model, *fold_models = self.fit_many(data, [Fit(self), *fits])
+        if all(estimators := [own.estimator() for own in fold_models]):
+            estimate = batch_score(partial(_by_own_fold, estimators), [*data.inputs, "fold"])
+            return model, data.rows.select(*BAR_KEY, "label", estimate.alias("probability"))
         return model, score_held_out(data, fits, fold_models, "probability").drop("fit_no")
 
     @classmethod
@@ -123,7 +141,10 @@ def grouped(items: Iterable[T], key: Callable[[T], Hashable]) -> dict[Any, list[
 def score_held_out(
     data: TrainingSet, fits: Sequence[Fit], models: Sequence[Model], output: str
 ) -> DataFrame:
-    """Give the rows that each fit held out that model's `output`, with the fit's `fit_no`."""
+    """Give the rows that each fit held out that model's `output`, with the fit's `fit_no`.
+
+    This takes a scan per fit, and serves the models that have no `estimator`.
+    """
     scored = [
         model.transform(data.rows.where(F.col("fold").isin(list(fit.held_out)))).select(
             F.lit(fit_no).alias("fit_no"), *BAR_KEY, "label", output
@@ -159,3 +180,16 @@ def require_positive(**settings: float) -> None:
     for name, value in settings.items():
         if not value > 0:
             raise ValueError(f"{name} must be positive, not {value!r}")
+
+
+def _hits(sample: Sample, estimator: Estimator, fit: Fit) -> np.ndarray:
+    unseen = sample.within(fit.held_out)
+    return ((estimator(unseen.x) > 0.5) == unseen.label).sum(keepdims=True)
+
+
+def _by_own_fold(estimators: Sequence[Estimator], inputs_and_fold: np.ndarray) -> np.ndarray:
+    x, folds = inputs_and_fold[:, :-1], inputs_and_fold[:, -1]
+    estimates = np.empty(len(x))
+    for fold, estimator in enumerate(estimators):
+        estimates[folds == fold] = estimator(x[folds == fold])
+    return estimates

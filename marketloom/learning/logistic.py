@@ -19,7 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketloom.kernels.logistic import LogisticSolver, log_loss_sums
 from marketloom.kernels.numeric import sigmoid
 from marketloom.kernels.samples import Sample, in_chunks
-from marketloom.learning.base import Fit, Learner, Model, require_positive, with_prediction
+from marketloom.learning.base import (
+    Estimator,
+    Fit,
+    Learner,
+    Model,
+    require_positive,
+    with_prediction,
+)
 from marketloom.learning.training_set import TrainingSet
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.runtime import partitioned_by
@@ -35,6 +42,10 @@ class LogisticModel(Model):
     weights: tuple[float, ...]
     intercept: float
 
+    def estimator(self) -> Estimator:
+        weights, intercept = np.array(self.weights), self.intercept
+        return lambda x: sigmoid(x @ weights + intercept)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         probability = logistic_probability(self.inputs, self.weights, self.intercept)
         return with_prediction(dataset, probability)
@@ -91,8 +102,8 @@ def logistic_probability(
 
 
 def run_solvers(data: TrainingSet | Sample, problems: Mapping[LogisticSolver, View]) -> None:
-    """Advance solvers together until all converge, each on its own view of the training rows."""
-    while running := [solver for solver in problems if not solver.converged]:
+    """Advance solvers together until all finish, each on its own view of the training rows."""
+    while running := [solver for solver in problems if not solver.finished]:
         statistics = [in_chunks(_loss_sums, problems[each], each.coefficients) for each in running]
         for solver, sums in zip(running, data.add_up(statistics)):
             solver.advance(sums)

@@ -22,6 +22,8 @@ from marketloom.runtime import checkpointed, computed_once, concurrently, cores
 
 MIN_PARTITION_ROWS = 4096
 MAX_PARTITION_ROWS = 1_000_000
+# Partitions are filled beyond their least size only once there are this many.
+USUAL_PARTITIONS = 8
 # Partial sums are added up in tasks until no more than this many are left to fetch.
 MAX_PARTIAL_SUMS = 64
 
@@ -50,6 +52,12 @@ class TrainingSet:
         """Return the rows that are in none of the given folds."""
         return self.rows.where(~F.col("fold").isin(list(held_out)))
 
+    def in_pools(self, pools: Sequence[Collection[int]]) -> DataFrame:
+        """Repeat each row for every ``pool`` that does not hold out its fold."""
+        fold = F.col("fold")
+        seen = [F.when(~fold.isin(list(held_out)), at) for at, held_out in enumerate(pools)]
+        return self.rows.withColumn("pool", F.explode(F.array(*seen))).dropna(subset="pool")
+
     @computed_once
     def totals(self) -> Totals:
         """The totals of each fold, from one aggregate."""
@@ -65,10 +73,13 @@ class TrainingSet:
 
     @computed_once
     def partitions(self) -> int:
-        """The number of partitions that `add_up` works on, which bounds the rows of each."""
+        """The number of partitions that `add_up` works on, which bounds the rows of each.
+
+        It follows from the rows alone, so that a model is the same on any cluster.
+        """
         worthwhile = math.ceil(self.totals.count / MIN_PARTITION_ROWS)
         needed = math.ceil(self.totals.count / MAX_PARTITION_ROWS)
-        return max(1, needed, min(worthwhile, cores(self.rows.sparkSession)))
+        return max(1, needed, min(worthwhile, USUAL_PARTITIONS))
 
     def add_up(self, statistics: Sequence[Statistic], costly: bool = False) -> list[np.ndarray]:
         """Evaluate each vector-valued statistic on every partition, and return their sums.

@@ -116,3 +116,23 @@ def tree_values(x: np.ndarray, target: np.ndarray, depth: int, leaf_value) -> np
 
     grow(np.arange(len(x)), depth)
     return values
+
+
+def soft_margin_bound(features: np.ndarray, label: np.ndarray, c: float) -> float:
+    """Do as `hinge_lower_bound` does by a barrier method, which outliers do not slow down."""
+    sign = 2.0 * label - 1
+    signed = features * sign[:, None]
+    alpha = c / (2 + (features**2).sum(axis=1))
+    totals = np.bincount(label, alpha)
+    alpha *= (totals.min() / totals)[label]
+    for weight in c * 0.25 ** np.arange(9):
+        for _ in range(40):
+            barrier = weight * (1 / alpha - 1 / (c - alpha))
+            bend = signed @ signed.T + np.diag(weight * (alpha**-2 + (c - alpha) ** -2))
+            slope = 1 - signed @ (alpha @ signed) + barrier
+            free, balance = np.linalg.solve(bend, np.column_stack([slope, sign])).T
+            step = free - balance * (sign @ free) / (sign @ balance)
+            alpha += step / max(1, 1.05 * np.maximum(-step / alpha, step / (c - alpha)).max())
+            if step @ slope < weight:
+                break
+    return alpha.sum() - 0.5 * ((alpha @ signed) ** 2).sum()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from datetime import date, timedelta
 
 import numpy as np
@@ -14,11 +13,12 @@ from pyspark.sql import functions as F
 from marketloom.kernels.feature_maps import FeatureMap
 from marketloom.kernels.hinge import HingeSolver, hinge_sums
 from marketloom.kernels.network import Architecture
-from marketloom.kernels.numeric import sigmoid
+from marketloom.kernels.numeric import ConvergenceWarning, sigmoid
 from marketloom.kernels.samples import Sample
-from marketloom.kernels.trees import Limits, grow
-from marketloom.learning import training_set
+from marketloom.kernels.trees import Block
+from marketloom.learning import binned_rows, training_set
 from marketloom.learning.base import Fit, fold_fits, score_held_out
+from marketloom.learning.groves import ForestGrove
 from marketloom.learning.knn import NearestNeighbours
 from marketloom.learning.logistic import LogisticRegression
 from marketloom.learning.mllib import MllibLearner
@@ -164,7 +164,7 @@ def test_boosting_on_counts_equals_boosting_row_by_row():
             x, label - p, 3, lambda rows, p=p: (label - p)[rows].sum() / (p * (1 - p))[rows].sum()
         )
 
-    learner = GradientBoosting(trees=4, learning_rate=0.3, max_depth=3)
+    learner = GradientBoosting(trees=4, learning_rate=0.3, max_depth=3, overlap=False)
     others = [
         learner.with_settings(trees=9), learner.with_settings(learning_rate=0.1, subsample=0.5)
     ]
@@ -173,18 +173,83 @@ def test_boosting_on_counts_equals_boosting_row_by_row():
     np.testing.assert_allclose(estimates[0], sigmoid(log_odds))
 
 
+def test_overlapping_trees_each_take_the_newton_step_from_all_trees_before(train):
+    rows, learner = by_bar(train), GradientBoosting(trees=16, learning_rate=0.3, max_depth=3)
+    ensemble = learner.fit(train).ensemble
+    log_odds = np.full(len(rows), ensemble.prior)
+    for leaf in np.vstack(list(ensemble.leaves(rows[INPUTS].to_numpy()))).T:
+        p = sigmoid(log_odds)
+        step = np.bincount(leaf, rows.label - p)[leaf] / np.bincount(leaf, p * (1 - p))[leaf]
+        assert 4 <= len(set(leaf)) <= 8
+        np.testing.assert_allclose(ensemble.values[leaf], 0.3 * step, atol=1e-6)
+        log_odds += ensemble.values[leaf]
+
+
+def test_sums_over_many_blocks_grow_the_same_trees_as_one_block(train, unseen, monkeypatch):
+    learner = GradientBoosting(trees=3, max_depth=3)
+    whole = learner.fit(train)
+    monkeypatch.setattr(binned_rows, "ROWS_PER_BLOCK", 150)
+    monkeypatch.setattr(binned_rows, "FAN_IN", 3)
+    assert_same_rows(learner.fit(train).transform(unseen), whole.transform(unseen), 0)
+
+
+@pytest.mark.parametrize(
+    "learner", [RandomForest(trees=30, max_depth=None), GradientBoosting(trees=15)], ids=family
+)
+def test_trees_keep_their_resolution_on_ten_inputs(spark, learner, monkeypatch):
+    monkeypatch.setattr(binned_rows, "ROWS_PER_BLOCK", 1000)
+    inputs = [f"x{axis}" for axis in range(10)]
+    rows = ring(4000, seed=1)[["asset_id", "bar_date"]]
+    rows[inputs] = np.random.default_rng(2).random((4000, 10))
+    rows["label"] = (rows.x9 > 0.37).astype("int32")
+    train, unseen = map(spark.createDataFrame, (rows[:3000], rows[3000:]))
+    assert accuracy(learner.with_settings(bins=300).fit(train, inputs).transform(unseen)) > 0.985
+
+
+@pytest.mark.parametrize("learner", [RandomForest(trees=5), GradientBoosting(trees=3)], ids=family)
+def test_split_points_ignore_the_inputs_of_the_held_out_fold(spark, unseen, learner):
+    rows = ring(600, seed=3).assign(fold=lambda frame: (frame.index % 3).astype("int32"))
+    moved = rows.assign(momentum=rows.momentum.where(rows.fold != 1, 5.0))
+    scored = []
+    for labelled in (rows, moved):
+        data = TrainingSet(spark.createDataFrame(labelled), tuple(INPUTS), folds=3)
+        scored.append(learner.fit_many(data, fold_fits([learner], 3))[1].transform(unseen))
+    assert_same_rows(*scored, 0)
+
+
+@pytest.mark.parametrize(
+    "learner", [RandomForest(trees=30), NeuralNetwork(max_iter=30)], ids=family
+)
+def test_a_model_is_the_same_on_any_partitions_and_cores(train, unseen, learner, monkeypatch):
+    monkeypatch.setattr(training_set, "MIN_PARTITION_ROWS", 300)
+    scored = []
+    for cores in (2, 16):
+        for module in (training_set, binned_rows):
+            monkeypatch.setattr(module, "cores", lambda spark, cores=cores: cores)
+        scored.append(learner.fit(train.repartition(cores)).transform(unseen))
+    assert_same_rows(*scored, 0)
+
+
+def test_a_more_patient_network_trains_on():
+    sample = sample_of(ring(600, seed=1))
+    hasty = NeuralNetwork(layers=(20,), tolerance=1.0, patience=1)
+    fits = [Fit(hasty), Fit(hasty.with_settings(patience=200))]
+    errors = abs(hasty.estimate_in_task(sample, fits, sample.x) - sample.label).mean(axis=1)
+    assert errors[1] < errors[0] / 2
+
+
 def test_trees_respect_their_limits():
     random = np.random.default_rng(6)
-    bins, rows = random.integers(0, 8, (3, 300), np.uint8), random.poisson(1, (4, 300))
-    target = random.binomial(rows, 0.5)
-    leaf, levels = grow(bins, rows, target, Limits(6, 4, 20), np.arange(4, dtype=np.uint64))
+    block = Block(0, random.integers(0, 8, (3, 300), np.int16), random.poisson(0.5, (2, 300)))
+    grove = ForestGrove(range(4), max_depth=6, min_leaf=4, min_split=20, seed=1, inputs=3, bins=8)
+    while level := grove.next_level():
+        grove.advance(level.splits(level.sums(block, None)))
 
-    assert len(levels) == 7
-    for above, level in itertools.pairwise(levels):
-        assert level.rows.min() >= 4
-        assert above.rows[level.parent].min() >= 20
-    sizes = np.concatenate([level.rows for level in levels])
-    np.testing.assert_array_equal(np.bincount(leaf.ravel(), rows.ravel())[leaf], sizes[leaf])
+    sizes, parents = np.hstack(grove.levels)[0], np.flatnonzero(grove.nodes.jump)
+    left = parents + grove.nodes.jump[parents]
+    assert len(grove.levels) == 7
+    assert sizes.min() >= 4 and sizes[parents].min() >= 20
+    np.testing.assert_array_equal(sizes[left] + sizes[left + 1], sizes[parents])
 
 
 @pytest.mark.parametrize(
@@ -242,7 +307,8 @@ def test_the_hinge_objective_ends_near_its_minimum(c, noise):
 def test_an_iteration_limit_stops_only_its_own_fit():
     sample, patient = sample_of(ring(300, seed=1), folds=2), SupportVectorMachine(kernel="rbf")
     fits = fold_fits([patient, patient.with_settings(max_iter=2)], folds=2)
-    together = patient.estimate_in_task(sample, fits, sample.x)
+    with pytest.warns(ConvergenceWarning, match="after 2 passes"):
+        together = patient.estimate_in_task(sample, fits, sample.x)
     np.testing.assert_array_equal(
         together[:2], patient.estimate_in_task(sample, fits[:2], sample.x)
     )
@@ -272,6 +338,7 @@ def test_backpropagation_matches_finite_differences(activation):
     "build",
     [
         lambda: RandomForest(trees=0),
+        lambda: RandomForest(bins=1),
         lambda: GradientBoosting(subsample=1.5),
         lambda: LogisticRegression(c=0),
         lambda: SupportVectorMachine(kernel="sigmoid"),
