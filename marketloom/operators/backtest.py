@@ -46,9 +46,9 @@ def scored_calls(calls: DataFrame, features: DataFrame) -> DataFrame:
     """Match valid calls with the feature row of their asset and date.
 
     Both sides grow with the data. Calls compress so well that Spark would judge them small and
-    broadcast them, which the hint rules out.
+    broadcast them. The hint asks for a sort instead, which can spill.
     """
-    return valid_calls(calls).join(features.hint("shuffle_hash"), list(BAR_KEY))
+    return valid_calls(calls).join(features.hint("merge"), list(BAR_KEY))
 
 
 def benchmark_calls(features: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def performance(
     deviation, not annualised: null for one call, and 0 if the excess never varies. The condition
     `classified` narrows the counts and scores, but not the ratio, to some of the calls.
 
-    It is a single aggregate that combines before the shuffle, and `scored` may be a stream.
+    It is a single aggregate that combines before the shuffle.
     """
     outcomes = [
         f"count_if({classified} AND prediction = {prediction} AND label = {label}) AS {name}"
@@ -88,14 +88,36 @@ def performance(
         f"count_if({classified}) AS n_calls",
         *outcomes,
         "avg(excess_ret) AS mean_excess",
+        "min(excess_ret) AS min_excess",
+        "max(excess_ret) AS max_excess",
     ]
+    groups = with_strategy_returns(scored, market).groupBy(*keys)
+    deviation = sample_deviation("excess_ret").alias("sd_excess")
+    return _with_ratios(groups.agg(*map(F.expr, totals), deviation))
+
+
+def merged_performance(parts: DataFrame, keys: Sequence[str] = ("model_name",)) -> DataFrame:
+    """Combine the `performance` of disjoint sets of calls into that of all of them."""
+    mean = "sum(n_calls * mean_excess) / sum(n_calls)"
+    within = "sum((n_calls - 1) * power(coalesce(sd_excess, 0), 2))"
+    between = f"greatest(sum(n_calls * power(mean_excess, 2)) - sum(n_calls) * power({mean}, 2), 0)"
+    varies = "int(min(min_excess) < max(max_excess))"
+    totals = [
+        *(f"sum({name}) AS {name}" for name in ("n_calls", *CONFUSION)),
+        f"{mean} AS mean_excess",
+        "min(min_excess) AS min_excess",
+        "max(max_excess) AS max_excess",
+        f"sqrt(try_divide({within} + {between}, sum(n_calls) - 1)) * {varies} AS sd_excess",
+    ]
+    return _with_ratios(parts.groupBy(*keys).agg(*map(F.expr, totals)))
+
+
+def _with_ratios(totals: DataFrame) -> DataFrame:
     ratios = [
         f"if({divisor} = 0, 0, ({dividend}) / ({divisor})) AS {name}"
         for name, (dividend, divisor) in _RATIOS.items()
     ]
-    groups = with_strategy_returns(scored, market).groupBy(*keys)
-    deviation = sample_deviation("excess_ret").alias("sd_excess")
-    return groups.agg(*map(F.expr, totals), deviation).selectExpr("*", *ratios)
+    return totals.selectExpr("*", *ratios)
 
 
 def best_models(
@@ -182,7 +204,7 @@ def prediction_report(
     ]
     wide = valid.groupBy(*BAR_KEY).agg(F.struct(*columns).alias("calls"))
     dates = every_nth(features.select(*BAR_KEY), ["asset_id"], "bar_date", interval)
-    report = dates.join(wide.hint("shuffle_hash"), list(BAR_KEY), "left").select(
+    report = dates.join(wide.hint("merge"), list(BAR_KEY), "left").select(
         "asset_id", F.col("bar_date").cast("string").alias("report_date"), "calls.*"
     )
     return report.repartition("asset_id").sortWithinPartitions("asset_id", "report_date")

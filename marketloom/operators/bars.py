@@ -60,7 +60,7 @@ def period_bars(ticks: DataFrame, interval: str = "month") -> DataFrame:
     trades = (
         ticks.where(is_price("price"))
         .select("tick_id", "asset_id", "tick_ts", "price", "quantity")
-        .distinct()
+        .dropDuplicates(["tick_id"])
     )
     order = F.struct("tick_ts", "tick_id")
     return trades.groupBy("asset_id", _period_start(interval).alias("bar_date")).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.bars import BAR_KEY, merge_bars
@@ -10,7 +12,7 @@ from marketloom.operators.weights import apply_updates, latest_runs
 from marketloom.periods import BAR_SPAN, Span
 from marketloom.runtime import checkpointed
 from marketloom.sources.bar_files import downloaded_bars, parse_lines, rejected_lines
-from marketloom.sources.keyed_table import REVISION, KeyedTable
+from marketloom.sources.keyed_table import BUCKETS, REVISION, KeyedTable
 from marketloom.sources.sinks import write_tables
 from marketloom.sources.workbooks import (
     PanelLayout,
@@ -44,9 +46,12 @@ def ingest_workbook_folder(
     return ingest_workbooks(read_workbook_folder(spark, folder, layout.name), layout, out_dir)
 
 
-def bar_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Open the table that `refresh_bars` keeps."""
-    return KeyedTable(spark, path, lambda versions: latest_rows(versions, BAR_KEY, REVISION))
+def bar_table(
+    spark: SparkSession, path: str, buckets: int = BUCKETS, version: str = REVISION
+) -> KeyedTable:
+    """Open a table, bucketed by asset, in which the highest `version` of each bar holds."""
+    resolve = partial(latest_rows, keys=BAR_KEY, version=version)
+    return KeyedTable(spark, path, resolve, bucket_by=("asset_id",), buckets=buckets)
 
 
 def refresh_bars(bars: DataFrame, files: DataFrame, path: str, span: Span = BAR_SPAN) -> DataFrame:
@@ -62,7 +67,7 @@ def refresh_bars(bars: DataFrame, files: DataFrame, path: str, span: Span = BAR_
 
 def weight_history_table(spark: SparkSession, path: str) -> KeyedTable:
     """Open a weight history in which each set's highest run holds."""
-    return KeyedTable(spark, path, latest_runs)
+    return KeyedTable(spark, path, latest_runs, bucket_by=("basket_id",))
 
 
 def update_weight_history(history: DataFrame, updates: DataFrame, path: str) -> DataFrame:

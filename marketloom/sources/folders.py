@@ -14,6 +14,15 @@ def complete_outputs(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
+def partition_values(spark: SparkSession, parent: str, column: str) -> dict[str, list[int]]:
+    """List, by folder under `parent`, the values of the integer `column` that it is divided by."""
+    values = {}
+    for found in _matching(spark, parent, f"*/{column}=*"):
+        *_, folder, partition = found.getPath().toString().split("/")
+        values.setdefault(folder, []).append(int(partition.removeprefix(f"{column}=")))
+    return values
+
+
 def holds_only_output(spark: SparkSession, folder: str) -> bool:
     """Tell whether a folder is absent, or has nothing in it but the files of a Spark write."""
     everything = _matching(spark, folder, "*")

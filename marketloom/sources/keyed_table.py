@@ -3,28 +3,45 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.sources.folders import complete_outputs
+from marketloom.functions.draws import bucket
+from marketloom.sources.folders import complete_outputs, partition_values
 
 REVISION = "revision"
+BUCKETS = 16
 
-_FOLDER = re.compile(r"(changes|snapshot)-([0-9]+)")
+_BUCKET = "bucket"
+_COLUMNS = "columns"
+_FOLDER = re.compile(r"(changes|compacted|snapshot)-([0-9]+)")
+
+
+class _Revision(NamedTuple):
+    number: int
+    kind: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.kind}-{self.number:08d}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered revisions, each written by one Spark job.
+    """A folder of numbered revisions, each written by one Spark job and partitioned into buckets.
 
     An upsert writes only its own rows, as ``changes-<n>``. The folder counts once Spark has
     marked it complete, so a stop part-way leaves the table as it was. `resolve` reduces the
     rows of all revisions, tagged with their number in the column ``revision``, to the current
-    ones; a null in the column `deleted_if_null` withdraws a key. Every `compact_every` upserts the
-    current rows are written as ``snapshot-<n>``, after which older folders are no longer read. No
+    ones; a null in the column `deleted_if_null` withdraws a key.
+
+    Rows are dealt into `buckets` by the part of their key in `bucket_by`, and neither may change
+    during a table's life. A bucket that has been changed `compact_every` times is rewritten under
+    ``compacted-<n>``, and its older files are no longer read; other buckets stay as they are. No
     folder is ever removed. A table has one writer at a time.
     """
 
@@ -33,26 +50,34 @@ class KeyedTable:
     resolve: Callable[[DataFrame], DataFrame]
     deleted_if_null: str | None = None
     compact_every: int = 16
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = BUCKETS
 
     def exists(self) -> bool:
         """Tell whether any revision is complete."""
-        return bool(self._live_folders())
+        return bool(self._revisions())
 
     def read(self) -> DataFrame:
         """Return the current rows."""
         rows = self.versions()
-        if len(self._live_folders()) > 1:
+        if any(len(folders) > 1 for folders in self._live_folders().values()):
             rows = self.resolve(rows)
         if self.deleted_if_null:
             rows = rows.dropna(subset=self.deleted_if_null)
         return rows.drop(REVISION)
 
-    def versions(self) -> DataFrame:
-        """Return the rows of the last snapshot and of all later changes, unresolved."""
-        folders = [f"{self.path}/{name}" for _, name in self._live_folders()]
-        if not folders:
+    def versions(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """Return the unresolved rows of some `buckets`, or of all; no other file is opened."""
+        if not self.exists():
             raise FileNotFoundError(f"no complete revision under {self.path}")
-        return self.spark.read.parquet(*folders)
+        live = self._live_folders()
+        wanted = live.keys() if buckets is None else live.keys() & set(buckets)
+        folders = [folder for number in sorted(wanted) for folder in live[number]]
+        return self.spark.read.parquet(*folders or [f"{self.path}/{_COLUMNS}"])
+
+    def changed_buckets(self, revision: int) -> list[int]:
+        """List the buckets in which the upsert of that number has rows."""
+        return self._buckets().get(_Revision(revision, "changes").folder, [])
 
     def upsert(self, changes: DataFrame, revision: int | None = None) -> None:
         """Store `changes`, one version per key, as the next revision or as the given one.
@@ -60,36 +85,63 @@ class KeyedTable:
         Storing the same rows under the same number again changes nothing, which makes a
         replayed stream batch harmless.
         """
-        live = self._live_folders()
-        if len(live) > self.compact_every:
-            self._write(self.read(), "snapshot", live[-1][0])
-        self._write(changes, "changes", self._next_revision() if revision is None else revision)
+        following = self._next_number()
+        revision = following if revision is None else revision
+        crowded = [at for at, own in self._live_folders().items() if len(own) > self.compact_every]
+        if crowded and revision >= following:
+            self._write(self.resolve(self.versions(crowded)), _Revision(following - 1, "compacted"))
+        self._write(changes, _Revision(revision, "changes"))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They may derive from the table itself."""
-        self._write(rows, "snapshot", self._next_revision())
+        """Make `rows` the whole table, as ``snapshot-<n>``. They may derive from the table."""
+        self._write(rows, _Revision(self._next_number(), "snapshot"))
 
     def obsolete_folders(self) -> list[str]:
-        """List the folders that a snapshot has superseded, for a retention policy to remove."""
-        obsolete = set(self._complete_folders()) - set(self._live_folders())
-        return [f"{self.path}/{name}" for _, name in sorted(obsolete)]
-
-    def _write(self, rows: DataFrame, kind: str, revision: int) -> None:
+        """List the folders that are no longer read, for a retention policy to remove."""
+        live = {folder for own in self._live_folders().values() for folder in own}
+        obsolete, buckets = [], self._buckets()
+        for revision in self._revisions()[:-1]:
+            own = [self._folder(revision, at) for at in buckets.get(revision.folder, [])]
+            unread = [folder for folder in own if folder not in live]
+            obsolete += [f"{self.path}/{revision.folder}"] if own and unread == own else unread
+        return obsolete
+
+    def _write(self, rows: DataFrame, revision: _Revision) -> None:
+        tagged = rows.withColumn(REVISION, F.lit(revision.number).cast("bigint"))
+        if not self.exists():
+            # A partitioned write of no rows leaves no file to take the columns from.
+            tagged.limit(0).write.mode("overwrite").parquet(f"{self.path}/{_COLUMNS}")
+        own_bucket = bucket(self.buckets, *self.bucket_by) if self.bucket_by else F.lit(0)
+        dealt = tagged.withColumn(_BUCKET, own_bucket)
         (
-            rows.withColumn(REVISION, F.lit(revision).cast("bigint"))
+            (dealt.hint("rebalance", _BUCKET) if self.bucket_by else dealt)
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.path}/{kind}-{revision:08d}")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(_BUCKET)
+            .parquet(f"{self.path}/{revision.folder}")
         )
 
-    def _next_revision(self) -> int:
-        return max((number + 1 for number, _ in self._complete_folders()), default=0)
+    def _folder(self, revision: _Revision, number: int) -> str:
+        return f"{self.path}/{revision.folder}/{_BUCKET}={number}"
 
-    def _complete_folders(self) -> list[tuple[int, str]]:
-        found = map(_FOLDER.fullmatch, complete_outputs(self.spark, self.path))
-        return sorted((int(folder[2]), folder[0]) for folder in found if folder)
+    def _next_number(self) -> int:
+        return max((revision.number + 1 for revision in self._revisions()), default=0)
 
-    def _live_folders(self) -> list[tuple[int, str]]:
-        folders = self._complete_folders()
-        snapshots = [at for at, (_, name) in enumerate(folders) if name.startswith("snapshot")]
-        return folders[snapshots[-1] :] if snapshots else folders
+    def _revisions(self) -> list[_Revision]:
+        found = map(_FOLDER.fullmatch, complete_outputs(self.spark, self.path))
+        return sorted(_Revision(int(folder[2]), folder[1]) for folder in found if folder)
+
+    def _buckets(self) -> dict[str, list[int]]:
+        return partition_values(self.spark, self.path, _BUCKET)
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """List for each bucket the folders that nothing has superseded."""
+        live, buckets = {}, self._buckets()
+        for revision in self._revisions():
+            if revision.kind == "snapshot":
+                live.clear()
+            for number in buckets.get(revision.folder, []):
+                earlier = live.get(number, []) if revision.kind == "changes" else []
+                live[number] = [*earlier, self._folder(revision, number)]
+        return live

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators.bars import BAR_KEY, period_bars
-from marketloom.operators.versions import latest_rows
+from marketloom.operators.bars import period_bars
 from marketloom.operators.weights import as_submissions, latest_runs
 from marketloom.periods import BAR_SPAN, Span
 from marketloom.plans.ingest import bar_table, weight_history_table
@@ -39,7 +38,7 @@ def maintain_downloaded_bars(
 ) -> LiveTable:
     """Keep ``bars`` current as price files land. The highest `file_id` wins, whenever it comes."""
     spark = files.sparkSession
-    table = KeyedTable(spark, f"{out_dir}/bars", lambda bars: latest_rows(bars, BAR_KEY, "file_id"))
+    table = bar_table(spark, f"{out_dir}/bars", version="file_id")
     quarantine = quarantine_table(spark, out_dir)
 
     def store(batch: DataFrame, revision: int) -> None:

@@ -12,18 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from marketloom.runtime import SHUFFLE_PARTITIONS, task_count
 from marketloom.sources.keyed_table import KeyedTable
 
+# State lives in RocksDB on the executors' disks, and a batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A `table` and its running `query`."""
+    """A `table` and its running `query`, with the `columns` that are meant for readers."""
 
     table: KeyedTable
     query: StreamingQuery
+    columns: tuple[str, ...] = ("*",)
 
     def drained(self) -> DataFrame:
         """Wait for the stream to end, and return the table's rows."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.table.read().select(*self.columns)
 
 
 def keep_current(
@@ -48,21 +57,23 @@ def keep_current(
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(**trigger)
     )
-    with _state_partitions_fitted(table.spark):
+    with _state_settings(table.spark):
         return LiveTable(table, writer.start())
 
 
 @contextmanager
-def _state_partitions_fitted(spark: SparkSession) -> Iterator[None]:
-    """Have a stream start with `task_count` partitions, unless the session sets their number.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Have a stream keep its state off the heap, in `task_count` partitions.
 
-    A stream copies the settings as it starts, and adaptive execution never resizes its state.
+    What the session sets itself is left alone. A stream copies the settings as it starts, and
+    adaptive execution never resizes its state.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    wanted = {SHUFFLE_PARTITIONS: task_count(spark), **STATE_SETTINGS}
+    unset = [key for key in wanted if not spark.conf.get(key, None)]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)

@@ -17,19 +17,27 @@ from marketloom.operators.bars import BAR_KEY, current_closes
 from marketloom.operators.features import AS_OF, ROLLING_FEATURES, FeatureSpec
 from marketloom.operators.returns import history, with_rolling_features
 from marketloom.operators.splits import STANDARD_SPLIT
-from marketloom.operators.versions import latest_rows
 from marketloom.periods import Span
 from marketloom.plans.ingest import bar_table
 from marketloom.runtime import checkpointed
-from marketloom.sources.keyed_table import REVISION, KeyedTable
+from marketloom.sources.folders import complete_outputs
+from marketloom.sources.keyed_table import BUCKETS, REVISION, KeyedTable
+from marketloom.sources.sinks import write_table
 from marketloom.streaming.live_table import LiveTable, keep_current
 
 
 def maintain_features(
-    bars: DataFrame, out_dir: str, spec: FeatureSpec = AS_OF, every: str | None = None
+    bars: DataFrame,
+    out_dir: str,
+    spec: FeatureSpec = AS_OF,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
-    """Keep the trailing ``features`` current as new, late and restated bars arrive."""
-    table = bar_table(bars.sparkSession, f"{out_dir}/features")
+    """Keep the trailing ``features`` current as new, late and restated bars arrive.
+
+    Assets are stored in `buckets`, and a batch reads only those that it changes.
+    """
+    table = bar_table(bars.sparkSession, f"{out_dir}/features", buckets)
 
     def derive(revised: DataFrame) -> DataFrame:
         return revised.select(*BAR_KEY, *ROLLING_FEATURES)
@@ -45,6 +53,7 @@ def maintain_decisions(
     start: date = STANDARD_SPLIT.test_start,
     spec: FeatureSpec = AS_OF,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
     """Keep the ``decisions`` from `start` current, revising or withdrawing them as bars change.
 
@@ -65,7 +74,7 @@ def maintain_decisions(
         decided = scored.select(*BAR_KEY, "probability", decision().alias("decision"))
         return revised.select(*BAR_KEY).join(decided, list(BAR_KEY), "left")
 
-    table = bar_table(spark, f"{out_dir}/decisions")
+    table = bar_table(spark, f"{out_dir}/decisions", buckets)
     table = dataclasses.replace(table, deleted_if_null="decision")
     return _follow_bars(bars, table, derive, out_dir, spec, every)
 
@@ -75,16 +84,25 @@ def maintain_performance(
 ) -> LiveTable:
     """Keep the model comparison ``summary`` current, scoring calls against static features.
 
-    There is no watermark, so late calls count and repeats are recognised in any later batch.
+    There is no watermark, so late calls count and repeats are recognised in any later batch. The
+    features are stored by month, and a batch reads only the months of its calls. It stores its own
+    totals, which are merged when the table is read or compacted.
     """
-    outcomes = checkpointed(held_out.select(*BAR_KEY, "label", "ret_6m", "rf_6m"))
-    summary = backtest.performance(backtest.scored_calls(calls, outcomes))
-    table = KeyedTable(
-        calls.sparkSession,
-        f"{out_dir}/summary",
-        lambda versions: latest_rows(versions, ["model_name"], REVISION),
-    )
-    return keep_current(summary.select("model_name", *backtest.SUMMARY), table, out_dir, every)
+    spark, month = calls.sparkSession, F.expr("year(bar_date) * 100 + month(bar_date) AS month")
+    outcomes = held_out.select(*BAR_KEY, "label", "ret_6m", "rf_6m", month)
+    if "outcomes" not in complete_outputs(spark, out_dir):
+        by_month = outcomes.repartitionByRange("month", "asset_id").sortWithinPartitions("month")
+        write_table(by_month, f"{out_dir}/outcomes")
+    outcomes = spark.read.schema(outcomes.schema).parquet(f"{out_dir}/outcomes")
+    table = KeyedTable(spark, f"{out_dir}/summary", backtest.merged_performance)
+
+    def store(new_calls: DataFrame, revision: int) -> None:
+        new_calls = checkpointed(new_calls)
+        called = outcomes.where(F.col("month").isin(new_calls.agg(F.collect_set(month)).first()[0]))
+        table.upsert(backtest.performance(backtest.scored_calls(new_calls, called)), revision)
+
+    live = keep_current(backtest.valid_calls(calls), table, out_dir, every, store)
+    return dataclasses.replace(live, columns=("model_name", *backtest.SUMMARY))
 
 
 def _follow_bars(
@@ -97,14 +115,14 @@ def _follow_bars(
 ) -> LiveTable:
     """Store the bars' current versions, and upsert what `derive` makes of the rows they revise.
 
-    Only the assets that a batch touches are recomputed, and only the changed bars and the rows
-    whose window reaches back to one are written.
+    Only the buckets that a batch touches are read, only its assets are recomputed, and only the
+    changed bars and the rows whose window reaches back to one are written.
     """
-    closes = bar_table(bars.sparkSession, f"{out_dir}/closes")
+    closes = bar_table(bars.sparkSession, f"{out_dir}/closes", table.buckets)
 
     def store(changed: DataFrame, revision: int) -> None:
         closes.upsert(changed, revision)
-        versions = closes.versions()
+        versions = closes.versions(closes.changed_buckets(revision))
         touched = versions.where(F.col(REVISION) == revision).select("asset_id").distinct()
         histories = closes.resolve(versions.join(touched, "asset_id", "left_semi"))
         newest_input = F.max(REVISION).over(history().rowsBetween(-spec.window_rows, 0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from datetime import date
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketloom.learning.logistic import LogisticModel
 from marketloom.operators.features import MODEL_INPUTS
+from marketloom.plans.ingest import bar_table
 from marketloom.queries import backtests, backtests_sql, features_sql, ingestion_sql, streams
 from marketloom.sources.bar_files import parse_lines, rejected_lines
 from marketloom.sources.keyed_table import KeyedTable
@@ -133,3 +135,41 @@ def test_streamed_decisions_are_those_of_the_batch_model(spark, odd_dir):
         decided.probability, brute_force.logistic_probabilities(train, rows), 1e-4
     )
     assert ((decided.decision == "Invest") == (decided.probability > 0.5)).all()
+
+
+def test_a_batch_of_one_asset_reads_only_its_own_bucket(spark, odd_dir, tmp_path):
+    bars, out_dir = read_table(spark, odd_dir, "market_bars"), tmp_path / "out"
+    late = "asset_id = 1 AND bar_date >= '2024-01-01'"
+
+    def deliver(condition):
+        bars.where(condition).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        feed = read_feed(spark, f"{tmp_path}/in", "market_bars")
+        live = timing.maintain_features(feed, str(out_dir))
+        return live.drained(), live.query.lastProgress
+
+    deliver(f"NOT ({late})")
+    others = [
+        file
+        for file in out_dir.glob("closes/*/bucket=*/*.parquet")
+        if 1 not in pd.read_parquet(file).asset_id.values
+    ]
+    for file in others:
+        # Deliberately corrupted, so that reading it would fail the stream.
+        file.write_bytes(b"corrupt")
+    rows, progress = deliver(late)
+
+    assert others
+    assert_same_rows(rows, run_sql(features_sql.ROLLING_FEATURES_SQL, odd_dir))
+    assert "rocksdbSstFileSize" in progress.stateOperators[0].customMetrics
+
+
+def test_only_a_much_changed_bucket_is_compacted(spark, tmp_path):
+    table = dataclasses.replace(bar_table(spark, str(tmp_path), buckets=4), compact_every=2)
+    bars = spark.range(40).selectExpr("id AS asset_id", "DATE '2020-01-01' AS bar_date")
+    table.upsert(bars.selectExpr("*", "0 AS price"))
+    for price in (1, 2, 3):
+        table.upsert(bars.where("asset_id = 7").selectExpr("*", f"{price} AS price"))
+
+    assert len(list(tmp_path.glob("compacted-*/bucket=*"))) == 1
+    assert len(table.obsolete_folders()) == 3
+    assert column(table.read(), "price", "asset_id") == [0] * 7 + [3] + [0] * 32
