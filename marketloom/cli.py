@@ -13,6 +13,7 @@ from marketloom.operators.screening import BY_MARKET, Screen
 from marketloom.periods import Schedule, Span
 from marketloom.plans import allocation, ingest, timing
 from marketloom.plans.allocation import Allocation
+from marketloom.plans.feature_table import build_feature_table
 from marketloom.plans.timing_per_asset import run_study_per_asset
 from marketloom.queries.features import timing_inputs
 from marketloom.queries.screens import stock_inputs
@@ -45,6 +46,12 @@ def _ingest_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest.ingest_workbook_folder(spark, options.source, LAYOUTS[options.layout], options.out)
 
 
+def _build_features(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the labelled features of the tables bar_files, workbooks and market_bars."""
+    tables = ("bar_files", "workbooks", "market_bars")
+    build_feature_table(*(read_table(spark, options.source, name) for name in tables), options.out)
+
+
 def _time_markets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tune, stack and backtest timing models on the tables market_bars and rate_sheet."""
     study = STUDIES[options.study]
@@ -74,6 +81,13 @@ def _allocate_baskets(spark: SparkSession, options: argparse.Namespace) -> None:
     allocation.allocate_baskets(members, *inputs, options.out, plan, options.only_missing)
 
 
+def _backtest_baskets(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare what the portfolios of every basket earned with the index and with cash."""
+    members = read_table(spark, options.source, "basket_members")
+    inputs = stock_inputs(spark, options.source)
+    allocation.backtest_baskets(members, *inputs, options.out, _allocation_of(options))
+
+
 def _allocate_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Screen every price workbook of a folder, and store the weights of its picks."""
     settings = _screen_of(options), _allocation_of(options)
@@ -95,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("ingest-workbooks", _ingest_workbooks)
     command.add_argument("--layout", choices=LAYOUTS, required=True)
 
+    add("features", _build_features)
     command = add("timing", _time_markets)
     command.add_argument("--study", choices=STUDIES, default="standard")
     command.add_argument("--assets", type=int, nargs="+", metavar="ID", help="default: all")
@@ -108,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--only-missing", action="store_true", help="skip dates already stored")
     _add_allocation_options(command, allocation.ROLLING)
 
+    _add_allocation_options(add("backtest-baskets", _backtest_baskets), allocation.ROLLING)
+
     command = add("allocate-markets", _allocate_markets)
     _add_screen_options(command)
     _add_allocation_options(command, allocation.ROLLING)
@@ -144,7 +161,6 @@ def _screen_of(options: argparse.Namespace) -> Screen:
 
 
 def _add_allocation_options(command: argparse.ArgumentParser, default: Allocation) -> None:
-    _add_dates(command, "--price-dates", default.span)
     _add_dates(command, "--rebalance-dates", default.schedule)
     _add_number(command, "--step-months", default.schedule.step_months)
     _add_number(command, "--lookback-years", default.schedule.lookback_years)
@@ -153,4 +169,4 @@ def _add_allocation_options(command: argparse.ArgumentParser, default: Allocatio
 
 def _allocation_of(options: argparse.Namespace) -> Allocation:
     schedule = Schedule(*options.rebalance_dates, options.step_months, options.lookback_years)
-    return Allocation(schedule, Span(*options.price_dates), options.points)
+    return Allocation(schedule, options.points)

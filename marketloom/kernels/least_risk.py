@@ -22,7 +22,7 @@ def frontier_weights(means: np.ndarray, covariances: np.ndarray, points: int) ->
 
     The two ends are solved first and the gaps are then halved. The blend of two solutions meets
     the target between them, and is optimal if both hold the same members, so only the few points
-    near a change of members need a solve.
+    near a change of members need a solve. Weights that were not shown to be optimal are NaN.
     """
     baskets, members = means.shape
     low, high = means.min(axis=1, keepdims=True), means.max(axis=1, keepdims=True)
@@ -57,7 +57,7 @@ def _descend(
 ) -> np.ndarray:
     """Move feasible weights to the least risk, keeping their sum 1 and their mean `surplus` 0."""
     held = weights > 0
-    todo = np.arange(len(weights))
+    todo = np.flatnonzero(held.any(axis=1))
     for _ in range(_STEPS_PER_MEMBER * weights.shape[1]):
         if not todo.size:
             break
@@ -74,6 +74,7 @@ def _descend(
         held[todo[improvable], gain.argmax(axis=1)[improvable]] = True
         weights[todo] *= held[todo]
         todo = todo[blocked | improvable]
+    weights[todo] = np.nan
     return weights
 
 

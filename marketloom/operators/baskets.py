@@ -7,15 +7,17 @@ Samples overlap, so histories are always shuffled whole and cut into samples aft
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.cleaning import finite
+from marketloom.functions.draws import bucket
 from marketloom.functions.finance import annual_return
 from marketloom.operators.skew import salted_join, with_group_totals
 from marketloom.operators.tiles import (
@@ -27,38 +29,62 @@ from marketloom.operators.tiles import (
     packed_series,
 )
 from marketloom.periods import HALF_YEARLY, Schedule
-from marketloom.runtime import partitioned_by
+from marketloom.runtime import checkpointed, partitioned_by
 
 BY_BASKET = ("basket_id",)
+MEMBERS_PER_LANE = 256
 
 
-def complete_returns(
+def complete_histories(
     members: DataFrame, returns: DataFrame, by: Sequence[str] = BY_BASKET, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Return the members' returns on the dates when all `n_members` of the basket have one.
+    """Give each member the `series` of its returns on the dates when all `n_members` have one.
 
-    A stock that is in very many baskets is salted. If `returns` itself has the `by` columns, each
-    basket draws on its own rows alone. `keep` names columns of `members` to carry along.
+    Series travel packed, and a stock that is in very many baskets is salted. Members meet in lanes
+    of about `MEMBERS_PER_LANE`, and only the dates that a lane shares are counted across lanes, so
+    a huge basket is never gathered. If `returns` itself has the `by` columns, each basket draws on
+    its own rows alone. `keep` names columns of `members` to carry along.
     """
     distinct = members.select(*by, "asset_id", *keep).distinct()
     sized = with_group_totals(distinct, by, [F.count("*").alias("n_members")], ["asset_id"])
-    present = returns.where("ret IS NOT NULL")
-    if set(by) <= set(returns.columns):
-        held = sized.join(present, [*by, "asset_id"])
-    else:
-        held = salted_join(sized, present, ["asset_id"], by)
-    quoted = held.withColumn("n_quoted", F.count("*").over(Window.partitionBy(*by, "price_date")))
-    complete = quoted.where("n_quoted = n_members")
-    return complete.select(*by, "price_date", "asset_id", "ret", "n_members", *keep)
+    stock = [*by, "asset_id"] if set(by) <= set(returns.columns) else ["asset_id"]
+    stocks = returns.groupBy(*stock).agg(packed_series())
+    held = salted_join(checkpointed(sized), stocks, stock, [*by, "asset_id"])
+
+    basket, lanes = [*by, "n_members"], F.expr(f"int(ceil(n_members / {MEMBERS_PER_LANE}))")
+    laned = checkpointed(
+        partitioned_by(held.withColumn("lane", bucket(lanes, "asset_id")), *basket, "lane")
+        .groupBy(*basket, "lane")
+        .agg(F.collect_list(F.struct("asset_id", *keep, "series")).alias("members"))
+    )
+    shared = """aggregate(members, members[0].series.price_date,
+                          (dates, member) -> array_intersect(dates, member.series.price_date))"""
+    complete_dates = (
+        laned.selectExpr(*basket, "size(members) AS quoted", f"explode({shared}) AS price_date")
+        .groupBy(*basket, "price_date")
+        .agg(F.sum("quoted").alias("quoted"))
+        .where("quoted = n_members")
+        .groupBy(*basket)
+        .agg(F.collect_list("price_date").alias("dates"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    )
+    series = "filter(series, quote -> NOT array_contains(unshared, quote.price_date)) AS series"
+    return (
+        laned.hint("merge")
+        .join(complete_dates, [*basket, "lane"])
+        .selectExpr(*basket, "dates", "inline(members)")
+        .selectExpr("*", "explode(array(array_except(series.price_date, dates))) AS unshared")
+        .selectExpr(*basket, "asset_id", *keep, series)
+    )
 
 
 def mean_returns(
-    complete: DataFrame, by: Sequence[str] = BY_BASKET, schedule: Schedule = HALF_YEARLY
+    histories: DataFrame, by: Sequence[str] = BY_BASKET, schedule: Schedule = HALF_YEARLY
 ) -> DataFrame:
-    """Average each member's `complete_returns` over every sample that has any."""
-    histories = partitioned_by(complete, *by, "asset_id")
+    """Average each member's `complete_histories` over every sample that has any dates."""
+    returns = partitioned_by(histories, *by, "asset_id").select(*by, "asset_id", F.inline("series"))
     return (
-        _per_rebalance_date(histories, schedule)
+        _per_rebalance_date(returns, schedule)
         .where(_in_sample(F.col("price_date")))
         .groupBy(*by, "rebalance_date", "asset_id")
         .agg(F.count("*").alias("n_dates"), F.avg("ret").alias("mean_ret"))
@@ -67,7 +93,7 @@ def mean_returns(
 
 
 def covariances(
-    complete: DataFrame,
+    histories: DataFrame,
     by: Sequence[str] = BY_BASKET,
     schedule: Schedule = HALF_YEARLY,
     side: int = TILE_SIDE,
@@ -79,7 +105,7 @@ def covariances(
         stocks = pa.concat_arrays([left, right])
         ids, is_left = np.asarray(stocks.field("asset_id")), np.arange(len(stocks)) < len(left)
         a, b = np.nonzero((is_left[:, None] != is_left) | (len(right) == 0))
-        if samples := list(_sample_moments(stocks, windows, min_dates=2)):
+        if samples := list(_sample_moments(stocks, windows, 2, _covariances)):
             rebalance_dates, n_dates, _, matrices = zip(*samples)
             yield {
                 "rebalance_date": np.array(rebalance_dates, "datetime64[D]").repeat(len(a)),
@@ -89,7 +115,7 @@ def covariances(
                 "covariance": np.array(matrices)[:, a, b].ravel(),
             }
 
-    tiles = matrix_tiles(_histories(complete), by, F.col("n_members"), side)
+    tiles = matrix_tiles(histories, by, F.col("n_members"), side)
     schema = (
         "rebalance_date date, asset_a bigint, asset_b bigint, n_dates bigint, covariance double"
     )
@@ -97,43 +123,34 @@ def covariances(
 
 
 def moments(
-    complete: DataFrame,
+    histories: DataFrame,
     by: Sequence[str] = BY_BASKET,
     schedule: Schedule = HALF_YEARLY,
     order: str = "asset_id",
-    min_dates: int | None = None,
 ) -> DataFrame:
     """Give each basket and date its `asset_ids` by `order`, `mean_rets` and `covariances`, monthly.
 
     A sample needs more dates than members, or its covariance matrix would be singular whatever
     the prices. Baskets too large for that are left out before they are packed into one row, which
-    bounds that row. For baskets known to be small, `min_dates` replaces the rule.
+    bounds that row.
     """
-    windows = schedule.windows()
+    sampled = _per_sample(histories, by, schedule, order, None, "covariances", _covariances)
+    return sampled.drop("n_dates")
 
-    def basket_moments(members: pa.StructArray) -> Iterator[dict]:
-        members = members.take(np.argsort(members.field("place")))
-        if samples := list(_sample_moments(members, windows, min_dates or len(members) + 1)):
-            rebalance_dates, _, means, matrices = zip(*samples)
-            yield {
-                "rebalance_date": np.array(rebalance_dates, "datetime64[D]"),
-                "asset_ids": nested_lists(np.tile(members.field("asset_id"), (len(samples), 1))),
-                "mean_rets": nested_lists(np.array(means)),
-                "covariances": nested_lists(np.array(matrices)),
-            }
 
-    histories = _histories(complete)
-    if min_dates is None:
-        histories = histories.where("size(series) > n_members")
-    if by:
-        histories = partitioned_by(histories, *by)
-    member = F.struct(F.col(order).alias("place"), "asset_id", "series")
-    packed = histories.groupBy(*by).agg(F.collect_list(member).alias("members"))
-    schema = (
-        "rebalance_date date, asset_ids array<bigint>, mean_rets array<double>, "
-        "covariances array<array<double>>"
-    )
-    return expand_rows(packed, by, basket_moments, schema)
+def factored_moments(
+    histories: DataFrame,
+    by: Sequence[str] = BY_BASKET,
+    schedule: Schedule = HALF_YEARLY,
+    order: str = "asset_id",
+    min_dates: int | None = None,
+) -> DataFrame:
+    """Return `moments` with `n_dates`, and with `risk_factors` F in place of the covariances F'F.
+
+    F has no more rows than the sample has dates, so a basket's row grows only in proportion to its
+    members, as a single weighting of them does. `min_dates` replaces the rule on a sample's size.
+    """
+    return _per_sample(histories, by, schedule, order, min_dates, "risk_factors", _risk_factors)
 
 
 def with_sample_yield(rows: DataFrame, yields: DataFrame, schedule: Schedule) -> DataFrame:
@@ -160,14 +177,13 @@ def with_sample_yield(rows: DataFrame, yields: DataFrame, schedule: Schedule) ->
 
 def sample_windows(
     members: DataFrame,
-    complete: DataFrame,
+    histories: DataFrame,
     by: Sequence[str] = BY_BASKET,
     schedule: Schedule = HALF_YEARLY,
 ) -> DataFrame:
     """Lay out every basket's schedule with the complete dates in each sample, even if none."""
-    listed = members.select(*by).unionByName(
-        complete.select(*by, "price_date"), allowMissingColumns=True
-    )
+    complete = histories.select(*by, F.explode("series.price_date").alias("price_date"))
+    listed = members.select(*by).unionByName(complete, allowMissingColumns=True)
     dates = partitioned_by(listed.distinct(), *by)
     sampled = F.when(_in_sample(F.col("price_date")), F.col("price_date"))
     return (
@@ -193,19 +209,63 @@ def _in_sample(day: Column) -> Column:
     return day.between(F.col("sample_start"), F.col("rebalance_date"))
 
 
-def _histories(complete: DataFrame) -> DataFrame:
-    return complete.groupBy(*complete.drop("price_date", "ret").columns).agg(packed_series())
+def _per_sample(
+    histories: DataFrame,
+    by: Sequence[str],
+    schedule: Schedule,
+    order: str,
+    min_dates: int | None,
+    name: str,
+    matrix_of: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Describe every sample of every basket, with the `matrix_of` its deviations as `name`."""
+    windows = schedule.windows()
+
+    def describe(members: pa.StructArray) -> Iterator[dict]:
+        members = members.take(np.argsort(members.field("place")))
+        samples = _sample_moments(members, windows, min_dates or len(members) + 1, matrix_of)
+        for _, alike in groupby(samples, lambda sample: sample[-1].shape):
+            rebalance_dates, n_dates, means, matrices = zip(*alike)
+            yield {
+                "rebalance_date": np.array(rebalance_dates, "datetime64[D]"),
+                "n_dates": np.array(n_dates),
+                "asset_ids": nested_lists(np.tile(members.field("asset_id"), (len(means), 1))),
+                "mean_rets": nested_lists(np.array(means)),
+                name: nested_lists(np.array(matrices)),
+            }
+
+    if min_dates is None:
+        histories = histories.where("size(series) > n_members")
+    if by:
+        histories = partitioned_by(histories, *by)
+    member = F.struct(F.col(order).alias("place"), "asset_id", "series")
+    packed = histories.groupBy(*by).agg(F.collect_list(member).alias("members"))
+    schema = (
+        "rebalance_date date, n_dates bigint, asset_ids array<bigint>, mean_rets array<double>, "
+        f"{name} array<array<double>>"
+    )
+    return expand_rows(packed, by, describe, schema)
 
 
 def _sample_moments(
-    stocks: pa.StructArray, windows: Sequence[tuple[date, date]], min_dates: int
+    stocks: pa.StructArray,
+    windows: Sequence[tuple[date, date]],
+    min_dates: int,
+    matrix_of: Callable[[np.ndarray], np.ndarray],
 ) -> Iterator[tuple[date, int, np.ndarray, np.ndarray]]:
-    """Yield the end, size, means and covariances of each sample; all stocks have the same dates."""
+    """Yield the end, size, means and matrix of each sample; all stocks have the same dates."""
     calendar, returns = on_one_calendar(stocks)
     days = calendar.tolist()
     for start, end in windows:
         sample = returns[:, bisect_left(days, start) : bisect_right(days, end)]
         if (n_dates := sample.shape[1]) >= max(min_dates, 2):
             means = sample.sum(axis=1) / n_dates
-            deviations = sample - means[:, None]
-            yield end, n_dates, means, deviations @ deviations.T / (n_dates - 1)
+            yield end, n_dates, means, matrix_of(sample - means[:, None])
+
+
+def _covariances(deviations: np.ndarray) -> np.ndarray:
+    return deviations @ deviations.T / (deviations.shape[1] - 1)
+
+
+def _risk_factors(deviations: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(deviations.T, mode="r") / np.sqrt(deviations.shape[1] - 1)

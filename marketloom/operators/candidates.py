@@ -1,12 +1,12 @@
 """Random long-only portfolios: the cloud behind a frontier, and a cross-check on it.
 
-A candidate's weights are a function of the seed and its `point_id`. Candidates are therefore
-made where they are scored, inside generated code, and never shuffled.
+A candidate's weights are a function of the seed, its date and its `point_id`. Candidates are
+therefore made where they are scored, and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,6 @@ from marketloom.functions.finance import annual_return, annual_risk, per_unit_of
 from marketloom.runtime import checkpointed, partitioned_by
 
 CANDIDATES_PER_CHUNK = 10_000
-# The scoring expression grows with the square of a basket's size.
-MAX_MEMBERS = 32
 
 
 @dataclass(frozen=True)
@@ -36,83 +34,58 @@ class Draws:
 STANDARD_DRAWS = Draws()
 
 
-def scored_candidates(
-    moments: DataFrame, max_members: int, draws: Draws = STANDARD_DRAWS
-) -> DataFrame:
-    """Give each row of `baskets.moments` its candidates, with `weights` and annual figures.
+def scored_candidates(moments: DataFrame, draws: Draws = STANDARD_DRAWS) -> DataFrame:
+    """Give each row of `baskets.factored_moments` its candidates, with `weights` and scores.
 
     The random points come first, then one point per member that holds this member alone.
-    Baskets may have up to `max_members` members; a larger one raises an error.
     """
-    if max_members > MAX_MEMBERS:
-        raise ValueError(f"candidates can be drawn for up to {MAX_MEMBERS} members")
-    members = F.size("asset_ids")
-    too_large = F.raise_error(f"a basket has more than {max_members} members")
-    last_point = draws.count - 1 + F.when(members <= max_members, members).otherwise(too_large)
-    chunks = (
-        _with_scalar_moments(moments, max_members)
-        .withColumn("_last", last_point)
-        .selectExpr("*", f"explode(sequence(0, _last, {CANDIDATES_PER_CHUNK})) AS _first")
+    chunks = moments.selectExpr("*", f"{draws.count} + size(asset_ids) - 1 AS _last").selectExpr(
+        "*", f"explode(sequence(0, _last, {CANDIDATES_PER_CHUNK})) AS _first"
     )
     chunk = f"sequence(_first, least(_first + {CANDIDATES_PER_CHUNK - 1}, _last))"
     points = partitioned_by(chunks).selectExpr("*", f"explode({chunk}) AS point_id")
-    return _scored(points, max_members, draws)
+    return _scored(points.drop("_first", "_last"), draws)
 
 
 def least_risky_candidates(
-    moments: DataFrame, by: Sequence[str], max_members: int, draws: Draws = STANDARD_DRAWS
+    moments: DataFrame, by: Sequence[str], draws: Draws = STANDARD_DRAWS
 ) -> DataFrame:
     """Return the least risky of each basket's `scored_candidates` at each date."""
     keys = [*by, "rebalance_date"]
     moments = checkpointed(moments)
     # Aggregating the id alone keeps to a hash aggregate; the winner is then drawn again.
     winners = (
-        scored_candidates(moments, max_members, draws)
+        scored_candidates(moments, draws)
         .groupBy(*keys)
         .agg(F.min_by("point_id", "risk").alias("point_id"))
     )
-    chosen = _with_scalar_moments(moments, max_members).join(winners, keys)
-    return _scored(chosen, max_members, draws)
-
-
-def _with_scalar_moments(moments: DataFrame, max_members: int) -> DataFrame:
-    """Unpack the arrays once per basket, so that scoring a candidate is plain arithmetic."""
-    slots = range(max_members)
-    return moments.selectExpr(
-        "*",
-        *[f"if(size(asset_ids) > {a}, 1D, 0D) AS _held_{a}" for a in slots],
-        *[f"coalesce(get(mean_rets, {a}), 0D) AS _mean_{a}" for a in slots],
-        *[
-            f"coalesce(get(get(covariances, {a}), {b}), 0D) * {1 if a == b else 2} AS _term_{a}_{b}"
-            for a in slots
-            for b in slots[a:]
-        ],
-    )
+    return _scored(moments.join(winners, keys), draws)
+
+
+def _scored(points: DataFrame, draws: Draws) -> DataFrame:
+    def stake(_: Column, slot: Column) -> Column:
+        drawn = uniform(draws.seed, slot, "point_id", "rebalance_date")
+        alone = (F.col("point_id") == draws.count + slot).cast("double")
+        return F.when(F.col("point_id") < draws.count, drawn).otherwise(alone)
 
+    def scaled_to_one(total: Column) -> Column:
+        return F.transform("_stakes", lambda own: own / total)
 
-def _scored(points: DataFrame, max_members: int, draws: Draws) -> DataFrame:
-    slots = range(max_members)
-    stakes = [f"_stake_{slot}" for slot in slots]
-    staked = points.withColumns({stakes[slot]: _stake(slot, draws) for slot in slots})
-    staked = staked.selectExpr("*", f"1 / ({' + '.join(stakes)}) AS _scale")
-
-    def weighted(prefix: str, first: int = 0) -> str:
-        return f"({' + '.join(f'{stakes[slot]} * {prefix}_{slot}' for slot in slots[first:])})"
-
-    variance = " + ".join(f"{stakes[a]} * {weighted(f'_term_{a}', first=a)}" for a in slots)
-    weights = ", ".join(f"{stake} * _scale" for stake in stakes)
-    carried = [name for name in points.columns if not name.startswith("_")]
-    scored = staked.select(
-        *carried,
-        F.expr(f"slice(array({weights}), 1, size(asset_ids)) AS weights"),
-        annual_return(F.expr(f"{weighted('_mean')} * _scale")).alias("annual_ret"),
-        annual_risk(F.expr(f"sqrt(greatest({variance}, 0D)) * _scale")).alias("risk"),
-    ).drop("mean_rets", "covariances")
+    def add_square(variance: Column, factor: Column) -> Column:
+        return variance + _weighted(factor) ** 2
+
+    staked = points.withColumn("_stakes", F.transform("asset_ids", stake))
+    weighted = staked.withColumn("weights", _sum("_stakes", scaled_to_one))
+    deviation = F.sqrt(F.aggregate("risk_factors", F.lit(0.0), add_square))
+    scored = weighted.withColumns(
+        {"annual_ret": annual_return(_weighted("mean_rets")), "risk": annual_risk(deviation)}
+    ).drop("_stakes", "mean_rets", "risk_factors")
     return scored.withColumn("ratio", per_unit_of_risk(F.col("annual_ret"), F.col("risk")))
 
 
-def _stake(slot: int, draws: Draws) -> Column:
-    """Return one member's weight before the weights are scaled to sum to 1."""
-    drawn = uniform(draws.seed, F.lit(slot), "point_id") * F.col(f"_held_{slot}")
-    alone = F.expr(f"double(point_id = {draws.count + slot})")
-    return F.when(F.expr(f"point_id < {draws.count}"), drawn).otherwise(alone)
+def _weighted(values: Column | str) -> Column:
+    return _sum(F.zip_with(values, "weights", lambda value, weight: value * weight))
+
+
+def _sum(values: Column | str, finish: Callable[[Column], Column] | None = None) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, finish)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -73,8 +74,23 @@ def labelled_features(
 
     The label describes the six months just past. It is not a forecast; see `forward_features`.
     """
-    rows = with_cash(_rolling(stored_bars, spec), cash_returns(rate_sheet, spec), spec)
-    return rows.select(*BAR_KEY, *ROLLING_FEATURES, "rate_date", "rf_6m", _beats_cash("ret_6m"))
+    return features_against(stored_bars, cash_returns(rate_sheet, spec), spec)
+
+
+def features_against(
+    stored_bars: DataFrame, cash: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Do as `labelled_features` does with `cash` from any source, keeping its columns `keep`."""
+    return _labelled(with_cash(_rolling(stored_bars, spec), cash, spec, keep), keep)
+
+
+def month_end_features(
+    stored_bars: DataFrame, rate_sheet: DataFrame, spec: FeatureSpec = STANDARD
+) -> DataFrame:
+    """Label each complete bar against every rate row, by `row_no`, of its own month's last day."""
+    cash = cash_returns(rate_sheet, spec).select("rate_date", "row_no", "rf_6m")
+    paired = rates.rates_at_month_end(_rolling(stored_bars, spec), cash)
+    return _labelled(_complete(paired), ["row_no"])
 
 
 def forward_features(
@@ -101,15 +117,22 @@ def cash_returns(rate_sheet: DataFrame, spec: FeatureSpec = STANDARD) -> DataFra
     return rates.with_cash_return(rates.clean_rates(rate_sheet, spec.rate_span), spec.cash)
 
 
-def with_cash(rolling: DataFrame, cash: DataFrame, spec: FeatureSpec) -> DataFrame:
+def with_cash(
+    rolling: DataFrame, cash: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()
+) -> DataFrame:
     """Pair bars with `cash_returns`, and only then drop those that lack any value."""
     span = spec.bar_span if spec.align == "position" else spec.rate_span
-    paired = _ALIGNMENTS[spec.align](rolling, cash, span, ("rate_date", "rf_6m"))
-    return (
-        paired.select(*rolling.columns, "rate.*")
-        .where("is_complete")
-        .dropna(subset=[*ROLLING_FEATURES, "rf_6m"])
-    )
+    paired = _ALIGNMENTS[spec.align](rolling, cash, span, ("rate_date", *keep, "rf_6m"))
+    return _complete(paired.select(*rolling.columns, "rate.*"))
+
+
+def _complete(paired: DataFrame) -> DataFrame:
+    return paired.where("is_complete").dropna(subset=[*ROLLING_FEATURES, "rf_6m"])
+
+
+def _labelled(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    cash = ["rate_date", *keep, "rf_6m"]
+    return rows.select(*BAR_KEY, *ROLLING_FEATURES, *cash, _beats_cash("ret_6m"))
 
 
 def _rolling(stored_bars: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -6,6 +6,7 @@ Choosing a point is then a column expression, and needs no shuffle.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from marketloom.functions.finance import per_unit_of_risk
 from marketloom.kernels.least_risk import frontier_weights
+from marketloom.kernels.numeric import ConvergenceWarning
 from marketloom.operators.tiles import nested_lists
 from marketloom.periods import MONTHS_PER_YEAR
 
@@ -35,7 +37,8 @@ def trace_frontiers(moments: DataFrame, points: int = POINTS) -> DataFrame:
     """Find, for each row of `baskets.moments`, the least risk at each of `points` annual returns.
 
     Targets run evenly from the lowest single member's return to the highest. Weights lie in
-    [0, 1] and sum to 1. A row whose moments are not finite is dropped and the others go on.
+    [0, 1] and sum to 1. A row whose moments are not finite is dropped and the others go on. So is
+    one whose solve does not reach the optimum, which the task reports as a `ConvergenceWarning`.
     """
     if points < 2:
         raise ValueError("a frontier needs at least two points")
@@ -153,6 +156,10 @@ def _solve_alike(batch: pa.RecordBatch, members: int, points: int) -> pa.RecordB
     means, matrices = MONTHS_PER_YEAR * means[solvable], MONTHS_PER_YEAR * matrices[solvable]
 
     weights = frontier_weights(means, matrices, points)
+    optimal = np.isfinite(weights).all(axis=(1, 2))
+    if not optimal.all():
+        failed = batch.drop_columns(list(_MOMENTS)).filter(solvable).filter(~optimal).to_pylist()
+        warnings.warn(f"no frontier was found for {failed}", ConvergenceWarning, stacklevel=2)
     targets = np.linspace(means.min(axis=1), means.max(axis=1), points, axis=1)
     variances = (np.einsum("bpi,bji->bpj", weights, matrices) * weights).sum(axis=2)
     risks = np.sqrt(np.maximum(variances, 0))
@@ -160,4 +167,4 @@ def _solve_alike(batch: pa.RecordBatch, members: int, points: int) -> pa.RecordB
     solved = batch.drop_columns(list(_MOMENTS)).filter(solvable)
     for name, values in zip(_CURVE, (targets, risks, weights)):
         solved = solved.append_column(name, nested_lists(values))
-    return solved
+    return solved.filter(optimal)

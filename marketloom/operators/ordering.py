@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.runtime import is_tiny
-
 
 def position(keys: Sequence[str], *order: Column | str) -> Column:
     """Number the rows of each group from 0. Groups must be bounded, as one asset's dates are."""
@@ -20,12 +18,10 @@ def with_table_position(rows: DataFrame, order: Sequence[str], block: Column) ->
 
     `block` must cut the order into consecutive runs of bounded length. Rows are numbered within
     their block and shifted by the sizes of the blocks before it, so only the list of block sizes
-    passes through one task. A tiny table skips those shuffles.
+    passes through one task.
     """
-    if is_tiny(rows):
-        return rows.coalesce(1).withColumn("pos", position([], *order).cast("bigint"))
     blocked = rows.withColumn("_block", block)
-    sizes = blocked.groupBy("_block").count()
+    sizes = blocked.groupBy("_block").count().coalesce(1)
     starts = sizes.selectExpr("_block", "sum(count) OVER (ORDER BY _block) - count AS _start")
     return (
         blocked.withColumn("pos", position(["_block"], *order))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.cleaning import iso_date, plain_decimal
 from marketloom.operators.bars import with_bar_position
 from marketloom.operators.ordering import with_table_position
+from marketloom.operators.skew import lookup
 from marketloom.operators.versions import latest_rows
 from marketloom.periods import BAR_SPAN, RATE_SPAN, Span, date_literal
 
@@ -38,6 +39,17 @@ def clean_rates(sheet: DataFrame, span: Span = RATE_SPAN) -> DataFrame:
     return with_table_position(typed, ["row_no"], F.expr(f"row_no div {SHEET_ROWS_PER_BLOCK}"))
 
 
+def uploaded_rates(rows: DataFrame, span: Span = RATE_SPAN) -> DataFrame:
+    """Merge the typed rows of all rate workbooks into one series like `clean_rates`, by date.
+
+    On each date in `span` the last row of the latest workbook counts, even if its rate is null.
+    """
+    versions = rows.where(span.covers("rate_date"))
+    versions = versions.withColumn("_version", F.struct("workbook_id", "row_no"))
+    latest = latest_rows(versions, ["rate_date"], "_version").drop("_version")
+    return with_table_position(latest, ["rate_date"], F.year("rate_date"))
+
+
 def with_cash_return(rates: DataFrame, convention: str, name: str = "rf_6m") -> DataFrame:
     """Add the return of cash to `clean_rates`, where r is `rate_pct` / 100.
 
@@ -76,6 +88,15 @@ def rate_on_date(
     return bars.join(F.broadcast(dated), "bar_date", "left")
 
 
+def rates_at_month_end(bars: DataFrame, rates: DataFrame) -> DataFrame:
+    """Pair each bar with every rate row dated on the last day of its month; drop the unpaired.
+
+    A date may have any number of rate rows, so they are counted before they are broadcast.
+    """
+    dated = bars.withColumn("rate_date", F.last_day("bar_date"))
+    return lookup(dated, rates, rates.count(), ["rate_date"], ["asset_id"], "inner")
+
+
 def rate_in_force(
     bars: DataFrame, rates: DataFrame, span: Span, fields: Sequence[str] = RATE_FIELDS
 ) -> DataFrame:

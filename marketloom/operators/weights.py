@@ -15,7 +15,7 @@ from marketloom.operators.skew import salted_join, with_group_totals
 from marketloom.operators.tiles import packed_series
 from marketloom.operators.versions import latest_sets
 from marketloom.periods import Schedule, sample_start
-from marketloom.runtime import partitioned_by
+from marketloom.runtime import checkpointed, partitioned_by
 
 WEIGHT_SET = ("basket_id", "rebalance_date", "kind")
 WEIGHT_ROW = (*WEIGHT_SET, "asset_id", "weight", "run_id")
@@ -64,7 +64,7 @@ def score_weight_sets(
         )
     )
     stocks = returns.groupBy("asset_id").agg(packed_series())
-    members = salted_join(holdings, stocks, ["asset_id"], ["basket_id", "kind"])
+    members = salted_join(checkpointed(holdings), stocks, ["asset_id"], ["basket_id", "kind"])
     monthly = (
         partitioned_by(members, "basket_id", "kind", bucket(F.col("tasks"), "asset_id"))
         .selectExpr("basket_id", "kind", "series", "inline(held)")

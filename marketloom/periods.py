@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import itertools
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +63,21 @@ class Schedule:
         stepped = (self._months_on(months) for months in itertools.count(0, self.step_months))
         return list(itertools.takewhile(lambda day: day <= self.end, stepped))
 
+    @property
+    def step_years(self) -> float:
+        """The time from one rebalance date to the next, in years."""
+        return self.step_months / MONTHS_PER_YEAR
+
+    @property
+    def price_span(self) -> Span:
+        """The prices that the samples need, with one month before for the first return.
+
+        It starts no later than `ALLOCATION_SPAN`. A return across a gap in the prices is then the
+        same for all schedules within that span.
+        """
+        month_before = (self.windows()[0][0] - timedelta(days=1)).replace(day=1)
+        return Span(min(month_before, ALLOCATION_SPAN.start), self.end)
+
     def windows(self) -> list[tuple[date, date]]:
         """List each sample's first day and its rebalance date."""
         return [(date(day.year - self.lookback_years, day.month, 1), day) for day in self.dates()]

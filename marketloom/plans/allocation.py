@@ -12,13 +12,14 @@ from marketloom.operators import baskets, frontier, screening
 from marketloom.operators.baskets import BY_BASKET
 from marketloom.operators.candidates import STANDARD_DRAWS, Draws, scored_candidates
 from marketloom.operators.correlations import full_matrix
+from marketloom.operators.holding import holding_curves
 from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN, Screen
 from marketloom.operators.versions import latest_rows, latest_sets
-from marketloom.periods import ALLOCATION_SPAN, HALF_YEARLY, LATEST_REBALANCE, Schedule, Span
+from marketloom.periods import HALF_YEARLY, LATEST_REBALANCE, Schedule
 from marketloom.plans.ingest import ingest_workbooks
 from marketloom.runtime import checkpointed, concurrently
 from marketloom.sources.keyed_table import REVISION, KeyedTable
-from marketloom.sources.sinks import write_tables
+from marketloom.sources.sinks import write_table, write_tables
 from marketloom.sources.workbooks import PanelLayout, read_workbook_folder
 
 BY_WORKBOOK = ("workbook_id",)
@@ -27,10 +28,9 @@ MAX_BROADCAST_MEMBERS = 1_000_000
 
 @dataclass(frozen=True)
 class Allocation:
-    """Rebalance on `schedule`, from the prices in `span`, on frontiers of `points` points."""
+    """Rebalance on `schedule`, on frontiers of `points` points."""
 
     schedule: Schedule = HALF_YEARLY
-    span: Span = ALLOCATION_SPAN
     points: int = frontier.POINTS
 
 
@@ -44,14 +44,14 @@ def weights_table(spark: SparkSession, path: str, by: Sequence[str] = BY_BASKET)
     return KeyedTable(spark, path, lambda rows: latest_sets(rows, keys, REVISION, "asset_id"))
 
 
-def member_returns(
+def member_histories(
     members: DataFrame,
     prices: DataFrame,
     by: Sequence[str] = BY_BASKET,
-    span: Span = ALLOCATION_SPAN,
+    schedule: Schedule = HALF_YEARLY,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Go from members and prices to `baskets.complete_returns`.
+    """Go from members and prices to the `baskets.complete_histories` that `schedule` needs.
 
     A list of members that is short enough to broadcast weeds out other stocks before any shuffle.
     """
@@ -59,8 +59,8 @@ def member_returns(
     if members.count() <= MAX_BROADCAST_MEMBERS:
         stock = [*universe, "asset_id"]
         prices = prices.join(F.broadcast(members.select(*stock)), stock, "left_semi")
-    returns = screening.stock_returns(prices, span, universe)
-    return baskets.complete_returns(members, returns, by, keep)
+    returns = screening.stock_returns(prices, schedule.price_span, universe)
+    return baskets.complete_histories(members, returns, by, keep)
 
 
 def basket_moments(
@@ -68,13 +68,10 @@ def basket_moments(
     prices: DataFrame,
     by: Sequence[str] = BY_BASKET,
     allocation: Allocation = ROLLING,
-    min_dates: int | None = None,
-    order: str = "asset_id",
 ) -> DataFrame:
-    """Go from members and prices to `baskets.moments`; `order` is a column of `members`."""
-    keep = [] if order == "asset_id" else [order]
-    complete = member_returns(members, prices, by, allocation.span, keep)
-    return baskets.moments(complete, by, allocation.schedule, order, min_dates)
+    """Go from members and prices to `baskets.moments`."""
+    histories = member_histories(members, prices, by, allocation.schedule)
+    return baskets.moments(histories, by, allocation.schedule)
 
 
 def draw_candidates(
@@ -85,11 +82,14 @@ def draw_candidates(
     draws: Draws = STANDARD_DRAWS,
     order: str = "asset_id",
 ) -> DataFrame:
-    """Score random portfolios of every basket, at each rebalance date with two sample dates."""
-    sizes = members.groupBy(*by).agg(F.count_distinct("asset_id").alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 1
-    moments = basket_moments(members, prices, by, allocation, min_dates=2, order=order)
-    return scored_candidates(moments, largest, draws)
+    """Score random portfolios of every basket, at each rebalance date with two sample dates.
+
+    Weights follow `order`, a column of `members`.
+    """
+    keep = [] if order == "asset_id" else [order]
+    histories = member_histories(members, prices, by, allocation.schedule, keep)
+    moments = baskets.factored_moments(histories, by, allocation.schedule, order, min_dates=2)
+    return scored_candidates(moments, draws)
 
 
 def allocate_baskets(
@@ -108,13 +108,27 @@ def allocate_baskets(
     moments = basket_moments(members, prices, BY_BASKET, allocation)
     if only_missing and table.exists():
         moments = moments.join(table.versions(), [*BY_BASKET, "rebalance_date"], "left_anti")
-    frontiers = frontier.trace_frontiers(moments, allocation.points)
-    frontiers = baskets.with_sample_yield(frontiers, yields, allocation.schedule)
-    chosen = frontier.chosen_weights(frontiers)
-    table.upsert(chosen.select(*BY_BASKET, "rebalance_date", "kind", "asset_id", "weight"))
+    table.upsert(_basket_weights(moments, yields, allocation))
     return table.read()
 
 
+def backtest_baskets(
+    members: DataFrame,
+    prices: DataFrame,
+    yields: DataFrame,
+    out_dir: str,
+    allocation: Allocation = ROLLING,
+) -> dict[str, DataFrame]:
+    """Allocate every basket, hold each portfolio until the next rebalance, and write the outcome.
+
+    Replaces the ``weights`` chosen, and the ``curves`` of `holding_curves`.
+    """
+    moments = basket_moments(members, prices, BY_BASKET, allocation)
+    weights = write_table(_basket_weights(moments, yields, allocation), f"{out_dir}/weights")
+    curves = holding_curves(weights, prices, yields, BY_BASKET, allocation.schedule)
+    return {"weights": weights, "curves": write_table(curves, f"{out_dir}/curves")}
+
+
 def screen_universes(
     prices: DataFrame,
     yields: DataFrame,
@@ -200,6 +214,13 @@ def allocate_workbook_folder(
     return allocate_workbooks(workbooks, out_dir, screen, allocation)
 
 
+def _basket_weights(moments: DataFrame, yields: DataFrame, allocation: Allocation) -> DataFrame:
+    frontiers = frontier.trace_frontiers(moments, allocation.points)
+    frontiers = baskets.with_sample_yield(frontiers, yields, allocation.schedule)
+    chosen = frontier.chosen_weights(frontiers)
+    return chosen.select(*BY_BASKET, "rebalance_date", "kind", "asset_id", "weight")
+
+
 def _pick_outputs(picks: DataFrame, by: Sequence[str], screen: Screen) -> dict[str, DataFrame]:
     return {"picks": picks.drop("series"), "correlations": full_matrix(picks, by, screen.picks)}
 

@@ -12,7 +12,7 @@ from marketloom.operators.backtest import CALL_KEY, CONFUSION, MODEL_ASSET, SCOR
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.splits import IS_TEST, LOG_FULL_SPLIT, STANDARD_SPLIT
 from marketloom.queries.features import forward_labels, market_features, market_features_log_full
-from marketloom.runtime import new_folder
+from marketloom.runtime import output_folder
 from marketloom.sources.sinks import write_report
 from marketloom.sources.tables import read_table
 
@@ -107,7 +107,7 @@ def write_prediction_report(
     """Write the CSV of every `interval`-th test month, a column per model, and read it back."""
     features = held_out_features(spark, data_dir)
     report = backtest.prediction_report(_calls(spark, data_dir), features, models, interval)
-    out_dir = out_dir or new_folder(spark, "predictions")
+    out_dir = output_folder(spark, out_dir, "predictions")
     return write_report(report, f"{out_dir}/report")
 
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from marketloom.operators import features, rates, returns, splits
 from marketloom.operators.bars import BAR_KEY, current_closes, period_bars
 from marketloom.operators.features import MODEL_INPUTS, ROLLING_FEATURES, FeatureSpec
-from marketloom.operators.splits import IS_TEST, STANDARD_SPLIT, DateSplit
+from marketloom.operators.splits import IS_TRAIN, STANDARD_SPLIT, DateSplit
 from marketloom.periods import RATE_SPAN
+from marketloom.plans.feature_table import build_feature_table
+from marketloom.runtime import output_folder
 from marketloom.sources.tables import read_table
+from marketloom.sources.workbooks import RateLayout
 
 
 def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,26 @@ def market_features_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.labelled_features(*timing_inputs(spark, data_dir), features.AS_OF)
 
 
+def market_features_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    spec: FeatureSpec = features.STANDARD,
+    layout: RateLayout = RateLayout(),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """`market_features` on bars refreshed from downloads, and on the uploaded rate workbooks."""
+    tables = ("bar_files", "workbooks", "market_bars")
+    inputs = [read_table(spark, data_dir, name) for name in tables]
+    out_dir = output_folder(spark, out_dir, "feature-table")
+    return build_feature_table(*inputs, out_dir, spec, layout)["features"]
+
+
+def join_bars_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features labelled against the rate of the bar's own month end, so that no gap shifts one."""
+    rows = features.month_end_features(*timing_inputs(spark, data_dir))
+    return rows.select(*BAR_KEY, "row_no", "rate_date", *ROLLING_FEATURES, "rf_6m", "label")
+
+
 def weekly_features_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing features of weekly closes built from trades, with each week's cash rate."""
     weekly = period_bars(read_table(spark, data_dir, "price_ticks"), "week")
@@ -111,7 +134,7 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """The cross-validation fold of every training row, as all grid searches use it."""
-    train = split_by_date(spark, data_dir).where(~splits.F.expr(IS_TEST))
+    train = split_by_date(spark, data_dir).where(IS_TRAIN)
     return splits.with_folds(train.select(*BAR_KEY, "label"), folds)
 
 

@@ -157,3 +157,10 @@ WITH train AS (
 )
 SELECT asset_id, bar_date, label, fold::INTEGER AS fold FROM train JOIN seats USING (label, i)
 """
+
+MONTH_END_FEATURES_SQL = f"""
+SELECT asset_id, bar_date, row_no, rate_date, ret, ret_6m, volatility, moving_avg, momentum, rf_6m,
+       (ret_6m > rf_6m)::INTEGER AS label
+FROM ({_SIMPLE_ROLLING}) JOIN ({LOAD_RISK_FREE_RATES_SQL}) ON rate_date = last_day(bar_date)
+WHERE open_px + high_px + low_px + close_px + adj_close + volume + ret_6m + rf_6m IS NOT NULL
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.operators import bars, panels, rates
 from marketloom.periods import BAR_SPAN, RATE_SPAN, Span
 from marketloom.plans import ingest
-from marketloom.runtime import new_folder
+from marketloom.runtime import output_folder
 from marketloom.sources.bar_files import parse_lines, rejected_lines
 from marketloom.sources.tables import read_table
 from marketloom.sources.workbooks import PanelLayout, RateLayout, rejected_workbooks, sheet_rows
@@ -24,10 +24,10 @@ def load_market_bars(
     return bars.with_bar_position(closes).select(*bars.BAR_KEY, "pos", "adj_close")
 
 
-def ingest_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bars in the downloaded CSV files; where downloads overlap, the latest one wins."""
     files = read_table(spark, data_dir, "bar_files")
-    return ingest.ingest_bars(files, new_folder(spark, "bar-files"))["bars"]
+    return ingest.ingest_bars(files, output_folder(spark, out_dir, "bar-files"))["bars"]
 
 
 def bar_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +35,13 @@ def bar_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(parse_lines(read_table(spark, data_dir, "bar_files")))
 
 
-def merge_bar_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_bar_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The stored bars overlaid with the downloaded ones; `origin` tells where each came from."""
     stored = bars.current_bars(read_table(spark, data_dir, "market_bars"))
     files = read_table(spark, data_dir, "bar_files")
-    return ingest.refresh_bars(stored, files, new_folder(spark, "merged-bars"))
+    return ingest.refresh_bars(stored, files, output_folder(spark, out_dir, "merged-bars"))
 
 
 def load_risk_free_rates(spark: SparkSession, data_dir: str, span: Span = RATE_SPAN) -> DataFrame:
@@ -50,16 +52,22 @@ def load_risk_free_rates(spark: SparkSession, data_dir: str, span: Span = RATE_S
     )
 
 
-def ingest_rate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rate_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """One dated rate per row of each uploaded cash-rate workbook."""
     workbooks = read_table(spark, data_dir, "workbooks")
-    return ingest.ingest_workbooks(workbooks, RateLayout(), new_folder(spark, "rates"))["rates"]
+    out_dir = output_folder(spark, out_dir, "rates")
+    return ingest.ingest_workbooks(workbooks, RateLayout(), out_dir)["rates"]
 
 
-def ingest_panel_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_panel_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """One price per cell of each uploaded price workbook, beside its row's index and yield."""
     workbooks = read_table(spark, data_dir, "workbooks")
-    return ingest.ingest_workbooks(workbooks, PanelLayout(), new_folder(spark, "panel"))["panel"]
+    out_dir = output_folder(spark, out_dir, "panel")
+    return ingest.ingest_workbooks(workbooks, PanelLayout(), out_dir)["panel"]
 
 
 def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +90,9 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.period_bars(read_table(spark, data_dir, "price_ticks"), "month")
 
 
-def upsert_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_allocations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The weight history once each set has given way to its latest submitted run, if any."""
     history = read_table(spark, data_dir, "weight_history")
     updates = read_table(spark, data_dir, "weight_updates")
-    return ingest.update_weight_history(history, updates, new_folder(spark, "weight-history"))
+    out_dir = output_folder(spark, out_dir, "weight-history")
+    return ingest.update_weight_history(history, updates, out_dir)

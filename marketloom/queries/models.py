@@ -1,6 +1,7 @@
 """Queries that train, tune and stack timing classifiers on the early years and test on the rest.
 
-The `learner` and `grid` arguments hold each query's settings.
+The `learner` and `grid` arguments hold each query's settings. A search writes its ``cells`` and its
+best ``model`` under `out_dir`, where `learning.store.load_model` finds the latter.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from marketloom.operators.features import MODEL_INPUTS
 from marketloom.operators.splits import IS_TEST, IS_TRAIN
 from marketloom.plans import scoring
 from marketloom.queries.features import forward_labels, split_by_date
-from marketloom.runtime import checkpointed, new_folder
+from marketloom.runtime import checkpointed, output_folder
 
 Grid = Mapping[str, Sequence[Any]]
 
@@ -125,7 +126,7 @@ def knn_pooled(
 def nearest_neighbours_approx(
     spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """Five close training rows per test row; on a large pool it skips the less likely tiles."""
+    """Five close training rows per test row, from a search that skips the less likely tiles."""
     found = POOLED_KNN.search(*_train_and_test(split_by_date(spark, data_dir)), reach=reach)
     return found.select(*BAR_KEY, F.posexplode("neighbours").alias("at", "neighbour")).select(
         *BAR_KEY,
@@ -153,49 +154,69 @@ def forward_logistic_forecast(
 
 
 def tune_random_forest(
-    spark: SparkSession, data_dir: str, grid: Grid = catalogue.FOREST_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Grid = catalogue.FOREST_GRID,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The fold accuracies of each forest in the grid; the best is refitted and saved."""
-    return _tuned(spark, data_dir, Search(FOREST, grid))
+    return _tuned(spark, data_dir, Search(FOREST, grid), out_dir)
 
 
 def tune_gradient_boosting(
-    spark: SparkSession, data_dir: str, grid: Grid = catalogue.BOOSTING_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Grid = catalogue.BOOSTING_GRID,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The fold accuracies of each boosting setting in the grid; the best is refitted and saved."""
-    return _tuned(spark, data_dir, Search(BOOSTING, grid))
+    return _tuned(spark, data_dir, Search(BOOSTING, grid), out_dir)
 
 
 def tune_logistic_regression(
-    spark: SparkSession, data_dir: str, grid: Grid = catalogue.LOGISTIC_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Grid = catalogue.LOGISTIC_GRID,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The fold accuracies of each penalty in the grid; the best is refitted and saved."""
-    return _tuned(spark, data_dir, Search(LOGISTIC, grid))
+    return _tuned(spark, data_dir, Search(LOGISTIC, grid), out_dir)
 
 
-def tune_svm(spark: SparkSession, data_dir: str, grid: Grid = catalogue.SVM_GRID) -> DataFrame:
+def tune_svm(
+    spark: SparkSession, data_dir: str, grid: Grid = catalogue.SVM_GRID, out_dir: str | None = None
+) -> DataFrame:
     """The fold accuracies of each SVM in the grid; the best is refitted and saved."""
-    return _tuned(spark, data_dir, Search(LINEAR_SVM, grid))
+    return _tuned(spark, data_dir, Search(LINEAR_SVM, grid), out_dir)
 
 
-def tune_knn(spark: SparkSession, data_dir: str, grid: Grid = catalogue.KNN_GRID) -> DataFrame:
+def tune_knn(
+    spark: SparkSession, data_dir: str, grid: Grid = catalogue.KNN_GRID, out_dir: str | None = None
+) -> DataFrame:
     """The fold accuracies of each metric, k and vote; the best is refitted and saved."""
-    return _tuned(spark, data_dir, Search(POOLED_KNN, grid))
+    return _tuned(spark, data_dir, Search(POOLED_KNN, grid), out_dir)
 
 
 def tune_neural_network(
-    spark: SparkSession, data_dir: str, grid: Grid = catalogue.NETWORK_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Grid = catalogue.NETWORK_GRID,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The fold accuracies of each network in the grid; the best is refitted and saved."""
-    return _tuned(spark, data_dir, Search(NETWORK, grid))
+    return _tuned(spark, data_dir, Search(NETWORK, grid), out_dir)
 
 
 def tune_mllib_classifier(
-    spark: SparkSession, data_dir: str, estimator: Estimator | None = None, grid: Grid = TREE_GRID
+    spark: SparkSession,
+    data_dir: str,
+    estimator: Estimator | None = None,
+    grid: Grid = TREE_GRID,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The same search for any MLlib classifier, by default a single decision tree."""
     learner = MllibLearner(estimator or DecisionTreeClassifier(seed=SEED))
-    return _tuned(spark, data_dir, Search(learner, grid))
+    return _tuned(spark, data_dir, Search(learner, grid), out_dir)
 
 
 def stacking_ensemble(
@@ -210,9 +231,12 @@ def stacking_ensemble(
     return scored.select(*BAR_KEY, "label", *members, "probability", "prediction")
 
 
-def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every row scored by three models that went through storage, as a later run would score."""
-    rows, out_dir = checkpointed(split_by_date(spark, data_dir)), new_folder(spark, "saved-models")
+    rows = checkpointed(split_by_date(spark, data_dir))
+    out_dir = output_folder(spark, out_dir, "saved-models")
     scoring.train_and_save(rows.where(IS_TRAIN), SAVED_MODELS, f"{out_dir}/models")
     history = rows.select(*BAR_KEY, F.expr(IS_TEST).alias("is_test"), "label", *MODEL_INPUTS)
     scored = scoring.score_saved(history, f"{out_dir}/models", list(SAVED_MODELS), out_dir)
@@ -229,6 +253,6 @@ def _tested(split: DataFrame, learner: Learner, *outputs: Column | str) -> DataF
     return learner.fit(train).transform(test).select(*BAR_KEY, "label", *outputs)
 
 
-def _tuned(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
+def _tuned(spark: SparkSession, data_dir: str, search: Search, out_dir: str | None) -> DataFrame:
     train = checkpointed(split_by_date(spark, data_dir).where(IS_TRAIN))
-    return scoring.tune_and_save(train, search, new_folder(spark, "tuning"))
+    return scoring.tune_and_save(train, search, output_folder(spark, out_dir, "tuning"))

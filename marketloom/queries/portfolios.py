@@ -9,40 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators import baskets, candidates, frontier, panels, screening, weights
 from marketloom.operators.baskets import BY_BASKET
 from marketloom.operators.candidates import STANDARD_DRAWS, Draws
-from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN
+from marketloom.operators.screening import BY_MARKET
 from marketloom.periods import ALLOCATION_SPAN, HALF_YEARLY, Schedule
 from marketloom.plans import allocation
-from marketloom.plans.allocation import LATEST
+from marketloom.plans.allocation import LATEST, ROLLING, Allocation
 from marketloom.queries.screens import screening_returns, stock_inputs
-from marketloom.runtime import checkpointed, new_folder
+from marketloom.runtime import checkpointed, output_folder
 from marketloom.sources.tables import PANEL_STOCKS, read_table
 
 _POINT = (*BY_BASKET, "rebalance_date", "point_id", "target_ret", "risk")
+_CANDIDATE = ("asset_ids", "weights", "annual_ret", "risk", "ratio")
 _SHEET_WEIGHT = ("kind", "column_no", "stock_name", "pick_rank", "weight")
 
 
 def basket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' log returns on just those dates when the whole basket has one."""
-    return _complete(spark, data_dir).drop("n_members")
+    return (
+        _histories(spark, data_dir)
+        .selectExpr("*", "inline(series)")
+        .select(*BY_BASKET, "price_date", "asset_id", "ret")
+    )
 
 
 def rebalance_windows(
     spark: SparkSession, data_dir: str, schedule: Schedule = HALF_YEARLY
 ) -> DataFrame:
     """Per basket and rebalance date, the data in the sample and the cash rate then in force."""
-    complete = basket_returns(spark, data_dir)
-    windows = baskets.sample_windows(_members(spark, data_dir), complete, BY_BASKET, schedule)
+    histories = _histories(spark, data_dir, schedule)
+    windows = baskets.sample_windows(_members(spark, data_dir), histories, BY_BASKET, schedule)
     return baskets.with_sample_yield(windows, read_table(spark, data_dir, "bond_yields"), schedule)
 
 
 def basket_mean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's average return over the sample behind each rebalance date."""
-    return baskets.mean_returns(_complete(spark, data_dir))
+    return baskets.mean_returns(_histories(spark, data_dir))
 
 
 def basket_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' monthly covariances over the sample behind each rebalance date."""
-    return baskets.covariances(_complete(spark, data_dir))
+    return baskets.covariances(_histories(spark, data_dir))
 
 
 def score_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,16 @@ def candidate_portfolios(
     """The cloud of random portfolios of the screen's picks, for plotting under their frontier."""
     picks, prices = _picks(spark, data_dir, ()), _prices(spark, data_dir)
     cloud = allocation.draw_candidates(picks, prices, (), draws=draws, order="pick_rank")
-    return cloud.select("point_id", "asset_ids", "weights", "annual_ret", "risk", "ratio")
+    return cloud.select("point_id", *_CANDIDATE)
+
+
+def rolling_candidate_portfolios(
+    spark: SparkSession, data_dir: str, plan: Allocation = ROLLING, draws: Draws = STANDARD_DRAWS
+) -> DataFrame:
+    """The cloud of `candidate_portfolios` at every rebalance date, drawn afresh for each."""
+    picks, prices = _picks(spark, data_dir, ()), _prices(spark, data_dir)
+    clouds = allocation.draw_candidates(picks, prices, (), plan, draws, order="pick_rank")
+    return clouds.select("rebalance_date", "point_id", "n_dates", *_CANDIDATE)
 
 
 def sampled_min_variance(
@@ -65,8 +79,9 @@ def sampled_min_variance(
 ) -> DataFrame:
     """The safest random portfolio of each market's picks; a sanity check that needs no solver."""
     picks, prices = _picks(spark, data_dir, BY_MARKET), _prices(spark, data_dir)
-    moments = allocation.basket_moments(picks, prices, BY_MARKET, LATEST, order="pick_rank")
-    safest = candidates.least_risky_candidates(moments, BY_MARKET, STANDARD_SCREEN.picks, draws)
+    histories = allocation.member_histories(picks, prices, BY_MARKET, keep=["pick_rank"])
+    moments = baskets.factored_moments(histories, BY_MARKET, LATEST.schedule, order="pick_rank")
+    safest = candidates.least_risky_candidates(moments, BY_MARKET, draws)
     return safest.select(*BY_MARKET, "asset_ids", "weights", "annual_ret", "risk")
 
 
@@ -80,6 +95,14 @@ def efficient_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.efficient_points(_frontiers(spark, data_dir)).select(*_POINT, "is_min_variance")
 
 
+def frontier_chart_points(
+    spark: SparkSession, data_dir: str, plan: Allocation = ROLLING
+) -> DataFrame:
+    """All that a frontier's chart shows: its points, flagged if efficient or chosen, and `rf`."""
+    points = frontier.marked_points(_frontiers_with_cash(spark, data_dir, plan))
+    return points.select(*_POINT, "rf", "is_efficient", "is_min_variance", "is_max_sharpe")
+
+
 def min_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safest point of each frontier, its weights rounded to six decimals."""
     safest = frontier.min_variance_points(_frontiers(spark, data_dir))
@@ -97,30 +120,47 @@ def capital_allocation_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.allocation_lines(_frontiers_with_cash(spark, data_dir))
 
 
-def rolling_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_allocation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run `allocation.allocate_baskets` on the users' baskets, and return the stored weights."""
-    members, path = _members(spark, data_dir), new_folder(spark, "basket-weights")
+    members, path = _members(spark, data_dir), output_folder(spark, out_dir, "basket-weights")
     return allocation.allocate_baskets(members, *stock_inputs(spark, data_dir), path)
 
 
-def screen_and_allocate(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_backtest(
+    spark: SparkSession, data_dir: str, plan: Allocation = ROLLING, out_dir: str | None = None
+) -> DataFrame:
+    """What the portfolios of `rolling_allocation` went on to earn, beside the index and cash."""
+    members, out_dir = _members(spark, data_dir), output_folder(spark, out_dir, "basket-backtest")
+    stored = allocation.backtest_baskets(members, *stock_inputs(spark, data_dir), out_dir, plan)
+    return stored["curves"]
+
+
+def screen_and_allocate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run `allocation.allocate_markets`, and return the stored weights of each market's picks."""
-    out_dir = new_folder(spark, "market-allocation")
+    out_dir = output_folder(spark, out_dir, "market-allocation")
     stored = allocation.allocate_markets(*stock_inputs(spark, data_dir), out_dir)["weights"]
     return stored.select(*BY_MARKET, "rebalance_date", "kind", "asset_id", "pick_rank", "weight")
 
 
-def workbook_screen_and_allocate(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_screen_and_allocate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run `allocation.allocate_workbooks` on the uploads, and return the stored weights."""
     workbooks = read_table(spark, data_dir, "workbooks")
-    stored = allocation.allocate_workbooks(workbooks, new_folder(spark, "workbook-allocation"))
+    out_dir = output_folder(spark, out_dir, "workbook-allocation")
+    stored = allocation.allocate_workbooks(workbooks, out_dir)
     return stored["weights"].select("workbook_id", *_SHEET_WEIGHT)
 
 
-def panel_screen_and_allocate(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_screen_and_allocate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run `allocation.allocate_sheets` on the stored wide sheets, and return the weights."""
     quotes = panels.stock_quotes(read_table(spark, data_dir, "wide_panel"), PANEL_STOCKS)
-    stored = allocation.allocate_sheets(quotes, new_folder(spark, "sheet-allocation"), ["sheet_id"])
+    out_dir = output_folder(spark, out_dir, "sheet-allocation")
+    stored = allocation.allocate_sheets(quotes, out_dir, ["sheet_id"])
     return stored["weights"].select("sheet_id", *_SHEET_WEIGHT)
 
 
@@ -132,8 +172,9 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stock_prices")
 
 
-def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return allocation.member_returns(_members(spark, data_dir), _prices(spark, data_dir))
+def _histories(spark: SparkSession, data_dir: str, schedule: Schedule = HALF_YEARLY) -> DataFrame:
+    members, prices = _members(spark, data_dir), _prices(spark, data_dir)
+    return allocation.member_histories(members, prices, BY_BASKET, schedule)
 
 
 def _picks(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
@@ -141,10 +182,13 @@ def _picks(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
     return checkpointed(screened.select(*by, "asset_id", "pick_rank"))
 
 
-def _frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frontier.trace_frontiers(baskets.moments(_complete(spark, data_dir)))
+def _frontiers(spark: SparkSession, data_dir: str, plan: Allocation = ROLLING) -> DataFrame:
+    moments = baskets.moments(_histories(spark, data_dir, plan.schedule), BY_BASKET, plan.schedule)
+    return frontier.trace_frontiers(moments, plan.points)
 
 
-def _frontiers_with_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+def _frontiers_with_cash(
+    spark: SparkSession, data_dir: str, plan: Allocation = ROLLING
+) -> DataFrame:
     yields = read_table(spark, data_dir, "bond_yields")
-    return baskets.with_sample_yield(_frontiers(spark, data_dir), yields, HALF_YEARLY)
+    return baskets.with_sample_yield(_frontiers(spark, data_dir, plan), yields, plan.schedule)

@@ -12,7 +12,7 @@ from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN, Screen
 from marketloom.operators.tiles import packed_series
 from marketloom.periods import SCREEN_SPAN
 from marketloom.plans.allocation import screen_universes
-from marketloom.runtime import new_folder
+from marketloom.runtime import output_folder
 from marketloom.sources.tables import read_table
 
 
@@ -54,18 +54,18 @@ def diversification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_assets(
-    spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN
+    spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN, out_dir: str | None = None
 ) -> DataFrame:
     """The screen's picks with all stocks as one universe; their correlations are stored too."""
-    out_dir = new_folder(spark, "screen")
+    out_dir = output_folder(spark, out_dir, "screen")
     return screen_universes(*stock_inputs(spark, data_dir), out_dir, screen=screen)["picks"]
 
 
 def screen_assets_by_market(
-    spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN
+    spark: SparkSession, data_dir: str, screen: Screen = STANDARD_SCREEN, out_dir: str | None = None
 ) -> DataFrame:
     """`screen_assets` with each market as a universe of its own."""
-    out_dir = new_folder(spark, "market-screens")
+    out_dir = output_folder(spark, out_dir, "market-screens")
     return screen_universes(*stock_inputs(spark, data_dir), out_dir, BY_MARKET, screen)["picks"]
 
 

@@ -9,51 +9,67 @@ from marketloom.operators.splits import IS_TRAIN
 from marketloom.queries.backtests import held_out_features
 from marketloom.queries.features import split_by_date
 from marketloom.queries.models import LOGISTIC
-from marketloom.runtime import checkpointed, new_folder
+from marketloom.runtime import checkpointed, new_folder, output_folder
 from marketloom.sources.tables import read_table
 from marketloom.streaming import ingest, timing
 from marketloom.streaming.feeds import replay_table
 
 
-def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """`ingestion.monthly_bars`, reached batch by batch in the order that ticks arrived."""
     ticks = _replay(spark, data_dir, "price_ticks")
-    return ingest.maintain_bars(ticks, new_folder(spark, "live-bars")).drained()
+    return ingest.maintain_bars(ticks, output_folder(spark, out_dir, "live-bars")).drained()
 
 
-def stream_bar_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bar_file_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """`ingestion.ingest_bar_files`, reached a few files at a time."""
     files = _replay(spark, data_dir, "bar_files")
-    return ingest.maintain_downloaded_bars(files, new_folder(spark, "live-downloads")).drained()
+    out_dir = output_folder(spark, out_dir, "live-downloads")
+    return ingest.maintain_downloaded_bars(files, out_dir).drained()
 
 
-def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """`features.rolling_features`, reached by revising rows as bars come in."""
     bars = _replay(spark, data_dir, "market_bars")
-    return timing.maintain_features(bars, new_folder(spark, "live-features")).drained()
+    return timing.maintain_features(bars, output_folder(spark, out_dir, "live-features")).drained()
 
 
-def stream_timing_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_timing_decisions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The decisions left standing once a fixed logistic model has seen every bar come in."""
 
     def train() -> Model:
         return LOGISTIC.fit(checkpointed(split_by_date(spark, data_dir).where(IS_TRAIN)))
 
     bars = _replay(spark, data_dir, "market_bars")
-    rate_sheet, out_dir = read_table(spark, data_dir, "rate_sheet"), new_folder(spark, "live-calls")
+    rate_sheet = read_table(spark, data_dir, "rate_sheet")
+    out_dir = output_folder(spark, out_dir, "live-calls")
     return timing.maintain_decisions(bars, rate_sheet, train, out_dir).drained()
 
 
-def stream_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_performance_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """`backtests.performance_summary`, reached by scoring calls as they come in."""
     calls, held_out = _replay(spark, data_dir, "timing_calls"), held_out_features(spark, data_dir)
-    return timing.maintain_performance(calls, held_out, new_folder(spark, "live-summary")).drained()
+    out_dir = output_folder(spark, out_dir, "live-summary")
+    return timing.maintain_performance(calls, held_out, out_dir).drained()
 
 
-def stream_upsert_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_allocations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """`ingestion.upsert_allocations`, reached by applying runs piece by piece."""
     history = read_table(spark, data_dir, "weight_history")
-    updates, out_dir = _replay(spark, data_dir, "weight_updates"), new_folder(spark, "live-weights")
+    updates = _replay(spark, data_dir, "weight_updates")
+    out_dir = output_folder(spark, out_dir, "live-weights")
     return ingest.maintain_weight_history(history, updates, out_dir).drained()
 
 

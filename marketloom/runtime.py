@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 import tempfile
 import threading
 import uuid
@@ -18,7 +19,6 @@ T = TypeVar("T")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 MAX_TASKS_PER_CORE = 4
-TINY_BYTES = 256 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,6 +42,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/marketloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """Return `out_dir`, or without one a `new_folder`, which is logged so that it can be found."""
+    if not out_dir:
+        out_dir = new_folder(spark, purpose)
+        logging.getLogger(__name__).warning("no out_dir was given; writing to %s", out_dir)
+    return out_dir
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive the loss of any executor."""
     shared_root(rows.sparkSession)
@@ -74,11 +82,6 @@ def partitioned_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Tell, from file sizes and without running a job, whether one task is plenty for `rows`."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= TINY_BYTES
-
-
 def on_every_core(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores; leave a larger one unshuffled."""
     wanted = cores(scan.sparkSession)

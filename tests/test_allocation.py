@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,13 +90,98 @@ def test_candidates_can_be_drawn_for_any_baskets_and_dates(spark, data_dir, retu
         np.testing.assert_allclose(points.risk, risks_of(np.stack(points.weights), covariance))
 
 
-def test_a_basket_larger_than_declared_is_refused(spark):
-    moments = spark.sql(
-        "SELECT array(1L, 2L) asset_ids, array(0D, 0D) mean_rets,"
-        " array(array(1D, 0D), array(0D, 1D)) covariances"
+def test_every_rebalance_date_has_a_cloud_of_its_own(spark, data_dir, returns):
+    draws = candidates.Draws(4)
+    clouds = portfolios.rolling_candidate_portfolios(spark, data_dir, draws=draws).toPandas()
+    picks = sql_frame(screens_sql.SCREEN_ASSETS_SQL, data_dir).sort_values("pick_rank").asset_id
+    for day in Schedule().dates():
+        n_dates, means, covariance = brute_force.annual_moments(returns[picks], day)
+        cloud = clouds[clouds.rebalance_date == day]
+        assert sorted(cloud.point_id) == list(range(9 * (n_dates >= 2)))
+        if n_dates >= 2:
+            weights = np.stack(cloud.weights)
+            assert set(cloud.n_dates) == {n_dates}
+            np.testing.assert_allclose(cloud.annual_ret, weights @ means)
+            np.testing.assert_allclose(cloud.risk, risks_of(weights, covariance))
+    assert clouds[clouds.point_id < 4].weights.map(tuple).is_unique
+
+
+@pytest.fixture(scope="module")
+def long_history(spark):
+    """Made-up prices of 70 stocks from 2000 to 2025, with their log returns [date, stock]."""
+    days = pd.date_range("2000-01-31", "2025-06-30", freq="ME")
+    wide = pd.DataFrame(np.random.default_rng(4).normal(0.005, 0.05, (len(days), 70)), days)
+    quotes = np.exp(wide.cumsum()).stack().items()
+    rows = [(stock, 1, day.date(), price) for (day, stock), price in quotes]
+    return spark.createDataFrame(rows, SCHEMAS["stock_prices"]), wide
+
+
+def test_candidates_can_be_drawn_for_baskets_of_any_size(spark, long_history):
+    prices, wide = long_history
+    rows = [(size, stock) for size in (1, 40, 70) for stock in range(size)]
+    members = spark.createDataFrame(rows, SCHEMAS["basket_members"])
+    cloud = allocation.draw_candidates(members, prices, draws=candidates.Draws(20)).toPandas()
+
+    assert dict(cloud.basket_id.value_counts()) == {1: 21, 40: 60, 70: 90}
+    for size, points in cloud.groupby("basket_id"):
+        _, means, covariance = brute_force.annual_moments(wide.iloc[:, :size], LAST_DATE)
+        np.testing.assert_allclose(points.annual_ret, np.stack(points.weights) @ means)
+        np.testing.assert_allclose(points.risk, risks_of(np.stack(points.weights), covariance))
+
+
+@pytest.mark.parametrize(("day", "years"), [(date(2024, 12, 31), 5), (date(2014, 10, 31), 10)])
+def test_samples_follow_any_schedule(spark, long_history, tmp_path, day, years):
+    prices, wide = long_history
+    members = spark.createDataFrame([(1, stock) for stock in range(4)], SCHEMAS["basket_members"])
+    no_yields = spark.createDataFrame([], SCHEMAS["bond_yields"])
+    plan = allocation.Allocation(Schedule(day, day, lookback_years=years))
+    stored = allocation.allocate_baskets(members, prices, no_yields, str(tmp_path), plan)
+
+    sample = wide.loc[f"{day.year - years}-{day.month}" : str(day), :3]
+    _, risks, weights = brute_force.least_risk(sample.mean().to_numpy(), sample.cov().to_numpy())
+    assert len(sample) == 12 * years + 1
+    assert column(stored, "weight", "asset_id") == pytest.approx(weights[risks.argmin()], abs=1e-6)
+
+
+def test_held_portfolios_grow_with_their_latest_usable_prices(spark, odd_dir, tmp_path):
+    curves = portfolios.allocation_backtest(spark, odd_dir, out_dir=str(tmp_path)).toPandas()
+    weights = portfolios.rolling_allocation(spark, odd_dir).toPandas()
+    quotes = sql_frame("FROM stock_prices ORDER BY price_date", odd_dir)
+    prices = dict(list(quotes.groupby("asset_id")))
+    yields = sql_frame("FROM bond_yields ORDER BY yield_date", odd_dir)
+    ends = dict(pairwise(Schedule().dates()))
+
+    def latest(days, values, day, above=0):
+        usable = values[(days <= day) & (values > above) & np.isfinite(values)]
+        return usable.iloc[-1] if len(usable) else np.nan
+
+    def growth(days, values, start):
+        return latest(days, values, ends[start]) / latest(days, values, start)
+
+    key, expected = ["basket_id", "kind", "rebalance_date"], []
+    for (*curve, start), held in weights[weights.rebalance_date.isin(ends)].groupby(key):
+        grown = [growth(prices[at].price_date, prices[at].price, start) for at in held.asset_id]
+        cash = 1 + latest(yields.yield_date, yields.bond_yield, start, above=-np.inf) / 2
+        factors = held.weight @ grown, growth(yields.yield_date, yields.index_level, start), cash
+        expected.append((*curve, start, ends[start], *np.log(factors)))
+    expected = pd.DataFrame(expected, columns=curves.columns[:7])
+    sums = expected.groupby(key[:2])[list(curves.columns[4:7])].cumsum().add_prefix("cum_")
+    assert len(expected) > 20
+    pd.testing.assert_frame_equal(curves.sort_values(key, ignore_index=True), expected.join(sums))
+
+
+def test_every_uploaded_workbook_gets_whole_portfolios_of_its_picks(spark, data_dir, tmp_path):
+    stored = portfolios.workbook_screen_and_allocate(spark, data_dir, str(tmp_path))
+    weights, picks = stored.toPandas(), spark.read.parquet(f"{tmp_path}/picks").toPandas()
+    pick = ["workbook_id", "column_no", "stock_name", "pick_rank"]
+
+    assert stored.schema.toDDL() == (
+        "workbook_id BIGINT,kind STRING,column_no INT,stock_name STRING,pick_rank INT,weight DOUBLE"
     )
-    with pytest.raises(Exception, match="more than 1 members"):
-        candidates.scored_candidates(moments, max_members=1).collect()
+    assert len(weights.merge(picks, on=pick)) == len(weights) > 0
+    for (workbook_id, _), held in weights.groupby(["workbook_id", "kind"]):
+        assert len(held) == (picks.workbook_id == workbook_id).sum() <= 5
+        assert held.weight.min() >= 0 and held.weight.sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_each_markets_picks_get_their_optimal_weights(spark, data_dir, returns, market_picks):

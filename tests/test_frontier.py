@@ -131,6 +131,22 @@ def test_efficient_branch(spark, folder, points):
     assert_same_points(portfolios.efficient_branch(spark, folder), upper, "is_min_variance")
 
 
+def test_frontier_chart_points(spark, folder, points):
+    chart = portfolios.frontier_chart_points(spark, folder)
+    first = points.join(safest_of(points).set_index(BASKET_DATE).point_id, BASKET_DATE, rsuffix="_")
+    flags = {
+        "is_efficient": points.point_id >= first.point_id_,
+        "is_min_variance": points.index.isin(safest_of(points).index),
+        "is_max_sharpe": points.index.isin(best_of(points).index),
+    }
+    assert_same_points(chart, points.assign(**flags), "rf", *flags)
+
+
+def test_a_solve_that_runs_out_of_steps_gives_no_weights(monkeypatch):
+    monkeypatch.setattr("marketloom.kernels.least_risk._STEPS_PER_MEMBER", 0)
+    assert np.isnan(frontier_weights(np.array([[0.1, 0.2]]), np.eye(2)[None], 5)).all()
+
+
 def test_min_variance_portfolio(spark, folder, points):
     assert_same_points(portfolios.min_variance_portfolio(spark, folder), safest_of(points))
 

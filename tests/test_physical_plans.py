@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from marketloom import runtime
+from marketloom.operators import baskets, weights
 from marketloom.queries import backtests, features, ingestion, portfolios, screens
 
 
@@ -39,7 +43,7 @@ IN_TILES = [
 @pytest.mark.parametrize("query", IN_THE_JVM + IN_TILES, ids=lambda query: query.__name__)
 def test_joins_are_on_keys_and_python_runs_only_on_tiles(plan_of, query):
     plan = plan_of(query)
-    for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+    for unwanted in ("CartesianProduct", "NestedLoopJoin", "ShuffledHashJoin", "EvalPython"):
         assert unwanted not in plan
     assert ("MapInArrow" in plan) == (query in IN_TILES)
 
@@ -54,9 +58,26 @@ def test_filters_and_projections_reach_the_scan(plan_of):
 
 def test_all_windows_of_the_feature_table_share_one_shuffle(plan_of):
     plan = plan_of(features.market_features)
-    assert plan.count("Arguments: hashpartitioning") == 2
+    assert plan.count("Arguments: hashpartitioning(asset_id") == 2
     assert "SinglePartition" not in plan
 
 
 def test_a_shortlist_is_cut_before_its_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of(screens.top_assets)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "most"),
+    [
+        (portfolios.efficient_frontier, "basket_members", 3),
+        (portfolios.score_portfolios, "weight_history", 2),
+    ],
+)
+def test_a_job_scans_its_members_few_times_in_all(plan_of, monkeypatch, query, table, most):
+    def explained_and_checkpointed(rows):
+        rows.explain("formatted")
+        return runtime.checkpointed(rows)
+
+    for module in (baskets, weights):
+        monkeypatch.setattr(module, "checkpointed", explained_and_checkpointed)
+    assert 1 <= len(re.findall(f"Location: .*{table}", plan_of(query))) <= most

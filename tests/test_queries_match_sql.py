@@ -38,6 +38,7 @@ STATED_IN_SQL = {
     features.market_features_log_full: features_sql.MARKET_FEATURES_LOG_FULL_SQL,
     features.market_features_log_recent: features_sql.MARKET_FEATURES_LOG_RECENT_SQL,
     features.market_features_asof: features_sql.MARKET_FEATURES_ASOF_SQL,
+    features.join_bars_and_rates: features_sql.MONTH_END_FEATURES_SQL,
     features.weekly_features_from_ticks: features_sql.WEEKLY_FEATURES_FROM_TICKS_SQL,
     features.forward_labels: features_sql.FORWARD_LABELS_SQL,
     features.split_by_date: features_sql.SPLIT_BY_DATE_SQL,

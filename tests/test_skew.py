@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marketloom.kernels.correlation import correlate
 from marketloom.operators import baskets, correlations, screening, skew, tiles
 from marketloom.periods import SCREEN_SPAN
-from marketloom.plans.allocation import member_returns
-from marketloom.queries import portfolios_sql, screens_sql
+from marketloom.plans.allocation import member_histories
+from marketloom.queries import portfolios, portfolios_sql, screens_sql
 from marketloom.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
 
@@ -30,6 +30,27 @@ def test_only_the_hot_key_is_split_and_copied(spark, skewed):
     assert_same_rows(joined, skewed.join(bounded, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, skewed, how):
+    table = spark.range(-1, 400).selectExpr("id AS key", "2 * id AS value")
+    for size in (401, skew.MAX_BROADCAST_ROWS + 1):
+        found = skew.lookup(skewed, table, size, ["key"], ["id"], how)
+        assert_same_rows(found, skewed.join(table, "key", how))
+
+
+def test_a_basket_in_several_lanes_keeps_the_same_dates(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(baskets, "MEMBERS_PER_LANE", 2)
+    expected = run_sql(portfolios_sql.BASKET_RETURNS_SQL, odd_dir)
+    assert_same_rows(portfolios.basket_returns(spark, odd_dir), expected)
+
+
+def test_copies_of_a_stock_tie_exactly_in_a_large_tile():
+    returns = np.random.default_rng(2).normal(0, 0.05, (131, 121))
+    returns[[64, 130]] = returns[3]
+    _, found = correlate(returns, returns)
+    assert (found[[64, 130]] == found[3]).all() and (found == found.T).all()
+
+
 def test_group_totals_reach_every_row(skewed):
     totalled = skew.with_group_totals(skewed, ["key"], [F.sum("id").alias("total")], ["id"])
     expected = skewed.selectExpr("key", "id", "sum(id) OVER (PARTITION BY key) AS total")
@@ -71,6 +92,6 @@ def test_small_tiles_give_the_same_covariances(spark, odd_dir, side):
         read_table(spark, odd_dir, name) for name in ("basket_members", "stock_prices")
     )
     assert_same_rows(
-        baskets.covariances(member_returns(members, prices), side=side),
+        baskets.covariances(member_histories(members, prices), side=side),
         run_sql(portfolios_sql.BASKET_COVARIANCES_SQL, odd_dir),
     )
