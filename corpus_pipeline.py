@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.llm import exact_dedup, mixing, packing, simhash, toxicity
 from marketloom.llm.corpus import read_corpus_table
 from marketloom.llm.queries import SOURCE_WEIGHTS, toxicity_tagger
-from marketloom.runtime import new_folder
+from marketloom.runtime import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     Each result is written as Parquet to a new folder ``out_dir/<stage>``, and the next stage reads
     it from there. By default `out_dir` is a new folder under the cluster's checkpoint folder.
     """
-    out_dir = out_dir or new_folder(spark, "corpus")
+    out_dir = output_folder(spark, out_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)

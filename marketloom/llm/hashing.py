@@ -7,9 +7,11 @@ from collections.abc import Collection, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-# Odd 64-bit multipliers: the golden ratio, and the two of the SplitMix64 generator.
+from marketloom.kernels.numeric import scrambled
+
+# Odd 64-bit multipliers: the golden ratio, and one of the SplitMix64 generator.
 _BASE = 0x9E3779B97F4A7C15
-_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_MIXER = 0xBF58476D1CE4E5B9
 
 
 def decoded(texts: pa.Array) -> list[str]:
@@ -32,17 +34,9 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """Map integers one to one onto 64-bit values that look random."""
-    mixed = values.astype(np.uint64) + _BASE
-    for multiplier in _MIXERS:
-        mixed = (mixed ^ mixed >> 30) * multiplier
-    return mixed ^ mixed >> 31
-
-
 def feature_buckets(hashes: np.ndarray, kind: int, bits: int) -> np.ndarray:
     """Deal hashes into ``2 ** bits`` buckets, differently for each `kind` of feature."""
-    multiplier = pow(_MIXERS[0], kind + 1, 2**64)
+    multiplier = pow(_MIXER, kind + 1, 2**64)
     return (hashes * multiplier >> 64 - bits).view(np.int64)
 
 

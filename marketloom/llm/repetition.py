@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.kernels.numeric import scrambled
 from marketloom.llm.batches import per_text, struct_array
 from marketloom.llm.corpus import whole_rows
-from marketloom.llm.hashing import rolling_hashes, scrambled
+from marketloom.llm.hashing import rolling_hashes
 
 # Characters that mark up or decorate text, and are rare in prose.
 SYMBOLS = b"#*$%&|<>"
