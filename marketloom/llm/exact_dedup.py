@@ -23,6 +23,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Of equal texts, the row with the most code points stays, then that of the smallest id, with
     null ids last. Null, empty and blank texts are all equal, and long texts are compared whole.
     Repeated rows are each returned and counted, and only one of them is kept.
+    Further columns are ignored, and no rows give no rows.
     """
     probed = DigestIndex.of(docs).repeated().probe(docs.select("doc_id", "text"))
     entries = checkpointed(

@@ -56,6 +56,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: Mixing = Mixing()) -
     Null is a source like any other, and ids may be null. Rows equal in id, text and source count as
     one document. Null and blank texts have size 0 and are not taken; long texts are never cut.
     Neither row order nor partitioning changes the result.
+    Further columns are ignored, and no rows give no rows.
     """
     sized = docs.select(_stratum(), document_key(), word_count()).toDF("stratum", "key", "size")
     sized = checkpointed(sized.distinct())

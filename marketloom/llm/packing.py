@@ -60,6 +60,7 @@ def pack_documents(
     for ``capacity`` tokens. Repeated rows are each packed, numbered by ``copy``, and ids may be
     null. A row without tokens has one piece of length 0 in no sequence. Ties go by id, so neither
     row order nor partitioning changes the result.
+    Further columns are ignored, and no rows give no rows.
     """
     costs, longest = dict(settings.costs), max(settings.costs)
     size = F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0))

@@ -94,6 +94,7 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Null, empty and blank texts have no features and get the score of the bias. Ids are only
     copied: they may be null, and repeated rows are each returned.
+    Further columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", model.score(docs.sparkSession).alias("score"))
 

@@ -56,6 +56,7 @@ def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(
     Characters are code points, and all occurrences of a repeated n-gram count, the first too. A
     null or blank text has zero of everything, and so fails for its length. Long texts are measured
     whole. Ids are only copied: they may be null, and repeated rows are each returned.
+    Further columns are ignored, and no rows give no rows.
     """
     return _judged(docs.select("doc_id", "text"), rules)
 

@@ -55,6 +55,7 @@ def assign_shards(docs: DataFrame, settings: Sharding, key: Column | None = None
     Slots count from 0 without gaps. The size is the text's UTF-8 bytes plus 8 for the id, and a
     null text is empty. Repeated rows take consecutive slots of one shard. Texts are never cut, so
     too few or huge ones leave some shards empty.
+    Further columns are ignored, and no rows give no rows.
     """
     records = checkpointed(
         docs.select(

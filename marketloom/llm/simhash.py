@@ -55,6 +55,7 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
     The component's id is the smallest ``doc_id`` reachable over links. Null and blank texts have
     fingerprint zero and link like any other; long texts count whole. Repeated rows are each
     returned. A null id links as usual, but names a component only if the component has no other.
+    Further columns are ignored, and no rows give no rows.
     """
     prints = checkpointed(docs.select("doc_id", fingerprint(settings).alias("fingerprint")))
     groups = _shared_fingerprints(prints, settings)

@@ -90,6 +90,7 @@ def toxic_spans(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     A span is a run of tokens with p above one half. It has its highest p as ``probability``, and
     offsets in code points, the end excluded. A null text, or one without tokens, scores 0. Ids are
     only copied: they may be null, and repeated rows are each returned.
+    Further columns are ignored, and no rows give no rows.
     """
     tagged = docs.select("doc_id", tagger.tag(docs.sparkSession).alias("found"))
     return tagged.select("doc_id", "found.score", "found.spans")

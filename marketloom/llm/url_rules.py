@@ -70,6 +70,7 @@ def judge_urls(
     ``mined_rule``. Ties go to blocking. If nothing matches, the verdict is `default`. A null URL,
     or one without ``://``, has an empty host and path and no tokens. Long URLs count whole. Ids
     are only copied: they may be null, and repeated rows are each returned.
+    Further columns are ignored, and no rows give no rows.
     """
     parts = pages.select("page_id", "url", _host().alias("host"), _part(2).alias("path"))
     matched = parts.withColumn("listed", _longest_site_rule(pages.sparkSession, site_rules))
