@@ -11,7 +11,7 @@ from marketloom.operators.versions import latest_rows
 from marketloom.operators.weights import apply_updates, latest_runs
 from marketloom.periods import BAR_SPAN, Span
 from marketloom.runtime import checkpointed
-from marketloom.sources.bar_files import downloaded_bars, parse_lines, rejected_lines
+from marketloom.sources.bar_files import bars_and_rejects, downloaded_bars, parse_lines
 from marketloom.sources.keyed_table import BUCKETS, REVISION, KeyedTable
 from marketloom.sources.sinks import write_tables
 from marketloom.sources.workbooks import (
@@ -25,9 +25,8 @@ from marketloom.sources.workbooks import (
 
 def ingest_bars(files: DataFrame, out_dir: str, span: Span = BAR_SPAN) -> dict[str, DataFrame]:
     """Write downloaded price files as the typed table ``bars``, and bad lines to ``quarantine``."""
-    lines = parse_lines(files)
-    outputs = {"bars": downloaded_bars(lines, span), "quarantine": rejected_lines(lines)}
-    return write_tables(outputs, out_dir)
+    bars, rejected = bars_and_rejects(parse_lines(files), span)
+    return write_tables({"bars": bars, "quarantine": rejected}, out_dir)
 
 
 def ingest_workbooks(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from marketloom.functions.cleaning import PLAIN_DECIMAL, iso_date, matches, vali
 from marketloom.operators.bars import BAR_KEY, BAR_VALUES, PRICES
 from marketloom.operators.ordering import top_k
 from marketloom.periods import BAR_SPAN, Span
-from marketloom.runtime import on_every_core
+from marketloom.runtime import checkpointed, on_every_core
 
 # The header line of a download, which fixes the order of its fields.
 HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
 BYTE_ORDER_MARK = "\ufeff"
 
+_BAR = (*BAR_KEY, *BAR_VALUES, "file_id")
 _VALID_PRICES = rf"[^,]*(?:,(?:{PLAIN_DECIMAL}|null)?){{{len(PRICES)}}},[^,]*"
 _VALID_VOLUME = "(?:[0-9]{1,18}|null)?"
 
@@ -59,6 +62,18 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def downloaded_bars(lines: DataFrame, span: Span = BAR_SPAN) -> DataFrame:
     """Keep, per asset and date in `span`, the last valid line of the latest download."""
     valid = lines.where(F.col("reason").isNull() & span.covers("bar_date"))
-    versions = valid.select(*BAR_KEY, *BAR_VALUES, "file_id", "line_no")
-    latest = top_k(versions, BAR_KEY, [F.desc("file_id"), F.desc("line_no")], 1, "_rank")
-    return latest.drop("line_no", "_rank")
+    return _latest(valid.select(*_BAR, "line_no"), BAR_KEY).select(*_BAR)
+
+
+def bars_and_rejects(lines: DataFrame, span: Span = BAR_SPAN) -> tuple[DataFrame, DataFrame]:
+    """Return both `downloaded_bars` and `rejected_lines`, from parsing each line once."""
+    bad = F.col("reason").isNotNull()
+    wanted = lines.where(bad | span.covers("bar_date")).withColumns(
+        {"line": F.when(bad, F.col("line")), "_bad": F.when(bad, F.struct("file_id", "line_no"))}
+    )
+    kept = checkpointed(_latest(wanted, [*BAR_KEY, "_bad"]))
+    return kept.where(~bad).select(*_BAR), rejected_lines(kept)
+
+
+def _latest(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return top_k(lines, keys, [F.desc("file_id"), F.desc("line_no")], 1, "_rank")

@@ -9,7 +9,7 @@ from marketloom.operators.weights import as_submissions, latest_runs
 from marketloom.periods import BAR_SPAN, Span
 from marketloom.plans.ingest import bar_table, weight_history_table
 from marketloom.runtime import concurrently
-from marketloom.sources.bar_files import downloaded_bars, parse_lines, rejected_lines
+from marketloom.sources.bar_files import bars_and_rejects, parse_lines
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.streaming.live_table import LiveTable, keep_current
 
@@ -42,10 +42,10 @@ def maintain_downloaded_bars(
     quarantine = quarantine_table(spark, out_dir)
 
     def store(batch: DataFrame, revision: int) -> None:
-        lines = parse_lines(batch)
+        bars, rejected = bars_and_rejects(parse_lines(batch), span)
         upserts = [
-            lambda: table.upsert(downloaded_bars(lines, span), revision),
-            lambda: quarantine.upsert(rejected_lines(lines), revision),
+            lambda: table.upsert(bars, revision),
+            lambda: quarantine.upsert(rejected, revision),
         ]
         concurrently(spark, upserts)
 
