@@ -7,12 +7,15 @@ names. Every stage accepts nulls in any column and texts of any length, and no r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.llm import exact_dedup, mixing, packing, simhash, toxicity
 from marketloom.llm.corpus import read_corpus_table
 from marketloom.llm.queries import SOURCE_WEIGHTS, toxicity_tagger
 from marketloom.runtime import output_folder
+from marketloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{out_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the results of the stages")
+    options = parser.parse_args()
+    run(build_session(), options.source, options.out)
+
+
+if __name__ == "__main__":
+    main()
