@@ -59,7 +59,8 @@ def token_labels(
     guilty = found.where(F.col("relative") >= settings.min_relative_evidence).select("word")
     offences = found.join(guilty.distinct(), "word")
     offending = offences.groupBy("doc_id").agg(F.collect_set("word").alias("words"))
-    return sample.join(offending, "doc_id", "left").selectExpr(
+    marked = lookup(sample, offending, settings.documents_per_label, ["doc_id"], ["doc_id"])
+    return marked.selectExpr(
         "tokens", "transform(tokens, token -> if(array_contains(words, token), 1, 0)) AS tags"
     )
 
@@ -96,4 +97,5 @@ def _suspect_words(sample: DataFrame, min_lift: float) -> DataFrame:
         .select("cue", (term("flagged", all_flagged) + term("other", all_other)).alias("evidence"))
         .where(F.col("evidence") > math.log(vocabulary))
     )
-    return bearers.join(cues, "cue").groupBy("word").agg(F.max("evidence").alias("evidence"))
+    suspects = bearers.where("flagged > 0").join(cues, "cue")
+    return suspects.groupBy("word").agg(F.max("evidence").alias("evidence"))
