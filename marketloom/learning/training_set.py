@@ -18,7 +18,7 @@ from marketloom.kernels.samples import Sample, Statistic, Totals, input_matrix
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.operators.splits import with_folds
-from marketloom.runtime import checkpointed, computed_once, concurrently, cores
+from marketloom.runtime import checkpointed, computed_once, concurrently, cores, map_batches
 
 MIN_PARTITION_ROWS = 4096
 MAX_PARTITION_ROWS = 1_000_000
@@ -102,7 +102,7 @@ class TrainingSet:
                 sample = Sample(rows[:, :-2], *rows[:, -2:].T.astype(int))
                 yield _as_batch({number: of(sample) for number, of in statistics.items()})
 
-        sums, remaining = self._blocks.mapInArrow(evaluate, _SUMS), self.partitions
+        sums, remaining = map_batches(self._blocks, evaluate, _SUMS), self.partitions
         while remaining > MAX_PARTIAL_SUMS:
             remaining = math.ceil(remaining / MAX_PARTIAL_SUMS)
             sums = sums.repartition(remaining).mapInArrow(_combine, _SUMS)

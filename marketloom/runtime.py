@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
+import pickle
 import tempfile
 import threading
 import uuid
@@ -11,7 +12,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -88,6 +89,15 @@ def on_every_core(scan: DataFrame) -> DataFrame:
     return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Do as ``mapInArrow`` does, for a `function` that carries a model with it.
+
+    The function travels as a broadcast. Inside the plan, the optimiser would hash it many times.
+    """
+    shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(function))
+    return rows.mapInArrow(lambda batches: pickle.loads(shipped.value)(batches), schema)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
