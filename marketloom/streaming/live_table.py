@@ -13,11 +13,13 @@ from marketloom.runtime import SHUFFLE_PARTITIONS, task_count
 from marketloom.sources.keyed_table import KeyedTable
 
 # State lives in RocksDB on the executors' disks, and a batch checkpoints only what it changed.
+# Counting its rows would cost a read before every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

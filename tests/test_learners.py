@@ -238,6 +238,13 @@ def test_a_more_patient_network_trains_on():
     assert errors[1] < errors[0] / 2
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_one_row_is_enough_for_trees_even_if_their_sample_misses_it(seed):
+    sample = sample_of(ring(1, seed=1))
+    for learner in (RandomForest(1, seed=seed), GradientBoosting(2, subsample=0.1, seed=seed)):
+        assert 0 <= learner.estimate_in_task(sample, [Fit(learner)], sample.x) <= 1
+
+
 def test_trees_respect_their_limits():
     random = np.random.default_rng(6)
     block = Block(0, random.integers(0, 8, (3, 300), np.int16), random.poisson(0.5, (2, 300)))
