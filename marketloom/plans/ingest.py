@@ -19,7 +19,7 @@ from marketloom.sources.workbooks import (
     RateLayout,
     read_workbook_folder,
     rejected_workbooks,
-    sheet_rows,
+    sheet_blocks,
 )
 
 
@@ -33,8 +33,8 @@ def ingest_workbooks(
     workbooks: DataFrame, layout: RateLayout | PanelLayout, out_dir: str
 ) -> dict[str, DataFrame]:
     """Write the workbooks of `layout` as a table of its name, and bad files to ``quarantine``."""
-    rows = checkpointed(sheet_rows(workbooks, layout))
-    outputs = {layout.name: layout.typed(rows), "quarantine": rejected_workbooks(rows, layout)}
+    blocks = checkpointed(sheet_blocks(workbooks, layout))
+    outputs = {layout.name: layout.typed(blocks), "quarantine": rejected_workbooks(blocks, layout)}
     return write_tables(outputs, out_dir)
 
 

@@ -13,7 +13,7 @@ from marketloom.plans import ingest
 from marketloom.runtime import output_folder
 from marketloom.sources.bar_files import parse_lines, rejected_lines
 from marketloom.sources.tables import read_table
-from marketloom.sources.workbooks import PanelLayout, RateLayout, rejected_workbooks, sheet_rows
+from marketloom.sources.workbooks import PanelLayout, RateLayout, rejected_workbooks, sheet_blocks
 
 
 def load_market_bars(
@@ -74,7 +74,7 @@ def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that give no rows and why, so that their senders can be told."""
     workbooks = read_table(spark, data_dir, "workbooks")
     of_rates, of_panels = (
-        rejected_workbooks(sheet_rows(workbooks, layout), layout)
+        rejected_workbooks(sheet_blocks(workbooks, layout), layout)
         for layout in (RateLayout(), PanelLayout())
     )
     return of_rates.unionByName(of_panels)

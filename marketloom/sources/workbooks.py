@@ -1,7 +1,7 @@
 """Uploaded xlsx workbooks, of cash rates or of wide price panels, as typed tables.
 
-Tasks unpack each file into raw sheet rows. Finding columns by their headers, typing the cells and
-unpivoting are column expressions on those rows, and none of it shuffles.
+Tasks unpack each file into blocks of raw sheet rows. Finding columns by their headers, typing the
+cells and unpivoting are column expressions on those blocks, and none of it shuffles.
 """
 
 from __future__ import annotations
@@ -21,16 +21,18 @@ from marketloom.runtime import on_every_core
 
 # Spreadsheets store a date as the number of days since this one.
 SERIAL_DAY_ZERO = date(1899, 12, 30)
+ROWS_PER_BLOCK = 256
 
-_SHEET_ROW = pa.schema(
+_SHEET_ROW = pa.struct(
+    {"row_no": pa.int32(), "numbers": pa.list_(pa.float64()), "texts": pa.list_(pa.string())}
+)
+_SHEET_BLOCK = pa.schema(
     {
         "workbook_id": pa.int64(),
         "file_name": pa.string(),
         "problem": pa.string(),
-        "row_no": pa.int32(),
         "header": pa.list_(pa.string()),
-        "numbers": pa.list_(pa.float64()),
-        "texts": pa.list_(pa.string()),
+        "rows": pa.list_(_SHEET_ROW),
     }
 )
 
@@ -48,24 +50,25 @@ def read_workbook_folder(spark: SparkSession, folder: str, layout: str) -> DataF
     )
 
 
-def sheet_rows(workbooks: DataFrame, layout: RateLayout | PanelLayout) -> DataFrame:
+def sheet_blocks(workbooks: DataFrame, layout: RateLayout | PanelLayout) -> DataFrame:
     """Unpack the layout's sheet of every workbook of that layout.
 
-    Each row under the header comes with the `header` and its cells, as `numbers` and `texts` by
-    column. Each workbook also gives one row without a `row_no`, which has its `file_name` and
-    either its `header` or the `problem` that made it unreadable.
+    A block has the `header` once, and up to `ROWS_PER_BLOCK` of the `rows` under it, each with its
+    `row_no` and its cells as `numbers` and `texts` by column. Each workbook also gives one block
+    without `rows`, which has its `file_name` and either its `header` or the `problem` that made it
+    unreadable.
     """
     sheet, header_row = layout.sheet, layout.skip_rows + 1
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for workbook in zip(*batch.columns):
-                rows = _unpack(*(value.as_py() for value in workbook), sheet, header_row)
-                yield pa.RecordBatch.from_pylist(list(rows), _SHEET_ROW)
+                blocks = _unpack(*(value.as_py() for value in workbook), sheet, header_row)
+                yield from (pa.RecordBatch.from_pylist([block], _SHEET_BLOCK) for block in blocks)
 
     uploads = workbooks.where(F.col("layout") == layout.name)
     files = on_every_core(uploads.select("workbook_id", "file_name", "file_bytes"))
-    return files.mapInArrow(unpack, from_arrow_schema(_SHEET_ROW))
+    return files.mapInArrow(unpack, from_arrow_schema(_SHEET_BLOCK))
 
 
 @dataclass(frozen=True)
@@ -85,10 +88,11 @@ class RateLayout:
         """Say what is wrong with a header; null if nothing is."""
         return F.when(self._rate_column() == 0, f"no column headed {self.rate_header}")
 
-    def typed(self, rows: DataFrame) -> DataFrame:
-        """Return one row per dated row of `sheet_rows`: its `rate_date` and `rate_pct`."""
-        dated = _dated_rows(rows, self.header_problem(), "rate_date")
-        return dated.withColumn("rate_column", self._rate_column()).select(
+    def typed(self, blocks: DataFrame) -> DataFrame:
+        """Return one row per dated row of `sheet_blocks`: its `rate_date` and `rate_pct`."""
+        fitting = blocks.where(self.header_problem().isNull())
+        located = fitting.withColumn("rate_column", self._rate_column())
+        return _dated_rows(located, "rate_date").select(
             "workbook_id", "row_no", "rate_date", _value("rate_column").alias("rate_pct")
         )
 
@@ -109,11 +113,12 @@ class PanelLayout:
         """Say what is wrong with a header; null if nothing is."""
         return F.when(F.coalesce(self._headed_column(-2), F.lit(0)) < 3, "no stock columns")
 
-    def typed(self, rows: DataFrame) -> DataFrame:
-        """Return one row per dated row of `sheet_rows` and stock column, blank cells included."""
+    def typed(self, blocks: DataFrame) -> DataFrame:
+        """Return one row per dated row of `sheet_blocks` and stock column, blank cells included."""
+        fitting = blocks.where(self.header_problem().isNull())
+        series = {"index_at": self._headed_column(-2), "yield_at": self._headed_column(-1)}
         return (
-            _dated_rows(rows, self.header_problem(), "price_date")
-            .withColumns({"index_at": self._headed_column(-2), "yield_at": self._headed_column(-1)})
+            _dated_rows(fitting.withColumns(series), "price_date")
             .withColumns({"index_level": _value("index_at"), "bond_yield": _value("yield_at")})
             .selectExpr("*", "explode(sequence(2, index_at - 1)) AS column_no")
             .withColumn("cell", _value("column_no"))
@@ -135,10 +140,10 @@ class PanelLayout:
         return F.expr(f"try_element_at({headed}, {from_end})")
 
 
-def rejected_workbooks(rows: DataFrame, layout: RateLayout | PanelLayout) -> DataFrame:
-    """List the workbooks of `sheet_rows` that are unreadable or do not fit `layout`."""
+def rejected_workbooks(blocks: DataFrame, layout: RateLayout | PanelLayout) -> DataFrame:
+    """List the workbooks of `sheet_blocks` that are unreadable or do not fit `layout`."""
     reason = F.coalesce("problem", layout.header_problem()).alias("reason")
-    workbooks = rows.where(F.col("row_no").isNull())
+    workbooks = blocks.where(F.col("rows").isNull())
     return workbooks.select("workbook_id", "file_name", reason).dropna(subset="reason")
 
 
@@ -154,23 +159,29 @@ def _unpack(
     columns = range(1, max(titles, default=1) + 1)
     header = [f"{t:.15g}" if isinstance(t, float) else t for t in map(titles.get, columns)]
     yield {"workbook_id": workbook_id, "file_name": file_name, "header": header}
-    for row_no, row in cells.items():
-        if row_no > header_row:
-            values = [row.get(column) for column in columns]
-            yield {
-                "workbook_id": workbook_id,
-                "row_no": row_no,
-                "header": header,
-                "numbers": [value if isinstance(value, float) else None for value in values],
-                "texts": [value if isinstance(value, str) else None for value in values],
-            }
-
-
-def _dated_rows(rows: DataFrame, header_problem: Column, name: str) -> DataFrame:
+    body = [row_no for row_no in cells if row_no > header_row]
+    for start in range(0, len(body), ROWS_PER_BLOCK):
+        rows = [
+            _sheet_row(row_no, [cells[row_no].get(column) for column in columns])
+            for row_no in body[start : start + ROWS_PER_BLOCK]
+        ]
+        yield {"workbook_id": workbook_id, "header": header, "rows": rows}
+
+
+def _sheet_row(row_no: int, values: list[float | str | None]) -> dict:
+    return {
+        "row_no": row_no,
+        "numbers": [value if isinstance(value, float) else None for value in values],
+        "texts": [value if isinstance(value, str) else None for value in values],
+    }
+
+
+def _dated_rows(blocks: DataFrame, name: str) -> DataFrame:
     first, last = ((day - SERIAL_DAY_ZERO).days for day in (date.min, date.max))
     days = f"int(floor(if(numbers[0] >= {first} AND numbers[0] <= {last}, numbers[0], NULL)))"
     day = F.coalesce(F.expr(f"DATE '{SERIAL_DAY_ZERO}' + {days}"), iso_date("trim(texts[0])"))
-    return rows.where(header_problem.isNull()).withColumn(name, day).dropna(subset=name)
+    rows = blocks.select("*", F.inline("rows")).drop("rows")
+    return rows.withColumn(name, day).dropna(subset=name)
 
 
 def _value(column_no: str) -> Column:
