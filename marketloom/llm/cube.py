@@ -11,11 +11,32 @@ from itertools import count
 import numpy as np
 
 LANDING_UNITS = 12
+MAX_FLIGHTS = 16
 
 _WIDE_STEPS = 24
 _ROUNDING = 1e-12
 
 
+def fly_and_land(
+    chance: np.ndarray, size: np.ndarray, draws: np.random.Generator, tolerance: float
+) -> np.ndarray:
+    """Decide all units, and start over while the total size is off by more than `tolerance`.
+
+    A flight can strand a unit so large that the few others left cannot make up for it. Such a
+    sample is rejected (Fuller, 2009); after `MAX_FLIGHTS` of them the best one is taken.
+    """
+
+    def miss(landed: np.ndarray) -> float:
+        return abs((landed - chance) @ size)
+
+    samples = []
+    for _ in range(MAX_FLIGHTS if len(_undecided(chance)) > LANDING_UNITS else 1):
+        samples.append(land(fly(chance, size, draws), size, draws))
+        if miss(samples[-1]) <= tolerance:
+            break
+    return min(samples, key=miss)
+
+
 def fly(chance: np.ndarray, size: np.ndarray, draws: np.random.Generator) -> np.ndarray:
     """Decide all but `LANDING_UNITS` units, keeping the expected count and total size as they are.
 

@@ -31,12 +31,14 @@ class Mixing:
     """The mix is to hold `budget` times the words of the corpus.
 
     No document is taken more than `max_repeats` times, and about `block_documents` fly together.
+    A source that lands further from its target than `tolerance` of it repeats its last flight.
     """
 
     budget: float = 1.0
     max_repeats: int = 3
     block_documents: int = 2048
     seed: int = SEED
+    tolerance: float = 0.001
 
     def __post_init__(self) -> None:
         if self.budget < 0 or self.max_repeats < 1:
@@ -129,9 +131,13 @@ def _with_targets(sources: DataFrame, settings: Mixing) -> DataFrame:
 def _decided(units: DataFrame, most_blocks: int, settings: Mixing) -> DataFrame:
     """Bring every ``chance`` to 0 or 1, in as many flights as the largest source needs."""
     pooled, parts = settings.block_documents // cube.LANDING_UNITS, []
+
+    def settle(block: pa.Table) -> pa.Table:
+        return _settle(block, settings.tolerance)
+
     while True:
         dealt = units.withColumn("block", F.pmod("draw", "blocks"))
-        flown = dealt.groupBy("stratum", "block").applyInArrow(_settle, dealt.schema)
+        flown = dealt.groupBy("stratum", "block").applyInArrow(settle, dealt.schema)
         if most_blocks == 1:
             return reduce(DataFrame.unionByName, parts, flown)
         flown = checkpointed(flown)
@@ -141,13 +147,15 @@ def _decided(units: DataFrame, most_blocks: int, settings: Mixing) -> DataFrame:
         most_blocks = math.ceil(most_blocks / pooled)
 
 
-def _settle(block: pa.Table) -> pa.Table:
+def _settle(block: pa.Table, tolerance: float) -> pa.Table:
     """Fly a block with like sizes side by side, and land it if it is its source's only one."""
     block = block.sort_by([("size", "descending"), ("draw", "ascending")])
     size, chance = (np.asarray(block[name], float) for name in ("size", "chance"))
     blocks = block["blocks"][0].as_py()
     draws = np.random.default_rng([blocks, block["draw"][0].as_py() % 2**64])
-    chance = cube.fly(chance, size, draws)
     if blocks == 1:
-        chance = cube.land(chance, size, draws)
+        words = max(tolerance * block["target"][0].as_py(), 1)
+        chance = cube.fly_and_land(chance, size, draws, words)
+    else:
+        chance = cube.fly(chance, size, draws)
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chance))

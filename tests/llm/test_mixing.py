@@ -45,6 +45,18 @@ def test_landing_balances_words_among_the_right_counts():
     assert landed.tolist() in ([1, 1, 0, 0, 1, 0], [1, 0, 1, 1, 0, 0])
 
 
+def test_a_flight_that_strands_a_huge_unit_is_repeated():
+    size = np.append(3000.0, np.sort(np.random.default_rng(1).integers(50, 600, 49))[::-1])
+    chance = np.full(50, 0.08)
+
+    def changes(tolerance):
+        draws = map(np.random.default_rng, range(60))
+        return np.array([cube.fly_and_land(chance, size, own, tolerance) for own in draws]) - chance
+
+    assert abs(changes(np.inf) @ size).max() > 200
+    assert abs(changes(20) @ size).max() <= 20 and abs(changes(20).sum(axis=1)).max() < 1 + 1e-9
+
+
 def test_a_dominant_source_flies_in_blocks_and_limits_cascade(spark):
     docs = spark.range(4000).selectExpr(
         "id AS doc_id",
@@ -94,4 +106,5 @@ def test_the_stored_documents(spark, data_dir):
     assert dict(sources.target) == pytest.approx(plain_targets(dict(sources["size"]), weights))
     missed_by = (sources.taken - sources.target).abs()
     assert (missed_by <= rows.groupby("source")["size"].max() / 2).all() and missed_by.median() < 2
+    assert (missed_by <= Mixing().tolerance * sources.target).all()
     assert (rows.taken <= 3 * rows["size"]).all()
