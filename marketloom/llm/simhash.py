@@ -67,18 +67,27 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep exactly one row of each component of `near_duplicates`: that of the smallest id.
 
-    Null ids come last, and of repeated rows one stays.
+    Null ids come last, and of repeated rows one stays. The choice is made on ids, so the texts meet
+    only the list of those that go, and are shuffled only if that list is too long to broadcast.
     """
     prints = checkpointed(
         docs.select(document_key().alias("key"), fingerprint(settings).alias("fingerprint"))
     )
     groups = _shared_fingerprints(prints.select("key.doc_id", "fingerprint"), settings)
     members = lookup(prints, groups, groups.count(), ["fingerprint"], ["key"], "inner")
-    members = checkpointed(members.select("key", "root").distinct())
+    members = checkpointed(members.groupBy("root", "key").agg(F.count("*").alias("copies")))
+    first = F.expr("min(struct(key.doc_id IS NULL, key, copies)) AS keeper")
+    keepers = members.groupBy("root").agg(first).select("keeper.key", "keeper.copies")
     rows = whole_rows(docs, key=document_key(), lane=F.spark_partition_id())
-    matched = partial(lookup, rows, members, members.count(), ["key"], ["lane"])
-    firsts = first_rows(matched("inner"), ["root"], F.asc_nulls_last("key.doc_id"))
-    return matched("left_anti").select("row.*").union(firsts.select("row.*"))
+
+    surplus = members.hint("merge").join(keepers.where("copies = 1"), "key", "left_anti")
+    surplus = checkpointed(surplus.select("key"))
+    kept = lookup(rows, surplus, surplus.count(), ["key"], ["lane"], "left_anti")
+    repeated = checkpointed(keepers.where("copies > 1").select("key"))
+    if count := repeated.count():
+        copies = lookup(rows, repeated, count, ["key"], ["lane"], "left_semi")
+        kept = kept.unionByName(first_rows(copies, ["key"]))
+    return kept.select("row.*")
 
 
 def fingerprint(settings: SimHash = SimHash()) -> Column:

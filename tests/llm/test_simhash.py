@@ -94,7 +94,9 @@ def test_awkward_rows(odd_docs):
     assert Counter(unsigned) == Counter(plain_groups(ODD_ROWS))
 
 
-def test_exactly_one_row_of_each_group_stays(odd_docs):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["salted", "broadcast"])
+def test_exactly_one_row_of_each_group_stays(odd_docs, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     kept = drop_near_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
     expected = [1, 4, 5, 7, 8, 10, 12, 12, None, -(2**63), 2**63 - 1]
@@ -112,6 +114,7 @@ def test_edited_copies_link_through_one_another(spark):
 
 def test_no_rows_give_no_rows(no_docs):
     assert near_duplicates(no_docs).isEmpty()
+    assert drop_near_duplicates(no_docs).isEmpty()
 
 
 def test_the_stored_documents(spark, small_dir):
