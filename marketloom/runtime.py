@@ -22,6 +22,11 @@ MAX_CONCURRENT_JOBS = 8
 MAX_TASKS_PER_CORE = 4
 
 
+def is_local(master: str) -> bool:
+    """Tell whether `master` runs all tasks in one process."""
+    return master.split("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, from ``spark.checkpoint.dir``.
 
@@ -30,7 +35,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marketloom-")
     if context.getCheckpointDir() is None:

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from marketloom.runtime import is_local
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,6 +25,11 @@ SETTINGS = {
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These hold on one machine only: a cluster's container paths can be too long for a socket's name.
+LOCAL_SETTINGS = {
+    # Over loopback TCP, each of a learner's many short passes waits some 40 ms for its workers.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
 
 def build_session(
@@ -35,4 +42,6 @@ def build_session(
     builder = SparkSession.builder.appName("marketloom")
     if master:
         builder = builder.master(master)
+        if is_local(master):
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
