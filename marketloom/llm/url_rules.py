@@ -8,8 +8,10 @@ Python runs on the executors.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -26,6 +28,7 @@ ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
+_TALLY = ("count_if(label = verdict) correct", "count_if(label = verdict) / count(*) confidence")
 
 
 class SiteRule(NamedTuple):
@@ -42,9 +45,9 @@ class RuleMining:
 
     A rule must be right on `min_support` of the labelled URLs, on `min_urls` of them at least, and
     on `min_confidence` of those that it matches. FP-growth lists every subset of a frequent
-    combination, so it sees only the `mined_tokens` most telling tokens of each URL. That bounds the
-    rules by ``2 ** mined_tokens / min_support`` at any data size. Their support and confidence are
-    counted on whole URLs, and whole URLs are matched.
+    combination, so a URL's basket holds its `mined_tokens` most telling tokens. That bounds its
+    output by ``2 ** mined_tokens / min_support`` at any data size. Combinations with a token that
+    some basket had no room for are searched as well, so `mined_tokens` never changes the rules.
     """
 
     min_support: float = 0.01
@@ -90,7 +93,7 @@ def mine_url_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) ->
     """Learn rules from rows of ``url`` and ``verdict``; rows with another verdict are ignored.
 
     Returns each rule's ``tokens``, ``verdict``, ``support`` and ``confidence``, and its rarest
-    token as the ``term`` under which it is indexed. A rule that only adds a token to another with
+    token as the ``term`` under which it is indexed. A rule that only adds tokens to another with
     the same verdict is left out. Repeated rows each count, and no rows give no rules.
     """
     known = labelled.where(F.col("verdict").isin(*VERDICTS))
@@ -98,23 +101,23 @@ def mine_url_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) ->
     total = max(urls.count(), 1)
     needed = max(settings.min_support * total, settings.min_urls)
     tokens = checkpointed(_frequent_tokens(urls, needed))
+    telling_first = F.array_sort(_postings(tokens, F.col("tokens")))["term"]
+    urls = checkpointed(urls.select(telling_first.alias("terms"), "label"))
 
-    telling = F.slice(F.array_sort(_postings(tokens, F.col("tokens"))), 1, settings.mined_tokens)
-    baskets = urls.select(F.array_append(telling["term"], F.col("label")).alias("items"))
+    basket = F.array_append(F.slice("terms", 1, settings.mined_tokens), F.col("label"))
     miner = FPGrowth(minSupport=min(needed / total, 1.0), minConfidence=settings.min_confidence)
-    found = miner.fit(baskets).associationRules.selectExpr(
+    found = miner.fit(urls.select(basket.alias("items"))).associationRules.selectExpr(
         "array_sort(antecedent) AS tokens", "consequent[0] AS verdict"
     )
-    rules = _most_general(checkpointed(found.where(F.col("verdict").isin(*VERDICTS))))
+    rules = _without_extensions(checkpointed(found.where(F.col("verdict").isin(*VERDICTS))))
+    rules = reduce(DataFrame.union, _rules_beyond_baskets(urls, needed, settings), rules)
     rarest = F.array_min(_postings(tokens.select("urls", "term"), F.col("tokens")))
-    rules = rules.withColumn("term", rarest["term"])
+    rules = rules.distinct().withColumn("term", rarest["term"])
 
-    matches = urls.select("label", F.inline(_matching_rules(rules, F.col("tokens"))))
-    right = F.count_if(F.col("label") == F.col("verdict"))
-    counted = matches.groupBy(*rules.columns).agg(
-        (right / total).alias("support"), (right / F.count("*")).alias("confidence")
-    )
-    return checkpointed(counted.where(F.col("confidence") >= settings.min_confidence))
+    counted = _matches(urls, rules).groupBy(*rules.columns).agg(*map(F.expr, _TALLY))
+    confident = counted.where(F.col("confidence") >= settings.min_confidence)
+    support = (F.col("correct") / total).alias("support")
+    return _most_general(checkpointed(confident.select(*rules.columns, support, "confidence")))
 
 
 def url_tokens() -> Column:
@@ -161,13 +164,59 @@ def _frequent_tokens(urls: DataFrame, needed: float) -> DataFrame:
     return frequent.selectExpr("least(blocked, urls - blocked) / urls AS doubt", "urls", "term")
 
 
-def _most_general(rules: DataFrame) -> DataFrame:
+def _rules_beyond_baskets(
+    urls: DataFrame, needed: float, settings: RuleMining
+) -> Iterator[DataFrame]:
+    """Yield, by length, the rules with a token that some basket had no room for.
+
+    Combinations grow from these tokens, by one token in each pass. One ends when it is a rule, is
+    too rare, or matches the same URLs as with a token fewer. Nothing that extends it could be a
+    most general rule, so tokens that always come together do not multiply.
+    """
+    left_out = urls.select(F.posexplode("terms").alias("at", "term"))
+    seeds = left_out.where(F.col("at") >= settings.mined_tokens).select("term").distinct()
+    verdict, added = F.explode(F.lit(list(VERDICTS))), F.col("term")
+    growing = checkpointed(seeds).withColumns(
+        {"tokens": F.array("term"), "verdict": verdict, "before": F.lit(math.inf)}
+    )
+    while not growing.isEmpty():
+        steps = _matches(urls, growing).withColumn("added", added)
+        steps = steps.groupBy(*growing.columns, "added")
+        steps = steps.agg(F.count("*").alias("matched"), *map(F.expr, _TALLY))
+        # All ways to drop a token must lead back to `growing`, except the one that drops the seed.
+        longer = checkpointed(
+            steps.where(F.col("correct") >= needed)
+            .withColumn("tokens", F.expr("array_sort(array_union(tokens, array(added)))"))
+            .groupBy("tokens", "verdict", "matched", "confidence")
+            .agg(*map(F.expr, ["min(term) term", "min(before) before", "count(*) parents"]))
+            .where("matched < before AND parents >= size(tokens) - 1")
+        )
+        confident = F.col("confidence") >= settings.min_confidence
+        yield longer.where(confident).select("tokens", "verdict")
+        growing = longer.where(~confident).selectExpr("term", "tokens", "verdict", "matched before")
+        added = F.explode(F.array_except("terms", "tokens"))
+
+
+def _without_extensions(rules: DataFrame) -> DataFrame:
+    """Drop the rules that add one token to another, which leaves few enough to index."""
     one_fewer = "explode(transform(tokens, token -> array_remove(tokens, token)))"
     shorter = rules.selectExpr("tokens AS longer", "verdict", f"{one_fewer} AS tokens")
     implied = shorter.join(rules, rules.columns, "left_semi").selectExpr("longer tokens", "verdict")
     return rules.join(implied, rules.columns, "left_anti")
 
 
+def _most_general(rules: DataFrame) -> DataFrame:
+    """Keep the rules whose tokens match no other rule of the same verdict."""
+    within = _matching_rules(rules, F.col("tokens"))
+    alike = F.filter(within, lambda rule: rule["verdict"] == F.col("verdict"))
+    return checkpointed(rules.where(F.size(alike) == 1))
+
+
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Repeat each URL beside every rule that its ``terms`` match."""
+    return urls.select("*", F.inline(_matching_rules(rules, F.col("terms"))))
+
+
 def _matching_rules(rules: DataFrame, tokens: Column) -> Column:
     """List the rules that are indexed under one of `tokens` and ask for no token beyond them."""
 

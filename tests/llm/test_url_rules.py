@@ -73,6 +73,15 @@ def plain_counts(labelled):
     return {rule: (n / len(rows), n / matched[rule[0]]) for rule, n in Counter(subsets).items()}
 
 
+def plain_rules(labelled):
+    good = {rule: c for rule, c in plain_counts(labelled).items() if c[0] >= 0.05 and c[1] >= 0.9}
+    return {
+        (tokens, verdict): counts
+        for (tokens, verdict), counts in good.items()
+        if not any(set(fewer) < set(tokens) for fewer, other in good if other == verdict)
+    }
+
+
 def as_counts(rules):
     return {(tuple(r.tokens), r.verdict): (r.support, r.confidence) for r in rules.collect()}
 
@@ -85,16 +94,17 @@ def test_awkward_urls_get_their_longest_site_rule(spark, mined):
 
 
 def test_the_mined_rules_are_the_most_general_confident_ones(labelled, mined):
-    good = {rule: c for rule, c in plain_counts(labelled).items() if c[0] >= 0.05 and c[1] >= 0.9}
-    expected = {
-        (tokens, verdict): counts
-        for (tokens, verdict), counts in good.items()
-        if not any((fewer, verdict) in good for fewer in combinations(tokens, len(tokens) - 1))
-    }
+    expected = plain_rules(labelled)
     assert (("path:free", "path:prize"), "block") in expected
     assert as_counts(mined) == expected
 
 
+@pytest.mark.parametrize("mined_tokens", [1, 3])
+def test_small_baskets_lose_no_rule(labelled, mined_tokens):
+    rules = mine_url_rules(labelled, RuleMining(min_support=0.05, mined_tokens=mined_tokens))
+    assert as_counts(rules) == plain_rules(labelled)
+
+
 def test_mined_rules_decide_only_where_the_site_list_is_silent(spark, mined):
     urls = ["http://new.test/x/PRIZE-free", "http://new.test/free", "http://a.org/fr/free/prize"]
     judged = judge_urls(pages(spark, urls), SITE_RULES, mined).orderBy("page_id")
@@ -107,7 +117,14 @@ def test_a_much_repeated_url_of_many_tokens_does_not_explode(spark):
     url = "http://long.test/" + "/".join(f"part{at}" for at in range(60))
     rows = [(url, "block")] * 50 + [("http://long.test/part1", "allow")] * 50
     rules = as_counts(mine_url_rules(spark.createDataFrame(rows, "url string, verdict string")))
-    assert len(rules) == RuleMining.mined_tokens and set(rules.values()) == {(0.5, 1.0)}
+    assert rules == {((f"path:part{at}",), "block"): (0.5, 1.0) for at in range(60) if at != 1}
+
+
+def test_nested_paths_that_tell_nothing_do_not_explode(spark):
+    parts = [f"part{at}" for at in range(40)]
+    urls = ["http://deep.test/" + "/".join(parts[:depth]) for depth in range(len(parts))]
+    rows = [(url, verdict) for url in urls for verdict in ("allow", "block")] * 5
+    assert mine_url_rules(spark.createDataFrame(rows, "url string, verdict string")).isEmpty()
 
 
 def test_no_rows_and_no_rules(spark, labelled):
