@@ -60,8 +60,6 @@ class Sample:
     label: np.ndarray
     fold: np.ndarray
 
-    partitions = 1
-
     @classmethod
     def of(cls, rows: pa.Table, inputs: Sequence[str]) -> Sample:
         """Take the inputs, label and fold from Arrow rows."""
@@ -93,6 +91,17 @@ class Sample:
         sums = (in_fold @ values for values in (self.label, self.x, self.x**2))
         return Totals(in_fold.sum(axis=1), *sums)
 
+    def sampled_inputs(
+        self, pools: Sequence[Collection[int]], size: int, seed: int
+    ) -> list[np.ndarray]:
+        """Draw rows as `TrainingSet.sampled_inputs` does, from this single partition."""
+        shuffled = self[np.random.default_rng(seed).permutation(len(self))]
+        return [shuffled.without(held_out).x[:size] for held_out in pools]
+
+    def largest_partitions(self, pools: Sequence[Collection[int]]) -> list[int]:
+        """Count the rows outside each choice of held-out folds."""
+        return [self.totals.without(held_out).count for held_out in pools]
+
     def add_up(self, statistics: Sequence[Statistic], costly: bool = False) -> list[np.ndarray]:
         """Evaluate statistics as `TrainingSet.add_up` does, on this single partition."""
         return [statistic(self) for statistic in statistics]

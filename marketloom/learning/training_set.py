@@ -10,15 +10,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.draws import SEED, shuffle_key
+from marketloom.functions.draws import SEED, bucket, shuffle_key, uniform
 from marketloom.kernels.samples import Sample, Statistic, Totals, input_matrix
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.operators.splits import with_folds
-from marketloom.runtime import checkpointed, computed_once, concurrently, cores, map_batches
+from marketloom.runtime import checkpointed, computed_once, concurrently, cores, shipping
 
 MIN_PARTITION_ROWS = 4096
 MAX_PARTITION_ROWS = 1_000_000
@@ -58,6 +58,23 @@ class TrainingSet:
         seen = [F.when(~fold.isin(list(held_out)), at) for at, held_out in enumerate(pools)]
         return self.rows.withColumn("pool", F.explode(F.array(*seen))).dropna(subset="pool")
 
+    def sampled_pools(self, pools: Sequence[Collection[int]], size: int, seed: int) -> DataFrame:
+        """Keep of `in_pools` about `size` rows per pool, or all of a smaller one.
+
+        A row's ``draw`` follows from `seed` and its key, so partitioning does not matter.
+        """
+        rates = F.lit([size / self.totals.without(held_out).count for held_out in pools])
+        drawn = self.in_pools(pools).withColumn("draw", uniform(seed, *BAR_KEY))
+        return drawn.where(F.col("draw") < rates[F.col("pool")])
+
+    def sampled_inputs(
+        self, pools: Sequence[Collection[int]], size: int, seed: int
+    ) -> list[np.ndarray]:
+        """Fetch the inputs [row, input] of each of the `sampled_pools`."""
+        sample = self.sampled_pools(pools, size, seed).toArrow().sort_by("draw")
+        x, pool = input_matrix(sample, self.inputs), np.asarray(sample["pool"])
+        return [x[pool == number] for number in range(len(pools))]
+
     @computed_once
     def totals(self) -> Totals:
         """The totals of each fold, from one aggregate."""
@@ -81,6 +98,14 @@ class TrainingSet:
         needed = math.ceil(self.totals.count / MAX_PARTITION_ROWS)
         return max(1, needed, min(worthwhile, USUAL_PARTITIONS))
 
+    def largest_partitions(self, pools: Sequence[Collection[int]]) -> list[int]:
+        """Return, for each pool, the most rows that one of the `partitions` has of it."""
+        if self.partitions == 1:
+            return [self.totals.without(held_out).count for held_out in pools]
+        sizes = self.in_pools(pools).groupBy("pool", self._partition()).count()
+        largest = dict(sizes.groupBy("pool").max("count").collect())
+        return [largest.get(number, 0) for number in range(len(pools))]
+
     def add_up(self, statistics: Sequence[Statistic], costly: bool = False) -> list[np.ndarray]:
         """Evaluate each vector-valued statistic on every partition, and return their sums.
 
@@ -102,11 +127,15 @@ class TrainingSet:
                 sample = Sample(rows[:, :-2], *rows[:, -2:].T.astype(int))
                 yield _as_batch({number: of(sample) for number, of in statistics.items()})
 
-        sums, remaining = map_batches(self._blocks, evaluate, _SUMS), self.partitions
-        while remaining > MAX_PARTIAL_SUMS:
-            remaining = math.ceil(remaining / MAX_PARTIAL_SUMS)
-            sums = sums.repartition(remaining).mapInArrow(_combine, _SUMS)
-        return _by_number(sums.collect())
+        with shipping(self.rows.sparkSession) as map_batches:
+            sums, remaining = map_batches(self._blocks, evaluate, _SUMS), self.partitions
+            while remaining > MAX_PARTIAL_SUMS:
+                remaining = math.ceil(remaining / MAX_PARTIAL_SUMS)
+                sums = sums.repartition(remaining).mapInArrow(_combine, _SUMS)
+            return _by_number(sums.collect())
+
+    def _partition(self) -> Column:
+        return bucket(self.partitions, *BAR_KEY)
 
     @computed_once
     def _blocks(self) -> DataFrame:
@@ -114,9 +143,9 @@ class TrainingSet:
 
         They are packed into one block per Arrow batch, and a pass has no work per row in the JVM.
         """
-        order = shuffle_key(SEED, *BAR_KEY)
-        dealt = self.rows.repartition(self.partitions, order).sortWithinPartitions(order)
-        numbers = dealt.select(*self.inputs, "label", "fold")
+        dealt = self.rows.repartitionById(self.partitions, self._partition())
+        shuffled = dealt.sortWithinPartitions(shuffle_key(SEED, *BAR_KEY))
+        numbers = shuffled.select(*self.inputs, "label", "fold")
         return checkpointed(numbers.mapInArrow(_pack, "block binary"))
 
 

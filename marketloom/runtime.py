@@ -8,14 +8,16 @@ import pickle
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
+MapBatches = Callable[[DataFrame, Callable, str], DataFrame]
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
@@ -94,13 +96,30 @@ def on_every_core(scan: DataFrame) -> DataFrame:
     return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """Do as ``mapInArrow`` does, for a `function` that carries a model with it.
+@contextmanager
+def broadcasting(spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
+    """Share `value` with all tasks until the block ends, and then free every copy of it."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
-    The function travels as a broadcast. Inside the plan, the optimiser would hash it many times.
+
+@contextmanager
+def shipping(spark: SparkSession) -> Iterator[MapBatches]:
+    """Yield a ``mapInArrow`` for functions that carry a model with them.
+
+    They travel as broadcasts; inside the plan, the optimiser would hash them many times. These end
+    with the block, so collect or checkpoint within it whatever has been mapped.
     """
-    shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(function))
-    return rows.mapInArrow(lambda batches: pickle.loads(shipped.value)(batches), schema)
+    with ExitStack() as shipments:
+
+        def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+            shipped = shipments.enter_context(broadcasting(spark, cloudpickle.dumps(function)))
+            return rows.mapInArrow(lambda batches: pickle.loads(shipped.value)(batches), schema)
+
+        yield map_batches
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
