@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
@@ -32,6 +29,7 @@ from marketloom.learning.tuning import Search
 from tests import brute_force
 from tests.brute_force import INPUTS
 from tests.compare import assert_same_rows, by_bar, column
+from tests.problems import accuracy, ring, sample_of
 
 CURVED = [
     RandomForest(trees=30),
@@ -46,21 +44,6 @@ def family(learner):
     return type(learner).__name__
 
 
-def ring(size, seed):
-    """Rows labelled by whether they lie outside a circle, which no straight line can learn."""
-    x = np.random.default_rng(seed).normal(0, 0.05, (size, 3))
-    rows = pd.DataFrame(x, columns=INPUTS)
-    return rows.assign(
-        asset_id=rows.index % 7,
-        bar_date=[date(2000, 1, 1) + timedelta(days=at // 7) for at in rows.index],
-        label=(np.hypot(x[:, 0], x[:, 1]) > 0.06).astype("int32"),
-    )
-
-
-def sample_of(rows, folds=1):
-    return Sample(rows[INPUTS].to_numpy(), rows.label.to_numpy(), np.arange(len(rows)) % folds)
-
-
 @pytest.fixture(scope="module")
 def train(spark):
     return spark.createDataFrame(ring(1500, seed=1))
@@ -71,10 +54,6 @@ def unseen(spark):
     return spark.createDataFrame(ring(400, seed=2))
 
 
-def accuracy(scored):
-    return scored.selectExpr("avg(int(prediction = label))").first()[0]
-
-
 @pytest.mark.parametrize("learner", CURVED, ids=family)
 def test_a_curved_boundary_is_learnt_and_survives_saving(spark, train, unseen, learner, tmp_path):
     model = learner.fit(train)
@@ -248,13 +227,15 @@ def test_one_row_is_enough_for_trees_even_if_their_sample_misses_it(seed):
 def test_trees_respect_their_limits():
     random = np.random.default_rng(6)
     block = Block(0, random.integers(0, 8, (3, 300), np.int16), random.poisson(0.5, (2, 300)))
-    grove = ForestGrove(range(4), max_depth=6, min_leaf=4, min_split=20, seed=1, inputs=3, bins=8)
+    limits = {"max_depth": 6, "min_leaf": 4, "min_split": 20, "nodes_per_pass": 3}
+    grove = ForestGrove(range(4), **limits, seed=1, inputs=3, bins=8)
     while level := grove.next_level():
-        grove.advance(level.splits(level.sums(block, None)))
+        grove.advance(level.splits(level.sums(block, level.catch_up(block, None))))
 
-    sizes, parents = np.hstack(grove.levels)[0], np.flatnonzero(grove.nodes.jump)
-    left = parents + grove.nodes.jump[parents]
-    assert len(grove.levels) == 7
+    nodes, depth, sizes, _ = grove.grown()
+    parents = np.flatnonzero(nodes.jump)
+    left = parents + nodes.jump[parents]
+    assert depth.max() == 6
     assert sizes.min() >= 4 and sizes[parents].min() >= 20
     np.testing.assert_array_equal(sizes[left] + sizes[left + 1], sizes[parents])
 
@@ -291,7 +272,7 @@ def test_feature_maps_reproduce_their_kernels():
     x = np.random.default_rng(8).normal(0.02, 0.05, (200, 3))
     gamma = 1 / (3 * x.var())
     cubic = FeatureMap("poly", gamma).design(x)[:, :-1]
-    radial = FeatureMap.radial(gamma, x.mean(axis=0), x.var(axis=0), 64, 42).design(x)[:, :-1]
+    radial = FeatureMap.radial(gamma, x, 64, 42).design(x)[:, :-1]
     np.testing.assert_allclose(cubic @ cubic.T, (gamma * x @ x.T) ** 3, atol=1e-12)
     squared_distances = ((x[:, None] - x) ** 2).sum(axis=2)
     assert abs(radial @ radial.T - np.exp(-gamma * squared_distances)).mean() < 0.02
@@ -346,6 +327,10 @@ def test_backpropagation_matches_finite_differences(activation):
     [
         lambda: RandomForest(trees=0),
         lambda: RandomForest(bins=1),
+        lambda: RandomForest(nodes_per_pass=0),
+        lambda: GradientBoosting(edge_rows_per_bin=1),
+        lambda: SupportVectorMachine(landmarks=500, landmark_rows=400),
+        lambda: NeuralNetwork(batch_rows=0),
         lambda: GradientBoosting(subsample=1.5),
         lambda: LogisticRegression(c=0),
         lambda: SupportVectorMachine(kernel="sigmoid"),

@@ -8,11 +8,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from marketloom.kernels.feature_maps import FeatureMap
+from marketloom.learning.base import fold_fits
 from marketloom.learning.svm import SupportVectorMachine
+from marketloom.learning.training_set import TrainingSet
 from marketloom.queries import features_sql, models
 from tests import brute_force
 from tests.brute_force import INPUTS
-from tests.compare import run_sql, sql_frame
+from tests.compare import column, run_sql, sql_frame
+from tests.problems import in_folds, ring
 
 
 def with_bad_price(source, target, factor):
@@ -45,3 +49,49 @@ def test_the_svm_ends_near_the_least_objective(spark, small_dir, tmp_path, kerne
     objective = 0.5 * (model.coefficients[:-1] ** 2).sum() + 10 * losses.sum()
     least = brute_force.soft_margin_bound(design[:, :-1], label, 10)
     assert least <= objective <= 1.02 * least
+
+
+def kernel_errors(features, x):
+    mapped = features.design(x)[:, :-1]
+    squared_distances = ((x[:, None] - x) ** 2).sum(axis=2)
+    return abs(mapped @ mapped.T - np.exp(-features.gamma * squared_distances))
+
+
+def test_the_radial_kernel_is_reproduced_beside_a_bad_price(spark, small_dir, tmp_path):
+    train, test = with_bad_price(small_dir, tmp_path, 1e4)
+    model = SupportVectorMachine(kernel="rbf", gamma="auto").fit(spark.createDataFrame(train))
+    assert kernel_errors(model.features, train[INPUTS].to_numpy()).max() < 1e-5
+    assert kernel_errors(model.features, test[INPUTS].to_numpy()).max() < 1e-3
+
+
+def test_radial_cells_keep_their_accuracy_beside_a_bad_price(spark, data_dir, tmp_path):
+    with_bad_price(data_dir, tmp_path, 1e4)
+    grid = {"c": (1.0, 10.0), "gamma": ("auto",), "kernel": ("rbf",)}
+    clean, corrupted = (
+        column(models.tune_svm(spark, folder, grid), "mean_accuracy", "cell_no")
+        for folder in (data_dir, str(tmp_path))
+    )
+    assert min(clean) > 0.9 and corrupted == pytest.approx(clean, abs=0.005)
+
+
+def test_equal_rows_and_an_outlier_take_one_landmark_each():
+    spread = np.random.default_rng(1).normal(0, 0.05, (600, 3))
+    x = np.vstack([np.zeros((300, 3)), spread, [[4e3, -2e3, 2e3]]])
+    clean, dirty = (FeatureMap.radial(1 / (3 * spread.var()), own, 64, 42) for own in (spread, x))
+    assert len(np.unique(dirty.landmarks, axis=0)) == 64
+    assert kernel_errors(dirty, spread).mean() < 1.5 * kernel_errors(clean, spread).mean() < 0.02
+
+
+def test_landmarks_are_rows_of_the_folds_seen_whatever_the_partitions(spark):
+    rows = in_folds(ring(3000, seed=1), 3)
+    learner = SupportVectorMachine(c=0.01, kernel="rbf", landmarks=16, landmark_rows=200)
+    landmarks = []
+    for partitions in (1, 5):
+        data = TrainingSet(spark.createDataFrame(rows).repartition(partitions), tuple(INPUTS), 3)
+        fitted = learner.fit_many(data, fold_fits([learner], 3))
+        landmarks.append([model.features.landmarks for model in fitted])
+
+    np.testing.assert_array_equal(*landmarks)
+    fold_of = dict(zip(map(tuple, rows[INPUTS].to_numpy()), rows.fold))
+    for held_out, own in enumerate(landmarks[0]):
+        assert {fold_of[tuple(landmark)] for landmark in own} == {0, 1, 2} - {held_out}
