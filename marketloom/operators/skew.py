@@ -72,6 +72,11 @@ def salted_join(
     return left.hint("merge").join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def can_broadcast(rows: int) -> bool:
+    """Tell whether that many narrow rows are few enough to send to every executor."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def lookup(
     skewed: DataFrame,
     table: DataFrame,
@@ -85,6 +90,6 @@ def lookup(
     Up to `MAX_BROADCAST_ROWS` it is broadcast and `skewed` stays in place; beyond, the join is
     salted. The rows are the same either way.
     """
-    if table_rows <= MAX_BROADCAST_ROWS:
+    if can_broadcast(table_rows):
         return skewed.join(F.broadcast(table), list(keys), how)
     return salted_join(skewed, table, keys, spread_by, how=how)
