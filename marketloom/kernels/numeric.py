@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 
+# Added to both sides of the odds, so that certainty has finite log-odds.
+ODDS_FLOOR = 1e-3
+
 
 class ConvergenceWarning(UserWarning):
     """A solver has stopped without showing that it is at the optimum."""
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+def sigmoid(margin: np.ndarray) -> np.ndarray:
     """Turn log-odds into probabilities without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+    return 0.5 + 0.5 * np.tanh(0.5 * margin)
+
+
+def log_odds(probability: np.ndarray) -> np.ndarray:
+    """Undo `sigmoid`, as far as `ODDS_FLOOR` allows."""
+    return np.log((probability + ODDS_FLOOR) / (1 - probability + ODDS_FLOOR))
 
 
 def newton_step(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:

@@ -36,10 +36,15 @@ class Totals:
         """The number of rows."""
         return int(self.rows.sum())
 
+    @property
+    def rarer_label_rows(self) -> int:
+        """The number of rows with the less frequent label."""
+        return int(min(self.positives.sum(), self.count - self.positives.sum()))
+
     @property
     def has_both_labels(self) -> bool:
         """Whether some rows are labelled 0 and some 1."""
-        return 0 < self.positives.sum() < self.count
+        return self.rarer_label_rows > 0
 
     @property
     def mean(self) -> np.ndarray:

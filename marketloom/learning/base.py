@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import dataclasses
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.kernels.numeric import log_odds
 from marketloom.kernels.samples import Sample, Totals, in_chunks
 from marketloom.learning.training_set import TrainingSet
 from marketloom.operators.bars import BAR_KEY
@@ -25,6 +28,13 @@ T = TypeVar("T")
 # Maps inputs [row, input] to numbers that are above one half where 1 is predicted.
 Estimator = Callable[[np.ndarray], np.ndarray]
 
+# One scan scores this many models; the plan for many more would be too deep to analyse.
+MODELS_PER_SCAN = 32
+
+
+class FitError(Exception):
+    """A classifier has failed on the rows of one asset, which need not stop the others."""
+
 
 @dataclass(eq=False)
 class Model(Transformer):
@@ -33,6 +43,11 @@ class Model(Transformer):
     def __post_init__(self) -> None:
         super().__init__()
 
+    @property
+    def row_wise(self) -> bool:
+        """Whether `transform` is a mere projection, so that several models can share a scan."""
+        return True
+
     def estimator(self) -> Estimator | None:
         """Return the model as a function that tasks can call, unless it needs Spark to score."""
         return None
@@ -42,6 +57,8 @@ class Model(Transformer):
 class NoModel(Model):
     """The outcome of a fit on too few rows or a single label. It scores no rows."""
 
+    row_wise = False
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         unknown = F.lit(None).cast("double")
         return with_prediction(dataset.limit(0).withColumn("margin", unknown), unknown)
@@ -60,6 +77,7 @@ class Learner(ABC):
 
     def fit(self, train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Model:
         """Fit on keyed, labelled rows. They are read several times, so checkpoint them first."""
+        self.require_pooled()
         return self.fit_many(TrainingSet.of(train, inputs, self.folds_needed), [Fit(self)])[0]
 
     @property
@@ -79,6 +97,14 @@ class Learner(ABC):
         """Return a key that is equal for settings which are cheaper to fit together than apart."""
         return self
 
+    def require_pooled(self) -> None:
+        """Raise a `TypeError` with the reason if this cannot be fitted on pooled rows."""
+
+    def require_per_asset(self) -> None:
+        """Raise a `TypeError` with the reason if this cannot be fitted on each asset alone."""
+        if self.estimate_in_task.__func__ is Learner.estimate_in_task.__func__:
+            raise TypeError(f"{self} is fitted by Spark jobs, which one asset's task cannot run")
+
     def can_learn(self, totals: Totals) -> bool:
         """Tell whether rows with these totals are enough for a fit."""
         return totals.has_both_labels
@@ -117,13 +143,18 @@ class Learner(ABC):
         if all(estimators := [own.estimator() for own in fold_models]):
             estimate = batch_score(partial(_by_own_fold, estimators), [*data.inputs, "fold"])
             return model, data.rows.select(*BAR_KEY, "label", estimate.alias("probability"))
-        return model, score_held_out(data, fits, fold_models, "probability").drop("fit_no")
+        return model, score_held_out(data, fits, fold_models, "probability").drop("fit_no", "fold")
 
     @classmethod
     def estimate_in_task(cls, sample: Sample, fits: Sequence[Fit], x: np.ndarray) -> np.ndarray:
         """Fit on one asset's rows, and return [fit, row of `x`]: above 0.5 to predict 1."""
         raise NotImplementedError(f"{cls.__name__} can only be fitted on pooled rows")
 
+    @classmethod
+    def margins_in_task(cls, sample: Sample, fits: Sequence[Fit], x: np.ndarray) -> np.ndarray:
+        """Do as `estimate_in_task` does, but return unbounded numbers: above 0 to predict 1."""
+        return log_odds(cls.estimate_in_task(sample, fits, x))
+
 
 def fold_fits(learners: Iterable[Learner], folds: int) -> list[Fit]:
     """List, for each learner in turn, the fits that leave out one fold each."""
@@ -143,15 +174,23 @@ def score_held_out(
 ) -> DataFrame:
     """Give the rows that each fit held out that model's `output`, with the fit's `fit_no`.
 
-    This takes a scan per fit, and serves the models that have no `estimator`.
+    Models that are `row_wise` share their scan of the rows.
     """
-    scored = [
-        model.transform(data.rows.where(F.col("fold").isin(list(fit.held_out)))).select(
-            F.lit(fit_no).alias("fit_no"), *BAR_KEY, "label", output
-        )
-        for fit_no, (fit, model) in enumerate(zip(fits, models))
-    ]
-    return reduce(DataFrame.unionByName, scored)
+    unseen = [F.col("fold").isin(list(fit.held_out)) for fit in fits]
+    sharing = [fit_no for fit_no, model in enumerate(models) if model.row_wise]
+    alone = [[fit_no] for fit_no, model in enumerate(models) if not model.row_wise]
+
+    def scan(fit_nos: Sequence[int]) -> DataFrame:
+        rows, outcomes = data.rows.where(reduce(operator.or_, (unseen[at] for at in fit_nos))), []
+        for fit_no in fit_nos:
+            own = F.struct(F.lit(fit_no).alias("fit_no"), output)
+            outcomes.append(f"_outcome_{fit_no}")
+            outcome = F.when(unseen[fit_no], own).alias(outcomes[-1])
+            rows = models[fit_no].transform(rows).select(*rows.columns, outcome)
+        scored = rows.select(*BAR_KEY, "label", "fold", F.inline(F.array(*outcomes)))
+        return scored.dropna(subset="fit_no")
+
+    return reduce(DataFrame.unionByName, map(scan, [*batched(sharing, MODELS_PER_SCAN), *alone]))
 
 
 def with_prediction(rows: DataFrame, probability: Column) -> DataFrame:

@@ -10,12 +10,15 @@ from typing import Any
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Params
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.learning.base import Fit, Learner, Model
+from marketloom.learning.base import Fit, Learner, Model, require_positive
+from marketloom.learning.calibration import Calibrated
 from marketloom.learning.training_set import TrainingSet
-from marketloom.runtime import concurrently
+from marketloom.runtime import checkpointed, concurrently
 
 
 @dataclass(eq=False)
@@ -28,27 +31,72 @@ class MllibModel(Model):
         scored = self.pipeline.transform(dataset)
         outputs = {"prediction": F.col("prediction").cast("int")}
         if "probability" in scored.columns:
-            outputs["probability"] = vector_to_array("probability")[1]
+            outputs["probability"] = _for_label_1(scored, "probability")
         elif "rawPrediction" in scored.columns:
-            outputs["margin"] = vector_to_array("rawPrediction")[1]
-        return scored.withColumns(outputs).drop("features", "rawPrediction")
+            outputs["margin"] = _for_label_1(scored, "rawPrediction")
+        return scored.withColumns(outputs).drop(*set(scored.columns) - {*dataset.columns, *outputs})
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class MllibLearner(Learner):
-    """A classifier with MLlib's default column names. Grids name the estimator's own params."""
+    """An `estimator` with MLlib's default column names: built in, a pipeline, or the user's own.
+
+    Grids name the estimator's own params, or `c`. Given `c`, each fit sets ``regParam`` to
+    1 / (`c` * its rows), so that the penalty means what it does for the other learners.
+    """
 
     estimator: Estimator
+    c: float | None = None
+
+    def __post_init__(self) -> None:
+        if not isinstance(self.estimator, Estimator):
+            raise TypeError(f"{self.estimator!r} is not a pyspark.ml Estimator")
+        if self.c is not None:
+            require_positive(c=self.c)
+            if not self.estimator.hasParam("regParam"):
+                raise ValueError(f"c stands for a regParam, which {self} does not have")
+
+    def __repr__(self) -> str:
+        """Name the estimator by its settings, which unlike its id are the same in every run."""
+        return f"MllibLearner({_described(self.estimator)}, c={self.c})"
 
     def with_settings(self, **settings: Any) -> MllibLearner:
+        c = settings.pop("c", self.c)
         params = {self.estimator.getParam(name): value for name, value in settings.items()}
-        return MllibLearner(self.estimator.copy(params))
+        return MllibLearner(self.estimator.copy(params), c)
+
+    def with_probabilities(self) -> Learner:
+        classifier = self.estimator
+        while isinstance(classifier, Pipeline):
+            classifier = classifier.getStages()[-1]
+        return self if classifier.hasParam("probabilityCol") else Calibrated(self)
 
     @classmethod
     def _fit_many(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
-        def fit_one(fit: Fit) -> Model:
-            assembler = VectorAssembler(inputCols=list(data.inputs), outputCol="features")
-            pipeline = Pipeline(stages=[assembler, fit.learner.estimator.copy()])
-            return MllibModel(pipeline.fit(data.outside(fit.held_out)))
+        """Assemble the vectors once for all fits, in partitions that follow from the rows alone."""
+        assembler = VectorAssembler(inputCols=list(data.inputs), outputCol="features")
+        assembled = assembler.transform(data.dealt())
+        vectors = checkpointed(assembled.select("features", "label", "fold"))
+
+        def fit_one(learner: MllibLearner, held_out: frozenset[int]) -> Model:
+            estimator = learner.estimator.copy()
+            if learner.c is not None:
+                penalty = 1 / (learner.c * data.totals.without(held_out).count)
+                estimator.set(estimator.getParam("regParam"), penalty)
+            seen = vectors.where(~F.col("fold").isin(list(held_out)))
+            return MllibModel(PipelineModel([assembler, estimator.fit(seen)]))
+
+        return concurrently(data.rows.sparkSession, [partial(fit_one, *fit) for fit in fits])
+
+
+def _for_label_1(scored: DataFrame, name: str) -> Column:
+    per_label = isinstance(scored.schema[name].dataType, VectorUDT)
+    return vector_to_array(name)[1] if per_label else F.col(name).cast("double")
+
 
-        return concurrently(data.rows.sparkSession, [partial(fit_one, fit) for fit in fits])
+def _described(value: Any) -> str:
+    if isinstance(value, Params):
+        chosen = [param for param in value.params if value.isSet(param)]
+        settings = (f"{param.name}={_described(value.getOrDefault(param))}" for param in chosen)
+        return f"{type(value).__qualname__}({', '.join(settings)})"
+    return f"[{', '.join(map(_described, value))}]" if isinstance(value, list) else repr(value)

@@ -48,10 +48,6 @@ class TrainingSet:
             return cls(rows.withColumn("fold", F.lit(0)), tuple(inputs), folds)
         return cls(checkpointed(with_folds(rows, folds)), tuple(inputs), folds)
 
-    def outside(self, held_out: Collection[int]) -> DataFrame:
-        """Return the rows that are in none of the given folds."""
-        return self.rows.where(~F.col("fold").isin(list(held_out)))
-
     def in_pools(self, pools: Sequence[Collection[int]]) -> DataFrame:
         """Repeat each row for every ``pool`` that does not hold out its fold."""
         fold = F.col("fold")
@@ -98,6 +94,11 @@ class TrainingSet:
         needed = math.ceil(self.totals.count / MAX_PARTITION_ROWS)
         return max(1, needed, min(worthwhile, USUAL_PARTITIONS))
 
+    def dealt(self) -> DataFrame:
+        """Return the rows in a random order, so that each of the `partitions` is a fair sample."""
+        dealt = self.rows.repartitionById(self.partitions, self._partition())
+        return dealt.sortWithinPartitions(shuffle_key(SEED, *BAR_KEY))
+
     def largest_partitions(self, pools: Sequence[Collection[int]]) -> list[int]:
         """Return, for each pool, the most rows that one of the `partitions` has of it."""
         if self.partitions == 1:
@@ -139,13 +140,8 @@ class TrainingSet:
 
     @computed_once
     def _blocks(self) -> DataFrame:
-        """The rows in a random order, so that each partition is a fair sample of equal size.
-
-        They are packed into one block per Arrow batch, and a pass has no work per row in the JVM.
-        """
-        dealt = self.rows.repartitionById(self.partitions, self._partition())
-        shuffled = dealt.sortWithinPartitions(shuffle_key(SEED, *BAR_KEY))
-        numbers = shuffled.select(*self.inputs, "label", "fold")
+        """The `dealt` rows, packed per batch so that a pass has no work per row in the JVM."""
+        numbers = self.dealt().select(*self.inputs, "label", "fold")
         return checkpointed(numbers.mapInArrow(_pack, "block binary"))
 
 

@@ -21,8 +21,11 @@ from marketloom.learning.base import Learner
 from marketloom.learning.knn import NearestNeighbours
 from marketloom.learning.logistic import LogisticRegression
 from marketloom.learning.mllib import MllibLearner
+from marketloom.learning.naive_bayes import GaussianNaiveBayes
 from marketloom.learning.network import NeuralNetwork
+from marketloom.learning.own import OwnClassifier
 from marketloom.learning.stacking import STACKING_FOLDS, stack
+from marketloom.learning.store import load_model
 from marketloom.learning.svm import SupportVectorMachine
 from marketloom.learning.trees import GradientBoosting, RandomForest
 from marketloom.learning.tuning import Search
@@ -30,6 +33,7 @@ from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.features import MODEL_INPUTS
 from marketloom.operators.splits import IS_TEST, IS_TRAIN
 from marketloom.plans import scoring
+from marketloom.plans.timing_per_asset import tune_per_asset
 from marketloom.queries.features import forward_labels, split_by_date
 from marketloom.runtime import checkpointed, output_folder
 
@@ -51,6 +55,8 @@ SAVED_MODELS = {
     "Logistic Regression": LOGISTIC,
 }
 TREE_GRID = {"maxDepth": (1, 3, 5)}
+NAIVE_BAYES = OwnClassifier(GaussianNaiveBayes)
+SMOOTHING_GRID = {"smoothing": (0.000001, 0.0001, 0.01)}
 APPROXIMATE_REACH = 0.6
 
 
@@ -219,6 +225,21 @@ def tune_mllib_classifier(
     return _tuned(spark, data_dir, Search(learner, grid), out_dir)
 
 
+def tune_own_classifier_per_asset(
+    spark: SparkSession,
+    data_dir: str,
+    learner: Learner = NAIVE_BAYES,
+    grid: Grid = SMOOTHING_GRID,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Each test row's call by its own asset's best cell of a classifier that the user writes.
+
+    What became of every asset is written to ``assets`` under `out_dir`.
+    """
+    out_dir = output_folder(spark, out_dir, "tuning-per-asset")
+    return tune_per_asset(split_by_date(spark, data_dir), Search(learner, grid), out_dir)["calls"]
+
+
 def stacking_ensemble(
     spark: SparkSession,
     data_dir: str,
@@ -231,6 +252,38 @@ def stacking_ensemble(
     return scored.select(*BAR_KEY, "label", *members, "probability", "prediction")
 
 
+def supplied_members() -> dict[str, Learner]:
+    """Return a classifier that gives only a margin, one of MLlib's, and a logistic regression.
+
+    ``MllibLearner(LinearSVC(standardization=False), c=10.0)`` can stand in for the first, but its
+    optimiser takes ten times the passes, and one wildly wrong price can make it diverge.
+    """
+    tree = MllibLearner(DecisionTreeClassifier(maxDepth=5, seed=SEED))
+    return {"p_svm": LINEAR_SVM, "p_tree": tree, "p_logistic": LOGISTIC}
+
+
+def stack_own_classifiers(
+    spark: SparkSession,
+    data_dir: str,
+    members: Mapping[str, Learner] | None = None,
+    folds: int = STACKING_FOLDS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Each test row scored by the saved copy of a stack of any classifiers.
+
+    The `members` are by default the `supplied_members`, and the ensemble is saved as ``model``
+    under `out_dir`. ``margin`` is that of the first member that had to be calibrated, if any.
+    """
+    members = members or supplied_members()
+    train, test = _train_and_test(split_by_date(spark, data_dir))
+    path = f"{output_folder(spark, out_dir, 'stack')}/model"
+    scoring.stack_and_save(train, members, path, folds=folds)
+    scored = load_model(spark, path).transform(test)
+    margins = (F.col(own) for name in members if (own := f"{name}_margin") in scored.columns)
+    margin = next(margins, F.lit(None).cast("double")).alias("margin")
+    return scored.select(*BAR_KEY, "label", margin, *members, "probability", "prediction")
+
+
 def score_with_saved_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

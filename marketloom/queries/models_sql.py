@@ -1,4 +1,4 @@
-"""The nearest-neighbour results of `queries.models`, stated by brute force in DuckDB SQL."""
+"""The results of `queries.models` that need no solver, stated by brute force in DuckDB SQL."""
 
 from marketloom.queries.features_sql import SPLIT_BY_DATE_SQL
 
@@ -39,3 +39,52 @@ FROM nearest
 GROUP BY asset_id, bar_date, label
 HAVING count(*) = 10
 """
+
+NAIVE_BAYES_PER_ASSET_SQL = f"""
+WITH months AS ({SPLIT_BY_DATE_SQL}), train AS (
+    SELECT *, row_number() OVER (PARTITION BY asset_id, label ORDER BY bar_date) AS i,
+           label <> first_value(label) OVER (PARTITION BY asset_id ORDER BY bar_date) AS is_second
+    FROM months
+    WHERE split = 'train'
+    WINDOW asset AS (PARTITION BY asset_id)
+    QUALIFY least(sum(label) OVER asset, sum(1 - label) OVER asset) >= 3
+), dealt AS (
+    SELECT asset_id, label,
+           (row_number() OVER (PARTITION BY asset_id ORDER BY is_second, i) - 1) % 3 AS fold
+    FROM train
+), seats AS (
+    SELECT *, row_number() OVER (PARTITION BY asset_id, label ORDER BY fold) AS i FROM dealt
+), inputs AS (
+    -- The test rows count as fold -1, which no fit sees.
+    SELECT asset_id, bar_date, label, fold, unnest([1, 2, 3]) AS axis,
+           unnest([volatility, momentum, moving_avg]) AS x
+    FROM (SELECT * FROM train JOIN seats USING (asset_id, label, i)
+          UNION ALL BY NAME SELECT *, -1 AS fold FROM months WHERE split = 'test')
+), fits AS (
+    SELECT asset_id, held_out AS fold, cell_no, label AS guess, axis, count(*) AS n, avg(x) AS mean,
+           var_pop(x) + [0.000001, 0.0001, 0.01][cell_no + 1] AS variance
+    FROM inputs, range(-1, 3) AS folds (held_out), range(3) AS cells (cell_no)
+    WHERE inputs.fold NOT IN (-1, held_out)
+    GROUP BY 1, 2, 3, 4, 5
+), guesses AS (
+    SELECT asset_id, bar_date, label, fold, cell_no, guess,
+           ln(max(n)) - sum((x - mean) ** 2 / variance + ln(variance)) / 2 AS likelihood
+    FROM inputs JOIN fits USING (asset_id, fold, axis)
+    GROUP BY ALL
+), calls AS (
+    SELECT asset_id, bar_date, label, fold, cell_no,
+           first(guess ORDER BY likelihood DESC, guess) AS prediction
+    FROM guesses
+    GROUP BY ALL
+), best AS (
+    SELECT asset_id, cell_no, avg(accuracy) AS cv_accuracy
+    FROM (SELECT asset_id, cell_no, fold, avg((prediction = label)::INTEGER) AS accuracy
+          FROM calls WHERE fold >= 0 GROUP BY ALL)
+    GROUP BY 1, 2
+    QUALIFY row_number() OVER (
+        PARTITION BY asset_id ORDER BY round(cv_accuracy, 9) DESC, cell_no) = 1
+)
+SELECT asset_id, bar_date, label, cell_no::INTEGER AS best_cell_no, cv_accuracy, prediction
+FROM calls JOIN best USING (asset_id, cell_no)
+WHERE fold = -1
+"""

@@ -44,6 +44,18 @@ def wide_returns(returns: pd.DataFrame) -> pd.DataFrame:
     return dated.pivot(index="price_date", columns="asset_id", values="ret")
 
 
+def affine_fit(x: pd.DataFrame | pd.Series, values: pd.Series) -> tuple[np.ndarray, float]:
+    """Return the coefficients, intercept last, and the largest error of a least-squares fit."""
+    design = np.column_stack([x, np.ones(len(x))])
+    coefficients = np.linalg.lstsq(design, values)[0]
+    return coefficients, abs(design @ coefficients - values).max()
+
+
+def log_odds(probability: pd.Series) -> pd.Series:
+    """Undo the logistic function."""
+    return np.log(probability) - np.log1p(-probability)
+
+
 def logistic_coefficients(x: np.ndarray, label: np.ndarray, c: float) -> np.ndarray:
     """Return a penalised logistic model's weights and intercept, by reweighted least squares."""
     design = np.column_stack([x, np.ones(len(x))])
