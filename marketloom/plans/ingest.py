@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.bars import BAR_KEY, merge_bars
 from marketloom.operators.versions import latest_rows
-from marketloom.operators.weights import apply_updates, latest_runs
+from marketloom.operators.weights import as_submissions, latest_runs
 from marketloom.periods import BAR_SPAN, Span
 from marketloom.runtime import checkpointed
 from marketloom.sources.bar_files import bars_and_rejects, downloaded_bars, parse_lines
@@ -69,8 +69,20 @@ def weight_history_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, latest_runs, bucket_by=("basket_id",))
 
 
-def update_weight_history(history: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Apply submitted weights to `history`, and store the result as `refresh_bars` does."""
+def started_weight_history(history: DataFrame, path: str) -> KeyedTable:
+    """Open the weight history at `path`. If there is none yet, it starts as `history`."""
     table = weight_history_table(history.sparkSession, path)
-    table.replace(apply_updates(history, updates))
+    if not table.exists():
+        table.replace(as_submissions(history))
+    return table
+
+
+def update_weight_history(history: DataFrame, updates: DataFrame, path: str) -> DataFrame:
+    """Apply submitted weights to the `started_weight_history`, and return all that it holds.
+
+    Only the submitted sets are written, to the buckets of their baskets. A set that is held from a
+    higher run stays, so updates may be applied twice, or in any order.
+    """
+    table = started_weight_history(history, path)
+    table.upsert(latest_runs(updates))
     return table.read()

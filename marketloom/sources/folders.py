@@ -1,26 +1,34 @@
-"""Looking into folders on whatever file system Spark reads and writes."""
+"""Folders and small text files, on whatever file system Spark reads and writes."""
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def complete_outputs(spark: SparkSession, parent: str) -> list[str]:
     """Name the folders directly under `parent` that a Spark job has finished writing."""
-    markers = _matching(spark, parent, "*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in markers]
+    return [marker.split("/")[0] for marker in listed(spark, parent, "*/_SUCCESS")]
 
 
-def partition_values(spark: SparkSession, parent: str, column: str) -> dict[str, list[int]]:
-    """List, by folder under `parent`, the values of the integer `column` that it is divided by."""
-    values = {}
-    for found in _matching(spark, parent, f"*/{column}=*"):
-        *_, folder, partition = found.getPath().toString().split("/")
-        values.setdefault(folder, []).append(int(partition.removeprefix(f"{column}=")))
-    return values
+def listed(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List what matches a glob `pattern` under `folder`, by paths relative to it."""
+    depth = pattern.count("/") + 1
+    paths = (found.getPath().toString() for found in _matching(spark, folder, pattern))
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def partition_bytes(spark: SparkSession, folder: str, column: str) -> dict[int, int]:
+    """Measure a written table for each value of the integer `column` that it is divided by."""
+    sizes = {}
+    for file in _matching(spark, folder, f"{column}=*/part-*"):
+        value = int(file.getPath().toString().split("/")[-2].removeprefix(f"{column}="))
+        sizes[value] = sizes.get(value, 0) + file.getLen()
+    return sizes
 
 
 def holds_only_output(spark: SparkSession, folder: str) -> bool:
@@ -29,7 +37,43 @@ def holds_only_output(spark: SparkSession, folder: str) -> bool:
     return not everything or len(everything) == len(_matching(spark, folder, "{part-*,_*,.*}"))
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Return the content of a small file, or None if there is no such file."""
+    file_system, file = _located(spark, path)
+    if not file_system.exists(file):
+        return None
+    stream = file_system.open(file)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place. A stop part-way may leave it cut short."""
+    file_system, file = _located(spark, path)
+    stream = file_system.create(file)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and never takes another's place."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    file_system, file = _located(spark, path)
+    if file_system.exists(file) or not file_system.rename(_located(spark, draft)[1], file):
+        raise FileExistsError(f"{path} has been written by another job")
+
+
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def _matching(spark: SparkSession, folder: str, pattern: str) -> JavaArray | list:
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    file_system, path = _located(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(path) or []

@@ -1,48 +1,45 @@
-"""A Parquet table that takes upserts without rewriting, or risking, the rows it already holds."""
+"""A Parquet table on which an upsert costs what it changes, and never risks the rows it holds."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Collection
+import math
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketloom.functions.draws import bucket
-from marketloom.sources.folders import complete_outputs, partition_values
+from marketloom.sources.folders import listed, partition_bytes
+from marketloom.sources.manifests import Manifest, Manifests, Part, modulus_of, split
 
 REVISION = "revision"
-BUCKETS = 16
+BUCKETS = 4
 
 _BUCKET = "bucket"
-_COLUMNS = "columns"
-_FOLDER = re.compile(r"(changes|compacted|snapshot)-([0-9]+)")
-
-
-class _Revision(NamedTuple):
-    number: int
-    kind: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.kind}-{self.number:08d}"
+_CHANGES, _SNAPSHOT, _COMPACTED = _WRITES = ("changes", "snapshot", "compacted")
+_MAX_MODULUS = 2**24
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered revisions, each written by one Spark job and partitioned into buckets.
-
-    An upsert writes only its own rows, as ``changes-<n>``. The folder counts once Spark has
-    marked it complete, so a stop part-way leaves the table as it was. `resolve` reduces the
-    rows of all revisions, tagged with their number in the column ``revision``, to the current
-    ones; a null in the column `deleted_if_null` withdraws a key.
-
-    Rows are dealt into `buckets` by the part of their key in `bucket_by`, and neither may change
-    during a table's life. A bucket that has been changed `compact_every` times is rewritten under
-    ``compacted-<n>``, and its older files are no longer read; other buckets stay as they are. No
-    folder is ever removed. A table has one writer at a time.
+    """Rows in hash buckets, with a manifest per revision that names each bucket's live files.
+
+    An upsert writes only its own rows, to a new folder. They count once their manifest is in
+    place, so a stop part-way leaves the table as it was. Neither reading nor writing lists earlier
+    revisions. A table has one writer at a time, and never removes a file.
+
+    Attributes:
+        resolve: reduces the rows of several writes, whose number is in the column ``revision``,
+            to the current ones.
+        deleted_if_null: the column in which a null withdraws a key.
+        compact_every: a bucket is rewritten once it has more parts than this; others stay put.
+        bucket_by: the part of the key that decides a row's bucket. It must never change.
+        buckets: how many a new table starts with, rounded up to a power of two.
+        bucket_bytes: a bucket that outgrows this is split, so buckets multiply with the data.
+        retained: how many of the last revisions stay out of `obsolete_paths`.
     """
 
     spark: SparkSession
@@ -52,96 +49,171 @@ class KeyedTable:
     compact_every: int = 16
     bucket_by: tuple[str, ...] = ()
     buckets: int = BUCKETS
+    bucket_bytes: int = 64 * 1024 * 1024
+    retained: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.compact_every, self.buckets, self.bucket_bytes, self.retained) < 1:
+            raise ValueError("compact_every, buckets, bucket_bytes and retained must be positive")
 
     def exists(self) -> bool:
         """Tell whether any revision is complete."""
-        return bool(self._revisions())
-
-    def read(self) -> DataFrame:
-        """Return the current rows."""
-        rows = self.versions()
-        if any(len(folders) > 1 for folders in self._live_folders().values()):
-            rows = self.resolve(rows)
-        if self.deleted_if_null:
-            rows = rows.dropna(subset=self.deleted_if_null)
-        return rows.drop(REVISION)
+        return self._manifests.latest() is not None
+
+    def manifest(self, revision: int | None = None) -> Manifest:
+        """Describe a revision, by default the last."""
+        found = self._manifests.latest() if revision is None else self._manifests.of(revision)
+        if not found:
+            raise FileNotFoundError(f"no such revision is complete under {self.path}")
+        return found
+
+    def read(self, revision: int | None = None) -> DataFrame:
+        """Return the rows as of a revision, by default the current ones."""
+        manifest = self.manifest(revision)
+        return self._current(manifest, manifest.parts)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Return the current rows that agree with `keys` in `bucket_by`, from their buckets."""
+        manifest, keys = self.manifest(), keys.select(*self.bucket_by)
+        keys = keys.to(self._parts(manifest, []).select(*self.bucket_by).schema)
+        wanted = keys.agg(F.collect_set(self._bucket_among(manifest.parts))).first()[0]
+        return self._current(manifest, wanted).join(keys, list(self.bucket_by), "left_semi")
 
     def versions(self, buckets: Collection[int] | None = None) -> DataFrame:
         """Return the unresolved rows of some `buckets`, or of all; no other file is opened."""
-        if not self.exists():
-            raise FileNotFoundError(f"no complete revision under {self.path}")
-        live = self._live_folders()
-        wanted = live.keys() if buckets is None else live.keys() & set(buckets)
-        folders = [folder for number in sorted(wanted) for folder in live[number]]
-        return self.spark.read.parquet(*folders or [f"{self.path}/{_COLUMNS}"])
-
-    def changed_buckets(self, revision: int) -> list[int]:
-        """List the buckets in which the upsert of that number has rows."""
-        return self._buckets().get(_Revision(revision, "changes").folder, [])
-
-    def upsert(self, changes: DataFrame, revision: int | None = None) -> None:
-        """Store `changes`, one version per key, as the next revision or as the given one.
-
-        Storing the same rows under the same number again changes nothing, which makes a
-        replayed stream batch harmless.
+        manifest = self.manifest()
+        return self._parts(manifest, manifest.parts if buckets is None else buckets)
+
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Store `changes`, one version per key, as the next revision.
+
+        A stream gives the number of its `batch`. If that one is the last that was stored, it is a
+        replay. It is then only computed, which the stream's state needs, and changes nothing.
         """
-        following = self._next_number()
-        revision = following if revision is None else revision
-        crowded = [at for at, own in self._live_folders().items() if len(own) > self.compact_every]
-        if crowded and revision >= following:
-            self._write(self.resolve(self.versions(crowded)), _Revision(following - 1, "compacted"))
-        self._write(changes, _Revision(revision, "changes"))
+        before = self._manifests.latest() or self._blank(changes)
+        columns = self._parts(before, []).drop(REVISION).dtypes
+        if sorted(changes.drop(REVISION).dtypes) != sorted(columns):
+            raise ValueError(f"{self.path} has the columns {columns}, not {changes.dtypes}")
+        if batch is not None and batch == before.batch:
+            changes.write.format("noop").mode("append").save()
+        else:
+            last_batch = before.batch if batch is None else batch
+            self._commit(before._replace(batch=last_batch), changes, _CHANGES)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table, as ``snapshot-<n>``. They may derive from the table."""
-        self._write(rows, _Revision(self._next_number(), "snapshot"))
-
-    def obsolete_folders(self) -> list[str]:
-        """List the folders that are no longer read, for a retention policy to remove."""
-        live = {folder for own in self._live_folders().values() for folder in own}
-        obsolete, buckets = [], self._buckets()
-        for revision in self._revisions()[:-1]:
-            own = [self._folder(revision, at) for at in buckets.get(revision.folder, [])]
-            unread = [folder for folder in own if folder not in live]
-            obsolete += [f"{self.path}/{revision.folder}"] if own and unread == own else unread
-        return obsolete
-
-    def _write(self, rows: DataFrame, revision: _Revision) -> None:
-        tagged = rows.withColumn(REVISION, F.lit(revision.number).cast("bigint"))
-        if not self.exists():
-            # A partitioned write of no rows leaves no file to take the columns from.
-            tagged.limit(0).write.mode("overwrite").parquet(f"{self.path}/{_COLUMNS}")
-        own_bucket = bucket(self.buckets, *self.bucket_by) if self.bucket_by else F.lit(0)
-        dealt = tagged.withColumn(_BUCKET, own_bucket)
-        (
-            (dealt.hint("rebalance", _BUCKET) if self.bucket_by else dealt)
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(_BUCKET)
-            .parquet(f"{self.path}/{revision.folder}")
-        )
-
-    def _folder(self, revision: _Revision, number: int) -> str:
-        return f"{self.path}/{revision.folder}/{_BUCKET}={number}"
-
-    def _next_number(self) -> int:
-        return max((revision.number + 1 for revision in self._revisions()), default=0)
-
-    def _revisions(self) -> list[_Revision]:
-        found = map(_FOLDER.fullmatch, complete_outputs(self.spark, self.path))
-        return sorted(_Revision(int(folder[2]), folder[1]) for folder in found if folder)
-
-    def _buckets(self) -> dict[str, list[int]]:
-        return partition_values(self.spark, self.path, _BUCKET)
-
-    def _live_folders(self) -> dict[int, list[str]]:
-        """List for each bucket the folders that nothing has superseded."""
-        live, buckets = {}, self._buckets()
-        for revision in self._revisions():
-            if revision.kind == "snapshot":
-                live.clear()
-            for number in buckets.get(revision.folder, []):
-                earlier = live.get(number, []) if revision.kind == "changes" else []
-                live[number] = [*earlier, self._folder(revision, number)]
-        return live
+        """Make `rows` the whole table. They may derive from it, and keep its buckets."""
+        blank = self._blank(rows)
+        if before := self._manifests.latest():
+            blank = before._replace(schema=blank.schema, parts=dict.fromkeys(before.parts, ()))
+        self._commit(blank, rows, _SNAPSHOT)
+
+    def obsolete_paths(self) -> list[str]:
+        """List what none of the `retained` revisions needs, for the table's owner to remove.
+
+        These are older manifests, superseded parts, and whatever stopped writes have left behind.
+        """
+        revisions = self._manifests.revisions()
+        needed = {
+            _folder(part, number)
+            for revision in revisions[-self.retained :]
+            for number, parts in self.manifest(revision).parts.items()
+            for part in parts
+        }
+        in_use, last = {folder.split("/")[0] for folder in needed}, max(revisions, default=-1)
+        obsolete = []
+        for name in listed(self.spark, self.path, f"{{{','.join(_WRITES)}}}-[0-9]*-*"):
+            if name in in_use:
+                folders = listed(self.spark, self.path, f"{name}/{_BUCKET}=*")
+                obsolete += [folder for folder in folders if folder not in needed]
+            elif int(name.split("-")[1]) <= last:
+                obsolete.append(name)
+        expired = map(self._manifests.path_of, revisions[: -self.retained])
+        return [*expired, *(f"{self.path}/{name}" for name in obsolete)]
+
+    @property
+    def _manifests(self) -> Manifests:
+        return Manifests(self.spark, f"{self.path}/manifests")
+
+    def _blank(self, rows: DataFrame) -> Manifest:
+        """Describe a table with the columns of `rows` as it is before its first revision."""
+        buckets = split(1, self.buckets if self.bucket_by else 1)
+        return Manifest(-1, _tagged(rows, 0).schema.jsonValue(), dict.fromkeys(buckets, ()))
+
+    def _commit(self, before: Manifest, rows: DataFrame, kind: str) -> None:
+        revision = before.revision + 1
+        written = self._write(_tagged(rows, revision), kind, revision, before.parts)
+        grown = {number: [*before.parts[number], *own] for number, own in written.items()}
+        manifest = before._replace(revision=revision, parts=before.parts | grown, changed=[*grown])
+        worn = [number for number, parts in grown.items() if self._is_worn(parts)]
+        self._manifests.add(self._rewritten(manifest, worn) if worn else manifest)
+
+    def _is_worn(self, parts: Sequence[Part]) -> bool:
+        """One hot key can keep a bucket too large. It is tried again only once it has doubled."""
+        settled = parts[0].size if parts[0].name.startswith(_COMPACTED) else 0
+        limit = self.bucket_bytes if settled <= self.bucket_bytes else 2 * settled
+        return len(parts) > self.compact_every or bool(self.bucket_by) and _size(parts) > limit
+
+    def _rewritten(self, manifest: Manifest, worn: Collection[int]) -> Manifest:
+        """Compact some buckets, and split those that are too large into half-full ones."""
+        heirs = []
+        for number in worn:
+            excess = _size(manifest.parts[number]) / self.bucket_bytes
+            pieces = math.ceil(2 * excess) if self.bucket_by and excess > 1 else 1
+            heirs += split(number, min(pieces, _MAX_MODULUS // modulus_of(number)))
+        rows = self._resolved(manifest, worn)
+        written = self._write(rows, _COMPACTED, manifest.revision, heirs)
+        kept = {number: manifest.parts[number] for number in manifest.parts.keys() - worn}
+        changed = sorted(set(manifest.changed).difference(worn).union(written))
+        return manifest._replace(parts=kept | dict.fromkeys(heirs, ()) | written, changed=changed)
+
+    def _write(
+        self, rows: DataFrame, kind: str, revision: int, buckets: Collection[int]
+    ) -> dict[int, list[Part]]:
+        name = f"{kind}-{revision:08d}-{uuid.uuid4().hex[:8]}"
+        dealt = rows.withColumn(_BUCKET, self._bucket_among(buckets))
+        if len(buckets) > 1:
+            dealt = dealt.hint("rebalance", _BUCKET)
+        dealt.write.partitionBy(_BUCKET).parquet(f"{self.path}/{name}")
+        sizes = partition_bytes(self.spark, f"{self.path}/{name}", _BUCKET)
+        return {number: [Part(name, size)] for number, size in sorted(sizes.items())}
+
+    def _bucket_among(self, buckets: Iterable[int]) -> Column:
+        """Find each row's bucket, by trying the moduli that are in use from the smallest up."""
+        key = ", ".join(f"`{name}`" for name in self.bucket_by) or "0"
+        tries = []
+        for modulus, numbers in groupby(sorted(buckets), modulus_of):
+            own = f"int({modulus} + pmod(xxhash64({key}), {modulus}))"
+            tries.append(f"if({own} IN ({', '.join(map(str, numbers))}), {own}, NULL)")
+        return F.expr(f"coalesce({', '.join([*tries[:-1], own])})")
+
+    def _parts(self, manifest: Manifest, buckets: Iterable[int]) -> DataFrame:
+        folders = [_folder(part, number) for number in buckets for part in manifest.parts[number]]
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _resolved(self, manifest: Manifest, buckets: Collection[int]) -> DataFrame:
+        """Only buckets of several parts have anything to resolve; the others are not shuffled."""
+        layered = {number for number in buckets if len(manifest.parts[number]) > 1}
+        rows = self._parts(manifest, set(buckets) - layered)
+        if not layered:
+            return rows
+        resolved = self.resolve(self._parts(manifest, layered))
+        if REVISION not in resolved.columns:
+            resolved = _tagged(resolved, manifest.revision)
+        return rows.unionByName(resolved)
+
+    def _current(self, manifest: Manifest, buckets: Collection[int]) -> DataFrame:
+        rows = self._resolved(manifest, buckets).drop(REVISION)
+        return rows.dropna(subset=self.deleted_if_null) if self.deleted_if_null else rows
+
+
+def _tagged(rows: DataFrame, revision: int) -> DataFrame:
+    return rows.withColumn(REVISION, F.lit(revision).cast("bigint"))
+
+
+def _folder(part: Part, number: int) -> str:
+    return f"{part.name}/{_BUCKET}={number}"
+
+
+def _size(parts: Iterable[Part]) -> int:
+    return sum(part.size for part in parts)

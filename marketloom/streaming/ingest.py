@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.bars import period_bars
-from marketloom.operators.weights import as_submissions, latest_runs
+from marketloom.operators.weights import latest_runs
 from marketloom.periods import BAR_SPAN, Span
-from marketloom.plans.ingest import bar_table, weight_history_table
+from marketloom.plans.ingest import bar_table, started_weight_history
 from marketloom.runtime import concurrently
 from marketloom.sources.bar_files import bars_and_rejects, parse_lines
 from marketloom.sources.keyed_table import KeyedTable
@@ -41,12 +41,9 @@ def maintain_downloaded_bars(
     table = bar_table(spark, f"{out_dir}/bars", version="file_id")
     quarantine = quarantine_table(spark, out_dir)
 
-    def store(batch: DataFrame, revision: int) -> None:
-        bars, rejected = bars_and_rejects(parse_lines(batch), span)
-        upserts = [
-            lambda: table.upsert(bars, revision),
-            lambda: quarantine.upsert(rejected, revision),
-        ]
+    def store(landed: DataFrame, batch: int) -> None:
+        bars, rejected = bars_and_rejects(parse_lines(landed), span)
+        upserts = [lambda: table.upsert(bars, batch), lambda: quarantine.upsert(rejected, batch)]
         concurrently(spark, upserts)
 
     return keep_current(files, table, out_dir, every, store)
@@ -56,11 +53,9 @@ def maintain_weight_history(
     history: DataFrame, updates: DataFrame, out_dir: str, every: str | None = None
 ) -> LiveTable:
     """Start ``weights`` from `history`, and apply submitted runs in whatever pieces they come."""
-    table = weight_history_table(history.sparkSession, f"{out_dir}/weights")
-    if not table.exists():
-        table.upsert(as_submissions(history), revision=0)
+    table = started_weight_history(history, f"{out_dir}/weights")
 
-    def store(batch: DataFrame, revision: int) -> None:
-        table.upsert(latest_runs(batch), revision)
+    def store(submitted: DataFrame, batch: int) -> None:
+        table.upsert(latest_runs(submitted), batch)
 
     return keep_current(updates, table, out_dir, every, store)

@@ -46,16 +46,14 @@ def keep_current(
 ) -> LiveTable:
     """Start storing each batch of `changes`, by default as an upsert into `table`.
 
-    Batch n becomes revision n + 1, which leaves 0 for the table's starting rows. A batch that is
-    replayed after a stop rewrites its own revision, so no row is lost or repeated. Progress is
-    kept in ``<out_dir>/checkpoint``. The stream runs at the interval `every`, such as
+    The table notes each batch's number and ignores a replay, so a stop loses or repeats no row.
+    Progress is kept in ``<out_dir>/checkpoint``. The stream runs at the interval `every`, such as
     ``"1 minute"``, or without one takes in what has arrived and ends.
     """
-    store = store or table.upsert
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
+        .foreachBatch(store or table.upsert)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(**trigger)
     )

@@ -35,7 +35,7 @@ def maintain_features(
 ) -> LiveTable:
     """Keep the trailing ``features`` current as new, late and restated bars arrive.
 
-    Assets are stored in `buckets`, and a batch reads only those that it changes.
+    Assets are stored in buckets, at first `buckets` of them. A batch reads only those it changes.
     """
     table = bar_table(bars.sparkSession, f"{out_dir}/features", buckets)
 
@@ -96,10 +96,10 @@ def maintain_performance(
     outcomes = spark.read.schema(outcomes.schema).parquet(f"{out_dir}/outcomes")
     table = KeyedTable(spark, f"{out_dir}/summary", backtest.merged_performance)
 
-    def store(new_calls: DataFrame, revision: int) -> None:
+    def store(new_calls: DataFrame, batch: int) -> None:
         new_calls = checkpointed(new_calls)
         called = outcomes.where(F.col("month").isin(new_calls.agg(F.collect_set(month)).first()[0]))
-        table.upsert(backtest.performance(backtest.scored_calls(new_calls, called)), revision)
+        table.upsert(backtest.performance(backtest.scored_calls(new_calls, called)), batch)
 
     live = keep_current(backtest.valid_calls(calls), table, out_dir, every, store)
     return dataclasses.replace(live, columns=("model_name", *backtest.SUMMARY))
@@ -120,15 +120,16 @@ def _follow_bars(
     """
     closes = bar_table(bars.sparkSession, f"{out_dir}/closes", table.buckets)
 
-    def store(changed: DataFrame, revision: int) -> None:
-        closes.upsert(changed, revision)
-        versions = closes.versions(closes.changed_buckets(revision))
-        touched = versions.where(F.col(REVISION) == revision).select("asset_id").distinct()
+    def store(changed: DataFrame, batch: int) -> None:
+        closes.upsert(changed, batch)
+        stored = closes.manifest()
+        versions, is_new = closes.versions(stored.changed), F.col(REVISION) == stored.revision
+        touched = versions.where(is_new).select("asset_id").distinct()
         histories = closes.resolve(versions.join(touched, "asset_id", "left_semi"))
         newest_input = F.max(REVISION).over(history().rowsBetween(-spec.window_rows, 0))
         rolling = with_rolling_features(histories, spec.returns, spec.window_rows)
-        revised = rolling.withColumn(REVISION, newest_input).where(F.col(REVISION) == revision)
-        table.upsert(derive(revised.drop(REVISION)), revision)
+        revised = rolling.withColumn(REVISION, newest_input).where(is_new)
+        table.upsert(derive(revised.drop(REVISION)), batch)
 
     changes = current_closes(bars, spec.bar_span, spec.assets)
     return keep_current(changes, table, out_dir, every, store)
