@@ -28,6 +28,7 @@ STUDIES = {
     "forward": timing.FORWARD_STUDY,
 }
 LAYOUTS = {layout.name: layout for layout in (RateLayout(), PanelLayout())}
+WEIGHT_TABLES = ("weight_history", "weight_updates")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -88,6 +89,18 @@ def _backtest_baskets(spark: SparkSession, options: argparse.Namespace) -> None:
     allocation.backtest_baskets(members, *inputs, options.out, _allocation_of(options))
 
 
+def _update_weights(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply the table weight_updates to the stored weights, which start as weight_history."""
+    tables = (read_table(spark, options.source, name) for name in WEIGHT_TABLES)
+    ingest.update_weight_history(*tables, options.out)
+
+
+def _list_trades(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the trades and turnover that the tables weight_history and weight_updates call for."""
+    tables = (read_table(spark, options.source, name) for name in (*WEIGHT_TABLES, "stock_prices"))
+    allocation.list_trades(*tables, options.out)
+
+
 def _allocate_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Screen every price workbook of a folder, and store the weights of its picks."""
     settings = _screen_of(options), _allocation_of(options)
@@ -124,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_allocation_options(command, allocation.ROLLING)
 
     _add_allocation_options(add("backtest-baskets", _backtest_baskets), allocation.ROLLING)
+    add("update-weights", _update_weights)
+    add("trades", _list_trades)
 
     command = add("allocate-markets", _allocate_markets)
     _add_screen_options(command)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from marketloom.operators.candidates import STANDARD_DRAWS, Draws, scored_candid
 from marketloom.operators.correlations import full_matrix
 from marketloom.operators.holding import holding_curves
 from marketloom.operators.screening import BY_MARKET, STANDARD_SCREEN, Screen
+from marketloom.operators.trades import rebalancing_trades, turnover
 from marketloom.operators.versions import latest_rows, latest_sets
+from marketloom.operators.weights import apply_updates
 from marketloom.periods import HALF_YEARLY, LATEST_REBALANCE, Schedule
 from marketloom.plans.ingest import ingest_workbooks
 from marketloom.runtime import checkpointed, concurrently
@@ -41,7 +44,8 @@ LATEST = Allocation(LATEST_REBALANCE)
 def weights_table(spark: SparkSession, path: str, by: Sequence[str] = BY_BASKET) -> KeyedTable:
     """Open a store of weights in which a later set replaces that of its basket, date and kind."""
     keys = [*by, "rebalance_date", "kind"]
-    return KeyedTable(spark, path, lambda rows: latest_sets(rows, keys, REVISION, "asset_id"))
+    resolve = partial(latest_sets, keys=keys, version=REVISION, member="asset_id")
+    return KeyedTable(spark, path, resolve, bucket_by=tuple(by))
 
 
 def member_histories(
@@ -129,6 +133,18 @@ def backtest_baskets(
     return {"weights": weights, "curves": write_table(curves, f"{out_dir}/curves")}
 
 
+def list_trades(
+    history: DataFrame, updates: DataFrame, prices: DataFrame, out_dir: str
+) -> dict[str, DataFrame]:
+    """Write the ``trades`` that stored and submitted weights call for, and their ``turnover``.
+
+    The `updates` take the place of their sets in `history` for this job; no stored table changes.
+    """
+    weights = apply_updates(history, updates)
+    trades = write_table(rebalancing_trades(weights, prices), f"{out_dir}/trades")
+    return {"trades": trades, "turnover": write_table(turnover(trades), f"{out_dir}/turnover")}
+
+
 def screen_universes(
     prices: DataFrame,
     yields: DataFrame,

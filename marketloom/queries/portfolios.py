@@ -135,6 +135,16 @@ def allocation_backtest(
     return stored["curves"]
 
 
+def rebalance_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each portfolio must buy and sell at every rebalance, after prices have moved it."""
+    return _trade_lists(spark, data_dir, out_dir)["trades"]
+
+
+def rebalance_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much of each portfolio changes hands at every rebalance, which is what trading costs."""
+    return _trade_lists(spark, data_dir, out_dir)["turnover"]
+
+
 def screen_and_allocate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -192,3 +202,9 @@ def _frontiers_with_cash(
 ) -> DataFrame:
     yields = read_table(spark, data_dir, "bond_yields")
     return baskets.with_sample_yield(_frontiers(spark, data_dir, plan), yields, plan.schedule)
+
+
+def _trade_lists(spark: SparkSession, data_dir: str, out_dir: str | None) -> dict[str, DataFrame]:
+    names = ("weight_history", "weight_updates", "stock_prices")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return allocation.list_trades(*tables, output_folder(spark, out_dir, "trades"))

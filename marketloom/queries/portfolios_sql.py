@@ -1,6 +1,6 @@
 """The results of `queries.portfolios` that need no solver, stated in DuckDB SQL."""
 
-from marketloom.queries.ingestion_sql import finite_sql
+from marketloom.queries.ingestion_sql import UPSERT_ALLOCATIONS_SQL, finite_sql
 from marketloom.queries.screens_sql import stock_returns_sql
 
 ALLOCATION_RETURNS_SQL = f"""
@@ -86,3 +86,45 @@ FROM monthly
 GROUP BY basket_id, rebalance_date, kind
 HAVING count(*) >= 2
 """
+
+REBALANCE_TRADES_SQL = f"""
+WITH weights AS (
+    SELECT * FROM ({UPSERT_ALLOCATIONS_SQL})
+    QUALIFY bool_and(isfinite(weight) IS TRUE) OVER (PARTITION BY basket_id, rebalance_date, kind)
+), sets AS (
+    SELECT *, lag(rebalance_date) OVER (PARTITION BY basket_id, kind ORDER BY rebalance_date)
+           AS previous_date
+    FROM (SELECT DISTINCT basket_id, kind, rebalance_date FROM weights)
+), quotes AS (
+    SELECT DISTINCT asset_id, price_date, price
+    FROM stock_prices WHERE isfinite(price) AND price > 0
+), holdings AS (
+    SELECT * FROM sets
+    JOIN (SELECT basket_id, kind, rebalance_date AS previous_date, asset_id, weight FROM weights)
+    USING (basket_id, kind, previous_date)
+), grown AS (
+    SELECT basket_id, kind, rebalance_date, h.asset_id,
+           weight * coalesce(new.price / old.price, 1) AS worth,
+           sum(worth) OVER (PARTITION BY basket_id, kind, rebalance_date) AS total
+    FROM holdings h
+    ASOF LEFT JOIN quotes old ON old.asset_id = h.asset_id AND old.price_date <= previous_date
+    ASOF LEFT JOIN quotes new ON new.asset_id = h.asset_id AND new.price_date <= rebalance_date
+)
+SELECT basket_id, kind, rebalance_date, asset_id, previous_date,
+       CASE WHEN worth IS NULL THEN 0 WHEN total > 0 THEN worth / total END AS held_weight,
+       coalesce(weight, 0) AS target_weight,
+       target_weight - held_weight AS trade
+FROM (SELECT * FROM weights FULL JOIN grown USING (basket_id, kind, rebalance_date, asset_id))
+JOIN sets USING (basket_id, kind, rebalance_date)
+"""
+
+REBALANCE_TURNOVER_SQL = f"""
+SELECT basket_id, kind, rebalance_date, previous_date,
+       count(*) FILTER (held_weight = 0 AND target_weight != 0) AS n_entering,
+       count(*) FILTER (held_weight != 0 AND target_weight = 0) AS n_leaving,
+       if(bool_or(trade IS NULL), NULL, (sum(abs(trade)) + sum(trade)) / 2) AS bought,
+       if(bool_or(trade IS NULL), NULL, (sum(abs(trade)) - sum(trade)) / 2) AS sold,
+       if(bool_or(trade IS NULL), NULL, sum(abs(trade)) / 2) AS turnover
+FROM ({REBALANCE_TRADES_SQL})
+GROUP BY ALL
+"""

@@ -69,6 +69,9 @@ STATED_IN_SQL = {
     portfolios.basket_mean_returns: portfolios_sql.BASKET_MEAN_RETURNS_SQL,
     portfolios.basket_covariances: portfolios_sql.BASKET_COVARIANCES_SQL,
     portfolios.score_portfolios: portfolios_sql.SCORE_PORTFOLIOS_SQL,
+    portfolios.rebalance_trades: portfolios_sql.REBALANCE_TRADES_SQL,
+    portfolios.rebalance_turnover: portfolios_sql.REBALANCE_TURNOVER_SQL,
+    models.tune_own_classifier_per_asset: models_sql.NAIVE_BAYES_PER_ASSET_SQL,
     models.knn_pooled: models_sql.KNN_POOLED_SQL,
     models.knn_per_asset: models_sql.KNN_PER_ASSET_SQL,
     streams.stream_monthly_bars: ingestion_sql.MONTHLY_BARS_SQL,
