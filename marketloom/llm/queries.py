@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm import (
     exact_dedup,
+    infilling,
     mixing,
     packing,
     quality,
@@ -113,6 +114,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange each document to end with its middle lines, and digest the way there and back."""
+    examples = infilling.fill_in_middle(_documents(spark, data_dir))
+    return infilling.restore(examples).drop("output", "restored")
+
+
 def toxicity_tagger(spark: SparkSession, data_dir: str) -> toxicity.ToxicityTagger:
     """Train the span tagger on the stored documents whose labels are not held out."""
     labels = _training_labels(spark, data_dir, "toxic")

@@ -13,3 +13,31 @@ SELECT doc_id,
        text_sha256
 FROM digested
 """
+
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(sha256('7:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cuts AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(lines[1:low], ''), '') AS prefix,
+           coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1:n], ''), '') AS suffix
+    FROM cuts
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM parts
+"""
