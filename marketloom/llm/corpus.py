@@ -20,6 +20,7 @@ _COPIES_PER_RUN = 65_536
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "pages": "page_id bigint, url string, html string",
 }
 
