@@ -37,15 +37,19 @@ def salted(
     keys: Sequence[str],
     spread_by: Sequence[str],
     rows_per_lane: int = ROWS_PER_LANE,
+    tally: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add `_salt` to a table with hot keys, and to one with a bounded number of rows per key.
 
     A hot key gets one salt per `rows_per_lane` rows of `skewed`, dealt by `spread_by`, and its
     rows of `bounded` are copied to each. Nothing of an ordinary key is copied. The broadcast lists
     the `MAX_SALTED_KEYS` hottest keys; any other holds too small a share of the rows to need salt.
+
+    If `skewed` is costly to read, its rows are counted on a `tally` that has the key of each.
     """
     hot = F.broadcast(
-        skewed.groupBy(*keys)
+        (skewed if tally is None else tally)
+        .groupBy(*keys)
         .agg(F.expr(f"int(ceil(count(*) / {rows_per_lane})) AS _lanes"))
         .where("_lanes > 1")
         .orderBy(F.desc("_lanes"), *keys)
@@ -66,9 +70,10 @@ def salted_join(
     spread_by: Sequence[str],
     rows_per_lane: int = ROWS_PER_LANE,
     how: str = "inner",
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Join the two sides of `salted` by sorting, which can spill. `how` is inner or a left join."""
-    left, right = salted(skewed, bounded, keys, spread_by, rows_per_lane)
+    left, right = salted(skewed, bounded, keys, spread_by, rows_per_lane, tally)
     return left.hint("merge").join(right, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -84,6 +89,7 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Join to a `table` of narrow rows that has been counted.
 
@@ -92,4 +98,4 @@ def lookup(
     """
     if can_broadcast(table_rows):
         return skewed.join(F.broadcast(table), list(keys), how)
-    return salted_join(skewed, table, keys, spread_by, how=how)
+    return salted_join(skewed, table, keys, spread_by, how=how, tally=tally)
