@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.batches import per_text, struct_array, text_bytes, text_slices
-from marketloom.llm.corpus import BLANKS
+from marketloom.llm.batches import per_text
+from marketloom.llm.corpus import BLANKS, document_key
 from marketloom.llm.cuckoo import DIGEST, SLOTS, CuckooFilter, candidate_slots, tags_of
-from marketloom.operators.skew import salted_join
+from marketloom.operators.skew import salted
 from marketloom.runtime import checkpointed, task_count
 
 DIGESTS_PER_SHARD = 100_000
-MAX_BROADCAST_TAG_BYTES = 64 * 1024 * 1024
 
 _FILTERS = "shard int, entries bigint, tags binary, digests binary, copies binary"
 _COPIES = "digest binary, copies bigint"
@@ -48,8 +46,13 @@ class DigestIndex:
     @classmethod
     def of(cls, docs: DataFrame) -> DigestIndex:
         """Index every row of `docs`."""
-        index = cls.empty(docs.sparkSession, docs.count())
-        return index._changed(_counted_digests(docs), CuckooFilter.insert)
+        return cls.of_entries(checkpointed(digested(docs)))
+
+    @classmethod
+    def of_entries(cls, entries: DataFrame) -> DigestIndex:
+        """Index rows that are already `digested`. They are read twice, so checkpoint them first."""
+        index = cls.empty(entries.sparkSession, entries.count())
+        return index._changed(_counted(entries), CuckooFilter.insert)
 
     def insert(self, docs: DataFrame) -> DigestIndex:
         """Add every row of `docs`, first dealing the stored digests to more shards if needed."""
@@ -57,11 +60,11 @@ class DigestIndex:
         if expected > self.shards * DIGESTS_PER_SHARD:
             larger = self.empty(docs.sparkSession, 2 * expected)
             index = larger._changed(self.live(), CuckooFilter.insert)
-        return index._changed(_counted_digests(docs), CuckooFilter.insert)
+        return index._changed(_counted(digested(docs)), CuckooFilter.insert)
 
     def delete(self, docs: DataFrame) -> DigestIndex:
         """Withdraw one copy per row of `docs`. A text stays live until its last copy goes."""
-        return self._changed(_counted_digests(docs), CuckooFilter.delete)
+        return self._changed(_counted(digested(docs)), CuckooFilter.delete)
 
     def live(self) -> DataFrame:
         """Return each live ``digest`` with its number of ``copies``."""
@@ -86,75 +89,68 @@ class DigestIndex:
 
         return DigestIndex(checkpointed(self.filters.mapInArrow(shrink, _FILTERS)), self.shards)
 
-    def probe(self, rows: DataFrame) -> DataFrame:
-        """Add the ``digest`` of ``text``, and ``hit``, which is true for every live text.
+    def probe(self, docs: DataFrame) -> DataFrame:
+        """Give every row's ``doc_id`` its ``digest``, and ``hit``, which is true for a live text.
+
+        Only the filters' tags are consulted, so about one in 10,000 other texts hits too.
+        """
+        probed = self.probe_entries(checkpointed(digested(docs)))
+        return probed.select("key.doc_id", "digest", "hit")
+
+    def probe_entries(self, entries: DataFrame) -> DataFrame:
+        """Add ``hit`` to checkpointed, `digested` rows, each of which travels to its shard's tags.
 
-        While the tags take at most `MAX_BROADCAST_TAG_BYTES`, they travel to the rows, and about
-        one in 10,000 other texts hits too. Beyond that, the rows travel to the stored digests.
+        A shard that is much asked, as for a very common text, sends its tags to several tasks.
         """
-        tag_bytes = self.filters.agg(F.sum(F.length("tags"))).first()[0] or 0
-        if tag_bytes <= MAX_BROADCAST_TAG_BYTES:
-            probed = rows.withColumn("hit", self._probe_tags())
-            return probed.withColumns({"digest": F.col("hit.digest"), "hit": F.col("hit.hit")})
-        digest = per_text(lambda texts: pa.array(_digests(texts), pa.binary()), "binary")
-        digested = rows.drop("hit").withColumns({"digest": digest, "_lane": F.spark_partition_id()})
-        live = self.live().select("digest", F.lit(True).alias("hit"))
-        joined = salted_join(digested, live, ["digest"], ["_lane"], how="left")
-        return joined.drop("_lane").fillna({"hit": False})
-
-    def _probe_tags(self) -> Column:
-        stored, blank = dict(self.filters.select("shard", "tags").collect()), bytes(2 * SLOTS)
-        tables = [np.frombuffer(stored.get(at, blank), np.uint16) for at in range(self.shards)]
-        starts = np.cumsum([0, *map(len, tables)])
-        shared = self.filters.sparkSession.sparkContext.broadcast((np.concatenate(tables), starts))
-
-        def probe(texts: pa.Array) -> pa.Array:
-            (tags, start), as_bytes = shared.value, _digests(texts)
-            digests = np.frombuffer(b"".join(as_bytes), DIGEST)
-            shard = digests["shard"] % (len(start) - 1)
-            buckets = (start[shard + 1] - start[shard]) // SLOTS
-            slots = start[shard, None] + candidate_slots(digests, buckets)
-            hit = (tags[slots] == tags_of(digests)[:, None]).any(axis=1)
-            return struct_array(digest=pa.array(as_bytes, pa.binary()), hit=hit)
-
-        return per_text(probe, "digest binary, hit boolean")
+
+        def probe(asking: pa.Table, stored: pa.Table) -> pa.Table:
+            digests, hit = _as_array(asking["digest"]), np.zeros(len(asking), bool)
+            for packed in stored["tags"].to_pylist():
+                tags = np.frombuffer(packed, np.uint16)
+                slots = candidate_slots(digests, len(tags) // SLOTS)
+                hit = (tags[slots] == tags_of(digests)[:, None]).any(axis=1)
+            return asking.select(["key", "digest"]).append_column("hit", pa.array(hit))
+
+        asking = self._with_shard(entries).withColumn("row_no", F.monotonically_increasing_id())
+        tags = self.filters.select("shard", "tags")
+        sides = salted(asking, tags, ["shard"], ["row_no"], 2 * DIGESTS_PER_SHARD)
+        asking, tags = (side.drop("row_no").groupBy("shard", "_salt") for side in sides)
+        return asking.cogroup(tags).applyInArrow(probe, f"{entries.schema.toDDL()}, hit boolean")
+
+    def _with_shard(self, rows: DataFrame) -> DataFrame:
+        shard = f"int(bigint(conv(hex(substr(digest, 1, 4)), 16, 10)) % {self.shards})"
+        return rows.withColumn("shard", F.expr(shard))
 
     def _changed(self, counted: DataFrame, change: Change) -> DigestIndex:
         """Apply `change` to each shard's filter, with the counted digests that fall to it."""
 
         def apply(key: tuple, changes: pa.Table, stored: pa.Table) -> pa.Table:
             cuckoo = next(map(CuckooFilter.from_row, stored.to_pylist()), CuckooFilter.empty())
-            digests = np.frombuffer(b"".join(changes["digest"].to_pylist()), DIGEST)
-            change(cuckoo, digests, np.asarray(changes["copies"], np.int64))
+            change(cuckoo, _as_array(changes["digest"]), np.asarray(changes["copies"], np.int64))
             return pa.table(_filter_row(key[0].as_py(), cuckoo))
 
-        shard = F.expr(f"int(bigint(conv(hex(substr(digest, 1, 4)), 16, 10)) % {self.shards})")
-        dealt = counted.withColumn("shard", shard).groupBy("shard")
+        dealt = self._with_shard(counted).groupBy("shard")
         filters = dealt.cogroup(self.filters.groupBy("shard")).applyInArrow(apply, _FILTERS)
         return DigestIndex(checkpointed(filters), self.shards)
 
 
+def digested(docs: DataFrame) -> DataFrame:
+    """Reduce each row to its `document_key`, as ``key``, and the ``digest`` of its text."""
+    digest = per_text(lambda texts: pa.array(_digests(texts), pa.binary()), "binary")
+    return docs.select(document_key().alias("key"), digest.alias("digest"))
+
+
 def _digests(texts: pa.Array) -> list[bytes]:
     return [sha256(text.translate(None, BLANKS)).digest() for text in texts.to_pylist()]
 
 
-def _counted_digests(docs: DataFrame) -> DataFrame:
-    """Digest the texts. A task counts its own copies, so a common text sends few rows onwards."""
-
-    def as_batch(seen: Counter) -> pa.RecordBatch:
-        return pa.record_batch({"digest": list(seen), "copies": list(seen.values())})
+def _as_array(digests: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(digests.to_pylist()), DIGEST)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for texts in (part for batch in batches for part in text_slices(batch[0])):
-            seen.update(_digests(texts))
-            if len(seen) >= DIGESTS_PER_SHARD:
-                yield as_batch(seen)
-                seen.clear()
-        if seen:
-            yield as_batch(seen)
 
-    return docs.select(text_bytes().alias("text")).mapInArrow(count, _COPIES)
+def _counted(entries: DataFrame) -> DataFrame:
+    """Tasks count their own copies, so a common text sends few rows onwards."""
+    return entries.groupBy("digest").agg(F.count("*").alias("copies"))
 
 
 def _stored_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, CuckooFilter]]:

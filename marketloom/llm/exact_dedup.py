@@ -1,19 +1,22 @@
 """Exact duplicates: texts that are identical once their blanks are deleted.
 
-All digests are inserted into a cuckoo-filter index, which notes those that it meets again. Each
-document then probes the filters of these repeated digests. A miss is certainly unique and stays
-where it is. Only the hits are shuffled, into buckets in which their contents are compared, so
-neither a false hit nor a clash of digests can merge different texts.
+Texts are hashed once. All digests are inserted into a cuckoo-filter index, which notes those that
+it meets again. Each row's key and digest then travel to their shard and probe its filter of these
+repeated digests. A miss is certainly unique. The texts of the hits are fetched by key, into buckets
+where their contents are compared, so neither a false hit nor a clash of digests can merge different
+texts. Other texts are shuffled only if the hits' keys are too many to broadcast.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import BLANK_RUN, first_rows, text_or_empty, whole_rows
-from marketloom.llm.digest_index import DigestIndex
-from marketloom.operators.skew import salted
+from marketloom.llm.corpus import BLANK_RUN, document_key, first_rows, text_or_empty, whole_rows
+from marketloom.llm.digest_index import DigestIndex, digested
+from marketloom.operators.skew import lookup, salted
 from marketloom.runtime import checkpointed
 
 
@@ -25,24 +28,24 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows are each returned and counted, and only one of them is kept.
     Further columns are ignored, and no rows give no rows.
     """
-    probed = DigestIndex.of(docs).repeated().probe(docs.select("doc_id", "text"))
-    entries = checkpointed(
-        probed.select(
+    probed = _probed(docs)
+    fetched, _ = _hits_and_misses(docs.select("doc_id", "text"), probed)
+    hits = checkpointed(
+        fetched.select("row.*", "digest").select(
             "doc_id",
             "digest",
             F.length(text_or_empty()).alias("length"),
-            F.when(F.col("hit"), _content()).alias("content"),
+            _content(text_or_empty()).alias("content"),
             F.monotonically_increasing_id().alias("row_no"),
         )
     )
-    hits = entries.where("content IS NOT NULL")
     groups = hits.groupBy("digest", "content").agg(
         F.expr("count(*) AS group_size"),
         F.expr("min(struct(-length, doc_id IS NULL, doc_id, row_no)) AS keeper"),
     )
     hits, groups = salted(hits, groups, ["digest"], ["row_no"])
     verified = hits.hint("merge").join(groups, ["digest", "_salt", "content"])
-    unique = entries.where("content IS NULL").selectExpr("doc_id", "doc_id", "1L", "true", "digest")
+    unique = probed.where("NOT hit").selectExpr("key.doc_id", "key.doc_id", "1L", "true", "digest")
     return verified.selectExpr(
         "doc_id", "keeper.doc_id keep_id", "group_size", "row_no = keeper.row_no kept", "digest"
     ).union(unique)
@@ -50,12 +53,25 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep the one row of each group that `exact_duplicates` marks as kept."""
-    probed = DigestIndex.of(docs).repeated().probe(whole_rows(docs, text=text_or_empty()))
-    hits = probed.where("hit").select("row", _content().alias("content"))
-    longest = F.zeroifnull(F.length("row.text")).desc()
-    firsts = first_rows(hits, ["content"], longest, F.asc_nulls_last("row.doc_id"))
-    return probed.where("NOT hit").select("row.*").union(firsts.select("row.*"))
+    hits, misses = _hits_and_misses(docs, _probed(docs))
+    text = F.coalesce("row.text", F.lit(""))
+    contents = hits.select("row", _content(text).alias("content"))
+    firsts = first_rows(contents, ["content"], -F.length(text), F.asc_nulls_last("row.doc_id"))
+    return misses.select("row.*").union(firsts.select("row.*"))
+
+
+def _probed(docs: DataFrame) -> DataFrame:
+    entries = checkpointed(digested(docs))
+    return checkpointed(DigestIndex.of_entries(entries).repeated().probe_entries(entries))
+
+
+def _hits_and_misses(docs: DataFrame, probed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the `whole_rows` of `docs` into those that hit, with their digest, and the others."""
+    rows = whole_rows(docs, key=document_key(), lane=F.spark_partition_id())
+    keys = checkpointed(probed.where("hit").select("key", "digest").distinct())
+    matched = partial(lookup, rows, keys, keys.count(), ["key"], ["lane"], tally=probed)
+    return matched("inner"), matched("left_anti")
 
 
-def _content() -> Column:
-    return F.regexp_replace(text_or_empty(), BLANK_RUN, "")
+def _content(text: Column) -> Column:
+    return F.regexp_replace(text, BLANK_RUN, "")

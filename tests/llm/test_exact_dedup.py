@@ -11,10 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketloom.llm import cuckoo, digest_index, queries, queries_sql
+from marketloom.llm import cuckoo, digest_index, exact_dedup, queries, queries_sql
 from marketloom.llm.cuckoo import DIGEST, CuckooFilter, candidate_slots, tags_of
 from marketloom.llm.digest_index import DigestIndex
 from marketloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from marketloom.operators import skew
+from marketloom.runtime import checkpointed
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_ROWS, bag, documents
 
@@ -79,9 +81,24 @@ def test_an_index_follows_insertions_and_deletions(spark, monkeypatch):
     assert bag(index.probe(texts(range(130))).where("hit"), "doc_id") == Counter(zip(live))
 
 
-@pytest.mark.parametrize("tag_bytes", [0, 2**20], ids=["joined", "broadcast"])
-def test_awkward_rows(odd_docs, monkeypatch, tag_bytes):
-    monkeypatch.setattr(digest_index, "MAX_BROADCAST_TAG_BYTES", tag_bytes)
+@pytest.fixture(params=[0, skew.MAX_BROADCAST_ROWS], ids=["joined", "broadcast"])
+def either_fetch(request, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", request.param)
+
+
+@pytest.mark.parametrize(("operator", "scans"), [(exact_duplicates, 2), (drop_exact_duplicates, 3)])
+def test_texts_are_hashed_once_and_the_filters_probed_at_any_size(
+    odd_docs, either_fetch, monkeypatch, capsys, operator, scans
+):
+    for module in (exact_dedup, digest_index):
+        monkeypatch.setattr(module, "checkpointed", lambda own: own.explain() or checkpointed(own))
+    operator(odd_docs).explain()
+    plans = capsys.readouterr().out
+    assert (plans.count("FileScan"), plans.count("ArrowEvalPython")) == (scans, 1)
+    assert len(re.findall(r"FlatMapCoGroupsInArrow .* probe\(", plans)) == 1
+
+
+def test_awkward_rows(odd_docs, either_fetch):
     expected = plain_report(ODD_ROWS)
     assert bag(exact_duplicates(odd_docs)) == expected
     kept = drop_exact_duplicates(odd_docs)
@@ -97,7 +114,8 @@ def test_clashing_digests_do_not_merge_different_texts(spark, monkeypatch):
     }
 
 
-def test_a_text_that_is_half_of_all_rows(spark):
+def test_a_text_that_is_half_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(digest_index, "DIGESTS_PER_SHARD", 1000)
     docs = spark.range(20_000).selectExpr("id doc_id", "if(id % 2 = 1, 'same', string(id)) text")
     found = bag(exact_duplicates(docs).selectExpr("group_size", "kept", "keep_id IN (doc_id, 1)"))
     assert found == {(1, True, True): 10_000, (10_000, True, True): 1, (10_000, False, True): 9999}
