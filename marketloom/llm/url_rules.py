@@ -1,8 +1,9 @@
 """URL filtering by a site list, and by association rules mined from labelled URLs.
 
-Mining covers all labelled rows. Judging is one projection without a shuffle, so a dominant host
-does no harm: both kinds of rules are found through inverted indexes that are part of the plan. No
-Python runs on the executors.
+Mining covers all labelled rows, and its candidates stay in tables. Both kinds of rules are found
+through inverted indexes. One that a count shows to be small becomes part of the plan, and judging
+is then a projection without a shuffle; a larger one is joined on its terms, with salt for those of
+a dominant host. No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from marketloom.functions.draws import bucket
-from marketloom.llm.expressions import constant, let
+from marketloom.llm.expressions import constant
+from marketloom.operators.skew import lookup
 from marketloom.runtime import checkpointed
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
+MAX_LITERAL_ENTRIES = 2000
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
@@ -43,21 +46,26 @@ class SiteRule(NamedTuple):
 class RuleMining:
     """Which token combinations become rules.
 
-    A rule must be right on `min_support` of the labelled URLs, on `min_urls` of them at least, and
-    on `min_confidence` of those that it matches. FP-growth lists every subset of a frequent
-    combination, so a URL's basket holds its `mined_tokens` most telling tokens. That bounds its
-    output by ``2 ** mined_tokens / min_support`` at any data size. Combinations with a token that
-    some basket had no room for are searched as well, so `mined_tokens` never changes the rules.
+    A rule has at most `max_tokens` tokens. It must be right on `min_support` of the labelled URLs,
+    on `min_urls` of them at least, and on `min_confidence` of those that it matches.
+
+    FP-growth lists every subset of a frequent combination, so a URL's basket holds its
+    `mined_tokens` most telling tokens. That bounds its output by ``2 ** mined_tokens /
+    min_support`` at any data size. Combinations with a token that some basket had no room for are
+    searched as well, so `mined_tokens` never changes the rules.
     """
 
     min_support: float = 0.01
     min_confidence: float = 0.9
     min_urls: int = 5
+    max_tokens: int = 3
     mined_tokens: int = 8
 
     def __post_init__(self) -> None:
         if not (0 < self.min_support <= 1 and 0 < self.min_confidence <= 1):
             raise ValueError("support and confidence must be above 0 and at most 1")
+        if self.max_tokens < 1:
+            raise ValueError("max_tokens must be positive")
 
 
 def judge_urls(
@@ -80,8 +88,9 @@ def judge_urls(
     strongest = F.lit(None).cast("struct<verdict string, tokens array<string>>")
     if mined_rules is not None:
         ranked = mined_rules.select("confidence", "support", "verdict", "tokens", "term")
-        strongest = F.array_max(_matching_rules(ranked, url_tokens()))
-    return matched.withColumn("mined", F.when(F.isnull("listed"), strongest)).select(
+        unlisted = matched.withColumn("terms", F.when(F.isnull("listed"), url_tokens()))
+        matched, strongest = _with_postings(unlisted, ranked), F.array_max("postings")
+    return matched.withColumn("mined", strongest).select(
         *parts.columns,
         "listed.rule",
         F.coalesce("listed.verdict", "mined.verdict", F.lit(default)).alias("verdict"),
@@ -97,22 +106,24 @@ def mine_url_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) ->
     the same verdict is left out. Repeated rows each count, and no rows give no rules.
     """
     known = labelled.where(F.col("verdict").isin(*VERDICTS))
-    urls = checkpointed(known.select(url_tokens().alias("tokens"), F.col("verdict").alias("label")))
+    urls = checkpointed(known.select(url_tokens().alias("terms"), F.col("verdict").alias("label")))
     total = max(urls.count(), 1)
     needed = max(settings.min_support * total, settings.min_urls)
     tokens = checkpointed(_frequent_tokens(urls, needed))
-    telling_first = F.array_sort(_postings(tokens, F.col("tokens")))["term"]
-    urls = checkpointed(urls.select(telling_first.alias("terms"), "label"))
+    telling_first = F.array_sort("postings")["term"]
+    urls = checkpointed(_with_postings(urls, tokens).select(telling_first.alias("terms"), "label"))
 
     basket = F.array_append(F.slice("terms", 1, settings.mined_tokens), F.col("label"))
     miner = FPGrowth(minSupport=min(needed / total, 1.0), minConfidence=settings.min_confidence)
     found = miner.fit(urls.select(basket.alias("items"))).associationRules.selectExpr(
         "array_sort(antecedent) AS tokens", "consequent[0] AS verdict"
     )
-    rules = _without_extensions(checkpointed(found.where(F.col("verdict").isin(*VERDICTS))))
+    is_rule = F.col("verdict").isin(*VERDICTS) & (F.size("tokens") <= settings.max_tokens)
+    rules = _without_extensions(checkpointed(found.where(is_rule)))
     rules = reduce(DataFrame.union, _rules_beyond_baskets(urls, needed, settings), rules)
-    rarest = F.array_min(_postings(tokens.select("urls", "term"), F.col("tokens")))
-    rules = rules.distinct().withColumn("term", rarest["term"])
+    distinct = rules.distinct().withColumn("terms", F.col("tokens"))
+    rated = _with_postings(distinct, tokens.select("urls", "term"))
+    rules = checkpointed(rated.selectExpr("tokens", "verdict", "array_min(postings).term AS term"))
 
     counted = _matches(urls, rules).groupBy(*rules.columns).agg(*map(F.expr, _TALLY))
     confident = counted.where(F.col("confidence") >= settings.min_confidence)
@@ -156,7 +167,7 @@ def _longest_site_rule(spark: SparkSession, rules: Sequence[SiteRule]) -> Column
 def _frequent_tokens(urls: DataFrame, needed: float) -> DataFrame:
     """List the tokens of enough URLs. They sort by `doubt`, the share of their rarer verdict."""
     counts = (
-        urls.select(F.explode("tokens").alias("term"), "label")
+        urls.select(F.explode("terms").alias("term"), "label")
         .groupBy("term")
         .agg(F.count("*").alias("urls"), F.count_if(F.col("label") == BLOCK).alias("blocked"))
     )
@@ -170,8 +181,8 @@ def _rules_beyond_baskets(
     """Yield, by length, the rules with a token that some basket had no room for.
 
     Combinations grow from these tokens, by one token in each pass. One ends when it is a rule, is
-    too rare, or matches the same URLs as with a token fewer. Nothing that extends it could be a
-    most general rule, so tokens that always come together do not multiply.
+    right on too few URLs, or matches the same URLs as with a token fewer. Nothing that extends it
+    could be a most general rule, so tokens that always come together do not multiply.
     """
     left_out = urls.select(F.posexplode("terms").alias("at", "term"))
     seeds = left_out.where(F.col("at") >= settings.mined_tokens).select("term").distinct()
@@ -179,7 +190,9 @@ def _rules_beyond_baskets(
     growing = checkpointed(seeds).withColumns(
         {"tokens": F.array("term"), "verdict": verdict, "before": F.lit(math.inf)}
     )
-    while not growing.isEmpty():
+    for _ in range(settings.max_tokens):
+        if growing.isEmpty():
+            return
         steps = _matches(urls, growing).withColumn("added", added)
         steps = steps.groupBy(*growing.columns, "added")
         steps = steps.agg(F.count("*").alias("matched"), *map(F.expr, _TALLY))
@@ -207,24 +220,38 @@ def _without_extensions(rules: DataFrame) -> DataFrame:
 
 def _most_general(rules: DataFrame) -> DataFrame:
     """Keep the rules whose tokens match no other rule of the same verdict."""
-    within = _matching_rules(rules, F.col("tokens"))
-    alike = F.filter(within, lambda rule: rule["verdict"] == F.col("verdict"))
-    return checkpointed(rules.where(F.size(alike) == 1))
-
-
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Repeat each URL beside every rule that its ``terms`` match."""
-    return urls.select("*", F.inline(_matching_rules(rules, F.col("terms"))))
+    within = _matches(rules.selectExpr("tokens AS terms", "verdict AS label"), rules)
+    implied = within.where("verdict = label AND size(tokens) < size(terms)")
+    keys = ["tokens", "verdict"]
+    return checkpointed(rules.join(implied.select("terms", "label").toDF(*keys), keys, "left_anti"))
 
 
-def _matching_rules(rules: DataFrame, tokens: Column) -> Column:
-    """List the rules that are indexed under one of `tokens` and ask for no token beyond them."""
+def _matches(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Repeat each row beside every entry that is indexed under one of its ``terms``.
 
-    def among(own: Column) -> Column:
-        candidates = _postings(rules, own)
-        return F.filter(candidates, lambda rule: F.size(F.array_except(rule["tokens"], own)) == 0)
-
-    return let(tokens, among)
+    An entry that has ``tokens`` is a rule, and matches only if all of them are among the terms.
+    """
+    by_term = rows.withColumns({"lane": F.spark_partition_id(), "term": F.explode("terms")})
+    joined = lookup(by_term, entries, entries.count(), ["term"], ["lane"], "inner").drop("lane")
+    return joined.where(_among_terms(F.col("tokens"))) if "tokens" in entries.columns else joined
+
+
+def _with_postings(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to each row the array ``postings`` of the entries that it `_matches`."""
+    if entries.count() <= MAX_LITERAL_ENTRIES:
+        postings = _postings(entries, F.col("terms"))
+        if "tokens" in entries.columns:
+            postings = F.filter(postings, lambda rule: _among_terms(rule["tokens"]))
+        return rows.withColumn("postings", postings)
+    numbered = checkpointed(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    found = _matches(numbered.select("row_no", "terms"), entries).groupBy("row_no")
+    listed = found.agg(F.collect_list(F.struct(*entries.columns)).alias("postings"))
+    joined = numbered.hint("merge").join(listed, "row_no", "left").drop("row_no")
+    return joined.withColumn("postings", F.coalesce("postings", F.array()))
+
+
+def _among_terms(tokens: Column) -> Column:
+    return F.size(F.array_except(tokens, "terms")) == 0
 
 
 def _postings(entries: DataFrame, terms: Column) -> Column:

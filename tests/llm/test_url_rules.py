@@ -8,9 +8,10 @@ from itertools import combinations
 
 import pytest
 
-from marketloom.llm import queries
+from marketloom.llm import queries, url_rules
 from marketloom.llm.queries import SITE_RULES
 from marketloom.llm.url_rules import RuleMining, judge_urls, mine_url_rules, url_tokens
+from marketloom.operators import skew
 from tests.llm.corpora import bag, with_clashing_columns
 
 LONG_HOST = "a." * 50_000 + "net"
@@ -61,20 +62,21 @@ def mined(labelled):
     return mine_url_rules(labelled, RuleMining(min_support=0.05))
 
 
-def plain_counts(labelled):
+def plain_counts(labelled, max_tokens):
     rows = labelled.dropna(subset="verdict").select(url_tokens(), "verdict").collect()
     subsets = [
         (subset, verdict)
         for tokens, verdict in rows
-        for size in range(1, len(tokens) + 1)
+        for size in range(1, (max_tokens or len(tokens)) + 1)
         for subset in combinations(sorted(tokens), size)
     ]
     matched = Counter(subset for subset, _ in subsets)
     return {rule: (n / len(rows), n / matched[rule[0]]) for rule, n in Counter(subsets).items()}
 
 
-def plain_rules(labelled):
-    good = {rule: c for rule, c in plain_counts(labelled).items() if c[0] >= 0.05 and c[1] >= 0.9}
+def plain_rules(labelled, confidence=0.9, max_tokens=None):
+    counted = plain_counts(labelled, max_tokens)
+    good = {rule: c for rule, c in counted.items() if c[0] >= 0.05 and c[1] >= confidence}
     return {
         (tokens, verdict): counts
         for (tokens, verdict), counts in good.items()
@@ -127,6 +129,26 @@ def test_nested_paths_that_tell_nothing_do_not_explode(spark):
     assert mine_url_rules(spark.createDataFrame(rows, "url string, verdict string")).isEmpty()
 
 
+@pytest.mark.parametrize("indexes_fit", [True, False])
+def test_many_long_urls_get_the_rules_and_verdicts_of_brute_force(spark, monkeypatch, indexes_fit):
+    if not indexes_fit:
+        monkeypatch.setattr(url_rules, "MAX_LITERAL_ENTRIES", 0)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    draws, words = random.Random(1), [f"word{at}" for at in range(20)]
+    urls = ["http://long.test/" + "/".join(draws.sample(words, 12)) for _ in range(1000)]
+    rows = [(at, url, draws.choice(url_rules.VERDICTS)) for at, url in enumerate([*urls, None])]
+    labelled = spark.createDataFrame(rows, "page_id bigint, url string, verdict string")
+    mined = mine_url_rules(labelled, RuleMining(min_support=0.05, min_confidence=0.56))
+    expected = plain_rules(labelled, confidence=0.56, max_tokens=3)
+    assert as_counts(mined) == expected and len(expected) > 20
+
+    verdicts = Counter()
+    for page_id, tokens in labelled.select("page_id", url_tokens()).collect():
+        fitting = [(*expected[rule][::-1], rule[1]) for rule in expected if {*rule[0]} <= {*tokens}]
+        verdicts[page_id, max(fitting, default=["allow"])[-1]] += 1
+    assert bag(judge_urls(labelled, [], mined), "page_id", "verdict") == verdicts
+
+
 def test_no_rows_and_no_rules(spark, labelled):
     nothing = mine_url_rules(labelled.limit(0))
     assert judge_urls(pages(spark, []), SITE_RULES, nothing).isEmpty()
