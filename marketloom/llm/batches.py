@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -11,9 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import text_or_empty
+from marketloom.llm.corpus import BLANKS, text_or_empty
 
 SLICE_BYTES = 256 * 1024
+PIECE_BYTES = 1024 * 1024
+
+_BLANK = re.compile(b"[%s]" % BLANKS)
 
 
 def slices(values: pa.Array, lengths: pa.Array, budget: int) -> Iterator[pa.Array]:
@@ -29,15 +33,45 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (part.cast(pa.binary()) for part in slices(texts, pc.binary_length(texts), SLICE_BYTES))
 
 
+def pieces_of(text: pa.Buffer) -> list[memoryview]:
+    """Cut a UTF-8 text before a blank whenever `PIECE_BYTES` have gone by. Nothing is copied."""
+    view, cuts = memoryview(text), [0]
+    while blank := _BLANK.search(view, cuts[-1] + PIECE_BYTES):
+        cuts.append(blank.start())
+    return [view[start:end] for start, end in pairwise([*cuts, len(view)])]
+
+
+def by_length(texts: pa.Array, short: Callable, long: Callable) -> Iterator:
+    """Yield what `short` makes of `text_slices`, and `long` of the `pieces_of` a long text."""
+    for part in text_slices(texts):
+        # A text that is longer than a slice is the last of its own.
+        pieces = pieces_of(part[-1].as_buffer()) if len(part) else []
+        if len(pieces) < 2:
+            yield short(part)
+            continue
+        if len(part) > 1:
+            yield short(part[:-1])
+        yield long(pieces)
+
+
 def text_bytes() -> Column:
     """Return ``text`` as UTF-8, with nulls made empty."""
     return text_or_empty().cast("binary")
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a function of `text_slices`, which gives one value per text, to the ``text`` column."""
+def per_text(
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    in_pieces: Callable[[list[memoryview]], pa.Array] | None = None,
+) -> Column:
+    """Apply a function of `text_slices`, which gives one value per text, to the ``text`` column.
+
+    If given, `in_pieces` computes the value of a very long text instead.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
+        if in_pieces:
+            return pa.concat_arrays(list(by_length(texts, compute, in_pieces)))
         return pa.concat_arrays([compute(part) for part in text_slices(texts)])
 
     return F.arrow_udf(apply, result_type)(text_bytes())

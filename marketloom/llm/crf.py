@@ -10,6 +10,8 @@ logarithmic number of NumPy calls, so one very long text costs no more than many
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
 # Scores beyond this many nats are certain to double precision.
@@ -33,6 +35,33 @@ def marginals(
     return tagged / (1 + tagged), both / (1 + before + backward + both)
 
 
+def marginals_in_pieces(
+    emissions_of: Callable[[int], np.ndarray], pieces: int, coupling: float
+) -> Iterator[np.ndarray]:
+    """Yield the single `marginals` of one sequence, holding only one non-empty piece at a time.
+
+    All that the tokens beyond a piece mean to it is a *message*, which adds to the score of the
+    token at that end. Messages are first passed backwards through the pieces, and then forwards.
+    """
+
+    def single(emissions: np.ndarray, from_before: float, from_after: float) -> np.ndarray:
+        told = np.clip(emissions, -_CERTAIN, _CERTAIN).astype(float)
+        told[0] += from_before
+        told[-1] += from_after
+        return marginals(told, np.arange(len(told)) > 0, coupling)[0]
+
+    def message(probability: float) -> float:
+        return np.log1p(probability * np.expm1(float(coupling)))
+
+    backwards, forwards = np.zeros(pieces), 0.0
+    for at in range(pieces - 1, 0, -1):
+        backwards[at - 1] = message(single(emissions_of(at), 0.0, backwards[at])[0])
+    for at in range(pieces):
+        emissions = emissions_of(at)
+        yield single(emissions, forwards, backwards[at])
+        forwards = message(single(emissions, forwards, 0.0)[-1])
+
+
 def _forward_odds(odds: np.ndarray, bond: np.ndarray) -> np.ndarray:
     """Return the odds of tag 1 at each token, given only the tokens up to it."""
     return _scan(odds * bond, odds, np.ones_like(odds))

@@ -6,9 +6,10 @@ vectors, and a softmax layer turns that into a probability per label. Scoring sh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketloom.functions.draws import SEED
 from marketloom.llm import hashing
-from marketloom.llm.batches import per_text, text_bytes, text_slices
+from marketloom.llm.batches import by_length, per_text, text_bytes
 from marketloom.llm.training import averaged_descent, drawn_labels, labelled_texts
 
 _LABELS = 2
@@ -77,16 +78,23 @@ class QualityModel:
         shared = spark.sparkContext.broadcast(vectors @ (output[1] - output[0]))
         prior = float(bias[1] - bias[0])
 
-        def probabilities(texts: pa.Array) -> pa.Array:
+        def probabilities(total: np.ndarray, count: np.ndarray) -> pa.Array:
+            return pa.array(0.5 + 0.5 * np.tanh((prior + total / np.maximum(count, 1)) / 2))
+
+        def of_texts(texts: pa.Array) -> pa.Array:
             total, count = np.zeros(len(texts)), np.zeros(len(texts))
-            for buckets, firsts in _features(texts, settings):
+            for buckets, firsts in _features(hashing.decoded(texts), settings):
                 sizes = np.diff(firsts)
                 gains = shared.value[buckets]
                 total[sizes > 0] += np.add.reduceat(gains, firsts[:-1][sizes > 0], dtype=float)
                 count += sizes
-            return pa.array(0.5 + 0.5 * np.tanh((prior + total / np.maximum(count, 1)) / 2))
+            return probabilities(total, count)
 
-        return per_text(probabilities, "double")
+        def of_pieces(pieces: Sequence[memoryview]) -> pa.Array:
+            counts = _bucket_counts(pieces, settings)
+            return probabilities(counts[None] @ shared.value, counts.sum())
+
+        return per_text(of_texts, "double", of_pieces)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -95,6 +103,9 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null, empty and blank texts have no features and get the score of the bias. Ids are only
     copied: they may be null, and repeated rows are each returned.
     Further columns are ignored, and no rows give no rows.
+
+    A very long text is read in pieces of a megabyte, cut at blanks, with the same result. Beside
+    the text a task then needs under 100 MB, unless one word outgrows a piece.
     """
     return docs.select("doc_id", model.score(docs.sparkSession).alias("score"))
 
@@ -110,13 +121,13 @@ def _layers(weights: np.ndarray, settings: SubwordSettings) -> tuple[np.ndarray,
     return rows[:-_LABELS], rows[-_LABELS:], weights[-_LABELS:]
 
 
-def _features(texts: pa.Array, settings: SubwordSettings) -> Iterator[tuple[np.ndarray, ...]]:
+def _features(texts: Sequence[str], settings: SubwordSettings) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield for each kind of n-gram its buckets, and the offsets that cut them up by text.
 
     A character n-gram lies within one word and the space on either side of it. A word that repeats
     the one before it is read as a ditto mark, so that stutter is learned for all words at once.
     """
-    codes, text_starts = hashing.code_points(hashing.decoded(texts))
+    codes, text_starts = hashing.code_points(texts)
     codes = np.maximum(codes, _SPACE)
     in_word = codes > _SPACE
     start, end = hashing.runs(in_word)
@@ -134,13 +145,34 @@ def _features(texts: pa.Array, settings: SubwordSettings) -> Iterator[tuple[np.n
         yield buckets, np.searchsorted(at, text_starts - 1)
 
 
+def _bucket_counts(pieces: Sequence[memoryview], settings: SubwordSettings) -> np.ndarray:
+    """Count one text's features per bucket. Each piece adds what it has beyond the words before."""
+    counts, context = np.zeros(2**settings.bucket_bits, np.int64), ""
+    for piece in pieces:
+        text = context + str(piece, errors="replace")
+        for sign, own in ((1, text), (-1, context)):
+            for buckets, _ in _features([own], settings):
+                counts += sign * np.bincount(buckets, minlength=len(counts))
+        words = hashing.runs(hashing.code_points([text])[0] > _SPACE)
+        last_words = np.transpose(words)[-max(settings.word_ngrams, default=1) :] - 1
+        context = " ".join(text[start:end] for start, end in last_words)
+    return counts
+
+
 def _bags(texts: pa.Array, settings: SubwordSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield for each text its distinct buckets, and the share of its features in each."""
-    for part in text_slices(texts):
-        kinds = [np.split(buckets, firsts[1:-1]) for buckets, firsts in _features(part, settings)]
-        for own in zip(*kinds):
-            buckets, counts = np.unique(np.concatenate(own).astype(np.int32), return_counts=True)
-            yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+
+    def of_texts(part: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        features = _features(hashing.decoded(part), settings)
+        for own in zip(*[np.split(buckets, firsts[1:-1]) for buckets, firsts in features]):
+            yield np.unique(np.concatenate(own).astype(np.int32), return_counts=True)
+
+    def of_pieces(pieces: Sequence[memoryview]) -> list[tuple[np.ndarray, np.ndarray]]:
+        counts = _bucket_counts(pieces, settings)
+        return [(np.flatnonzero(counts).astype(np.int32), counts[counts > 0])]
+
+    for buckets, counts in chain.from_iterable(by_length(texts, of_texts, of_pieces)):
+        yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _descend(weights: np.ndarray, shard: pa.Table, sweep: int, settings: SubwordSettings) -> None:

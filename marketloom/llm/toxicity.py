@@ -6,6 +6,7 @@ features: the word, its stems, and the words on either side. Scoring shuffles no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from marketloom.functions.draws import SEED, shuffle_key
 from marketloom.llm import hashing
 from marketloom.llm.batches import per_text, slices, struct_array
-from marketloom.llm.crf import marginals
+from marketloom.llm.crf import marginals, marginals_in_pieces
 from marketloom.llm.token_labels import STEM_LENGTHS
 from marketloom.llm.training import averaged_descent
 
@@ -76,7 +77,11 @@ class ToxicityTagger:
         """Return a struct of ``score`` and ``spans`` for the ``text`` column."""
         shared, bits = spark.sparkContext.broadcast(self.weights), self.settings.bucket_bits
         result = "score double, spans array<struct<start bigint, end bigint, probability double>>"
-        return per_text(lambda texts: _tag(texts, shared.value, bits), result)
+        return per_text(
+            lambda texts: _tag(texts, shared.value, bits),
+            result,
+            lambda pieces: _tag_in_pieces(pieces, shared.value, bits),
+        )
 
 
 def toxic_spans(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
@@ -91,6 +96,9 @@ def toxic_spans(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     offsets in code points, the end excluded. A null text, or one without tokens, scores 0. Ids are
     only copied: they may be null, and repeated rows are each returned.
     Further columns are ignored, and no rows give no rows.
+
+    A very long text is tagged in pieces of a megabyte, cut at blanks, with the same result. Beside
+    the text and its spans a task then needs under 100 MB, unless one word outgrows a piece.
     """
     tagged = docs.select("doc_id", tagger.tag(docs.sparkSession).alias("found"))
     return tagged.select("doc_id", "found.score", "found.spans")
@@ -130,29 +138,78 @@ def _features(
     return np.stack([hashing.feature_buckets(hashes + 1, kind, bits) for kind, hashes in kinds])
 
 
+def _emissions(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    return weights[features].sum(axis=0) + weights[_BIAS]
+
+
 def _marginals(weights: np.ndarray, features: np.ndarray, follows: np.ndarray) -> tuple:
-    return marginals(weights[features].sum(axis=0) + weights[_BIAS], follows, weights[_COUPLING])
+    return marginals(_emissions(weights, features), follows, weights[_COUPLING])
 
 
-def _tag(texts: pa.Array, weights: np.ndarray, bits: int) -> pa.StructArray:
-    codes, text_starts = hashing.code_points(hashing.decoded(texts))
+def _tokens(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """Return the lower-case code points, each token's start and end, and each text's start."""
+    codes, text_starts = hashing.code_points(texts)
     codes = _lower_case(codes)
-    start, end = hashing.runs(codes > 0)
-    text_no = np.searchsorted(text_starts, start, "right") - 1
-    follows = np.diff(text_no, prepend=-1) == 0
-    toxic, _ = _marginals(weights, _features(codes, start, end, follows, bits), follows)
-    allowance = np.log10(np.bincount(text_no, minlength=len(texts)) + 10) / 2
-    odds = (np.bincount(text_no, toxic**2, len(texts)) / allowance) ** _STEEPNESS
+    return codes, *hashing.runs(codes > 0), text_starts
+
 
+def _scores(evidence: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    odds = (evidence / (np.log10(tokens + 10) / 2)) ** _STEEPNESS
+    return odds / (1 + odds)
+
+
+def _spans(
+    toxic: np.ndarray, follows: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, pa.StructArray]:
+    """Return the first token of each run of toxic ones, and the runs as spans."""
     tagged = toxic > 0.5
     continues = tagged & np.roll(tagged, 1) & follows
     first = np.flatnonzero(tagged & ~continues)
     last = np.flatnonzero(tagged & ~np.roll(continues, -1))
-    origin = text_starts[text_no[first]]
     peak = np.maximum.reduceat(toxic, first)
-    spans = struct_array(start=start[first] - origin, end=end[last] - origin, probability=peak)
+    return first, struct_array(start=start[first], end=end[last], probability=peak)
+
+
+def _tag(texts: pa.Array, weights: np.ndarray, bits: int) -> pa.StructArray:
+    codes, start, end, text_starts = _tokens(hashing.decoded(texts))
+    text_no = np.searchsorted(text_starts, start, "right") - 1
+    follows = np.diff(text_no, prepend=-1) == 0
+    toxic, _ = _marginals(weights, _features(codes, start, end, follows, bits), follows)
+    score = _scores(*(np.bincount(text_no, counted, len(texts)) for counted in (toxic**2, None)))
+    first, spans = _spans(toxic, follows, start - text_starts[text_no], end - text_starts[text_no])
     offsets = np.searchsorted(start[first], text_starts).astype(np.int32)
-    return struct_array(score=odds / (1 + odds), spans=pa.ListArray.from_arrays(offsets, spans))
+    return struct_array(score=score, spans=pa.ListArray.from_arrays(offsets, spans))
+
+
+def _tag_in_pieces(pieces: Sequence[memoryview], weights: np.ndarray, bits: int) -> pa.StructArray:
+    """Do as `_tag` does for one text. Each piece is read with the token on either side of it."""
+    worded, origins, first_words, last_words, origin = [], [], [], [], 0
+    for piece in pieces:
+        text = str(piece, errors="replace")
+        _, start, end, _ = _tokens([text])
+        if len(start):
+            worded.append(piece)
+            origins.append(origin - 1)
+            first_words.append(text[start[0] - 1 : end[0] - 1])
+            last_words.append(text[start[-1] - 1 : end[-1] - 1])
+        origin += len(text)
+
+    def emissions_of(at: int) -> np.ndarray:
+        before, after = last_words[:at][-1:], first_words[at + 1 : at + 2]
+        codes, start, end, _ = _tokens([*before, str(worded[at], errors="replace"), *after])
+        features = _features(codes, start, end, np.arange(len(start)) > 0, bits)
+        return _emissions(weights, features)[len(before) : len(start) - len(after)]
+
+    evidence, tokens, tagged = np.zeros(1), 0, [(np.zeros(0), *np.zeros((3, 0), np.int64))]
+    for at, toxic in enumerate(marginals_in_pieces(emissions_of, len(worded), weights[_COUPLING])):
+        _, start, end, _ = _tokens([str(worded[at], errors="replace")])
+        own = np.flatnonzero(toxic > 0.5)
+        tagged.append((toxic[own], tokens + own, origins[at] + start[own], origins[at] + end[own]))
+        evidence, tokens = evidence + toxic @ toxic, tokens + len(toxic)
+    toxic, number, start, end = map(np.concatenate, zip(*tagged))
+    _, spans = _spans(toxic, np.diff(number, prepend=-2) == 1, start, end)
+    listed = pa.ListArray.from_arrays([0, len(spans)], spans)
+    return struct_array(score=_scores(evidence, tokens), spans=listed)
 
 
 def _descend(weights: np.ndarray, shard: pa.Table, sweep: int, settings: TaggerSettings) -> None:
