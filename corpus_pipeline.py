@@ -16,6 +16,8 @@ from marketloom.llm.corpus import read_corpus_table
 from marketloom.llm.queries import SOURCE_WEIGHTS, toxicity_tagger
 from marketloom.runtime import output_folder
 from marketloom.session import build_session
+from marketloom.sources.folders import complete_outputs
+from marketloom.sources.sinks import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +31,18 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row of the smallest id in each group of texts whose SimHashes link within 2 bits."""
+    """Keep the row of the smallest id in each group of texts whose SimHashes link within 2 bits.
+
+    Null and blank texts all have the same SimHash, and so form one group.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, radius=2))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that sources meet their weights. Blank ones go."""
+    """Take each document up to three times, so that sources meet their weights.
+
+    Blank documents go, and rows that are equal in id, text and source count as one.
+    """
     return mixing.mix_sources(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
 
 
@@ -55,15 +63,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the stored documents, and return the result of the last.
 
-    Each result is written as Parquet to a new folder ``out_dir/<stage>``, and the next stage reads
-    it from there. By default `out_dir` is a new folder under the cluster's checkpoint folder.
+    Each result is written as Parquet to ``out_dir/<stage>``, and the next stage reads it from
+    there. By default `out_dir` is a new folder under the cluster's checkpoint folder. Given the
+    folder of a stopped run on the same tables, the work resumes at the first unfinished stage.
     """
     out_dir = output_folder(spark, out_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
+    finished = complete_outputs(spark, out_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{out_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
+        if name in finished:
+            docs = spark.read.parquet(f"{out_dir}/{name}")
+        else:
+            docs, finished = write_table(stage(spark, docs, sf_dir), f"{out_dir}/{name}"), []
     return docs
 
 
