@@ -1,8 +1,8 @@
 """Writing conversations as training texts with a loss mask, and reading them back.
 
 The turns come from `chat_layouts.canonical_turns`, and are shuffled once. An ordinary conversation
-becomes one row. One of very many records is shared among tasks, in *stretches* of its positions,
-and any long one comes in several rows, so that neither a task nor a row has to hold it whole.
+becomes one row. A long one is shared among tasks, in *stretches* of its positions, and comes in
+several rows, so that neither a task nor a row has to hold it whole.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloom.llm.expressions import running_totals
 from marketloom.llm.markers import require_unambiguous
-from marketloom.operators.skew import MAX_SALTED_KEYS
+from marketloom.operators.skew import lookup
+from marketloom.runtime import checkpointed
 
 PART_CHARS = 1_000_000
-RECORDS_PER_STRETCH = 10_000
+PARTS_PER_STRETCH = 8
 
 _ROWS_PER_BATCH = 512
 _DIGESTS = pa.schema(
@@ -95,9 +96,9 @@ def format_chats(
 ) -> DataFrame:
     """Write the ``turns`` of each ``conv_id``, by ``position``, as a ``text`` with ``loss_spans``.
 
-    Spans have a ``start`` and an exclusive ``end``, in code points. Once a conversation has passed
-    about `part_chars` characters its next record starts a new row, so a long text is never cut.
-    These rows follow each other by ``part``, and ``is_whole`` tells that there is no other.
+    Spans have a ``start`` and an exclusive ``end``, in code points. A conversation of up to
+    `part_chars` characters ``is_whole`` in one row. A longer one comes in rows of about that size,
+    which follow each other by ``part``. They part between records, so a long text is never cut.
 
     Null positions come last, ties go by role and then text, and repeated rows are repeated turns.
     Null ids form one conversation. Rows whose turns are null or empty add nothing.
@@ -107,23 +108,21 @@ def format_chats(
         raise ValueError("part_chars must be positive")
     markup = len(template.start) + len(template.end) + 2
     size = F.expr(f"aggregate(turns, 0L, (n, own) -> n + length(own.role || own.text) + {markup})")
-    order = ("position IS NULL AS is_last", "position", "turns")
-    stretch = Window.partitionBy("conv_id", "stretch").orderBy("is_last", "position", "turns")
-    earlier = stretch.rowsBetween(Window.unboundedPreceding, -1)
-    everything = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before_last = F.sum("size").over(everything) - F.last("size").over(everything)
+    sized = records.select("conv_id", "position", "turns", size.alias("size"))
+    # With `is_whole` among these keys, a reader who filters on it shuffles only the rows it keeps.
+    stretch, order = ("conv_id", "is_whole", "stretch"), ("is_last", "position", "turns")
+    in_order = Window.partitionBy(*stretch).orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     number = F.floor(F.zeroifnull(F.sum("size").over(earlier)) / part_chars)
     parts = (
-        _in_stretches(records.select("conv_id", "position", "turns"))
-        .selectExpr("conv_id", "stretch", "stretches", *order)
-        .withColumn("size", F.zeroifnull(size))
+        _in_stretches(sized, part_chars)
+        .withColumn("is_last", F.isnull("position"))
         .withColumn("part", F.shiftleft("stretch", 32) + number)
-        .withColumn("is_whole", F.isnull("stretches") & (before_last < part_chars))
-        .groupBy("conv_id", "stretch", "part", "is_whole")
-        .agg(F.expr("sort_array(collect_list(struct(is_last, position, turns))) AS records"))
-        .withColumn("turns", F.flatten(F.array_compact("records.turns")))
+        .groupBy(*stretch, "part")
+        .agg(F.collect_list(F.struct(*order)).alias("records"), F.sum("size").alias("size"))
+        .withColumn("turns", F.flatten(F.array_compact(F.sort_array("records")["turns"])))
     )
-    return _written(parts.where("size(turns) > 0"), template)
+    return _written(parts.where("size > 0"), template)
 
 
 def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -147,21 +146,16 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return in_order.mapInArrow(digest, from_arrow_schema(_DIGESTS))
 
 
-def _in_stretches(records: DataFrame) -> DataFrame:
-    """Add ``stretch``, and the number of ``stretches`` if the conversation has many records.
-
-    The broadcast lists the longest conversations; any other holds too small a share to matter.
-    """
-    stretches = F.expr(f"ceil(count(*) / {RECORDS_PER_STRETCH}) AS stretches")
-    spans = records.groupBy(F.col("conv_id").alias("long_id")).agg(
-        stretches, F.min("position").alias("first"), F.max("position").alias("last")
-    )
-    longest = spans.where("stretches > 1").orderBy(F.desc("stretches"), "long_id")
-    marked = records.join(
-        F.broadcast(longest.limit(MAX_SALTED_KEYS)), F.expr("conv_id <=> long_id"), "left"
-    )
-    own = "coalesce(width_bucket(position, first, last + 1D, stretches), stretches + 1, 0)"
-    return marked.withColumn("stretch", F.expr(own))
+def _in_stretches(sized: DataFrame, part_chars: int) -> DataFrame:
+    """Add ``is_whole``, and the ``stretch`` of each record, which is 0 in a whole conversation."""
+    keyed = sized.withColumn("key", F.struct("conv_id"))
+    totals = ("sum(size) AS total", "min(position) AS first", "max(position) AS last")
+    spans = keyed.groupBy("key").agg(*map(F.expr, totals))
+    long = checkpointed(spans.where(F.col("total") > part_chars))
+    stretches = f"ceil(total / {PARTS_PER_STRETCH * part_chars})"
+    own = f"coalesce(width_bucket(position, first, last + 1D, {stretches}), {stretches} + 1, 0)"
+    marked = lookup(keyed, long, long.count(), ["key"], ["position"])
+    return marked.selectExpr(*sized.columns, "total IS NULL AS is_whole", f"{own} AS stretch")
 
 
 def _written(parts: DataFrame, template: ChatTemplate) -> DataFrame:

@@ -172,10 +172,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     Further columns are ignored, and no rows give no rows.
     """
     census = checkpointed(layout_census(records, layouts).select("fingerprint", "layout"))
-    # Knowing the key to be unique, Spark leaves out the join for readers who want only the ids.
-    choices = census.dropDuplicates(["fingerprint"])
     keyed = _with_paths(records, layouts, "conv_id", "position").drop("paths")
-    chosen = lookup(keyed, choices, census.count(), ["fingerprint"], ["conv_id", "position"])
+    chosen = lookup(keyed, census, census.count(), ["fingerprint"], ["conv_id", "position"])
     converted = (
         F.when(F.col("layout") == layout.name, _turns(layout.rules, F.col("record")))
         for layout in layouts

@@ -133,7 +133,7 @@ def test_no_text_or_role_can_forge_a_turn_and_all_are_read_back(spark):
 
 
 def test_a_conversation_with_a_third_of_the_rows_is_spread_and_whole(spark, monkeypatch):
-    monkeypatch.setattr(chat_format, "RECORDS_PER_STRETCH", 200)
+    monkeypatch.setattr(chat_format, "PARTS_PER_STRETCH", 4)
     rows = [(at % 3 and at, at * 7, ROLES[at % 2], f"turn {at}") for at in range(3000)]
     rows += [(0, None, *ANSWER), *[(1, 5, "assistant", f"tie {at}") for at in range(150)]]
     chats = format_chats(message_rows(spark, rows), part_chars=2000)
@@ -144,6 +144,14 @@ def test_a_conversation_with_a_third_of_the_rows_is_spread_and_whole(spark, monk
     assert read_back(chats) == digests_of(rows)
 
 
+def test_ordinary_conversations_are_shuffled_once(spark, capsys):
+    digests = chat_digests(format_chats(message_rows(spark, [(1, 0, *USER), (2, 0, *ANSWER)])))
+    assert len(digests.collect()) == 2
+    digests.explain()
+    final_plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = [
         (1, 0, "assistant", None),
