@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketloom.llm.batches import per_text
 from marketloom.llm.corpus import BLANKS, document_key
 from marketloom.llm.cuckoo import DIGEST, SLOTS, CuckooFilter, candidate_slots, tags_of
-from marketloom.operators.skew import salted
+from marketloom.operators.skew import lookup
 from marketloom.runtime import checkpointed, task_count
 
 DIGESTS_PER_SHARD = 100_000
@@ -98,9 +98,9 @@ class DigestIndex:
         return probed.select("key.doc_id", "digest", "hit")
 
     def probe_entries(self, entries: DataFrame) -> DataFrame:
-        """Add ``hit`` to checkpointed, `digested` rows, each of which travels to its shard's tags.
+        """Add ``hit`` to checkpointed, `digested` rows.
 
-        A shard that is much asked, as for a very common text, sends its tags to several tasks.
+        Each distinct digest travels to the tags of its shard once, however common its text is.
         """
 
         def probe(asking: pa.Table, stored: pa.Table) -> pa.Table:
@@ -109,13 +109,14 @@ class DigestIndex:
                 tags = np.frombuffer(packed, np.uint16)
                 slots = candidate_slots(digests, len(tags) // SLOTS)
                 hit = (tags[slots] == tags_of(digests)[:, None]).any(axis=1)
-            return asking.select(["key", "digest"]).append_column("hit", pa.array(hit))
-
-        asking = self._with_shard(entries).withColumn("row_no", F.monotonically_increasing_id())
-        tags = self.filters.select("shard", "tags")
-        sides = salted(asking, tags, ["shard"], ["row_no"], 2 * DIGESTS_PER_SHARD)
-        asking, tags = (side.drop("row_no").groupBy("shard", "_salt") for side in sides)
-        return asking.cogroup(tags).applyInArrow(probe, f"{entries.schema.toDDL()}, hit boolean")
+            return pa.table({"digest": asking["digest"], "hit": hit}).filter(hit)
+
+        asking = self._with_shard(entries.select("digest").distinct()).groupBy("shard")
+        tags = self.filters.select("shard", "tags").groupBy("shard")
+        hits = checkpointed(asking.cogroup(tags).applyInArrow(probe, "digest binary, hit boolean"))
+        laned = entries.withColumn("lane", F.spark_partition_id())
+        marked = lookup(laned, hits, hits.count(), ["digest"], ["lane"])
+        return marked.selectExpr("key", "digest", "hit IS NOT NULL AS hit")
 
     def _with_shard(self, rows: DataFrame) -> DataFrame:
         shard = f"int(bigint(conv(hex(substr(digest, 1, 4)), 16, 10)) % {self.shards})"
