@@ -25,10 +25,18 @@ SETTINGS = {
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# These hold on one machine only: a cluster's container paths can be too long for a socket's name.
+# These suit one machine, where tasks are short. A cluster sizes its own memory, and its container
+# paths can be too long for a socket's name.
 LOCAL_SETTINGS = {
     # Over loopback TCP, each of a learner's many short passes waits some 40 ms for its workers.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Every sort and broadcast clears a whole page or block, however little it has to hold.
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "512k",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    # Python workers reuse the memory of NumPy's temporaries instead of asking for fresh pages.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 1024 * 1024),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 1024 * 1024),
 }
 
 
