@@ -10,19 +10,11 @@ import pyarrow as pa
 import pytest
 
 from marketloom.llm import batches, quality, toxicity
-from marketloom.llm.quality import QualityModel, SubwordSettings, quality_scores
-from marketloom.llm.toxicity import TaggerSettings, ToxicityTagger, toxic_spans
+from marketloom.llm.quality import SubwordSettings, quality_scores
+from marketloom.llm.toxicity import toxic_spans
 from tests.llm.corpora import LONG_TEXT, documents
+from tests.llm.random_models import BITS, MODEL, TAGGER
 
-BITS = 10
-# Random weights, under which every feature and every neighbour matters.
-TAGGER = ToxicityTagger(
-    TaggerSettings(BITS), np.float32([*np.random.default_rng(1).normal(0, 1, 2**BITS), -5, 3])
-)
-MODEL = QualityModel(
-    SubwordSettings(bucket_bits=BITS, dimensions=1),
-    np.random.default_rng(2).normal(0, 1, 2**BITS + 4).astype(np.float32),
-)
 FRAGMENTS = ["an ", "an ", "Élan", "x", "😀", ", ", "\n", "\x01", " " * 30, " - - - - - - - - - - "]
 
 

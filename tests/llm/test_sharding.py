@@ -42,6 +42,15 @@ def test_a_dominant_key_is_spread_over_shards_in_order(skewed):
     assert placed[placed.source == "hot"].shard.nunique() >= 5
 
 
+def test_shards_are_those_of_sorting_all_rows_except_right_at_a_cut(skewed):
+    settings = Sharding(7)
+    rows = assign_shards(skewed, settings, F.col("doc_id")).toPandas().sort_values("doc_id")
+    shard_bytes = rows["size"].sum() / settings.shards
+    exact = rows["size"].cumsum() / shard_bytes
+    clear = abs(exact - exact.round()) > settings.tolerance + rows["size"].max() / shard_bytes
+    assert clear.mean() > 0.8 and (rows.shard == exact // 1)[clear].all()
+
+
 def test_partitioning_does_not_change_the_shards(skewed):
     one, other = (assign_shards(rows, Sharding(3)) for rows in (skewed, skewed.repartition(5)))
     assert bag(one) == bag(other)
