@@ -74,8 +74,9 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Return the current rows that agree with `keys` in `bucket_by`, from their buckets."""
-        manifest, keys = self.manifest(), keys.select(*self.bucket_by)
-        keys = keys.to(self._parts(manifest, []).select(*self.bucket_by).schema)
+        manifest = self.manifest()
+        schema = _schema(manifest)
+        keys = keys.select(*(F.col(name).cast(schema[name].dataType) for name in self.bucket_by))
         wanted = keys.agg(F.collect_set(self._bucket_among(manifest.parts))).first()[0]
         return self._current(manifest, wanted).join(keys, list(self.bucket_by), "left_semi")
 
@@ -91,8 +92,8 @@ class KeyedTable:
         replay. It is then only computed, which the stream's state needs, and changes nothing.
         """
         before = self._manifests.latest() or self._blank(changes)
-        columns = self._parts(before, []).drop(REVISION).dtypes
-        if sorted(changes.drop(REVISION).dtypes) != sorted(columns):
+        columns = {own.name: own.dataType.simpleString() for own in _schema(before)}
+        if dict(_tagged(changes, 0).dtypes) != columns:
             raise ValueError(f"{self.path} has the columns {columns}, not {changes.dtypes}")
         if batch is not None and batch == before.batch:
             changes.write.format("noop").mode("append").save()
@@ -188,7 +189,7 @@ class KeyedTable:
 
     def _parts(self, manifest: Manifest, buckets: Iterable[int]) -> DataFrame:
         folders = [_folder(part, number) for number in buckets for part in manifest.parts[number]]
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        reader = self.spark.read.schema(_schema(manifest))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _resolved(self, manifest: Manifest, buckets: Collection[int]) -> DataFrame:
@@ -207,6 +208,10 @@ class KeyedTable:
         return rows.dropna(subset=self.deleted_if_null) if self.deleted_if_null else rows
 
 
+def _schema(manifest: Manifest) -> StructType:
+    return StructType.fromJson(manifest.schema)
+
+
 def _tagged(rows: DataFrame, revision: int) -> DataFrame:
     return rows.withColumn(REVISION, F.lit(revision).cast("bigint"))
 
