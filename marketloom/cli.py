@@ -79,7 +79,9 @@ def _allocate_baskets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the weights of every basket of the table basket_members."""
     members = read_table(spark, options.source, "basket_members")
     inputs, plan = stock_inputs(spark, options.source), _allocation_of(options)
-    allocation.allocate_baskets(members, *inputs, options.out, plan, options.only_missing)
+    allocation.allocate_baskets(
+        members, *inputs, options.out, plan, options.only_missing, options.unsolved
+    )
 
 
 def _backtest_baskets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("allocate-baskets", _allocate_baskets)
     command.add_argument("--only-missing", action="store_true", help="skip dates already stored")
+    command.add_argument("--unsolved", metavar="FOLDER", help="list dates without a frontier here")
     _add_allocation_options(command, allocation.ROLLING)
 
     _add_allocation_options(add("backtest-baskets", _backtest_baskets), allocation.ROLLING)

@@ -25,6 +25,8 @@ POINTS = 100
 WEIGHT_DECIMALS = 6
 MIN_VARIANCE = "min_variance"
 MAX_SHARPE = "max_sharpe"
+NOT_FINITE = "moments are not finite"
+NOT_OPTIMAL = "the solve did not reach the optimum"
 
 _MOMENTS = ("mean_rets", "covariances")
 _CURVE = ("target_rets", "risks", "weightings")
@@ -34,11 +36,16 @@ _VALUES_PER_SOLVE = 4_000_000
 
 
 def trace_frontiers(moments: DataFrame, points: int = POINTS) -> DataFrame:
+    """Return the `solved` rows of `attempt_frontiers`."""
+    return solved(attempt_frontiers(moments, points))
+
+
+def attempt_frontiers(moments: DataFrame, points: int = POINTS) -> DataFrame:
     """Find, for each row of `baskets.moments`, the least risk at each of `points` annual returns.
 
     Targets run evenly from the lowest single member's return to the highest. Weights lie in
-    [0, 1] and sum to 1. A row whose moments are not finite is dropped and the others go on. So is
-    one whose solve does not reach the optimum, which the task reports as a `ConvergenceWarning`.
+    [0, 1] and sum to 1. Every row is returned. One without a frontier names its ``problem``:
+    `NOT_FINITE`, or `NOT_OPTIMAL`, which the task also reports as a `ConvergenceWarning`.
     """
     if points < 2:
         raise ValueError("a frontier needs at least two points")
@@ -53,7 +60,17 @@ def trace_frontiers(moments: DataFrame, points: int = POINTS) -> DataFrame:
                     yield _solve_alike(alike.slice(start, rows), members, points)
 
     schema = StructType([*moments.drop(*_MOMENTS).schema, *StructType.fromDDL(_CURVE_SCHEMA)])
-    return moments.mapInArrow(solve, schema)
+    return moments.mapInArrow(solve, schema.add("problem", "string"))
+
+
+def solved(attempts: DataFrame) -> DataFrame:
+    """Keep the frontiers that `attempt_frontiers` found."""
+    return attempts.where("problem IS NULL").drop("problem")
+
+
+def unsolved(attempts: DataFrame) -> DataFrame:
+    """List the baskets and dates for which `attempt_frontiers` found none, with the ``problem``."""
+    return attempts.where("problem IS NOT NULL").drop(*_CURVE)
 
 
 def frontier_points(frontiers: DataFrame) -> DataFrame:
@@ -153,18 +170,21 @@ def _solve_alike(batch: pa.RecordBatch, members: int, points: int) -> pa.RecordB
     means = np.asarray(batch["mean_rets"].flatten()).reshape(-1, members)
     matrices = np.asarray(batch["covariances"].flatten().flatten()).reshape(-1, members, members)
     solvable = np.isfinite(means).all(axis=1) & np.isfinite(matrices).all(axis=(1, 2))
-    means, matrices = MONTHS_PER_YEAR * means[solvable], MONTHS_PER_YEAR * matrices[solvable]
+    means = np.where(solvable[:, None], MONTHS_PER_YEAR * means, 0)
+    matrices = np.where(solvable[:, None, None], MONTHS_PER_YEAR * matrices, 0)
 
-    weights = frontier_weights(means, matrices, points)
+    weights = np.zeros((len(batch), points, members))
+    weights[solvable] = frontier_weights(means[solvable], matrices[solvable], points)
+    attempts = batch.drop_columns(list(_MOMENTS))
     optimal = np.isfinite(weights).all(axis=(1, 2))
     if not optimal.all():
-        failed = batch.drop_columns(list(_MOMENTS)).filter(solvable).filter(~optimal).to_pylist()
+        failed = attempts.filter(~optimal).to_pylist()
         warnings.warn(f"no frontier was found for {failed}", ConvergenceWarning, stacklevel=2)
     targets = np.linspace(means.min(axis=1), means.max(axis=1), points, axis=1)
     variances = (np.einsum("bpi,bji->bpj", weights, matrices) * weights).sum(axis=2)
     risks = np.sqrt(np.maximum(variances, 0))
 
-    solved = batch.drop_columns(list(_MOMENTS)).filter(solvable)
     for name, values in zip(_CURVE, (targets, risks, weights)):
-        solved = solved.append_column(name, nested_lists(values))
-    return solved.filter(optimal)
+        attempts = attempts.append_column(name, nested_lists(values))
+    problems = np.select([~solvable, ~optimal], [NOT_FINITE, NOT_OPTIMAL], None)
+    return attempts.append_column("problem", pa.array(problems, pa.string()))

@@ -103,16 +103,22 @@ def allocate_baskets(
     path: str,
     allocation: Allocation = ROLLING,
     only_missing: bool = False,
+    unsolved_path: str | None = None,
 ) -> DataFrame:
     """Store both portfolios of every basket and rebalance date, and return all stored weights.
 
     Sets already held are replaced or, with `only_missing`, their dates are not solved again.
+    Dates without a frontier store nothing; given an `unsolved_path`, they are listed there.
     """
     table = weights_table(members.sparkSession, path)
     moments = basket_moments(members, prices, BY_BASKET, allocation)
     if only_missing and table.exists():
         moments = moments.join(table.versions(), [*BY_BASKET, "rebalance_date"], "left_anti")
-    table.upsert(_basket_weights(moments, yields, allocation))
+    attempts = frontier.attempt_frontiers(moments, allocation.points)
+    if unsolved_path:
+        attempts = checkpointed(attempts)
+        write_table(frontier.unsolved(attempts), unsolved_path)
+    table.upsert(_basket_weights(attempts, yields, allocation))
     return table.read()
 
 
@@ -125,12 +131,14 @@ def backtest_baskets(
 ) -> dict[str, DataFrame]:
     """Allocate every basket, hold each portfolio until the next rebalance, and write the outcome.
 
-    Replaces the ``weights`` chosen, and the ``curves`` of `holding_curves`.
+    Replaces the ``weights`` chosen, the ``curves`` of `holding_curves` and the ``unsolved`` dates.
     """
     moments = basket_moments(members, prices, BY_BASKET, allocation)
-    weights = write_table(_basket_weights(moments, yields, allocation), f"{out_dir}/weights")
+    attempts = checkpointed(frontier.attempt_frontiers(moments, allocation.points))
+    weights = write_table(_basket_weights(attempts, yields, allocation), f"{out_dir}/weights")
     curves = holding_curves(weights, prices, yields, BY_BASKET, allocation.schedule)
-    return {"weights": weights, "curves": write_table(curves, f"{out_dir}/curves")}
+    outcome = {"curves": curves, "unsolved": frontier.unsolved(attempts)}
+    return {"weights": weights} | write_tables(outcome, out_dir)
 
 
 def list_trades(
@@ -167,8 +175,8 @@ def allocate_markets(
 ) -> dict[str, DataFrame]:
     """Screen each market once, then allocate its picks at every rebalance date.
 
-    Writes ``picks``, ``correlations``, ``frontiers`` and ``allocation_lines``, and upserts
-    ``weights``.
+    Writes ``picks``, ``correlations``, ``frontiers``, ``allocation_lines`` and the ``unsolved``
+    dates, and upserts ``weights``.
     """
     excess = screening.stock_excess_returns(prices, yields, screen.span, BY_MARKET)
     picks = checkpointed(screening.screen_stocks(excess, BY_MARKET, screen))
@@ -230,9 +238,8 @@ def allocate_workbook_folder(
     return allocate_workbooks(workbooks, out_dir, screen, allocation)
 
 
-def _basket_weights(moments: DataFrame, yields: DataFrame, allocation: Allocation) -> DataFrame:
-    frontiers = frontier.trace_frontiers(moments, allocation.points)
-    frontiers = baskets.with_sample_yield(frontiers, yields, allocation.schedule)
+def _basket_weights(attempts: DataFrame, yields: DataFrame, allocation: Allocation) -> DataFrame:
+    frontiers = baskets.with_sample_yield(frontier.solved(attempts), yields, allocation.schedule)
     chosen = frontier.chosen_weights(frontiers)
     return chosen.select(*BY_BASKET, "rebalance_date", "kind", "asset_id", "weight")
 
@@ -249,13 +256,15 @@ def _allocation_outputs(
     allocation: Allocation,
 ) -> dict[str, DataFrame]:
     moments = basket_moments(picks, prices, by, allocation)
-    traced = frontier.trace_frontiers(moments, allocation.points)
-    frontiers = checkpointed(baskets.with_sample_yield(traced, yields, allocation.schedule))
+    attempts = frontier.attempt_frontiers(moments, allocation.points)
+    attempts = checkpointed(baskets.with_sample_yield(attempts, yields, allocation.schedule))
+    frontiers = frontier.solved(attempts)
     chosen = frontier.chosen_weights(frontiers)
     weights = chosen.select(*by, "rebalance_date", "kind", "asset_id", "weight")
     return {
         "frontiers": frontier.marked_points(frontiers),
         "allocation_lines": frontier.allocation_lines(frontiers),
+        "unsolved": frontier.unsolved(attempts).drop("yield_date", "rf"),
         "weights": weights.join(picks.drop("sharpe", "score", "series"), [*by, "asset_id"]),
     }
 

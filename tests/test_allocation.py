@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.operators import candidates
+from marketloom.operators.frontier import NOT_OPTIMAL
 from marketloom.operators.screening import Screen
 from marketloom.periods import Schedule
 from marketloom.plans import allocation
@@ -244,7 +245,7 @@ def test_a_workbook_is_allocated_like_a_market_of_the_same_prices(spark, tmp_pat
     sizes = {
         "quarantine": 1, "picks": 3, "correlations": 9, "frontiers": 100, "allocation_lines": 2
     }
-    assert {name: stored[name].count() for name in sizes} == sizes
+    assert {name: stored[name].count() for name in sizes} == sizes and stored["unsolved"].isEmpty()
     flags = [F.count_if("is_min_variance"), F.count_if("is_max_sharpe")]
     assert stored["frontiers"].agg(*flags).first() == (1, 1)
 
@@ -267,6 +268,22 @@ def test_a_wide_sheet_is_allocated_like_a_market_of_the_same_prices(spark, small
     )
 
 
+def test_jobs_list_the_dates_that_they_could_not_solve(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketloom.kernels.least_risk._STEPS_PER_MEMBER", 0)
+    members = read_table(spark, odd_dir, "basket_members").where("basket_id = 0")
+    inputs = [read_table(spark, odd_dir, name) for name in ("stock_prices", "bond_yields")]
+    plan, listed = allocation.LATEST, f"{tmp_path}/unsolved"
+
+    stored = allocation.allocate_baskets(members, *inputs, f"{tmp_path}/table", plan, False, listed)
+    backtest = allocation.backtest_baskets(members, *inputs, f"{tmp_path}/backtest", plan)
+    markets = allocation.allocate_markets(*inputs, f"{tmp_path}/markets", allocation=plan)
+
+    assert stored.isEmpty() and backtest["weights"].isEmpty() and markets["weights"].isEmpty()
+    for unsolved in (spark.read.parquet(listed), backtest["unsolved"], markets["unsolved"]):
+        found = unsolved.select("rebalance_date", "problem").distinct().collect()
+        assert found == [(LAST_DATE, NOT_OPTIMAL)]
+
+
 def test_stored_weights_are_replaced_or_only_completed(spark, odd_dir, tmp_path):
     members = read_table(spark, odd_dir, "basket_members").where("basket_id = 0")
     alone = members.where("asset_id = 100")

@@ -64,6 +64,25 @@ def test_two_uncorrelated_stocks_and_one_unsolvable_basket(spark):
     assert (safest.risk, best.sharpe) == pytest.approx((0.163299, 0.586290), abs=1e-6)
 
 
+def test_every_basket_has_either_a_frontier_or_a_problem(spark, monkeypatch):
+    rows = [
+        (1, 0.05, [7, 8], [0.01, 0.02], [[1.0, 0.0], [0.0, 1.0]]),
+        (2, 0.05, [7, 9], [0.01, 0.02], [[1.0, 0.0], [0.0, math.inf]]),
+        (3, None, [7], [math.nan], [[1.0]]),
+    ]
+    moments = spark.createDataFrame(rows, MOMENTS).coalesce(1)
+
+    def outcome():
+        attempts = frontier.attempt_frontiers(moments, points=5)
+        problems = dict(frontier.unsolved(attempts).select("id", "problem").collect())
+        return [row.id for row in frontier.solved(attempts).collect()], problems
+
+    not_finite = dict.fromkeys([2, 3], frontier.NOT_FINITE)
+    assert outcome() == ([1], not_finite)
+    monkeypatch.setattr("marketloom.kernels.least_risk._STEPS_PER_MEMBER", 0)
+    assert outcome() == ([], {1: frontier.NOT_OPTIMAL} | not_finite)
+
+
 @pytest.fixture(scope="module", params=["odd_dir", "small_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
