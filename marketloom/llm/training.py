@@ -7,15 +7,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.draws import shuffle_key
 from marketloom.llm.corpus import text_or_empty
-from marketloom.runtime import checkpointed
+from marketloom.runtime import broadcasting, checkpointed
 
 EXAMPLES_PER_SHARD = 1500
+# Weights are added up this many at a time, until no more than that are left to fetch.
+MAX_SUMMED_SHARDS = 8
+
+_WEIGHTS = "shard bigint, count bigint, weights binary"
 
 # Improves the weights in place, given a shard's examples and the number of the sweep.
 Descent = Callable[[np.ndarray, pa.Table, int], None]
@@ -56,19 +60,37 @@ def averaged_descent(
     dealt = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
     dealt = checkpointed(dealt.sortWithinPartitions("draw").drop("draw"))
     for sweep in range(sweeps):
-        shared = examples.sparkSession.sparkContext.broadcast(weights)
-        weights = _sweep(dealt, shared, descend, sweep)
-        shared.destroy()
+        with broadcasting(examples.sparkSession, weights) as shared:
+            weights = _mean(_sweep(dealt, shared, descend, sweep), shards, weights.dtype)
     return weights
 
 
-def _sweep(dealt: DataFrame, shared: Broadcast, descend: Descent, sweep: int) -> np.ndarray:
+def _sweep(dealt: DataFrame, shared: Broadcast, descend: Descent, sweep: int) -> DataFrame:
     def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if own := list(batches):
             weights = shared.value.copy()
             descend(weights, pa.Table.from_batches(own), sweep)
-            yield pa.record_batch({"weights": [weights.tobytes()]})
+            shard = TaskContext.get().partitionId()
+            yield pa.record_batch({"shard": [shard], "count": [1], "weights": [weights.tobytes()]})
+
+    return dealt.mapInArrow(on_shard, _WEIGHTS)
+
+
+def _mean(sums: DataFrame, shards: int, dtype: np.dtype) -> np.ndarray:
+    """Average the weights of all shards, in stages and always in the same order."""
+
+    def total(group: pa.Table) -> tuple[int, np.ndarray]:
+        in_order = (group["weights"][at] for at in np.argsort(group["shard"]))
+        weights = sum(np.frombuffer(own.as_buffer(), dtype) for own in in_order)
+        return sum(group["count"].to_pylist()), weights
+
+    def add_up(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        count, weights = total(group)
+        return pa.table({"shard": list(key), "count": [count], "weights": [weights.tobytes()]})
 
-    results = dealt.mapInArrow(on_shard, "weights binary").toArrow()["weights"]
-    dtype = shared.value.dtype
-    return sum(np.frombuffer(result.as_buffer(), dtype) for result in results) / len(results)
+    while shards > MAX_SUMMED_SHARDS:
+        grouped = sums.withColumn("group", F.expr(f"shard div {MAX_SUMMED_SHARDS}"))
+        sums = grouped.groupBy("group").applyInArrow(add_up, _WEIGHTS)
+        shards = math.ceil(shards / MAX_SUMMED_SHARDS)
+    count, weights = total(sums.toArrow())
+    return weights / count
