@@ -53,7 +53,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: Mixing = Mixing()) -
     `weights` has rows of ``source`` and ``weight``. Sources share the budget by weight; what one
     cannot supply is shared by the others, and one without a positive weight gives nothing. Returns
     ``doc_id``, ``text_hash``, ``source``, ``size`` in words, the source's ``source_size`` and
-    ``target`` in words, and ``copies``.
+    ``target`` in words, ``copies``, and the number of ``rows`` that the document came in.
 
     Null is a source like any other, and ids may be null. Rows equal in id, text and source count as
     one document. Null and blank texts have size 0 and are not taken; long texts are never cut.
@@ -61,7 +61,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: Mixing = Mixing()) -
     Further columns are ignored, and no rows give no rows.
     """
     sized = docs.select(_stratum(), document_key(), word_count()).toDF("stratum", "key", "size")
-    sized = checkpointed(sized.distinct())
+    sized = checkpointed(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
     sources = checkpointed(_with_targets(_weighted_sources(sized, weights), settings))
     count, most_blocks = sources.agg(F.count("*"), F.max("blocks")).first()
 
@@ -69,18 +69,33 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: Mixing = Mixing()) -
     units = lookup(sized, sources, count, ["stratum"], ["key"], "inner").withColumns(
         {"whole": F.floor(rate), "chance": rate % 1, "draw": shuffle_key(settings.seed, "key")}
     )
+    copies = "int(whole + chance) AS copies"
     return _decided(units, most_blocks or 1, settings).selectExpr(
-        "key.*", "stratum.source", "size", "source_size", "target", "int(whole + chance) AS copies"
+        "key.*", "stratum.source", "size", "source_size", "target", copies, "rows"
     )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, settings: Mixing = Mixing()) -> DataFrame:
-    """Return the rows of `docs`, each as often as `plan_mix` takes it; copies keep their id."""
-    taken = plan_mix(docs, weights, settings).where("copies > 0")
-    taken = taken.selectExpr("struct(doc_id, text_hash) key", "struct(source) stratum", "copies")
-    keys = ["key", "stratum"]
-    rows = first_rows(whole_rows(docs, key=document_key(), stratum=_stratum()), keys)
-    return numbered_copies(rows.hint("merge").join(taken, keys), F.col("copies")).select("row.*")
+    """Return the rows of `docs`, each as often as `plan_mix` takes it; copies keep their id.
+
+    Most documents of a source are taken equally often. The texts meet only that number and the
+    list of exceptions, and are shuffled only if one of the two is too long to broadcast.
+    """
+    keys, wrapped = ["key", "stratum"], ("struct(doc_id, text_hash) key", "struct(source) stratum")
+    plan = checkpointed(plan_mix(docs, weights, settings).selectExpr(*wrapped, "copies", "rows"))
+    usual = checkpointed(plan.groupBy("stratum").agg(F.mode("copies").alias("usual")))
+    sources = usual.count()
+    exceptions = lookup(plan, usual, sources, ["stratum"], ["key"])
+    exceptions = checkpointed(exceptions.where("copies != usual OR rows > 1").drop("usual"))
+    count, repeated = exceptions.agg(F.count("*"), F.expr("count_if(rows > 1)")).first()
+
+    rows = whole_rows(docs, key=document_key(), stratum=_stratum(), lane=F.spark_partition_id())
+    tally = numbered_copies(plan, F.col("rows"))
+    rows = lookup(rows, usual, sources, ["stratum"], ["lane"], tally=tally)
+    rows = lookup(rows, exceptions, count, keys, ["lane"], tally=tally)
+    if repeated:
+        rows = rows.where("coalesce(rows, 1) = 1").union(first_rows(rows.where("rows > 1"), keys))
+    return numbered_copies(rows, F.coalesce("copies", "usual")).select("row.*")
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

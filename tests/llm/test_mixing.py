@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from marketloom.llm import cube, queries
+from marketloom.llm.corpus import read_corpus_table
 from marketloom.llm.mixing import Mixing, cycling_weights, mix_sources, plan_mix
+from marketloom.operators import skew
 from tests.llm.corpora import ODD_ROWS, bag
 
 
@@ -81,7 +83,9 @@ def test_a_dominant_source_flies_in_blocks_and_limits_cascade(spark):
     assert bag(plan_mix(docs.repartition(5), table, Mixing(block_documents=100))) == bag(plan)
 
 
-def test_awkward_rows_are_repeated_as_planned(odd_docs):
+@pytest.mark.parametrize("most_broadcast", [0, skew.MAX_BROADCAST_ROWS])
+def test_awkward_rows_are_repeated_as_planned(odd_docs, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
     weights = cycling_weights(odd_docs, (1, 2, 3))
     assert dict(weights.collect()) == {"Books": 1, "books": 2, "web": 3, "émigré": 1, None: 2}
     plan, mixed = plan_mix(odd_docs, weights).collect(), mix_sources(odd_docs, weights)
@@ -93,6 +97,15 @@ def test_awkward_rows_are_repeated_as_planned(odd_docs):
     assert bag(mixed, "doc_id", "source") == Counter(planned)
 
 
+def test_texts_stay_in_place_while_the_exceptions_are_few(spark, data_dir):
+    docs = read_corpus_table(spark, data_dir, "documents")
+    mixed = mix_sources(docs, cycling_weights(docs, queries.SOURCE_WEIGHTS))
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange hashpartitioning" not in plan
+    planned = queries.source_mix(spark, data_dir).collect()
+    assert bag(mixed, "doc_id") == Counter({(row.doc_id,): row.copies for row in planned})
+
+
 def test_tables_without_rows_or_without_words(odd_docs, no_docs):
     assert plan_mix(no_docs, cycling_weights(no_docs, [1])).isEmpty()
     blank = odd_docs.where("doc_id IN (1, 2)")
