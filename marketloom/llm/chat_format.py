@@ -1,12 +1,14 @@
 """Writing conversations as training texts with a loss mask, and reading them back.
 
-The turns come from `chat_layouts.canonical_turns`, and are shuffled once. An ordinary conversation
-becomes one row. A long one is shared among tasks, in *stretches* of its positions, and comes in
-several rows, so that neither a task nor a row has to hold it whole.
+The turns come from `chat_layouts.canonical_turns`. An ordinary conversation is shuffled once and
+becomes one row. A long one is shared among tasks and comes in several rows, so that neither a task
+nor a row has to hold it whole. Its *stretches* are cut at sampled records, and so stay even where
+positions leap, tie or are null. Only records that also begin alike always share a stretch.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -27,7 +29,10 @@ from marketloom.runtime import checkpointed
 
 PART_CHARS = 1_000_000
 PARTS_PER_STRETCH = 8
+# Beyond this many, stretches grow longer. Their parts keep their size.
+MAX_STRETCHES = 10_000
 
+_CUT_KEY_CHARS = 32
 _ROWS_PER_BATCH = 512
 _DIGESTS = pa.schema(
     {
@@ -99,6 +104,7 @@ def format_chats(
     Spans have a ``start`` and an exclusive ``end``, in code points. A conversation of up to
     `part_chars` characters ``is_whole`` in one row. A longer one comes in rows of about that size,
     which follow each other by ``part``. They part between records, so a long text is never cut.
+    Where they part may differ from one call to the next; the text that they make up does not.
 
     Null positions come last, ties go by role and then text, and repeated rows are repeated turns.
     Null ids form one conversation. Rows whose turns are null or empty add nothing.
@@ -149,13 +155,26 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 def _in_stretches(sized: DataFrame, part_chars: int) -> DataFrame:
     """Add ``is_whole``, and the ``stretch`` of each record, which is 0 in a whole conversation."""
     keyed = sized.withColumn("key", F.struct("conv_id"))
-    totals = ("sum(size) AS total", "min(position) AS first", "max(position) AS last")
-    spans = keyed.groupBy("key").agg(*map(F.expr, totals))
-    long = checkpointed(spans.where(F.col("total") > part_chars))
-    stretches = f"ceil(total / {PARTS_PER_STRETCH * part_chars})"
-    own = f"coalesce(width_bucket(position, first, last + 1D, {stretches}), {stretches} + 1, 0)"
-    marked = lookup(keyed, long, long.count(), ["key"], ["position"])
-    return marked.selectExpr(*sized.columns, "total IS NULL AS is_whole", f"{own} AS stretch")
+    totals = keyed.groupBy("key").agg(F.sum("size").alias("total"))
+    long = checkpointed(totals.where(F.col("total") > part_chars))
+    count, chars = long.agg(F.count("*"), F.sum("total")).first()
+    marked = lookup(keyed, long, count, ["key"], ["position", "turns"]).selectExpr(
+        *sized.columns, "total IS NULL AS is_whole", "if(total IS NULL, 0L, NULL) AS stretch"
+    )
+    if not count:
+        return marked
+    stretches = min(math.ceil(chars / (PARTS_PER_STRETCH * part_chars)), MAX_STRETCHES)
+    ranged = checkpointed(marked.where("NOT is_whole")).repartitionByRange(stretches, *_cut_key())
+    numbered = ranged.withColumn("stretch", F.spark_partition_id().cast("bigint"))
+    return marked.where("is_whole").union(checkpointed(numbered))
+
+
+def _cut_key() -> list[Column]:
+    """Return a key that never contradicts the order of records, and is narrow enough to sample."""
+    first, chars = F.get("turns", 0), F.lit(_CUT_KEY_CHARS)
+    text = F.when(F.length(first["role"]) < chars, F.left(first["text"], chars))
+    place = F.col("conv_id"), F.isnull("position"), F.col("position")
+    return [*place, F.left(first["role"], chars), text]
 
 
 def _written(parts: DataFrame, template: ChatTemplate) -> DataFrame:

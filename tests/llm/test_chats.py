@@ -144,6 +144,19 @@ def test_a_conversation_with_a_third_of_the_rows_is_spread_and_whole(spark, monk
     assert read_back(chats) == digests_of(rows)
 
 
+@pytest.mark.parametrize("positions", [[*range(1999), 2**62], [5] * 1000 + [None] * 1000])
+def test_stretches_stay_even_where_positions_leap_tie_or_are_null(spark, positions):
+    roles = ["user", "assistant", "tool " * 7 + "a", "tool " * 7 + "b", *["user"] * 16]
+    rows = [(None, own, roles[at % 20], f"turn {at} " * 9) for at, own in enumerate(positions)]
+    rows.append((1, 0, *USER))
+    chats = format_chats(message_rows(spark, rows), part_chars=2000)
+    stretches = chats.where("NOT is_whole").groupBy(F.shiftright("part", 32))
+    sizes = column(stretches.agg(F.sum(F.length("text")).alias("size")), "size")
+
+    assert max(sizes) < sum(sizes) / 6
+    assert read_back(chats) == digests_of(rows)
+
+
 def test_ordinary_conversations_are_shuffled_once(spark, capsys):
     digests = chat_digests(format_chats(message_rows(spark, [(1, 0, *USER), (2, 0, *ANSWER)])))
     assert len(digests.collect()) == 2
