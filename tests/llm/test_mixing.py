@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -47,6 +48,22 @@ def test_landing_balances_words_among_the_right_counts():
     assert landed.tolist() in ([1, 1, 0, 0, 1, 0], [1, 0, 1, 1, 0, 0])
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_no_subset_of_the_right_count_lands_closer(seed):
+    draws = np.random.default_rng(seed)
+    chance, size = draws.uniform(0.05, 0.95, 9), draws.integers(1, 500, 9).astype(float)
+    subsets = [own for own in product((0, 1), repeat=9) if abs(sum(own) - chance.sum()) < 1]
+    closest = min(abs((own - chance) @ size) for own in subsets)
+    assert abs((cube.land(chance, size, draws) - chance) @ size) == pytest.approx(closest)
+
+
+def test_units_of_a_larger_source_keep_their_chance_through_the_landing():
+    draws, chance = np.random.default_rng(2), np.full(120, 0.3)
+    size = np.sort(draws.lognormal(5, 1, 120).round())[::-1]
+    taken = np.mean([cube.fly_and_land(chance, size, draws, 20) for _ in range(400)], axis=0)
+    assert abs(taken - chance).max() < 4 * np.sqrt(0.3 * 0.7 / 400)
+
+
 def test_a_flight_that_strands_a_huge_unit_is_repeated():
     size = np.append(3000.0, np.sort(np.random.default_rng(1).integers(50, 600, 49))[::-1])
     chance = np.full(50, 0.08)

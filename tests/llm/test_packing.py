@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm import queries
 from marketloom.llm.packing import Packing, best_fit, pack_documents, packed_sequences
+from tests.compare import run_sql
 from tests.llm.corpora import ODD_ROWS, bag
 
 COSTS = {8: 11.0, 16: 18.0, 32: 40.0}
@@ -28,6 +29,18 @@ def fill(pieces):
     return pieces.length.sum() / pieces.groupby("sequence_id").capacity.first().sum()
 
 
+def plain_best_fit(lengths, costs):
+    """Return the bin of each of the falling `lengths`, by a scan of all open bins."""
+    rooms, bins = [], []
+    for at, length in enumerate(lengths):
+        if max(rooms, default=0) < length:
+            per_token = {size: costs[size] / min(size, sum(lengths[at:])) for size in costs}
+            rooms.append(min((size for size in costs if size >= length), key=per_token.get))
+        bins.append(rooms.index(min(room for room in rooms if room >= length)))
+        rooms[bins[-1]] -= length
+    return bins
+
+
 def test_the_cheapest_size_opens_and_bins_shrink_in_the_end():
     bins, offsets, capacities = best_fit([20, 14, 13, 12, 9, 8, 3, 2], COSTS)
     assert bins.tolist() == [0, 1, 2, 0, 3, 4, 2, 1]
@@ -38,14 +51,8 @@ def test_the_cheapest_size_opens_and_bins_shrink_in_the_end():
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 32), min_size=1, max_size=40))
 def test_best_fit_equals_a_scan_of_all_open_bins(lengths):
-    lengths, rooms, expected = sorted(lengths, reverse=True), [], []
-    for at, length in enumerate(lengths):
-        if max(rooms, default=0) < length:
-            per_token = {size: COSTS[size] / min(size, sum(lengths[at:])) for size in COSTS}
-            rooms.append(min((size for size in COSTS if size >= length), key=per_token.get))
-        expected.append(rooms.index(min(room for room in rooms if room >= length)))
-        rooms[expected[-1]] -= length
-    assert best_fit(lengths, COSTS)[0].tolist() == expected
+    lengths = sorted(lengths, reverse=True)
+    assert best_fit(lengths, COSTS)[0].tolist() == plain_best_fit(lengths, COSTS)
 
 
 def test_awkward_rows_can_be_read_back_from_their_sequences(odd_docs):
@@ -88,3 +95,17 @@ def test_the_stored_documents(spark, data_dir):
     pieces = queries.packed_pieces(spark, data_dir).toPandas()
     assert_valid(pieces, Packing().costs)
     assert fill(pieces) > 0.98 and pieces.capacity.nunique() > 1
+
+
+def test_the_stored_documents_go_where_a_plain_scan_puts_them(spark, data_dir):
+    costs, cut = Packing().costs, []
+    for doc in run_sql("SELECT doc_id, text FROM documents", data_dir).to_pylist():
+        words = len(re.findall(r"(?a)\S+", doc["text"] or ""))
+        for start in range(0, words, max(costs)):
+            cut.append((doc["doc_id"], start, min(words - start, max(costs))))
+    cut.sort(key=lambda piece: (-piece[2], piece))
+    bins = plain_best_fit([length for *_, length in cut], costs)
+
+    pieces = queries.packed_pieces(spark, data_dir).where("length > 0")
+    expected = Counter((*piece, own) for piece, own in zip(cut, bins))
+    assert bag(pieces, "doc_id", "start", "length", "sequence_id") == expected
