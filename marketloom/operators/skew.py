@@ -31,6 +31,11 @@ def with_group_totals(
     return laned.join(per_lane, [*keys, "_lane"]).drop("_lane")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE) -> bool:
+    """Tell, by one aggregate, whether `salted` would give any key of `rows` a second salt."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > rows_per_lane).isEmpty()
+
+
 def salted(
     skewed: DataFrame,
     bounded: DataFrame,
