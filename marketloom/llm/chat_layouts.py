@@ -38,8 +38,7 @@ class Fixed:
 
     def turns(self, value: Column) -> Column:
         """Apply this rule to a variant."""
-        texts = _strings(value, self.texts)
-        return F.when(F.size(texts) > 0, _turn(F.lit(self.role), texts)).otherwise(F.array())
+        return _turn_if_any(F.lit(self.role), _strings(value, self.texts))
 
 
 @dataclass(frozen=True)
@@ -64,31 +63,65 @@ class Message:
         return _turn(role, _strings(value, self.texts))
 
 
+@dataclass(frozen=True)
+class Alternating:
+    """A turn for each item of the list at `path`, whose places take the `roles` in turn.
+
+    A null or nested item gives no turn but keeps its place, so later speakers do not shift.
+    Within `Each`, the empty path names an item that is itself a list.
+    """
+
+    path: str = ""
+    roles: tuple[str, ...] = ("user", "assistant")
+
+    def __post_init__(self) -> None:
+        if not self.roles:
+            raise ValueError("there must be a role")
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        """The paths that this rule reads."""
+        return (f"{self.path}[]",)
+
+    def turns(self, value: Column) -> Column:
+        """Apply this rule to a variant."""
+
+        def turn(item: Column, place: Column) -> Column:
+            role = F.lit(list(self.roles))[place % len(self.roles)]
+            return _turn_if_any(role, _strings(item, [""]))
+
+        return F.flatten(F.transform(_list_at(value, self.path), turn))
+
+
 @dataclass(frozen=True)
 class Each:
     """The turns that `rules` make of every item of the list at `path`."""
 
     path: str
-    rules: tuple[Fixed | Message | Each, ...]
+    rules: tuple[Rule, ...]
 
     @property
     def paths(self) -> tuple[str, ...]:
         """The paths that this rule reads."""
-        return tuple(f"{self.path}[].{path}" for rule in self.rules for path in rule.paths)
+        paths = (f"{self.path}[].{path}" for rule in self.rules for path in rule.paths)
+        return tuple(path.replace(".[]", "[]") for path in paths)
 
     def turns(self, value: Column) -> Column:
         """Apply this rule to a variant."""
-        items = F.coalesce(_items(_at(value, self.path)), F.array().cast("array<variant>"))
+        items = _list_at(value, self.path)
         return F.flatten(F.transform(items, lambda item: _turns(self.rules, item)))
 
 
+Rule = Fixed | Message | Alternating | Each
+
+
 @dataclass(frozen=True)
 class Layout:
     """The `rules` that convert records which have values at all the paths that it `needs`."""
 
     name: str
     needs: tuple[str, ...]
-    rules: tuple[Fixed | Message | Each, ...]
+    rules: tuple[Rule, ...]
 
     @property
     def paths(self) -> tuple[str, ...]:
@@ -97,7 +130,8 @@ class Layout:
 
 
 _SYSTEM = Fixed("system", ("system", "system_prompt"))
-_SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
+_HISTORY = Each("history", (Alternating(),))
+_SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 # The field names that are usual in public chat and instruction data.
 LAYOUTS = (
@@ -111,6 +145,12 @@ LAYOUTS = (
         ("conversations[].from",),
         (_SYSTEM, Each("conversations", (Message("from", ("value",), _SPEAKERS),))),
     ),
+    Layout(
+        "parts",
+        ("contents[].role",),
+        (_SYSTEM, Each("contents", (Message("role", ("parts[].text",), _SPEAKERS),))),
+    ),
+    Layout("dialogue", ("dialog[]",), (_SYSTEM, Alternating("dialog"))),
     Layout(
         "exchanges",
         ("turns[].user",),
@@ -121,6 +161,7 @@ LAYOUTS = (
         ("instruction",),
         (
             _SYSTEM,
+            _HISTORY,
             Fixed("user", ("instruction", "input", "context")),
             Fixed("assistant", ("output", "response")),
         ),
@@ -128,7 +169,12 @@ LAYOUTS = (
     Layout(
         "prompt",
         ("prompt",),
-        (_SYSTEM, Fixed("user", ("prompt",)), Fixed("assistant", ("completion", "response"))),
+        (
+            _SYSTEM,
+            _HISTORY,
+            Fixed("user", ("prompt",)),
+            Fixed("assistant", ("completion", "response")),
+        ),
     ),
     Layout(
         "question",
@@ -220,7 +266,7 @@ def _field_paths(record: Column, depth: int) -> Column:
     return F.sort_array(F.array_distinct(paths))
 
 
-def _turns(rules: Sequence[Fixed | Message | Each], value: Column) -> Column:
+def _turns(rules: Sequence[Rule], value: Column) -> Column:
     return F.concat(*(rule.turns(value) for rule in rules))
 
 
@@ -229,15 +275,18 @@ def _turn(role: Column, texts: Column) -> Column:
     return F.array(F.struct(role.alias("role"), text.alias("text")))
 
 
+def _turn_if_any(role: Column, texts: Column) -> Column:
+    return F.when(F.size(texts) > 0, _turn(role, texts)).otherwise(F.array())
+
+
 def _strings(value: Column, paths: Sequence[str]) -> Column:
     """List the plain values at `paths` as strings, in order."""
 
     def under(parent: Column, path: str) -> Column:
         name, is_list, rest = path.removeprefix(".").partition("[]")
-        own = _at(parent, name)
         if is_list:
-            items = F.coalesce(_items(own), F.array().cast("array<variant>"))
-            return F.flatten(F.transform(items, lambda item: under(item, rest)))
+            return F.flatten(F.transform(_list_at(parent, name), lambda item: under(item, rest)))
+        own = _at(parent, name)
         is_plain = _items(own).isNull() & _fields(own).isNull()
         return F.array(F.when(is_plain, F.try_variant_get(own, "$", "string")))
 
@@ -248,6 +297,10 @@ def _at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant") if path else value
 
 
+def _list_at(value: Column, path: str) -> Column:
+    return F.coalesce(_items(_at(value, path)), F.array().cast("array<variant>"))
+
+
 def _items(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
