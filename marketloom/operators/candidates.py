@@ -6,17 +6,22 @@ therefore made where they are scored, and never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.draws import SEED, uniform
+from marketloom.functions.draws import SEED, bucket, uniform
 from marketloom.functions.finance import annual_return, annual_risk, per_unit_of_risk
 from marketloom.runtime import checkpointed, partitioned_by
 
 CANDIDATES_PER_CHUNK = 10_000
+# In a search for the least risk, about this many baskets share one drawing of this many stakes.
+BASKETS_PER_TILE = 256
+STAKES_PER_TILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -50,23 +55,68 @@ def scored_candidates(moments: DataFrame, draws: Draws = STANDARD_DRAWS) -> Data
 def least_risky_candidates(
     moments: DataFrame, by: Sequence[str], draws: Draws = STANDARD_DRAWS
 ) -> DataFrame:
-    """Return the least risky of each basket's `scored_candidates` at each date."""
+    """Return the least risky of each basket's `scored_candidates` at each date.
+
+    Baskets of one date and size have the same candidates. These are drawn once per tile of baskets
+    and scored by a matrix product; only the winners are drawn again, to be scored in full.
+    """
     keys = [*by, "rebalance_date"]
     moments = checkpointed(moments)
-    # Aggregating the id alone keeps to a hash aggregate; the winner is then drawn again.
+    schema = f"{moments.select(*keys).schema.toNullable().toDDL()}, point_id int, _variance double"
     winners = (
-        scored_candidates(moments, draws)
+        _tiles(moments, keys, draws)
+        .mapInArrow(_safest_in_tiles, schema)
         .groupBy(*keys)
-        .agg(F.min_by("point_id", "risk").alias("point_id"))
+        .agg(F.min_by("point_id", F.struct("_variance", "point_id")).alias("point_id"))
     )
     return _scored(moments.join(winners, keys), draws)
 
 
+def _tiles(moments: DataFrame, keys: Sequence[str], draws: Draws) -> DataFrame:
+    """Pair some `_baskets` of one date and size with the `_stakes` of the points from `_first`."""
+    alike = ["rebalance_date", "_members"]
+    sized = moments.withColumn("_members", F.size("asset_ids"))
+    numbers = "sum(bigint(_members) * size(risk_factors))"
+    needed = f"greatest(count(*) / {BASKETS_PER_TILE}, {numbers} / {STAKES_PER_TILE})"
+    lanes = sized.groupBy(*alike).agg(F.expr(f"ceil({needed}) AS _lanes"))
+    basket = F.struct(F.struct(*keys).alias("key"), "risk_factors")
+    chunks = (
+        sized.join(F.broadcast(lanes), alike)
+        .groupBy(*alike, bucket(F.col("_lanes"), *keys).alias("_lane"))
+        .agg(F.collect_list(basket).alias("_baskets"))
+        .selectExpr("*", f"{draws.count} + _members - 1 AS _last")
+        .selectExpr("*", f"int(ceil({STAKES_PER_TILE} / _members)) AS _points")
+        .selectExpr("*", "explode(sequence(0, _last, _points)) AS _first")
+    )
+    points = F.expr("sequence(_first, least(_first + _points - 1, _last))")
+    slots = F.expr("sequence(0, _members - 1)")
+    stakes = F.transform(slots, lambda slot: F.transform(points, lambda n: _stake(draws, n, slot)))
+    return partitioned_by(chunks).select("_baskets", "_first", stakes.alias("_stakes"))
+
+
+def _safest_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for baskets, first, stakes in (tile for batch in batches for tile in zip(*batch.columns)):
+        members, keys = len(stakes), baskets.values.field("key")
+        drawn = np.asarray(stakes.values.flatten()).reshape(members, -1)
+        weights, points, least = drawn / drawn.sum(axis=0), [], []
+        for factors in baskets.values.field("risk_factors"):
+            exposures = np.asarray(factors.values.flatten()).reshape(-1, members) @ weights
+            variances = np.einsum("fp,fp->p", exposures, exposures)
+            points.append(first.as_py() + variances.argmin())
+            least.append(variances.min())
+        found = pa.RecordBatch.from_struct_array(keys).append_column("point_id", np.int32(points))
+        yield found.append_column("_variance", np.array(least))
+
+
+def _stake(draws: Draws, point: Column, slot: Column) -> Column:
+    drawn = uniform(draws.seed, slot, point, "rebalance_date")
+    alone = (point == draws.count + slot).cast("double")
+    return F.when(point < draws.count, drawn).otherwise(alone)
+
+
 def _scored(points: DataFrame, draws: Draws) -> DataFrame:
     def stake(_: Column, slot: Column) -> Column:
-        drawn = uniform(draws.seed, slot, "point_id", "rebalance_date")
-        alone = (F.col("point_id") == draws.count + slot).cast("double")
-        return F.when(F.col("point_id") < draws.count, drawn).otherwise(alone)
+        return _stake(draws, F.col("point_id"), slot)
 
     def scaled_to_one(total: Column) -> Column:
         return F.transform("_stakes", lambda own: own / total)
